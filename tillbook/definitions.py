@@ -1,7 +1,7 @@
 """Plain SQL definitions of the results, in DuckDB's dialect, which the tests hold the Spark jobs to.
 
-Each lies in the `sql` folder beside the code that it defines. A line `-- uses: a, b` names the other
-definitions that it reads like tables.
+Each lies in the `sql` folder beside the code that it defines. `{{name}}` stands for another
+definition, as a subquery.
 """
 
 import re
@@ -9,16 +9,11 @@ from pathlib import Path
 
 
 def load(*more_folders: Path) -> dict[str, str]:
-    """Every definition by name, as one statement over the input tables."""
+    """Every definition by name, with the others that it mentions written out."""
     folders = (Path(__file__).parent, *more_folders)
     texts = {file.stem: file.read_text(encoding="utf-8") for folder in folders for file in folder.rglob("*.sql")}
 
-    def needs(name: str) -> list[str]:
-        direct = [used for line in re.findall(r"^-- uses: (.*)$", texts[name], re.M) for used in line.split(", ")]
-        return list(dict.fromkeys(needed for used in direct for needed in (*needs(used), used)))
-
     def statement(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in (*needs(name), name))
-        return f"WITH {steps}\nSELECT * FROM {name}"
+        return re.sub(r"\{\{(\w+)\}\}", lambda mention: f"(\n{statement(mention[1])})", texts[name])
 
     return {name: statement(name) for name in texts}
