@@ -1,11 +1,23 @@
-"""Helpers that keep costly expressions from being evaluated more than once per row."""
+"""Helpers that keep costly expressions from being built or evaluated more often than needed."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Reuse the expressions that `build` returns within one Spark context.
+
+    Every part of an expression takes several calls into the JVM, which adds up to half a second for a
+    rule set, in every job and in every batch of a stream.
+    """
+    in_context = cache(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: in_context(SparkContext.getOrCreate(), *arguments))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once, however often `body` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -16,7 +16,7 @@ from tillbook.schemas import STATUSES
 _PRINTED_ENTRY = r"\{[^{}]*+\}"
 _PRINTED_LIST = rf"\A\[(?:{_PRINTED_ENTRY}[\s,]*+)*+\]\z"
 _PRINTED_STATUS = r"""'status': (['"])(.*?)\1"""
-_PRINTED_YEAR_TO_MINUTE = r"'date': [a-z.]++\((\d++(?:, ?\d++){4})"
+_PRINTED_DATE = r"\A[^(]*+\((\d++), ?(\d++), ?(\d++), ?(\d++), ?(\d++)[^}]*+\}"
 
 
 def first_date(history: Column, *statuses: str, not_before: Column | None = None) -> Column:
@@ -107,6 +107,5 @@ def _printed_entries(printed: Column) -> Column:
 def _printed_entry(entry: Column) -> Column:
     """Printed dates are read to the minute, which is how the figures published from them were worked out."""
     status = F.get(F.regexp_extract_all(entry, F.lit(_PRINTED_STATUS), 2), 0)
-    numbers = F.split(F.regexp_extract(entry, _PRINTED_YEAR_TO_MINUTE, 1), ",").try_cast("array<int>")
-    date = let(numbers, lambda parts: F.try_make_timestamp_ntz(*(F.get(parts, at) for at in range(5)), F.lit(0)))
+    date = F.regexp_replace(entry, _PRINTED_DATE, "$1-$2-$3 $4:$5").try_cast("timestamp_ntz")
     return F.struct(status.alias("status"), date.alias("date"))

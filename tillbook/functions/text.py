@@ -22,8 +22,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def trim(text: Column) -> Column:
-    """Remove Unicode white space from both ends; Spark's own `trim` only knows the space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends; Spark's own `trim` only knows the space.
+
+    Nearly every value starts and ends with a visible ASCII character, which is much quicker to see than to trim.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return F.when(text.between("!", "~") & last_byte.between(b"!", b"~"), text).otherwise(
+        F.btrim(text, F.lit(WHITE_SPACE))
+    )
 
 
 def or_empty(text: Column) -> Column:

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import whole_quotient
 from tillbook.functions.money import ratio_in_hundredths
 
 SECOND = 1_000_000
@@ -16,6 +17,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?)?)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
@@ -36,7 +39,7 @@ def parse_clock(text: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    return ((end - start).cast("decimal(18,6)") * SECOND).cast("bigint")
+    return whole_quotient(end - start, F.expr(_MICROSECOND))
 
 
 def rounded_hours_between(start: Column, end: Column) -> Column:
@@ -45,7 +48,7 @@ def rounded_hours_between(start: Column, end: Column) -> Column:
 
 
 def add_micros(moment: Column, micros: Column | int) -> Column:
-    return moment + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return moment + F.expr(_MICROSECOND) * micros
 
 
 def to_micros(moment: Column) -> Column:

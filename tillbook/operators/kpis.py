@@ -5,12 +5,12 @@ and sums, so a changed sale can be taken out of one group and put into another w
 any other sale.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import money, times
+from tillbook.functions import money
+from tillbook.functions.columns import built_once
 from tillbook.operators.rates import with_rate
-from tillbook.operators.silver import flat_sales
 
 GROUP = ("store_id", "sale_date", "currency")
 KPIS = ("total_transactions", "total_sales_usd", "avg_conversion_time", "refund_rate", "ticket_promedio_usd")
@@ -24,20 +24,18 @@ KPIS_WITH_TALLIES = f"""
 """
 
 
-def enrich_silver(silver: DataFrame) -> DataFrame:
-    """Silver records in the shape that `tally` takes. Their ids are unique, so this needs no shuffle."""
-    return (
-        flat_sales(silver)
-        .withColumnsRenamed({"id": "transaction_id", "store": "store_id"})
-        .withColumn("conversion_time_hours", times.rounded_hours_between(F.col("created_at"), F.col("completed_at")))
-    )
+def tally(enriched: DataFrame) -> DataFrame:
+    """The tallies of enriched sales."""
+    return signed_tally(enriched.withColumn("sign", F.lit(1)))
+
+
+def signed_tally(enriched: DataFrame) -> DataFrame:
+    """The tallies of the enriched sales whose `sign` is 1, less those of the ones whose sign is -1."""
+    return enriched.groupBy("store_id", F.col("created_at").cast("date").alias("sale_date"), "currency").agg(*_sums())
 
 
-def tally(enriched: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
-    """The tallies of enriched sales, less those of the `withdrawn` ones."""
-    sales = enriched.withColumn("sign", F.lit(1))
-    if withdrawn is not None:
-        sales = sales.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
+@built_once
+def _sums() -> list[Column]:
     sign, hours = F.col("sign"), F.col("conversion_time_hours")
     counts = {
         "total_transactions": F.col("transaction_id").isNotNull(),
@@ -46,10 +44,10 @@ def tally(enriched: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
         "hundredths_of_hours": F.coalesce(F.rint(hours * 100), F.lit(0)),
         "refunded": F.col("is_refunded"),
     }
-    return sales.groupBy("store_id", F.col("created_at").cast("date").alias("sale_date"), "currency").agg(
+    return [
         *(F.sum(sign * count.cast("bigint")).alias(name) for name, count in counts.items()),
         money.total(money.of(sign * F.col("raw_amount"))).alias("local_total"),
-    )
+    ]
 
 
 def add_tallies(stored: DataFrame, difference: DataFrame) -> DataFrame:
@@ -67,21 +65,20 @@ def drop_zero_tallies(difference: DataFrame) -> DataFrame:
 
 def with_kpis(tallies: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the KPIs. A group has one currency, so its rate is joined to the tally, not to every sale."""
-    usd, priced = F.col("usd"), F.col("priced")
-    return (
-        with_rate(tallies, rates)
-        .withColumn("usd", money.divide(F.col("local_total"), F.col("rate_to_usd")))
-        .withColumn("ticket", money.divide(usd, priced))
-        .withColumns(
-            {
-                "total_sales_usd": money.to_cents(usd),
-                "avg_conversion_time": money.ratio_in_hundredths(F.col("hundredths_of_hours"), F.col("converted")),
-                "refund_rate": money.percentage(F.col("refunded"), F.col("total_transactions")),
-                "ticket_promedio_usd": money.to_cents(F.col("ticket")),
-            }
-        )
-        .drop("rate_to_usd", "usd", "ticket")
-    )
+    usd, ticket, kpis = _derivation()
+    converted = with_rate(tallies, rates).withColumn("usd", usd).withColumn("ticket", ticket)
+    return converted.withColumns(kpis).drop("rate_to_usd", "usd", "ticket")
+
+
+@built_once
+def _derivation() -> tuple[Column, Column, dict[str, Column]]:
+    kpis = {
+        "total_sales_usd": money.to_cents(F.col("usd")),
+        "avg_conversion_time": money.ratio_in_hundredths(F.col("hundredths_of_hours"), F.col("converted")),
+        "refund_rate": money.percentage(F.col("refunded"), F.col("total_transactions")),
+        "ticket_promedio_usd": money.to_cents(F.col("ticket")),
+    }
+    return money.divide(F.col("local_total"), F.col("rate_to_usd")), money.divide(F.col("usd"), F.col("priced")), kpis
 
 
 def sales_kpis(enriched: DataFrame, rates: DataFrame) -> DataFrame:

@@ -7,12 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import history, times
-from tillbook.functions.columns import settle
+from tillbook.functions.columns import built_once, settle
 from tillbook.operators.rates import with_usd
-from tillbook.operators.skew import keep_owned
-from tillbook.operators.validation import first_filed
-
-COLUMNS = ("id", "store", "financials", "status_history", "metadata")
+from tillbook.operators.skew import split_off_hot_orphans
+from tillbook.operators.validation import first_filed, first_sent
 
 
 def default_batch_id() -> str:
@@ -30,13 +28,10 @@ def _financials() -> Column:
     return F.struct(F.col("amount").alias("raw_amount"), "currency")
 
 
-def _entries_per_sale(statuses: DataFrame, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The packed `entries` of every sale that has statuses.
-
-    Statuses without a sale, the placeholder id's above all, are dropped before any list is built.
-    """
+def _entries(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The packed `entries` of every key. Lists do not shrink on the map side, so they are built after the shuffle."""
     entries = statuses.select(*keys, history.pack(F.col("status_name"), F.col("status_date")).alias("entry"))
-    return keep_owned(entries, sales, keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
+    return entries.repartition(*keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
 
 
 def _or_none(entries: Column) -> Column:
@@ -46,11 +41,13 @@ def _or_none(entries: Column) -> Column:
 def build_silver(sales: DataFrame, statuses: DataFrame, metadata: Column, scope: Sequence[str] = ()) -> DataFrame:
     """Nest valid status lines, repeats included, under the first valid sales line of their transaction.
 
-    Lines only meet if they agree in the `scope` columns, which the result keeps.
+    Lines only meet if they agree in the `scope` columns, which the result keeps. A flood of statuses
+    without a sale, such as the placeholder id's, is left out before the shuffle.
     """
     keys = [*scope, "transaction_id"]
     kept = first_filed(sales.select(*keys, "file_name", "line_no", "store_id", "amount", "currency"), scope)
-    return kept.join(_entries_per_sale(statuses, sales, keys), keys, "left").select(
+    statuses, _ = split_off_hot_orphans(statuses.select(*keys, "status_name", "status_date"), sales, keys)
+    return kept.join(_entries(statuses, keys), keys, "left").select(
         F.col("transaction_id").alias("id"),
         F.col("store_id").alias("store"),
         _financials().alias("financials"),
@@ -60,61 +57,55 @@ def build_silver(sales: DataFrame, statuses: DataFrame, metadata: Column, scope:
     )
 
 
-def pair_with_stored(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per transaction of either side: its stored record as `before`, and its newest store and financials."""
-    sent = sales.select("transaction_id", "store_id", _financials().alias("sent"))
-    before = stored.select(F.col("id").alias("transaction_id"), F.struct(*COLUMNS).alias("before"))
-    return sent.join(before, "transaction_id", "full").select(
-        "transaction_id",
-        F.coalesce("store_id", "before.store").alias("store"),
-        F.coalesce("sent", "before.financials").alias("financials"),
-        "before",
+def gather_news(sales: DataFrame, statuses: DataFrame) -> DataFrame:
+    """What valid feed records say of each `id`: its first sale as `sent`, and its packed `entries`, or nulls."""
+    sent = first_sent(sales, "store_id", "amount", "currency").select(
+        "transaction_id", F.struct(F.col("store_id").alias("store"), _financials().alias("financials")).alias("sent")
     )
+    news = sent.join(_entries(statuses, ["transaction_id"]), "transaction_id", "full")
+    return news.withColumnRenamed("transaction_id", "id")
 
 
-def silver_changes(paired: DataFrame, statuses: DataFrame, metadata: Column) -> DataFrame:
-    """The records that differ from what is stored, each with its `change` and its stored version as `before`.
+def merge_news(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFrame:
+    """Every stored or sent sale after the `news`, with its `change`. Only changed records get the new `metadata`.
 
-    `paired` comes from `pair_with_stored`. A status joins a history once, unless it is already there.
+    A sent sale replaces store and financials. A status joins a history once, unless it is already there.
     """
-    before, known, added = F.col("before"), F.col("known"), F.col("added")
-    corrected = (F.col("store") != before["store"]) | (F.col("financials") != before["financials"])
-    extended = before.isNull() | (F.size(added) > 0)
-    merged = (
-        paired.join(_entries_per_sale(statuses, paired, ["transaction_id"]), "transaction_id", "left")
-        .withColumn("known", _or_none(history.pack_all(before["status_history"])))
-        .withColumn("added", F.array_except(_or_none(F.col("entries")), known))
-    )
-    merged_history = F.when(extended, history.unpack_sorted(F.concat(known, added))).otherwise(before["status_history"])
+    sent, known, added = F.col("sent"), F.col("known"), F.col("added")
+    is_new, extended = F.col("financials").isNull(), F.array_size(added) > 0
+    corrected = sent != F.struct("store", "financials")
+    extended_history = F.when(extended, history.unpack_sorted(F.concat(known, added)))
     return (
-        settle(merged, "known", "added")
-        .where(extended | corrected)
+        stored.join(news, "id", "full")
+        .where(~is_new | sent.isNotNull())
+        .withColumn("known", F.when(F.col("entries").isNotNull(), _or_none(history.pack_all(F.col("status_history")))))
+        .withColumn("added", F.array_except("entries", known))
+        .withColumn("change", F.when(is_new, "inserted").when(corrected | extended, "updated").otherwise("unchanged"))
         .select(
-            F.col("transaction_id").alias("id"),
-            "store",
-            "financials",
-            merged_history.alias("status_history"),
-            metadata.alias("metadata"),
-            F.when(before.isNull(), "inserted").otherwise("updated").alias("change"),
-            "before",
+            "id",
+            F.coalesce("sent.store", "store").alias("store"),
+            F.coalesce("sent.financials", "financials").alias("financials"),
+            F.coalesce(extended_history, "status_history", F.array()).alias("status_history"),
+            F.when(F.col("change") == "unchanged", F.col("metadata")).otherwise(metadata).alias("metadata"),
+            "change",
         )
     )
 
 
 def flat_sales(silver: DataFrame) -> DataFrame:
     """Silver records with their financials and lifecycle as columns. Spark only computes those that are used."""
+    return silver.select("id", "store", "financials.currency", "financials.raw_amount", "status_history", *_lifecycle())
+
+
+@built_once
+def _lifecycle() -> list[Column]:
     entries = F.col("status_history")
-    return silver.select(
-        "id",
-        "store",
-        "financials.currency",
-        "financials.raw_amount",
-        "status_history",
+    return [
         history.first_date(entries, "CREATED").alias("created_at"),
         history.first_date(entries, "COMPLETED").alias("completed_at"),
         history.first_date(entries, "REFUNDED").alias("refunded_at"),
         history.has_status(entries, "REFUNDED").alias("is_refunded"),
-    )
+    ]
 
 
 def dated_sales(silver: DataFrame) -> DataFrame:

@@ -19,10 +19,20 @@ _SAMPLED_ROWS = 100
 # Only the heaviest keys are split; each of the others holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
 _BYTES_PER_FIELD = 24
+# Spark estimates sizes from the compressed input files; rows are allowed to be this many times larger in memory.
+_COMPRESSION = 16
+
+
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the size of their input alone shows that `rows` fit into one task, which saves measuring them."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate * _COMPRESSION < int(rows.sparkSession.conf.get(*_BROADCAST_BYTES))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether flat `rows` are small enough to send to every executor. They should be cheap to read."""
+    if is_tiny(rows):
+        return True
     text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     size = rows.agg(F.sum(sum(text, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))))).first()[0]
     return (size or 0) <= int(rows.sparkSession.conf.get(*_BROADCAST_BYTES))
@@ -42,10 +52,13 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of keys with too many rows for one task, each with the number of tasks it needs."""
+    if is_tiny(rows):
+        return {}
     rows_per_task = int(rows.sparkSession.conf.get(*_HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS / rows_per_task)
     heaviest = (
-        rows.sample(fraction, seed=0)
+        rows.select(*keys)
+        .sample(fraction, seed=0)
         .groupBy(fingerprint(keys).alias("key"))
         .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
         .where(F.col("tasks") > 1)
@@ -63,14 +76,20 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in wanted.columns], "left_semi")
 
 
-def keep_owned(rows: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key occurs in `owners`. Hot keys without an owner are dropped before the shuffle."""
+def split_off_hot_orphans(rows: DataFrame, owners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into the rest and those whose key is hot and does not occur in `owners`.
+
+    The rest can then be grouped by key without a task collecting a flood of rows that belong to nothing.
+    """
     key = fingerprint(keys)
     hot = set(hot_keys(rows, keys))
-    if hot:
-        owned = owners.where(key.isin(hot)).select(key).distinct().collect()
-        rows = rows.where(~key.isin(hot - {row[0] for row in owned}))
-    return rows.join(owners.select(*keys).distinct(), list(keys), "left_semi")
+    owned = {row[0] for row in owners.where(key.isin(hot)).select(key).distinct().collect()} if hot else set()
+    rest, orphans = rows.where(~key.isin(hot - owned)), rows.where(key.isin(hot - owned))
+    if len(hot) < _MOST_HOT_KEYS:
+        return rest, orphans
+    # There may be more hot keys than were listed, so every remaining key is looked up.
+    known = owners.select(*keys).distinct()
+    return rest.join(known, list(keys), "left_semi"), orphans.unionByName(rest.join(known, list(keys), "left_anti"))
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

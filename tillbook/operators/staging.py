@@ -1,11 +1,11 @@
 """The warehouse models between the landing table, which holds JSON text, and the gold tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.functions import history, times
-from tillbook.functions.columns import settle
+from tillbook.functions.columns import built_once, settle
 from tillbook.functions.text import parse_json, parse_number, trim
 from tillbook.operators.rates import in_dollars, with_rate
 from tillbook.operators.skew import with_group_totals
@@ -36,27 +36,37 @@ def describe_landing(landing: DataFrame) -> DataFrame:
 
 def stage_sales(landing: DataFrame) -> DataFrame:
     """Flatten the landing table into typed columns. No row is dropped; an unreadable value is null."""
-    parsed = landing.withColumns(
-        {
-            "financials": parse_json(F.col("financials"), "struct<raw_amount: string, currency: string>"),
-            "metadata": parse_json(F.col("metadata"), "struct<processed_at: string, batch_id: string>"),
-        }
-    ).withColumn("amount_text", trim(F.col("financials.raw_amount")))
-    return parsed.select(
+    documents, texts, typed = _staging()
+    return landing.withColumns(documents).withColumns(texts).select(typed)
+
+
+@built_once
+def _staging() -> tuple[dict[str, Column], dict[str, Column], list[Column]]:
+    documents = {
+        "financials": parse_json(F.col("financials"), "struct<raw_amount: string, currency: string>"),
+        "metadata": parse_json(F.col("metadata"), "struct<processed_at: string, batch_id: string>"),
+    }
+    texts = {"amount": trim(F.col("financials.raw_amount")), "time": trim(F.col("metadata.processed_at"))}
+    typed = [
         F.col("id").alias("transaction_id"),
         F.col("store").alias("store_id"),
-        parse_number(F.col("amount_text")).alias("raw_amount"),
-        "financials.currency",
-        times.parse_clock(trim(F.col("metadata.processed_at"))).alias("processed_at"),
-        "metadata.batch_id",
-        "status_history",
-    )
+        parse_number(F.col("amount")).alias("raw_amount"),
+        F.col("financials.currency"),
+        times.parse_clock(F.col("time")).alias("processed_at"),
+        F.col("metadata.batch_id"),
+        F.col("status_history"),
+    ]
+    return documents, texts, typed
+
+
+@built_once
+def _entries() -> Column:
+    return history.parse_history(F.col("status_history"))
 
 
 def read_histories(landing: DataFrame) -> DataFrame:
     """Landing rows with their history's `entries`, null if it is unreadable, and whether it was `repaired`."""
-    text = F.col("status_history")
-    parsed = landing.withColumns({"entries": history.parse_history(text), "repaired": history.is_printed(text)})
+    parsed = landing.withColumns({"entries": _entries(), "repaired": history.is_printed(F.col("status_history"))})
     return settle(parsed, "entries")
 
 
@@ -67,17 +77,12 @@ def enrich_sales(staged: DataFrame) -> DataFrame:
     their facts. Each row is boiled down to three values first; the history text is never shuffled.
     """
     entries = F.col("entries")
-    own = (
-        staged.withColumn("entries", history.parse_history(F.col("status_history")))
-        .withColumns(
-            {
-                "created_at": history.first_date(entries, "CREATED"),
-                "completed_at": history.first_date(entries, "COMPLETED"),
-                "is_refunded": history.has_status(entries, "REFUNDED"),
-            }
-        )
-        .drop("status_history", "entries")
-    )
+    facts = {
+        "created_at": history.first_date(entries, "CREATED"),
+        "completed_at": history.first_date(entries, "COMPLETED"),
+        "is_refunded": history.has_status(entries, "REFUNDED"),
+    }
+    own = staged.withColumn("entries", _entries()).withColumns(facts).drop("status_history", "entries")
     shared = with_group_totals(
         own,
         "transaction_id",

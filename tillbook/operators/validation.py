@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import settle
+from tillbook.functions.columns import built_once, settle
 from tillbook.functions.text import or_empty, parse_number, split_csv, trim
 from tillbook.functions.times import parse_clock
 from tillbook.operators.ranking import first_per_key
@@ -45,7 +45,7 @@ class Rule:
         return F.when(self.broken(clean), message)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Source:
     """One kind of incoming record. Required fields are checked first, then the rules in their order."""
 
@@ -91,35 +91,36 @@ def skip_headers(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, source: Source) -> DataFrame:
     """Add `parsed` and the source's text fields: '' if missing, and all null if `line` cannot be parsed."""
+    cells, parsed, fields = _parsing(source)
+    return lines.withColumn("cells", cells).withColumn("parsed", parsed).withColumns(fields).drop("cells")
+
+
+@built_once
+def _parsing(source: Source) -> tuple[Column, Column, dict[str, Column]]:
     line, cells = F.col("line"), F.col("cells")
     oversized = (F.octet_length(line) > LONGEST_FIELD) & F.exists(cells, lambda cell: F.length(cell) > LONGEST_FIELD)
+    parsed = ~((line == "") | line.contains("\r") | line.contains("\n") | oversized)
     fields = {name: F.when(F.col("parsed"), or_empty(F.get(cells, at))) for at, name in enumerate(source.fields)}
-    return (
-        lines.withColumn("cells", split_csv(line))
-        .withColumn("parsed", ~((line == "") | line.contains("\r") | line.contains("\n") | oversized))
-        .withColumns(fields)
-        .drop("cells")
-    )
+    return split_csv(line), parsed, fields
 
 
 def check_records(records: DataFrame, source: Source) -> DataFrame:
     """Add the `reason` of the first broken rule. The fields become trimmed and typed, or null for a reject."""
-    trimmed = {f"trimmed_{name}": trim(or_empty(F.col(name))) for name in source.fields}
+    trimmed, typed, reason, fields = _checking(source, "parsed" in records.columns)
+    checked = records.withColumns(trimmed).withColumns(typed).withColumn("reason", reason).withColumns(fields)
+    return settle(checked.drop("parsed", *trimmed, *typed), "reason", *source.fields)
+
+
+@built_once
+def _checking(source: Source, from_lines: bool) -> tuple[dict, dict, Column, dict]:
+    trimmed = {f"trimmed_{name}": or_empty(trim(F.col(name))) for name in source.fields}
     typed = {f"typed_{name}": read(F.col(f"trimmed_{name}")) for name, read in source.readers.items()}
     clean = {name: F.col(f"typed_{name}" if name in source.readers else f"trimmed_{name}") for name in source.fields}
 
-    verdicts = [F.when(~F.col("parsed"), UNPARSED)] if "parsed" in records.columns else []
+    verdicts = [F.when(~F.col("parsed"), UNPARSED)] if from_lines else []
     verdicts += [F.when(F.col(f"trimmed_{name}") == "", MISSING_FIELD.format(name)) for name in source.required]
     verdicts += [rule.verdict(clean[rule.field]) for rule in source.rules]
-
-    checked = (
-        records.withColumns(trimmed)
-        .withColumns(typed)
-        .withColumn("reason", F.coalesce(*verdicts))
-        .withColumns({name: F.when(is_valid(), value) for name, value in clean.items()})
-        .drop("parsed", *trimmed, *typed)
-    )
-    return settle(checked, "reason", *source.fields)
+    return trimmed, typed, F.coalesce(*verdicts), {name: F.when(is_valid(), value) for name, value in clean.items()}
 
 
 def check_lines(lines: DataFrame, source: Source) -> DataFrame:
@@ -138,6 +139,10 @@ def is_valid() -> Column:
     return F.col("reason").isNull()
 
 
+def is_from(source: Source) -> Column:
+    return F.col("source") == source.name
+
+
 def rule_name() -> Column:
     """A reason without its details, such as 'Financial anomaly'."""
     return F.substring_index("reason", ":", 1)
@@ -156,14 +161,19 @@ def first_filed(sales: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return first_per_key(sales, [*scope, "transaction_id"], ["file_name", "line_no"])
 
 
-def first_sent(sales: DataFrame) -> DataFrame:
-    """Of the valid sales records of one transaction, the one with the lowest `record_id`."""
-    return first_per_key(sales, ["transaction_id"], ["record_id"])
+def first_sent(sales: DataFrame, *columns: str) -> DataFrame:
+    """Of the valid sales records of one transaction, the given columns of the one with the lowest `record_id`."""
+    return first_per_key(sales.select("transaction_id", "record_id", *columns), ["transaction_id"], ["record_id"])
+
+
+def sales_records(sales_feed: DataFrame) -> DataFrame:
+    """The valid rows of a sales feed, repeats and resends included."""
+    return valid(check_records(sales_feed, SALES))
 
 
 def feed_sales(sales_feed: DataFrame, *columns: str) -> DataFrame:
     """The sales of a feed, one per transaction, with only the given columns going through the shuffle."""
-    return first_sent(valid(check_records(sales_feed, SALES)).select("transaction_id", "record_id", *columns))
+    return first_sent(sales_records(sales_feed), *columns)
 
 
 def feed_statuses(status_feed: DataFrame) -> DataFrame:

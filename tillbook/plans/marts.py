@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import schemas
-from tillbook.operators import kpis, staging
+from tillbook.operators import facts, kpis, staging
 from tillbook.sources.warehouse import Warehouse
 
 LANDING = "raw_sales"
@@ -45,6 +45,15 @@ def create_views(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 def build_sales_fact(warehouse: Warehouse) -> DataFrame:
     """Write the KPIs per store, day and currency. They are returned newest and largest first."""
     _, enriched = create_views(warehouse)
+    return _publish_sales_fact(warehouse, enriched)
+
+
+def build_sales_fact_from_silver(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
+    """The same table without the detour through JSON text: one scan of silver and one shuffle of its tallies."""
+    return _publish_sales_fact(warehouse, facts.as_enriched(facts.from_silver(silver)))
+
+
+def _publish_sales_fact(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
     fact = warehouse.replace(SALES_FACT, kpis.sales_kpis(enriched, warehouse.table(RATES)))
     return fact.orderBy(F.desc_nulls_first("sale_date"), F.desc_nulls_first("total_sales_usd"))
 

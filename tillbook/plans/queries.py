@@ -9,8 +9,9 @@ from tillbook.operators import staging, validation
 from tillbook.plans import archive, data_tests, histories, marts, upsert
 from tillbook.plans.ingest import CheckedDrop
 from tillbook.plans.reconciliation import reconcile
-from tillbook.plans.refresh import GoldTable, restatements
+from tillbook.plans.refresh import GoldTable
 from tillbook.plans.replay import replay_rejects
+from tillbook.schemas import TABLES
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize, new_folder, write_table
 from tillbook.sources.tables import read_table, read_tables, table_path
@@ -23,7 +24,7 @@ def warehouse_over(spark: SparkSession, data_dir: str, *tables: str) -> Warehous
     """A new warehouse in which tables of the data folder can be read by name."""
     warehouse = Warehouse.private(spark)
     for name in tables:
-        warehouse.attach(name, table_path(data_dir, name))
+        warehouse.attach(name, table_path(data_dir, name), TABLES[name])
     return warehouse
 
 
@@ -76,10 +77,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered lines through silver to gold, and set the three layers against each other."""
     lines = CheckedDrop.of_lines(*read_tables(spark, data_dir, "sales_csv_lines", "status_csv_lines"))
     drop = CheckedDrop(*concurrently(spark, lambda: materialize(lines.sales), lambda: materialize(lines.statuses)))
-    warehouse, silver_path = warehouse_over(spark, data_dir, marts.RATES), new_folder(spark, "silver")
-    silver = write_table(drop.silver(), silver_path)
-    marts.load_landing(warehouse, silver_path)
-    return reconcile(validation.valid(drop.sales), silver, marts.build_sales_fact(warehouse))
+    silver = write_table(drop.silver(), new_folder(spark, "silver"))
+    gold = marts.build_sales_fact_from_silver(warehouse_over(spark, data_dir, marts.RATES), silver)
+    return reconcile(validation.valid(drop.sales), silver, gold)
 
 
 def silver_upsert_job(spark: SparkSession, data_dir: str, batch_id: str = FEED_BATCH_ID) -> DataFrame:
@@ -88,24 +88,21 @@ def silver_upsert_job(spark: SparkSession, data_dir: str, batch_id: str = FEED_B
     return upsert.merge_feeds(*inputs, new_folder(spark, "merge"), batch_id).summary()
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incremental_refresh(spark: SparkSession, data_dir: str, batch_id: str = FEED_BATCH_ID) -> DataFrame:
     """Build gold from silver, and then revise the groups that the feeds affect."""
-    return _refreshed_gold(spark, data_dir).read()
+    return _refreshed_gold(spark, data_dir, batch_id).read()
 
 
-def gold_restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_restatement_report(spark: SparkSession, data_dir: str, batch_id: str = FEED_BATCH_ID) -> DataFrame:
     """The published gold figures that the feeds changed."""
-    gold = _refreshed_gold(spark, data_dir)
-    return restatements(gold.read(before=1), gold.read())
+    return _refreshed_gold(spark, data_dir, batch_id).restatements(int(batch_id))
 
 
-def _refreshed_gold(spark: SparkSession, data_dir: str) -> GoldTable:
+def _refreshed_gold(spark: SparkSession, data_dir: str, batch_id: str) -> GoldTable:
     silver, *feeds = read_tables(spark, data_dir, "silver_sales", "sales_feed", "status_feed")
     gold = GoldTable(new_folder(spark, "gold"), read_table(spark, data_dir, marts.RATES))
-    _, changes = concurrently(
-        spark, lambda: gold.build(silver), lambda: upsert.feed_changes(silver, *feeds, FEED_BATCH_ID)
-    )
-    gold.refresh(1, changes)
+    gold.build(silver)
+    gold.refresh(silver, *feeds, batch_id)
     return gold
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import kpis
+from tillbook.operators import facts, kpis, validation
+from tillbook.schemas import STATUS_FIELDS
 from tillbook.sources.storage import materialize
 from tillbook.sources.versioned import KeyedTable
 
@@ -13,9 +14,9 @@ _PUBLISHED = {"transactions": "total_transactions", "sales_usd": "total_sales_us
 class GoldTable:
     """The KPIs per store, day and currency, stored together with the tallies behind them.
 
-    A revision reads only the changed sales and writes only the groups that they leave or join. Each
-    has a number and is applied once, however often it is repeated. The rates must stay the same
-    over the table's life.
+    A revision adds up only the changed sales and writes only the groups that they leave or join. Each
+    has a rising version number and is applied once, however often it is repeated. The rates must stay
+    the same over the table's life.
     """
 
     def __init__(self, path: str, rates: DataFrame):
@@ -27,41 +28,47 @@ class GoldTable:
 
     def build(self, silver: DataFrame) -> None:
         """Write version 0 from all of silver."""
-        self.table.upsert(0, kpis.with_kpis(kpis.tally(kpis.enrich_silver(silver)), self.rates))
-
-    def refresh(self, version: int, changes: DataFrame) -> None:
-        """Apply the `changes` of a merge into silver."""
-        replaced = changes.where(F.col("before").isNotNull()).select("before.*")
-        self.revise(version, kpis.enrich_silver(changes), kpis.enrich_silver(replaced))
-
-    def revise(self, version: int, added: DataFrame, withdrawn: DataFrame) -> None:
-        """Count the `added` sales in and the `withdrawn` ones out. A group without sales is deleted."""
-        difference = materialize(kpis.drop_zero_tallies(kpis.tally(added, withdrawn)))
+        tallies = kpis.tally(facts.as_enriched(facts.from_silver(silver)))
+        self.table.upsert(0, kpis.with_kpis(tallies, self.rates))
+
+    def refresh(
+        self,
+        stored: DataFrame,
+        sales_feed: DataFrame,
+        status_feed: DataFrame,
+        batch_id: str,
+        waiting: DataFrame | None = None,
+    ) -> None:
+        """Follow what `upsert.merge_feeds` does to silver with the same arguments. The batch id is the version."""
+        statuses = validation.feed_statuses(status_feed).select(*STATUS_FIELDS)
+        if waiting is not None:
+            statuses = statuses.unionByName(waiting)
+        news = facts.from_records(validation.sales_records(sales_feed), statuses)
+        self.revise(int(batch_id), facts.changes(facts.from_silver(stored), news, choose_sale=F.coalesce))
+
+    def revise(self, version: int, changes: DataFrame) -> None:
+        """Count the sales of `facts.changes` out as they were and in as they are. A group without sales is deleted."""
+        difference = materialize(kpis.drop_zero_tallies(kpis.signed_tally(facts.as_signed_sales(changes))))
         stored = self.table.read(before=version, matching=difference.select(*kpis.GROUP))
         revised = kpis.with_kpis(kpis.add_tallies(stored, difference), self.rates)
         self.table.upsert(version, revised, delete=F.col("total_transactions") == 0)
 
-
-def restatements(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The groups whose published figures differ between two states of gold.
-
-    Days after the old table's last day had not been published, so they are not restatements.
-    """
-    published = F.col("sale_date").isNull() | (F.col("sale_date") <= old.agg(F.max("sale_date")).scalar())
-
-    def figures(gold: DataFrame, side: str) -> DataFrame:
-        return gold.where(published).select(
-            F.struct(*kpis.GROUP).alias("group"), F.struct(*_PUBLISHED.values()).alias(side)
-        )
-
-    before, after = F.col("old"), F.col("new")
-    return (
-        figures(old, "old")
-        .join(figures(new, "new"), "group", "full")
-        .where(~before.eqNullSafe(after))
-        .select(
-            "group.*",
-            F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed").alias("change"),
-            *(F.col(side)[kpi].alias(f"{side}_{name}") for name, kpi in _PUBLISHED.items() for side in ("old", "new")),
+    def restatements(self, version: int) -> DataFrame:
+        """The groups whose published figures a revision changed.
+
+        Days after the last day of the table before it had not been published, so they are not restatements.
+        """
+        earlier = self.read(before=version)
+        published = F.col("sale_date").isNull() | (F.col("sale_date") <= earlier.agg(F.max("sale_date")).scalar())
+        group, figures = F.struct(*kpis.GROUP).alias("group"), F.struct(*_PUBLISHED.values())
+        old, new = F.col("old"), F.col("new")
+        change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+        shown = [F.col(side)[kpi].alias(f"{side}_{name}") for name, kpi in _PUBLISHED.items() for side in ("old", "new")]
+        return (
+            self.table.changes.read_versions([version])
+            .where(published)
+            .select(group, F.when(~F.col("deleted"), figures).alias("new"))
+            .join(earlier.select(group, figures.alias("old")), "group", "left")
+            .where(~old.eqNullSafe(new))
+            .select("group.*", change.alias("change"), *shown)
         )
-    )

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import silver, skew, validation
-from tillbook.operators.validation import LOGS, SALES
+from tillbook.functions import history
+from tillbook.operators import silver, skew
+from tillbook.operators.validation import LOGS, SALES, check_feed, rejected, valid
 from tillbook.schemas import STATUS_FIELDS
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize, write_table
@@ -17,15 +18,14 @@ class Merge:
     """What a merge wrote, as read back."""
 
     silver: DataFrame
-    changes: DataFrame
     waiting: DataFrame
     quarantine: DataFrame
 
     def summary(self) -> DataFrame:
         """One flat row per merged sale, saying whether it was inserted, updated or left unchanged."""
-        return self.silver.join(self.changes.select("id", "change"), "id", "left").select(
+        return self.silver.select(
             "id",
-            F.coalesce("change", F.lit("unchanged")).alias("change"),
+            "change",
             "store",
             "financials.*",
             F.size("status_history").alias("entries"),
@@ -42,9 +42,9 @@ def merge_feeds(
     batch_id: str,
     waiting: DataFrame | None = None,
 ) -> Merge:
-    """Write the next generation of silver to `output/silver`, and beside it:
+    """Write the next generation of silver to `output`, in three tables:
 
-    - `changes`: the inserted and updated records with their earlier versions, from which gold is refreshed;
+    - `silver`: all records, in one folder per `change`, so that the changed ones can be read on their own;
     - `waiting`: the statuses that have no sale yet, to be passed to the next merge as `waiting`;
     - `quarantine`: the invalid records with their reasons.
 
@@ -53,42 +53,34 @@ def merge_feeds(
     spark = stored.sparkSession
     sales, statuses = concurrently(
         spark,
-        lambda: materialize(validation.check_feed(sales_feed, SALES)),
-        lambda: materialize(validation.check_feed(status_feed, LOGS)),
+        lambda: materialize(check_feed(sales_feed, SALES).drop("sku")),
+        lambda: materialize(check_feed(status_feed, LOGS)),
     )
-    events = validation.valid(statuses).select(*STATUS_FIELDS)
+    events = valid(statuses).select(*STATUS_FIELDS)
     if waiting is not None:
         events = events.unionByName(waiting)
-    paired = _pair(stored, validation.valid(sales), events)
+    sold = valid(sales).select("transaction_id").union(stored.select("id"))
+    events, floods = skew.split_off_hot_orphans(events, sold, ["transaction_id"])
+    news = materialize(silver.gather_news(valid(sales), events))
 
-    def write_silver() -> tuple[DataFrame, DataFrame]:
-        changes = write_table(silver.silver_changes(paired, events, silver.stamp(batch_id)), f"{output}/changes")
-        unchanged = stored.join(skew.broadcast_if_small(changes.select("id")), "id", "left_anti")
-        return write_table(unchanged.unionByName(changes.select(*silver.COLUMNS)), f"{output}/silver"), changes
-
-    def write_waiting() -> DataFrame:
-        without_sale = skew.join_lookup(events, paired.select("transaction_id"), ["transaction_id"], "left_anti")
-        return write_table(without_sale.distinct(), f"{output}/waiting")
-
-    def write_quarantine() -> DataFrame:
-        return write_table(validation.rejected(sales).unionByName(validation.rejected(statuses)), f"{output}/quarantine")
-
-    merged, *set_aside = concurrently(spark, write_silver, write_waiting, write_quarantine)
-    return Merge(*merged, *set_aside)
+    tables = concurrently(
+        spark,
+        lambda: write_table(_merged(stored, news, silver.stamp(batch_id)), f"{output}/silver", "change"),
+        lambda: write_table(_without_sale(stored, news).union(floods).distinct(), f"{output}/waiting"),
+        lambda: write_table(rejected(sales).unionByName(rejected(statuses)), f"{output}/quarantine"),
+    )
+    return Merge(*tables)
 
 
-def feed_changes(stored: DataFrame, sales_feed: DataFrame, status_feed: DataFrame, batch_id: str) -> DataFrame:
-    """The `changes` that `merge_feeds` would write, without rewriting silver."""
-    sales, events = concurrently(
-        stored.sparkSession,
-        lambda: materialize(validation.valid(validation.check_records(sales_feed, SALES))),
-        lambda: materialize(validation.feed_statuses(status_feed).select(*STATUS_FIELDS)),
-    )
-    return materialize(silver.silver_changes(_pair(stored, sales, events), events, silver.stamp(batch_id)))
+def _merged(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFrame:
+    """Silver is shuffled once at most. If the feeds mention few ids, all other records are just copied."""
+    mentioned = news.select("id")
+    if not skew.fits_broadcast(mentioned):
+        return silver.merge_news(stored, news, metadata)
+    touched, untouched = (stored.join(F.broadcast(mentioned), "id", how) for how in ("left_semi", "left_anti"))
+    return silver.merge_news(touched, news, metadata).unionByName(untouched.withColumn("change", F.lit("unchanged")))
 
 
-def _pair(stored: DataFrame, sales: DataFrame, events: DataFrame) -> DataFrame:
-    """Pair the sent sales with the stored records that either feed mentions; the rest of silver stays put."""
-    mentioned = sales.select("transaction_id").union(events.select("transaction_id")).toDF("id")
-    sent = validation.first_sent(sales.select("transaction_id", "record_id", "store_id", "amount", "currency"))
-    return materialize(silver.pair_with_stored(sent, skew.keep_matching(stored, mentioned)))
+def _without_sale(stored: DataFrame, news: DataFrame) -> DataFrame:
+    unsold = news.where(F.col("sent").isNull()).join(stored, "id", "left_anti")
+    return unsold.select("id", F.inline(history.unpack_sorted(F.col("entries")))).toDF(*STATUS_FIELDS)

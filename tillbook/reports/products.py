@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import money, times
-from tillbook.operators import validation
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.rates import dollar_totals, with_usd
-from tillbook.operators.validation import feed_sales, feed_statuses
+from tillbook.operators.validation import feed_sales, feed_statuses, sales_records
 from tillbook.sources.storage import materialize
 
 # 2**14 HyperLogLog registers give a standard error below 1%.
@@ -79,7 +78,7 @@ def refund_rates(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
 def weekly_sketches(sales_feed: DataFrame) -> DataFrame:
     """One combinable summary of the products sold per store and week of arrival."""
     return (
-        validation.valid(validation.check_records(sales_feed, validation.SALES))
+        sales_records(sales_feed)
         .groupBy("store_id", times.week_start(F.col("received_at").cast("date")).alias("week_start"))
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("sku", _SKETCH_BITS).alias("sketch"))
     )

@@ -40,11 +40,12 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     stored in `folder`, so the files are read and parsed once however often the result is used.
     """
     stored = storage.write_table(scanned.withColumn("sequence", F.monotonically_increasing_id()), folder)
-    splits = stored.groupBy("file_name", "split_start").agg(F.count("*").alias("lines"), F.max("sequence").alias("last"))
+    split = ["file_name", "split_start"]
+    splits = stored.groupBy(split).agg(F.count("*").alias("lines"), F.max("sequence").alias("last"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = splits.select("file_name", "split_start", (last_line_no - F.col("last")).alias("offset"))
+    offsets = splits.select(*split, (last_line_no - F.col("last")).alias("offset"))
     return (
-        stored.join(broadcast_if_small(storage.materialize(offsets)), ["file_name", "split_start"])
+        stored.join(broadcast_if_small(storage.materialize(offsets)), split)
         .withColumn("line_no", F.col("sequence") + F.col("offset"))
         .drop("split_start", "sequence", "offset")
     )

@@ -1,7 +1,7 @@
 """Parquet tables that take each numbered batch exactly once.
 
 A batch is written to its own `version=N` folder and counts from the moment that write is committed.
-Writing a committed version again does nothing, so a job that stopped between two outputs can simply
+Writing a committed version again changes nothing, so a job that stopped between two outputs can simply
 repeat the batch. Committed files are never changed.
 """
 
@@ -19,10 +19,11 @@ from tillbook.sources import storage
 class BatchLog:
     """An append-only table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
         self.columns = StructType.fromDDL(schema).names
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -30,8 +31,11 @@ class BatchLog:
         return sorted(number for number in numbers if before is None or number < before)
 
     def append(self, version: int, rows: DataFrame) -> None:
-        if not storage.is_complete(self.spark, self._folder(version)):
-            storage.write_table(rows.select(self.columns), self._folder(version))
+        if storage.is_complete(self.spark, self._folder(version)):
+            # A stream only saves the state behind `rows` if they are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            storage.write_table(rows.select(self.columns), self._folder(version), *self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those written before a version."""
@@ -79,10 +83,12 @@ class KeyedTable:
 
     def accumulate(self, version: int, rows: DataFrame) -> None:
         """Add `rows` to the stored totals. Every column that is not a key is a sum."""
-        columns = self.snapshots.columns
-        both = rows.select(columns).union(self.read(version, matching=rows.select(self.keys)))
-        sums = [F.sum(name).alias(name) for name in columns if name not in self.keys]
-        self.upsert(version, both.groupBy(self.keys).agg(*sums))
+        sums = [F.sum(name).alias(name) for name in self.snapshots.columns if name not in self.keys]
+        totals = rows.groupBy(self.keys).agg(*sums)
+        if self.changes.versions(before=version):
+            added = storage.materialize(totals)
+            totals = added.unionByName(self.read(version, added.select(self.keys))).groupBy(self.keys).agg(*sums)
+        self.upsert(version, totals)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.

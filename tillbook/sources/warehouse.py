@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillbook.sources import storage
 
@@ -38,9 +39,9 @@ class Warehouse:
         rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
         return self.spark.table(self._qualified(name))
 
-    def attach(self, name: str, path: str) -> None:
+    def attach(self, name: str, path: str, schema: str | None = None) -> None:
         """Give Parquet data that lies elsewhere a name here. It is neither copied nor ever written to."""
-        self.spark.catalog.createTable(self._qualified(name), path, "parquet")
+        self.spark.catalog.createTable(self._qualified(name), path, "parquet", schema and StructType.fromDDL(schema))
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

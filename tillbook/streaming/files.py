@@ -11,53 +11,51 @@ from tillbook.operators import validation
 from tillbook.operators.silver import build_silver, default_batch_id, stamp
 from tillbook.operators.skew import keep_matching
 from tillbook.operators.validation import LOGS, SALES, check_lines, is_valid, skip_headers
-from tillbook.session import concurrently
 from tillbook.sources import storage, text_files
 from tillbook.streaming.job import StreamJob
 
-_PLACE = "file_name string, line_no bigint"
-_CLEAN_SALES = f"{_PLACE}, transaction_id string, store_id string, sku string, amount double, currency string"
-_CLEAN_STATUSES = f"{_PLACE}, transaction_id string, status_name string, status_date timestamp_ntz"
+_REJECTS = "rejects"
+_CHECKED_LINES = f"""
+    {validation.REJECTED_LINES}, transaction_id string, store_id string, sku string, amount double, currency string,
+    status_name string, status_date timestamp_ntz, kind string
+"""
 
 
 class FileIngest(StreamJob):
-    """Appends valid lines, typed, to `sales` and `statuses`, and all others to `rejects`."""
+    """Appends every line to `lines`: typed under `kind=sales` or `kind=logs`, or quarantined under `kind=rejects`.
+
+    The three outputs take one pass over a batch and are committed together.
+    """
 
     def __init__(self, sales_lines: DataFrame, status_lines: DataFrame, output: str):
         checked = check_lines(sales_lines, SALES).unionByName(check_lines(status_lines, LOGS), allowMissingColumns=True)
-        super().__init__(checked, output)
-        self.sales = self.log("sales", _CLEAN_SALES)
-        self.statuses = self.log("statuses", _CLEAN_STATUSES)
-        self.rejects = self.log("rejects", validation.REJECTED_LINES)
+        super().__init__(checked.withColumn("kind", F.when(is_valid(), F.col("source")).otherwise(_REJECTS)), output)
+        self.lines = self.log("lines", _CHECKED_LINES, "kind")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         if "line_no" in batch.columns:
-            self.write_lines(skip_headers(batch), version)
+            self.lines.append(version, skip_headers(batch))
             return
         with storage.scratch_folder(self.spark) as scratch:
-            self.write_lines(skip_headers(text_files.number_lines(batch, scratch)), version)
-
-    def write_lines(self, lines: DataFrame, version: int) -> None:
-        source = F.col("source")
-        concurrently(
-            self.spark,
-            lambda: self.sales.append(version, lines.where(is_valid() & (source == SALES.name))),
-            lambda: self.statuses.append(version, lines.where(is_valid() & (source == LOGS.name))),
-            lambda: self.rejects.append(version, lines.where(~is_valid())),
-        )
+            self.lines.append(version, skip_headers(text_files.number_lines(batch, scratch)))
+
+    def sales(self) -> DataFrame:
+        return self._stored(SALES.name, *SALES.fields)
+
+    def statuses(self) -> DataFrame:
+        return self._stored(LOGS.name, *LOGS.fields)
+
+    def rejects(self) -> DataFrame:
+        return self._stored(_REJECTS, "source", "reason", "raw")
 
     def result(self) -> DataFrame:
         """The stored lines per file and outcome, with a control total of the valid sales' amounts."""
-        no_amount = F.lit(None)
-        stored = (
-            self.rejects.read()
-            .select("source", "file_name", validation.rule_name().alias("outcome"), no_amount.alias("amount"))
-            .union(self.sales.read().select(F.lit(SALES.name), "file_name", F.lit("valid"), "amount"))
-            .union(self.statuses.read().select(F.lit(LOGS.name), "file_name", F.lit("valid"), no_amount))
-        )
-        return stored.groupBy("source", "file_name", "outcome").agg(
-            F.count("*").alias("lines"), F.sum("amount").alias("total_amount")
-        )
+        outcome = F.coalesce(validation.rule_name(), F.lit("valid")).alias("outcome")
+        per_file = self.lines.read().groupBy("source", "file_name", outcome)
+        return per_file.agg(F.count("*").alias("lines"), F.sum("amount").alias("total_amount"))
+
+    def _stored(self, kind: str, *columns: str) -> DataFrame:
+        return self.lines.read().where(F.col("kind") == kind).select("file_name", "line_no", *columns)
 
 
 class SilverUpsert(FileIngest):
@@ -71,11 +69,14 @@ class SilverUpsert(FileIngest):
         super().__init__(sales_lines, status_lines, output)
         self.silver = self.table("silver", schemas.SILVER, "id")
 
-    def write_lines(self, lines: DataFrame, version: int) -> None:
-        super().write_lines(lines, version)
-        mentioned = lines.where(is_valid()).select("transaction_id")
-        sales = storage.materialize(keep_matching(self.sales.read().drop("sku"), mentioned))
-        self.silver.upsert(version, build_silver(sales, self.statuses.read(), stamp(default_batch_id())))
+    def write_batch(self, batch: DataFrame, version: int) -> None:
+        super().write_batch(batch, version)
+        sales, statuses = self.sales().drop("sku"), self.statuses()
+        if version > 0:
+            mentioned = self.lines.read_versions([version]).where(is_valid()).select("transaction_id")
+            sales = storage.materialize(keep_matching(sales, mentioned))
+            statuses = storage.materialize(keep_matching(statuses, sales.select("transaction_id")))
+        self.silver.upsert(version, build_silver(sales, statuses, stamp(default_batch_id())))
 
     def result(self) -> DataFrame:
         """One flat row per sale."""

@@ -24,7 +24,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        """Write one batch. Earlier state must be read as it was `before` this version, to make a repeat harmless."""
+        """Write one batch, which must be materialized if it is read more than once.
+
+        Earlier state must be read as it was `before` this version, to make a repeat harmless.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -37,7 +40,7 @@ class StreamJob(ABC):
             self.updates.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/progress")
             .trigger(**trigger)
-            .foreachBatch(self._run_batch)
+            .foreachBatch(self.write_batch)
             .start()
         )
 
@@ -46,20 +49,12 @@ class StreamJob(ABC):
         self.start().awaitTermination()
         return self
 
-    def log(self, name: str, schema: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.output}/{name}", schema)
+    def log(self, name: str, schema: str, *partition_by: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.output}/{name}", schema, partition_by)
 
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
 
-    def _run_batch(self, batch: DataFrame, version: int) -> None:
-        # Spark's state is only saved if the whole batch is computed, even when every table already has it.
-        batch.persist().count()
-        try:
-            self.write_batch(batch, version)
-        finally:
-            batch.unpersist()
-
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Every distinct row once, in the batch in which it first arrives.

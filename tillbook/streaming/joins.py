@@ -1,12 +1,12 @@
 """Streams that bring the sales feed and the status feed together, whichever side arrives first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import times
-from tillbook.operators import validation
+from tillbook.operators import facts, validation
 from tillbook.operators.skew import join_spread, keep_matching
-from tillbook.operators.validation import LOGS, SALES, check_feed, is_valid
+from tillbook.operators.validation import LOGS, SALES, check_feed, is_from, is_valid
 from tillbook.plans.refresh import GoldTable
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
@@ -17,10 +17,6 @@ def _both_feeds(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
     return check_feed(sales_feed, SALES).unionByName(check_feed(status_feed, LOGS), allowMissingColumns=True)
 
 
-def _is_sale() -> Column:
-    return F.col("source") == SALES.name
-
-
 class CompletionJoin(StreamJob):
     """Pairs each sales record with the COMPLETED notices received from an hour before it to a day after.
 
@@ -33,7 +29,7 @@ class CompletionJoin(StreamJob):
     LATEST = times.DAY
 
     def __init__(self, sales_feed: DataFrame, status_feed: DataFrame, output: str):
-        wanted = is_valid() & (_is_sale() | (F.col("status_name") == "COMPLETED"))
+        wanted = is_valid() & (is_from(SALES) | (F.col("status_name") == "COMPLETED"))
         records = _both_feeds(sales_feed, status_feed).where(wanted)
         columns = ("source", "record_id", "received_at", "transaction_id", "store_id", "status_date")
         super().__init__(first_arrivals(records.select(*columns)), output)
@@ -49,8 +45,8 @@ class CompletionJoin(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        new_sales = batch.where(_is_sale()).select(self.sales.columns)
-        new_notices = batch.where(~_is_sale()).select(self.notices.columns)
+        new_sales = batch.where(is_from(SALES)).select(self.sales.columns)
+        new_notices = batch.where(is_from(LOGS)).select(self.notices.columns)
 
         def write_pairs() -> None:
             sales, notices = (rows.withColumn("is_new", F.lit(True)) for rows in (new_sales, new_notices))
@@ -118,59 +114,23 @@ class GoldUpsert(StreamJob):
     """
 
     def __init__(self, sales_feed: DataFrame, status_feed: DataFrame, rates: DataFrame, output: str):
-        super().__init__(_both_feeds(sales_feed, status_feed).drop("sku"), output)
+        records = _both_feeds(sales_feed, status_feed).where(~F.col("status_name").eqNullSafe("PENDING"))
+        super().__init__(records.drop("sku"), output)
         self.quarantine = self.log("quarantine", validation.REJECTED_RECORDS)
+        self.transactions = self.table("transactions", facts.SCHEMA, "transaction_id")
         self.gold = GoldTable(f"{output}/gold", rates)
-        self.transactions = self.table(
-            "transactions",
-            """
-            transaction_id string,
-            sale struct<record_id: bigint, store_id: string, currency: string, raw_amount: double>,
-            created_at timestamp_ntz, completed_at timestamp_ntz, is_refunded boolean
-            """,
-            "transaction_id",
-        )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        changes = materialize(self._changes(batch.where(is_valid()), version))
+        batch = materialize(batch)
+        news = facts.from_records(*(batch.where(is_valid() & is_from(source)) for source in (SALES, LOGS)))
+        known = self.transactions.read(before=version, matching=batch.where(is_valid()).select("transaction_id"))
+        changes = materialize(facts.changes(known, news, choose_sale=F.least))
         concurrently(
             self.spark,
             lambda: self.quarantine.append(version, validation.rejected(batch)),
-            lambda: self.transactions.upsert(version, changes.select("after.*")),
-            lambda: self.gold.revise(version, _sold(changes.select("after.*")), _sold(changes.select("before.*"))),
+            lambda: self.transactions.upsert(version, changes.select("transaction_id", "after.*")),
+            lambda: self.gold.revise(version, changes),
         )
 
     def result(self) -> DataFrame:
         return self.gold.read()
-
-    def _changes(self, records: DataFrame, version: int) -> DataFrame:
-        status = F.col("status_name")
-        sale = F.struct("record_id", "store_id", "currency", F.col("amount").alias("raw_amount"))
-        news = records.select(
-            "transaction_id",
-            F.when(_is_sale(), sale).alias("sale"),
-            F.when(status == "CREATED", F.col("status_date")).alias("created_at"),
-            F.when(status == "COMPLETED", F.col("status_date")).alias("completed_at"),
-            status.eqNullSafe("REFUNDED").alias("is_refunded"),
-        )
-        stored = self.transactions.read(before=version, matching=records.select("transaction_id"))
-        after = F.struct(
-            "transaction_id",
-            *(F.min(name).alias(name) for name in ("sale", "created_at", "completed_at")),
-            F.max("is_refunded").alias("is_refunded"),
-        )
-        return (
-            stored.withColumn("before", F.struct(*stored.columns))
-            .unionByName(news, allowMissingColumns=True)
-            .groupBy("transaction_id")
-            .agg(F.max("before").alias("before"), after.alias("after"))
-            .where(~F.col("after").eqNullSafe(F.col("before")))
-        )
-
-
-def _sold(transactions: DataFrame) -> DataFrame:
-    """The transactions that have a sale, in the shape of enriched sales."""
-    hours = times.rounded_hours_between(F.col("created_at"), F.col("completed_at"))
-    return transactions.where(F.col("sale").isNotNull()).select(
-        "transaction_id", "sale.*", "created_at", hours.alias("conversion_time_hours"), "is_refunded"
-    )

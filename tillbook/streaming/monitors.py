@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import times
-from tillbook.operators import validation
 from tillbook.operators.rates import in_dollars, usable_rates
-from tillbook.operators.validation import LOGS, SALES, check_feed, feed_statuses, is_valid
+from tillbook.operators.validation import LOGS, SALES, check_feed, feed_statuses, is_valid, sales_records
 from tillbook.session import concurrently
+from tillbook.sources.storage import materialize
 from tillbook.streaming.job import StreamJob, first_arrivals
 
 
@@ -15,9 +15,9 @@ class HourlySales(StreamJob):
     """Keeps in `hourly` the valid sales records received per clock hour, store and currency."""
 
     def __init__(self, sales_feed: DataFrame, rates: DataFrame, output: str):
-        records = validation.valid(validation.check_records(sales_feed, SALES))
         hour_start = times.floor_to(F.col("received_at"), times.HOUR).alias("hour_start")
-        super().__init__(first_arrivals(records.select("record_id", hour_start, "store_id", "currency", "amount")), output)
+        records = sales_records(sales_feed).select("record_id", hour_start, "store_id", "currency", "amount")
+        super().__init__(first_arrivals(records), output)
         self.rates = rates
         self.hourly = self.table(
             "hourly",
@@ -73,6 +73,7 @@ class RejectRate(StreamJob):
         self.alerts = self.table("alerts", schema, "source", "period_start")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
+        batch = materialize(batch)
         concurrently(
             self.spark,
             lambda: self.periods.upsert(version, batch),
@@ -110,6 +111,7 @@ class LateStatuses(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
+        batch = materialize(batch)
         ones = {timing: (F.col("timing") == timing).cast("int") for timing in ("on_time", "late", "future")}
         counted = batch.withColumns({"event_date": F.col("status_date").cast("date"), **ones})
         concurrently(

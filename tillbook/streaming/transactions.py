@@ -11,6 +11,7 @@ from tillbook.functions import times
 from tillbook.operators.validation import feed_statuses
 from tillbook.schemas import STATUS_FIELDS, STATUSES
 from tillbook.session import concurrently
+from tillbook.sources.storage import materialize
 from tillbook.streaming.job import StreamJob, first_arrivals
 
 
@@ -97,6 +98,7 @@ class StalledTransactions(StreamJob):
         self.clock = self.log("clock", "heard_at timestamp_ntz")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
+        batch = materialize(batch)
         deadline, mentioned = F.col("deadline"), batch.select("transaction_id")
         unresolved = batch.where(deadline.isNotNull() & F.coalesce(F.col("resolved_at") > deadline, F.lit(True)))
         concurrently(
@@ -138,17 +140,15 @@ class RetryBursts(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        mentioned = batch.select("transaction_id")
-        spans = (
-            batch.groupBy("transaction_id", times.floor_to(F.col("received_at"), self.LONGEST_GAP).alias("slot"))
-            .agg(
-                F.min("received_at").alias("burst_start"),
-                F.max("received_at").alias("burst_end"),
-                F.count("*").alias("records"),
-            )
-            .drop("slot")
-            .unionByName(self.bursts.read(before=version, matching=mentioned))
+        slot = times.floor_to(F.col("received_at"), self.LONGEST_GAP).alias("slot")
+        slots = batch.groupBy("transaction_id", slot).agg(
+            F.min("received_at").alias("burst_start"),
+            F.max("received_at").alias("burst_end"),
+            F.count("*").alias("records"),
         )
+        new_spans = materialize(slots.drop("slot"))
+        mentioned = new_spans.select("transaction_id")
+        spans = new_spans.unionByName(self.bursts.read(before=version, matching=mentioned))
         in_order = Window.partitionBy("transaction_id").orderBy("burst_start")
         reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         merged = (
