@@ -1,13 +1,39 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillbook import definitions
 from tillbook.schemas import TABLES
 
+DEFINITIONS = definitions.load()
+
+
+def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows in the order in which they come."""
+    return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
+
+
+def unordered(rows: DataFrame | Sequence[tuple]) -> list[tuple]:
+    return sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=repr)
+
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
@@ -18,6 +44,10 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
+    return run_sql(DEFINITIONS[name], data_dir).to_pandas()
+
+
 def differences(actual: pa.Table, expected: pa.Table) -> str:
     """How two tables differ, in any row order and up to the noise of doubles; empty if they do not."""
     columns = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]

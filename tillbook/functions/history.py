@@ -16,7 +16,7 @@ from tillbook.schemas import STATUSES
 _PRINTED_ENTRY = r"\{[^{}]*+\}"
 _PRINTED_LIST = rf"\A\[(?:{_PRINTED_ENTRY}[\s,]*+)*+\]\z"
 _PRINTED_STATUS = r"""'status': (['"])(.*?)\1"""
-_PRINTED_DATE = r"\A[^(]*+\((\d++), ?(\d++), ?(\d++), ?(\d++), ?(\d++)[^}]*+\}"
+_PRINTED_DATE = r"\A[^}]*?'date': [a-z.]++\((\d++), ?(\d++), ?(\d++), ?(\d++), ?(\d++)[^}]*+\}"
 
 
 def first_date(history: Column, *statuses: str, not_before: Column | None = None) -> Column:

@@ -95,7 +95,8 @@ def _store_effects(cells: DataFrame, shared: Column, family: Family) -> DataFram
 
 def _fit_shared(cells: DataFrame, family: Family, count: int) -> Column:
     """The fitted part that all stores share, as an expression of `log_usd` and `hour`."""
-    hour_flags = F.transform(F.sequence(F.lit(0), F.lit(_HOURS - 1)), lambda hour: (hour == F.col("hour")).cast("double"))
+    hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
+    hour_flags = F.transform(hours, lambda hour: (hour == F.col("hour")).cast("double"))
     features = array_to_vector(F.array_prepend(hour_flags, F.col("log_usd")))
     regression = GeneralizedLinearRegression(
         family=family.name, labelCol="outcome", weightCol="sales", offsetCol="effect", regParam=10 / count

@@ -20,7 +20,7 @@ def score_sales(silver: DataFrame, rates: DataFrame) -> DataFrame:
     Each is the logarithm of how many times less likely the sale is than the most typical one, so they
     add up, and 0 is as ordinary as can be:
 
-    - `amount_score`: the amount, under a log-normal fit to its store's sales in that currency;
+    - `amount_score`: the amount, under a log-normal fit to its store's other sales in that currency;
     - `hour_score`: the hour of creation, against the same sales' busiest hour;
     - `history_score`: the shape of the status history, against the chain's commonest shape.
     """
@@ -33,20 +33,25 @@ def score_sales(silver: DataFrame, rates: DataFrame) -> DataFrame:
     habits = materialize(
         sales.groupBy("store", "currency").agg(
             F.avg(log_amount).alias("typical"),
-            ((size * F.var_pop(log_amount) + _PRIOR_SALES) / (size + _PRIOR_SALES)).alias("variance"),
+            (size * F.var_pop(log_amount)).alias("squares"),
+            (size - 1).alias("others"),
             *((F.count_if(F.col("hour") == hour) + 1).alias(f"at_{hour}") for hour in range(_HOURS)),
         )
     )
     # A shape is a few flags and a count of binary digits, so there are only so many.
     shapes = sales.groupBy("shape").agg(size.alias("alike"))
     by_hour = F.array(*(f"at_{hour}" for hour in range(_HOURS)))
+    # A sale's own part of the spread is taken out, or else a freak amount would look usual in a small store.
+    others = F.col("others")
+    own_square = (log_amount - F.col("typical")) ** 2 * F.try_divide(others + 1, others)
+    variance = (F.col("squares") - own_square + _PRIOR_SALES) / (others + _PRIOR_SALES)
     scores = {
-        "amount": (log_amount - F.col("typical")) ** 2 / (2 * F.col("variance")),
+        "amount": own_square / (2 * variance),
         "hour": F.log(F.array_max(by_hour) / by_hour[F.col("hour")]),
         "history": F.log(shapes.agg(F.max("alike")).scalar() / F.col("alike")),
     }
     parts = [F.col(f"{name}_score") for name in scores]
-    largest = F.greatest(*(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in zip(scores, parts)))
+    named = [F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in zip(scores, parts)]
     return (
         join_lookup(sales, habits, ["store", "currency"], "left")
         .join(F.broadcast(shapes), "shape")
@@ -58,7 +63,7 @@ def score_sales(silver: DataFrame, rates: DataFrame) -> DataFrame:
             in_dollars("raw_amount").alias("amount_usd"),
             *parts,
             F.round(sum(parts), 4).alias("score"),
-            largest["name"].alias("main_reason"),
+            F.greatest(*named)["name"].alias("main_reason"),
         )
     )
 

@@ -50,7 +50,8 @@ def count_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
 
     def suspects(model: str) -> DataFrame:
         found = [_suspect(number, check) for number, check in enumerate(checks) if check.model == model]
-        return models[model].select(F.array(*found).alias("found")).select(F.inline_outer("found")).dropna(subset="check")
+        per_row = models[model].select(F.array(*found).alias("found"))
+        return per_row.select(F.inline_outer("found")).dropna(subset="check")
 
     def of_check(values: list) -> Column:
         return F.lit(values)[F.col("check")]

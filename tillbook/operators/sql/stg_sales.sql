@@ -7,8 +7,8 @@ WITH documents AS (
     SELECT *, trim(financials ->> '$.raw_amount') AS amount, metadata ->> '$.processed_at' AS written FROM documents
 )
 SELECT id AS transaction_id, store AS store_id,
-    CASE WHEN regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(amount AS DOUBLE))
-        THEN try_cast(amount AS DOUBLE) END AS raw_amount,
+    CASE WHEN regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        AND isfinite(try_cast(amount AS DOUBLE)) THEN try_cast(amount AS DOUBLE) END AS raw_amount,
     financials ->> '$.currency' AS currency,
     {{clock_reading}} AS processed_at,
     metadata ->> '$.batch_id' AS batch_id,

@@ -11,23 +11,14 @@ from tillbook.plans.ingest import CheckedDrop
 from tillbook.plans.reconciliation import reconcile
 from tillbook.plans.refresh import GoldTable
 from tillbook.plans.replay import replay_rejects
-from tillbook.schemas import TABLES
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize, new_folder, write_table
-from tillbook.sources.tables import read_table, read_tables, table_path
+from tillbook.sources.tables import read_table, read_tables, table_path, warehouse_over
 from tillbook.sources.warehouse import Warehouse
 
 FEED_BATCH_ID = "20260202000000"
 
 
-def warehouse_over(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A new warehouse in which tables of the data folder can be read by name."""
-    warehouse = Warehouse.private(spark)
-    for name in tables:
-        warehouse.attach(name, table_path(data_dir, name), TABLES[name])
-    return warehouse
-
-
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver into a landing table, and show its JSON text beside what that text reads back as."""
     landing = marts.load_landing(Warehouse.private(spark), table_path(data_dir, "silver_sales"))

@@ -18,7 +18,7 @@ def reconcile(valid_sales: DataFrame, silver: DataFrame, gold: DataFrame) -> Dat
     lines = valid_sales.select("transaction_id", "file_name", "line_no", "currency", "amount")
     kept = first_filed(lines).withColumn("sign", F.lit(-1))
     lines = lines.withColumn("sign", F.lit(1))
-    stored = silver.select("financials.currency", F.col("financials.raw_amount").alias("amount"), F.lit(1).alias("sign"))
+    stored = silver.select("financials.*", F.lit(1).alias("sign")).withColumnRenamed("raw_amount", "amount")
     published = gold.groupBy("currency").agg(
         F.sum("total_transactions").alias("gold_transactions"),
         F.sum(F.when(F.col("sale_date").isNull(), F.col("total_transactions"))).alias("undated_transactions"),

@@ -26,6 +26,9 @@ class GoldTable:
     def read(self, before: int | None = None) -> DataFrame:
         return self.table.read(before).select(*kpis.GROUP, *kpis.KPIS)
 
+    def is_built(self) -> bool:
+        return self.table.next_version() > 0
+
     def build(self, silver: DataFrame) -> None:
         """Write version 0 from all of silver."""
         tallies = kpis.tally(facts.as_enriched(facts.from_silver(silver)))
@@ -63,7 +66,8 @@ class GoldTable:
         group, figures = F.struct(*kpis.GROUP).alias("group"), F.struct(*_PUBLISHED.values())
         old, new = F.col("old"), F.col("new")
         change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-        shown = [F.col(side)[kpi].alias(f"{side}_{name}") for name, kpi in _PUBLISHED.items() for side in ("old", "new")]
+        sides = ("old", "new")
+        shown = [F.col(side)[kpi].alias(f"{side}_{name}") for name, kpi in _PUBLISHED.items() for side in sides]
         return (
             self.table.changes.read_versions([version])
             .where(published)

@@ -6,7 +6,8 @@ cells(model, column_name, value) AS (
         unnest([transaction_id, store_id, raw_amount::VARCHAR, currency])
     FROM staged
     UNION ALL
-    SELECT 'int_sales_enriched', unnest(['transaction_id', 'is_refunded']), unnest([transaction_id, is_refunded::VARCHAR])
+    SELECT 'int_sales_enriched', unnest(['transaction_id', 'is_refunded']),
+        unnest([transaction_id, is_refunded::VARCHAR])
     FROM enriched
     UNION ALL
     SELECT 'fct_sales', unnest(['store_id', 'sale_date', 'total_sales_usd', 'total_transactions']),

@@ -50,7 +50,7 @@ def merge_feeds(
 
     `stored` is only read, so a merge that was stopped is started again with the same arguments.
     """
-    spark = stored.sparkSession
+    spark, stored = stored.sparkSession, stored.drop("change")
     sales, statuses = concurrently(
         spark,
         lambda: materialize(check_feed(sales_feed, SALES).drop("sku")),

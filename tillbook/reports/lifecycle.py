@@ -99,9 +99,8 @@ def aging(silver: DataFrame, cut_off: datetime) -> DataFrame:
     """The sales that were open at `cut_off`, judged by the entries before it, with their age."""
     moment = times.literal(cut_off)
     seen = F.filter("status_history", lambda entry: entry["date"] < moment)
-    known = silver.select("id", "store", "financials.currency", "financials.raw_amount", seen.alias("seen")).withColumns(
-        {"status": history.latest_status(F.col("seen")), "opened_at": F.array_min("seen.date")}
-    )
+    sales = silver.select("id", "store", "financials.currency", "financials.raw_amount", seen.alias("seen"))
+    known = sales.withColumns({"status": history.latest_status(F.col("seen")), "opened_at": F.array_min("seen.date")})
     age = F.col("age_days")
     return (
         settle(known.drop("seen"), "status", "opened_at")

@@ -1,5 +1,6 @@
 WITH delays AS (
-    SELECT received_at::DATE AS received_date, status_name, (epoch_us(received_at) - epoch_us(status_date)) / 1e6 AS delay
+    SELECT received_at::DATE AS received_date, status_name,
+        (epoch_us(received_at) - epoch_us(status_date)) / 1e6 AS delay
     FROM {{feed_statuses}}
 )
 SELECT received_date, status_name, count(*) AS records, count(*) FILTER (delay < 0) AS negative,

@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT *, least(completed_at::DATE, refunded_at::DATE, max(sale_date) OVER () + 1) AS open_until FROM {{priced_sales}}
+    SELECT *, least(completed_at::DATE, refunded_at::DATE, max(sale_date) OVER () + 1) AS open_until
+    FROM {{priced_sales}}
 )
 SELECT store, backlog_date, count(*) AS open_sales, round(fsum(usd)::DECIMAL(38, 8), 2)::DOUBLE AS open_usd
 FROM (

@@ -22,6 +22,8 @@ STATUS_FEED = """
     transaction_id string, status_name string, status_date string
 """
 
+EVENTS = "transaction_id string, status_name string, status_date timestamp_ntz"
+
 FINANCIALS = "struct<raw_amount: double, currency: string>"
 STATUS_HISTORY = "array<struct<status: string, date: timestamp_ntz>>"
 METADATA = "struct<processed_at: timestamp_ntz, batch_id: string>"

@@ -18,8 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="tillbook-")
-        spark.conf.set(_CHECKPOINT_DIR, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.schemas import TABLES
+from tillbook.sources.warehouse import Warehouse
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,6 +19,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def warehouse_over(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A new warehouse in which tables of the data folder can be read by name."""
+    warehouse = Warehouse.private(spark)
+    for name in names:
+        warehouse.attach(name, table_path(data_dir, name), TABLES[name])
+    return warehouse
+
+
 def arriving_files(spark: SparkSession) -> DataStreamReader:
     """A file stream reader that works off a backlog in bounded batches and never skips a file for its age."""
     return spark.readStream.options(

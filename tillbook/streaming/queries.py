@@ -1,6 +1,7 @@
 """The streaming jobs, ready to run on a data folder.
 
-Each function works off the tables' files in a new place in the shared folder, and returns the result.
+Each function works off the tables' files and returns the result so far. Given the `output` of an
+earlier call it resumes from there; by default it starts afresh in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,64 +9,66 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.storage import new_folder
 from tillbook.sources.tables import read_table, stream_table
 from tillbook.streaming import files, joins, monitors, transactions
+from tillbook.streaming.job import StreamJob
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate arriving lines, store clean rows and rejects exactly once, and count them per file."""
-    return files.FileIngest(*_lines(spark, data_dir), new_folder(spark, "file-ingest")).catch_up().result()
+    return _catch_up(files.FileIngest, output, *_lines(spark, data_dir))
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the nested silver table current as lines arrive."""
-    return files.SilverUpsert(*_lines(spark, data_dir), new_folder(spark, "live-silver")).catch_up().result()
+    return _catch_up(files.SilverUpsert, output, *_lines(spark, data_dir))
 
 
-def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep hourly totals of the sales records received from each store."""
-    feed, rates = stream_table(spark, data_dir, "sales_feed"), read_table(spark, data_dir, "ref_exchange_rates")
-    return monitors.HourlySales(feed, rates, new_folder(spark, "hourly-sales")).catch_up().result()
+    return _catch_up(monitors.HourlySales, output, _sales(spark, data_dir), _rates(spark, data_dir))
 
 
-def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the share of invalid records in both feeds over sliding hours."""
-    return monitors.RejectRate(*_feeds(spark, data_dir), new_folder(spark, "reject-rate")).catch_up().result()
+    return _catch_up(monitors.RejectRate, output, *_feeds(spark, data_dir))
 
 
-def stream_late_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_statuses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count statuses by the day they happened, as on time, late or dated in the future."""
-    return monitors.LateStatuses(_statuses(spark, data_dir), new_folder(spark, "late-statuses")).catch_up().result()
+    return _catch_up(monitors.LateStatuses, output, _statuses(spark, data_dir))
 
 
-def stream_status_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the at-least-once status feed into a log that holds each event once."""
-    return transactions.StatusLog(_statuses(spark, data_dir), new_folder(spark, "status-log")).catch_up().result()
+    return _catch_up(transactions.StatusLog, output, _statuses(spark, data_dir))
 
 
-def stream_transaction_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_transaction_lifecycle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every transaction's current status and lifecycle facts."""
-    return transactions.Lifecycles(_statuses(spark, data_dir), new_folder(spark, "lifecycles")).catch_up().result()
+    return _catch_up(transactions.Lifecycles, output, _statuses(spark, data_dir))
 
 
-def stream_stalled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stalled_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each transaction that is not closed within 48 hours."""
-    job = transactions.StalledTransactions(_statuses(spark, data_dir), new_folder(spark, "stalled"))
-    return job.catch_up().result()
+    return _catch_up(transactions.StalledTransactions, output, _statuses(spark, data_dir))
 
 
-def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retry_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Detect bursts of PENDING retries, a sign of stuck terminals."""
-    return transactions.RetryBursts(_statuses(spark, data_dir), new_folder(spark, "bursts")).catch_up().result()
+    return _catch_up(transactions.RetryBursts, output, _statuses(spark, data_dir))
 
 
-def stream_sale_completion_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sale_completion_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair each sales record with the completion notices that arrive within a day."""
-    return joins.CompletionJoin(*_feeds(spark, data_dir), new_folder(spark, "completions")).catch_up().result()
+    return _catch_up(joins.CompletionJoin, output, *_feeds(spark, data_dir))
 
 
-def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the gold KPIs current from the two feeds."""
-    rates = read_table(spark, data_dir, "ref_exchange_rates")
-    return joins.GoldUpsert(*_feeds(spark, data_dir), rates, new_folder(spark, "live-gold")).catch_up().result()
+    return _catch_up(joins.GoldUpsert, output, *_feeds(spark, data_dir), _rates(spark, data_dir))
+
+
+def _catch_up(job: type[StreamJob], output: str | None, *inputs: DataFrame) -> DataFrame:
+    return job(*inputs, output or new_folder(inputs[0].sparkSession, job.__name__)).catch_up().result()
 
 
 def _lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -73,8 +76,16 @@ def _lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, "sales_feed"), _statuses(spark, data_dir)]
+    return [_sales(spark, data_dir), _statuses(spark, data_dir)]
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "sales_feed")
 
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "status_feed")
+
+
+def _rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ref_exchange_rates")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.operators.validation import feed_statuses
-from tillbook.schemas import STATUS_FIELDS, STATUSES
+from tillbook.schemas import EVENTS, STATUS_FIELDS, STATUSES
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
 from tillbook.streaming.job import StreamJob, first_arrivals
@@ -24,7 +24,7 @@ class StatusLog(StreamJob):
 
     def __init__(self, status_feed: DataFrame, output: str):
         super().__init__(first_arrivals(feed_statuses(status_feed).select(*STATUS_FIELDS)), output)
-        self.events = self.log("events", "transaction_id string, status_name string, status_date timestamp_ntz")
+        self.events = self.log("events", EVENTS)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         self.events.append(version, batch)
