@@ -72,7 +72,7 @@ def test_a_refresh_writes_only_affected_groups_and_a_second_one_none(spark, awkw
 
 def test_rewriting_a_month_of_the_archive_leaves_the_others_alone(spark, inputs, tmp_path):
     def files() -> set[Path]:
-        return set(tmp_path.glob("*/*/*.parquet"))
+        return set(tmp_path.glob("archive/*/*/*.parquet"))
 
     silver = inputs[0]
     archive.write_archive(silver, str(tmp_path))
@@ -81,7 +81,7 @@ def test_rewriting_a_month_of_the_archive_leaves_the_others_alone(spark, inputs,
     assert unordered(archive.read_archive(spark, str(tmp_path)).select(silver.columns)) == unordered(silver)
 
     archive.rewrite_month(silver.where("financials.currency = 'PEN'"), str(tmp_path), "2025-11")
-    month = tmp_path / "sale_month=2025-11"
+    month = tmp_path / "archive/sale_month=2025-11"
     assert before - files() == {file for file in before if file.is_relative_to(month)}
     assert [file.parent for file in files() - before] == [month / "currency=PEN"]
     with pytest.raises(ValueError):

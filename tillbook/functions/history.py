@@ -19,18 +19,28 @@ _PRINTED_STATUS = r"""'status': (['"])(.*?)\1"""
 _PRINTED_DATE = r"\A[^}]*?'date': [a-z.]++\((\d++), ?(\d++), ?(\d++), ?(\d++), ?(\d++)[^}]*+\}"
 
 
-def first_date(history: Column, *statuses: str, not_before: Column | None = None) -> Column:
-    """The earliest date of any of the statuses, null if there is none."""
+def first_date(history: Column, status: str) -> Column:
+    """The earliest date of a status in a history whose entries all have a date; null if there is none.
 
-    def wanted_date(entry: Column) -> Column:
-        wanted = entry["status"].isin(*statuses)
-        return F.when(wanted if not_before is None else wanted & (entry["date"] >= not_before), entry["date"])
-
-    return F.array_min(F.transform(history, wanted_date))
+    Entries sort by status and then by date. Unlike a lambda, sorting stays within generated code.
+    """
+    return _date_of_first(F.sort_array(history), status)
 
 
 def last_date(history: Column, status: str) -> Column:
-    return F.array_max(F.transform(history, lambda entry: F.when(entry["status"] == status, entry["date"])))
+    return _date_of_first(F.sort_array(history, asc=False), status)
+
+
+def _date_of_first(entries: Column, status: str) -> Column:
+    return F.get(entries, F.array_position(entries["status"], status).cast("int") - 1)["date"]
+
+
+def dated(history: Column) -> Column:
+    return F.filter(history, lambda entry: entry["date"].isNotNull())
+
+
+def since(history: Column, moment: Column) -> Column:
+    return F.filter(history, lambda entry: entry["date"] >= moment)
 
 
 def has_status(history: Column, status: str) -> Column:

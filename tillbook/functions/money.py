@@ -6,6 +6,8 @@ ordinary price; it holds what the decimal cannot, so that a freak amount such as
 a job nor goes missing. Both parts add up, and subtract, independently.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,8 +22,14 @@ def _money(exact: Column, rest: Column) -> Column:
 
 def of(amount: Column) -> Column:
     """A double as money. Amounts below 1e14 are exact, which leaves room to add up 1e12 of them."""
-    exact = F.coalesce(amount.try_cast("decimal(26,12)"), F.lit(0)).cast("decimal(38,12)")
-    return _money(exact, amount - exact.cast("double"))
+    exact = F.coalesce(amount.try_cast("decimal(26,12)"), F.lit(0))
+    # That cast goes through text. Whole cents, which nearly all amounts are, get there several times faster.
+    cents = F.rint(amount * 100)
+    in_cents = (F.abs(cents) < 1e15) & (cents / 100 == amount)
+    return _money(
+        F.when(in_cents, cents.cast("bigint") * Decimal("0.01")).otherwise(exact).cast("decimal(38,12)"),
+        F.when(in_cents, 0.0).otherwise(amount - exact.cast("double")),
+    )
 
 
 def total(value: Column, over: WindowSpec | None = None) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.rates import with_usd
-from tillbook.operators.skew import fits_broadcast
+from tillbook.operators.skew import lookup_joiner
 from tillbook.operators.validation import feed_sales
 from tillbook.sources.storage import materialize
 
@@ -54,7 +54,9 @@ class _Cells:
         self.cells = materialize(
             sales.groupBy("store_id", "sku").agg(F.count("*").alias("count"), F.avg(F.log("usd")).alias("log_usd"))
         )
-        self.few = {key: fits_broadcast(self.cells.groupBy(key).count()) for key in ("store_id", "sku")}
+        self.join_stores, self.join_products = (
+            lookup_joiner(self.cells, self.cells.groupBy(key).count(), [key]) for key in ("store_id", "sku")
+        )
 
     def unexplained_by_products(self) -> DataFrame:
         """Per store, its `sales` and as `residual` their mean distance from their products' means."""
@@ -67,7 +69,7 @@ class _Cells:
 
     def with_image(self, stores: DataFrame) -> DataFrame:
         """Add the `image` of the stores' `residual`: the part of it that product effects cannot absorb."""
-        spread = self._join(stores.select("store_id", "residual"), "store_id")
+        spread = self.join_stores(stores.select("store_id", "residual"))
         absorbed = self._with_product_mean(spread, "residual").select(
             "store_id", (F.col("count") * F.col("product_mean")).alias("absorbed")
         )
@@ -78,7 +80,4 @@ class _Cells:
 
     def _with_product_mean(self, valued: DataFrame, value: str) -> DataFrame:
         mean = F.sum(F.col("count") * F.col(value)) / F.sum("count")
-        return self._join(valued.groupBy("sku").agg(mean.alias("product_mean")), "sku")
-
-    def _join(self, per_key: DataFrame, key: str) -> DataFrame:
-        return self.cells.join(F.broadcast(per_key) if self.few[key] else per_key, key)
+        return self.join_products(valued.groupBy("sku").agg(mean.alias("product_mean")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import staging
+from tillbook.operators.skew import use_all_cores
 from tillbook.operators.validation import LOGS, SALES, Source, check_lines, parse_lines, skip_headers
 from tillbook.sources.tables import read_table
 
@@ -34,7 +35,7 @@ def stg_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged sales with their creation and completion times, hours to convert and refund flag."""
-    return staging.enrich_sales(stg_sales(spark, data_dir))
+    return staging.enrich_sales(staging.stage_sales(use_all_cores(read_table(spark, data_dir, "raw_sales"))))
 
 
 def sales_usd(spark: SparkSession, data_dir: str) -> DataFrame:

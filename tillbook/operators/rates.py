@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.operators.skew import broadcast_if_small, join_lookup
+from tillbook.operators.skew import join_lookup
 from tillbook.schemas import CURRENCIES
 from tillbook.sources.storage import materialize
 
@@ -51,8 +51,8 @@ def dollar_totals(
 def with_dated_rate(sales: DataFrame, rate_history: DataFrame) -> DataFrame:
     """Add the `dated_rate` in force on each `sale_date`, and the `rate_date` from which it is valid.
 
-    The rates are spread over a calendar with one row per currency and day, which turns the as-of join
-    into a lookup. Days after a currency's newest rate look up that rate's day.
+    The rates of the chain's three currencies are spread over a calendar with one row per day, which turns
+    the as-of join into a lookup. Days after a currency's newest rate look up that rate's day.
     """
     versions = (
         rate_history.dropna()
@@ -66,10 +66,7 @@ def with_dated_rate(sales: DataFrame, rate_history: DataFrame) -> DataFrame:
             "currency", "rate_date", "dated_rate", F.explode(F.sequence("rate_date", "last_day")).alias("day")
         )
     )
-    newest = calendar.groupBy("currency").agg(F.max("day").alias("newest"))
-    return (
-        sales.join(F.broadcast(newest), "currency", "left")
-        .withColumn("day", F.when(F.col("sale_date") > F.col("newest"), F.col("newest")).otherwise(F.col("sale_date")))
-        .join(broadcast_if_small(calendar), ["currency", "day"], "left")
-        .drop("newest", "day")
-    )
+    newest = F.broadcast(calendar.groupBy("currency").agg(F.max("day").alias("newest")))
+    day = F.when(F.col("sale_date") > F.col("newest"), F.col("newest")).otherwise(F.col("sale_date"))
+    dated = sales.join(newest, "currency", "left").withColumn("day", day)
+    return join_lookup(dated, calendar, ["currency", "day"], "left").drop("newest", "day")

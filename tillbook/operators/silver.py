@@ -28,10 +28,8 @@ def _financials() -> Column:
     return F.struct(F.col("amount").alias("raw_amount"), "currency")
 
 
-def _entries(statuses: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The packed `entries` of every key. Lists do not shrink on the map side, so they are built after the shuffle."""
-    entries = statuses.select(*keys, history.pack(F.col("status_name"), F.col("status_date")).alias("entry"))
-    return entries.repartition(*keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
+def _packed(statuses: DataFrame, *keys: str) -> DataFrame:
+    return statuses.select(*keys, history.pack(F.col("status_name"), F.col("status_date")).alias("entry"))
 
 
 def _or_none(entries: Column) -> Column:
@@ -46,8 +44,10 @@ def build_silver(sales: DataFrame, statuses: DataFrame, metadata: Column, scope:
     """
     keys = [*scope, "transaction_id"]
     kept = first_filed(sales.select(*keys, "file_name", "line_no", "store_id", "amount", "currency"), scope)
-    statuses, _ = split_off_hot_orphans(statuses.select(*keys, "status_name", "status_date"), sales, keys)
-    return kept.join(_entries(statuses, keys), keys, "left").select(
+    entries, _ = split_off_hot_orphans(_packed(statuses, *keys), sales, keys)
+    # Lists that keep repeats do not shrink on the map side, so they are only built after the shuffle.
+    histories = entries.repartition(*keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
+    return kept.join(histories, keys, "left").select(
         F.col("transaction_id").alias("id"),
         F.col("store_id").alias("store"),
         _financials().alias("financials"),
@@ -62,8 +62,8 @@ def gather_news(sales: DataFrame, statuses: DataFrame) -> DataFrame:
     sent = first_sent(sales, "store_id", "amount", "currency").select(
         "transaction_id", F.struct(F.col("store_id").alias("store"), _financials().alias("financials")).alias("sent")
     )
-    news = sent.join(_entries(statuses, ["transaction_id"]), "transaction_id", "full")
-    return news.withColumnRenamed("transaction_id", "id")
+    histories = _packed(statuses, "transaction_id").groupBy("transaction_id").agg(F.collect_set("entry"))
+    return sent.join(histories, "transaction_id", "full").toDF("id", "sent", "entries")
 
 
 def merge_news(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFrame:

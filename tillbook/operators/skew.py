@@ -5,14 +5,14 @@ same whichever path its key takes.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOT_KEY_ROWS = ("spark.tillbook.hotKeyRows", "50000")
-_BROADCAST_BYTES = ("spark.tillbook.broadcastBytes", str(32 << 20))
+_BROADCAST_BYTES = ("spark.tillbook.broadcastBytes", str(64 << 20))
 
 # A key that just counts as hot is expected this often in the sample.
 _SAMPLED_ROWS = 100
@@ -20,13 +20,25 @@ _SAMPLED_ROWS = 100
 _MOST_HOT_KEYS = 1000
 _BYTES_PER_FIELD = 24
 # Spark estimates sizes from the compressed input files; rows are allowed to be this many times larger in memory.
-_COMPRESSION = 16
+_COMPRESSION = 32
+# Spark cuts no smaller splits, although parsing pays for a task of its own on much less input.
+_LEAST_SPLIT_BYTES = 4 << 20
+_LEAST_TASK_BYTES = 64 << 10
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the size of their input alone shows that `rows` fit into one task, which saves measuring them."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate * _COMPRESSION < int(rows.sparkSession.conf.get(*_BROADCAST_BYTES))
+    return _estimated_bytes(rows) * _COMPRESSION < int(rows.sparkSession.conf.get(*_BROADCAST_BYTES))
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a table that is costly to parse if it is too small to give every core a split. Others are left alone."""
+    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if cores * _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2 else rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -52,13 +64,13 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of keys with too many rows for one task, each with the number of tasks it needs."""
+    rows = rows.select(*keys)
     if is_tiny(rows):
         return {}
     rows_per_task = int(rows.sparkSession.conf.get(*_HOT_KEY_ROWS))
     fraction = min(1.0, _SAMPLED_ROWS / rows_per_task)
     heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        rows.sample(fraction, seed=0)
         .groupBy(fingerprint(keys).alias("key"))
         .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
         .where(F.col("tasks") > 1)
@@ -71,9 +83,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `rows` that agree with a row of `wanted` in all of its columns; nulls match each other."""
-    keys = wanted.select(*(F.col(name).alias(f"wanted_{name}") for name in wanted.columns))
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in wanted.columns], "left_semi")
+    names = wanted.columns
+    if fits_broadcast(wanted):
+        salted, wanted = rows, F.broadcast(wanted)
+    else:
+        salted, wanted = _salt(rows, wanted.distinct(), names, hot_keys(rows, names), "salt")
+    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
+    return salted.alias("own").join(wanted.alias("wanted"), same, "left_semi").select(rows.columns)
 
 
 def split_off_hot_orphans(rows: DataFrame, owners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -97,10 +113,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     `how` is any join type that does not keep the lookup's unmatched rows.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    rows, lookup = _salt(rows, lookup, keys, hot_keys(rows, keys), "salt")
-    return rows.join(lookup, [*keys, "salt"], how).drop("salt")
+    return lookup_joiner(rows, lookup, keys, how)(lookup)
+
+
+def lookup_joiner(
+    rows: DataFrame, like: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """`join_lookup` for an iteration: it measures once, and then joins `rows` to any lookup of the size of `like`."""
+    if fits_broadcast(like):
+        return lambda lookup: rows.join(F.broadcast(lookup), list(keys), how)
+    hot = hot_keys(rows, keys)
+
+    def join_salted(lookup: DataFrame) -> DataFrame:
+        spread, copied = _salt(rows, lookup, keys, hot, "salt")
+        return spread.join(copied, [*keys, "salt"], how).drop("salt")
+
+    return join_salted
 
 
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from tillbook.functions import history, times
 from tillbook.functions.columns import built_once, settle
 from tillbook.functions.text import parse_json, parse_number, trim
 from tillbook.operators.rates import in_dollars, with_rate
-from tillbook.operators.skew import with_group_totals
+from tillbook.operators.skew import use_all_cores, with_group_totals
 
 _NESTED = {"financials": schemas.FINANCIALS, "status_history": schemas.STATUS_HISTORY, "metadata": schemas.METADATA}
 # Spark's default format would cut times to milliseconds.
@@ -22,8 +22,10 @@ def to_landing(silver: DataFrame) -> DataFrame:
 
 def describe_landing(landing: DataFrame) -> DataFrame:
     """Rows written by `to_landing`, beside the values that their text reads back as."""
+    # Times are read as text and cast, which is much quicker than parsing them by their pattern.
+    as_text = {name: schema.replace("timestamp_ntz", "string") for name, schema in _NESTED.items()}
     parsed = landing.withColumns(
-        {f"read_{name}": F.from_json(name, schema, _JSON_TIMES) for name, schema in _NESTED.items()}
+        {f"read_{name}": F.from_json(name, as_text[name]).cast(schema) for name, schema in _NESTED.items()}
     )
     return parsed.select(
         *landing.columns,
@@ -66,8 +68,8 @@ def _entries() -> Column:
 
 def read_histories(landing: DataFrame) -> DataFrame:
     """Landing rows with their history's `entries`, null if it is unreadable, and whether it was `repaired`."""
-    parsed = landing.withColumns({"entries": _entries(), "repaired": history.is_printed(F.col("status_history"))})
-    return settle(parsed, "entries")
+    parsed = {"entries": _entries(), "repaired": history.is_printed(F.col("status_history"))}
+    return settle(use_all_cores(landing).withColumns(parsed), "entries")
 
 
 def enrich_sales(staged: DataFrame) -> DataFrame:
@@ -76,13 +78,14 @@ def enrich_sales(staged: DataFrame) -> DataFrame:
     An id that was loaded twice may have part of its history in each row, so rows with one id share
     their facts. Each row is boiled down to three values first; the history text is never shuffled.
     """
-    entries = F.col("entries")
+    entries, dated = F.col("entries"), F.col("dated")
     facts = {
-        "created_at": history.first_date(entries, "CREATED"),
-        "completed_at": history.first_date(entries, "COMPLETED"),
+        "created_at": history.first_date(dated, "CREATED"),
+        "completed_at": history.first_date(dated, "COMPLETED"),
         "is_refunded": history.has_status(entries, "REFUNDED"),
     }
-    own = staged.withColumn("entries", _entries()).withColumns(facts).drop("status_history", "entries")
+    parsed = staged.withColumn("entries", _entries()).withColumn("dated", history.dated(entries))
+    own = parsed.withColumns(facts).drop("status_history", "entries", "dated")
     shared = with_group_totals(
         own,
         "transaction_id",

@@ -16,21 +16,22 @@ from tillbook.sources.storage import write_table
 UNDATED = "undated"
 
 
-def write_archive(silver: DataFrame, path: str) -> None:
-    """Replace the whole archive."""
-    write_table(_with_folders(silver).hint("rebalance", "sale_month", "currency"), path, "sale_month", "currency")
+def write_archive(silver: DataFrame, output: str) -> None:
+    """Replace the whole archive, `output/archive`."""
+    folders = ("sale_month", "currency")
+    write_table(_with_folders(silver).hint("rebalance", *folders), f"{output}/archive", *folders)
 
 
-def rewrite_month(silver: DataFrame, path: str, sale_month: str) -> None:
+def rewrite_month(silver: DataFrame, output: str, sale_month: str) -> None:
     """Replace one month, given as yyyy-MM or 'undated', and leave the others alone."""
     if not re.fullmatch(rf"\d{{4}}-\d\d|{UNDATED}", sale_month):
         raise ValueError(f"Not a month: {sale_month!r}")
     month = _with_folders(silver).where(F.col("sale_month") == sale_month).drop("sale_month")
-    write_table(month.hint("rebalance", "currency"), f"{path}/sale_month={sale_month}", "currency")
+    write_table(month.hint("rebalance", "currency"), f"{output}/archive/sale_month={sale_month}", "currency")
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{schemas.SILVER}, sale_month string, currency string").parquet(path)
+def read_archive(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(f"{schemas.SILVER}, sale_month string, currency string").parquet(f"{output}/archive")
 
 
 def describe_archive(archive: DataFrame) -> DataFrame:

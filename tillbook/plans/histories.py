@@ -12,7 +12,7 @@ from tillbook.sources.storage import write_table
 def repair_histories(landing: DataFrame, output: str) -> DataFrame:
     """Parse every stored history once, and return one row per entry with its position from 1.
 
-    Rows whose history cannot be read are set aside, with their text, in `output/state=unreadable`.
+    Rows whose history cannot be read are set aside, with their text, in `output/histories/state=unreadable`.
     """
     readable = F.col("entries").isNotNull()
     parsed = staging.read_histories(landing).select(
@@ -23,7 +23,7 @@ def repair_histories(landing: DataFrame, output: str) -> DataFrame:
         F.when(readable, "readable").otherwise("unreadable").alias("state"),
     )
     return (
-        write_table(parsed, output, "state")
+        write_table(parsed, f"{output}/histories", "state")
         .where(F.col("state") == "readable")
         .select("id", "repaired", F.posexplode("entries").alias("index", "entry"))
         .select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators import facts, kpis, staging
+from tillbook.operators.skew import use_all_cores
 from tillbook.sources.warehouse import Warehouse
 
 LANDING = "raw_sales"
@@ -35,7 +36,7 @@ def seed_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
 
 def create_views(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Offer the staged and the enriched sales as views of the session, and return both."""
-    staged = staging.stage_sales(warehouse.table(LANDING))
+    staged = staging.stage_sales(use_all_cores(warehouse.table(LANDING)))
     enriched = staging.enrich_sales(staged)
     staged.createOrReplaceTempView(STAGED)
     enriched.createOrReplaceTempView(ENRICHED)

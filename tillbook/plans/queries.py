@@ -30,6 +30,12 @@ def fct_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.build_sales_fact(warehouse_over(spark, data_dir, marts.LANDING, marts.RATES))
 
 
+def fct_sales_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the same gold KPIs straight from silver, for those who need no landing table."""
+    silver = read_table(spark, data_dir, "silver_sales")
+    return marts.build_sales_fact_from_silver(warehouse_over(spark, data_dir, marts.RATES), silver)
+
+
 def sales_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold revenue in local money per store and currency from the landing table."""
     return marts.build_sales_metrics(warehouse_over(spark, data_dir, marts.LANDING))
@@ -106,6 +112,6 @@ def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_archive_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive silver by sale month and currency, and return the control totals of each folder."""
-    path = new_folder(spark, "archive")
-    archive.write_archive(read_table(spark, data_dir, "silver_sales"), path)
-    return archive.describe_archive(archive.read_archive(spark, path))
+    output = new_folder(spark, "archive")
+    archive.write_archive(read_table(spark, data_dir, "silver_sales"), output)
+    return archive.describe_archive(archive.read_archive(spark, output))

@@ -1,8 +1,5 @@
-WITH earlier AS (
-    WITH sales AS (SELECT id AS transaction_id, store AS store_id, raw_amount AS amount, currency FROM {{flat_sales}}),
-    statuses AS (SELECT id AS transaction_id, status AS status_name, date AS status_date FROM {{stored_entries}})
-    SELECT * FROM {{kpis_from_statuses}}
-), compared AS (
+WITH earlier AS {{fct_sales_from_silver}},
+compared AS (
     SELECT coalesce(earlier.store_id, later.store_id) AS store_id,
         coalesce(earlier.sale_date, later.sale_date) AS sale_date,
         coalesce(earlier.currency, later.currency) AS currency,

@@ -78,6 +78,34 @@ def orphans(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
     )
 
 
+def statuses_across_drops(sales_lines: DataFrame, status_lines: DataFrame) -> DataFrame:
+    """Per delivery day, its valid statuses by when their sale was first delivered.
+
+    A load that sees one day at a time loses the statuses of earlier and later sales; a merge keeps them.
+    """
+    sales, statuses = (
+        validation.valid(check_lines(skip_headers(lines), source))
+        for lines, source in ((sales_lines, SALES), (status_lines, LOGS))
+    )
+    sold_on, day = F.col("sold_on"), F.col("drop_date")
+    cases = {
+        "same_day_sale": sold_on == day,
+        "earlier_sale": sold_on < day,
+        "later_sale": sold_on > day,
+        "no_sale": sold_on.isNull(),
+    }
+    return (
+        statuses.groupBy("transaction_id", "drop_date")
+        .count()
+        .join(sales.groupBy("transaction_id").agg(F.min(day).alias("sold_on")), "transaction_id", "left")
+        .groupBy(day)
+        .agg(
+            F.sum("count").alias("statuses"),
+            *(F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name) for name, applies in cases.items()),
+        )
+    )
+
+
 def repeated_sales(sales_lines: DataFrame) -> DataFrame:
     """The transactions with several valid lines: how many differ, and which line silver keeps."""
     versions = (

@@ -15,12 +15,14 @@ from tillbook.sources.storage import materialize
 
 def funnel(silver: DataFrame) -> DataFrame:
     """Per store and currency, how many sales reached each status after the one that must come before it."""
-    entries, created = F.col("status_history"), F.col("created_at")
+    entries = F.col("since_created")
+    refunded = history.last_date(entries, "REFUNDED")
     return (
         flat_sales(silver)
-        .withColumn("pending_at", history.first_date(entries, "PENDING", not_before=created))
-        .withColumn("completed_at", history.first_date(entries, "COMPLETED", not_before=created))
-        .withColumn("refunded_at", history.first_date(entries, "REFUNDED", not_before=F.col("completed_at")))
+        .withColumn("since_created", history.since(F.col("status_history"), F.col("created_at")))
+        .withColumn("pending_at", history.first_date(entries, "PENDING"))
+        .withColumn("completed_at", history.first_date(entries, "COMPLETED"))
+        .withColumn("refunded_at", F.when(refunded >= F.col("completed_at"), refunded))
         .groupBy("store", "currency")
         .agg(
             F.count("*").alias("sales"),
@@ -61,7 +63,7 @@ def open_backlog(silver: DataFrame, rates: DataFrame) -> DataFrame:
     A sale is booked in on its day and out on its closing day, and the backlog is the running balance.
     The work therefore does not grow with the time that sales stay open.
     """
-    closed_on = history.first_date(F.col("status_history"), "COMPLETED", "REFUNDED").cast("date")
+    closed_on = F.least("completed_at", "refunded_at").cast("date")
     out_on = F.when(F.col("closed_on").isNotNull(), F.greatest("closed_on", "sale_date"))
     bookings = (
         priced_sales(silver, rates)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.reports import anomalies, deliveries, feeds, lifecycle, products, revenue
+from tillbook.reports import anomalies, deliveries, feeds, lifecycle, products, revenue, upkeep
 from tillbook.sources.storage import new_folder, write_table
 from tillbook.sources.tables import read_table, read_tables
 
@@ -26,11 +26,26 @@ def orphan_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.orphans(*read_tables(spark, data_dir, "sales_csv_lines", "status_csv_lines"))
 
 
+def cross_day_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day, the statuses whose sale came on another day, which a day-by-day load loses."""
+    return deliveries.statuses_across_drops(*read_tables(spark, data_dir, "sales_csv_lines", "status_csv_lines"))
+
+
 def conflicting_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that were sent more than once, and the line that silver keeps."""
     return deliveries.repeated_sales(read_table(spark, data_dir, "sales_csv_lines"))
 
 
+def landing_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the landed rows that are salvaged or unreadable, which tells the batches to load again."""
+    return upkeep.landing_damage(read_table(spark, data_dir, "raw_sales"))
+
+
+def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store names that differ only in case or punctuation, and so may split one store's KPIs."""
+    return upkeep.name_variants(read_table(spark, data_dir, "silver_sales"))
+
+
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, lengths and dominant values of the feeds' text fields."""
     return feeds.column_profile({name: read_table(spark, data_dir, name) for name in ("sales_feed", "status_feed")})

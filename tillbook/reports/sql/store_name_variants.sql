@@ -1,0 +1,11 @@
+WITH names AS (
+    SELECT store, count(*) AS sales, translate(
+        regexp_replace(store, '[ [:punct:]]', '', 'g'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS folded
+    FROM silver_sales
+    GROUP BY store
+)
+SELECT store, sales, first_value(store) OVER alike AS usual_name, first_value(sales) OVER alike AS usual_name_sales
+FROM names
+WINDOW alike AS (PARTITION BY folded ORDER BY sales DESC, store)
+QUALIFY store <> usual_name

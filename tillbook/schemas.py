@@ -12,15 +12,9 @@ STATUS_FIELDS = ("transaction_id", "status_name", "status_date")
 
 LINES = "file_name string, line_no bigint, drop_date date, line string"
 
-SALES_FEED = """
-    record_id bigint, received_at timestamp_ntz,
-    transaction_id string, store_id string, sku string, amount string, currency string
-"""
-
-STATUS_FEED = """
-    record_id bigint, received_at timestamp_ntz,
-    transaction_id string, status_name string, status_date string
-"""
+RECORD = "record_id bigint, received_at timestamp_ntz"
+SALES_FEED = f"{RECORD}, transaction_id string, store_id string, sku string, amount string, currency string"
+STATUS_FEED = f"{RECORD}, transaction_id string, status_name string, status_date string"
 
 EVENTS = "transaction_id string, status_name string, status_date timestamp_ntz"
 

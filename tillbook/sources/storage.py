@@ -83,6 +83,12 @@ def await_complete(spark: SparkSession, path: str, timeout: float, poll: float)
         time.sleep(poll)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The catalog would look for a relative path under its own folder, not where readers and writers do."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, which work on any storage that Spark can read."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -39,13 +39,17 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     `scanned` may have gained columns since the scan, but must not have lost or moved rows. It is
     stored in `folder`, so the files are read and parsed once however often the result is used.
     """
-    stored = storage.write_table(scanned.withColumn("sequence", F.monotonically_increasing_id()), folder)
-    split = ["file_name", "split_start"]
-    splits = stored.groupBy(split).agg(F.count("*").alias("lines"), F.max("sequence").alias("last"))
+    # A split goes by two numbers instead of its path, so that the offsets for 90 TB of text fit into a broadcast.
+    split = {"task": F.spark_partition_id(), "split": F.xxhash64("file_name", "split_start")}
+    numbered = scanned.withColumns({**split, "sequence": F.monotonically_increasing_id()})
+    stored = storage.write_table(numbered, f"{folder}/lines")
+    splits = stored.groupBy("file_name", "split_start", *split).agg(
+        F.count("*").alias("lines"), F.max("sequence").alias("last")
+    )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = splits.select(*split, (last_line_no - F.col("last")).alias("offset"))
+    offsets = storage.materialize(splits.select(*split, (last_line_no - F.col("last")).alias("offset")))
     return (
-        stored.join(broadcast_if_small(storage.materialize(offsets)), split)
+        stored.join(broadcast_if_small(offsets), list(split))
         .withColumn("line_no", F.col("sequence") + F.col("offset"))
-        .drop("split_start", "sequence", "offset")
+        .drop("split_start", "sequence", "offset", *split)
     )

@@ -49,6 +49,41 @@ class BatchLog:
         return f"{self.path}/version={version}"
 
 
+class DistinctLog(BatchLog):
+    """A log that takes every row once, however often and however far apart it is delivered.
+
+    The log itself is the memory of what was seen, so no executor holds state for every record. Copies
+    share their `time`, and files are sorted by its `day`, so a batch only reads the days that it mentions.
+    """
+
+    # A batch that mentions more days than this reads the whole log.
+    _MOST_DAYS = 2000
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
+        super().__init__(spark, path, f"{schema}, day date")
+        self.keys = list(keys)
+        self.time = time
+
+    def append_new(self, version: int, rows: DataFrame) -> DataFrame:
+        """Append the `rows` that are new, and return them as stored. Rows with equal keys must be copies."""
+        new = rows.withColumn("day", F.col(self.time).cast("date")).select(self.columns).distinct()
+        if self.versions(before=version):
+            new = storage.materialize(new)
+            seen = keep_matching(self.read_near(new, before=version).select(self.keys), new.select(self.keys))
+            new = new.join(seen, self.keys, "left_anti")
+        self.append(version, new.sortWithinPartitions("day"))
+        return self.read_versions([version]).drop("version")
+
+    def read_near(self, rows: DataFrame, before: int, margin: int = 0) -> DataFrame:
+        """Those rows from before a version that may lie within `margin` days of the `day` of one of `rows`."""
+        day = F.col("day")
+        near = rows.select(F.explode(F.sequence(day - margin, day + margin)).alias("day")).distinct()
+        days = near.select(F.unix_date(day)).take(self._MOST_DAYS + 1)
+        if len(days) > self._MOST_DAYS:
+            return self.read(before)
+        return self.read(before).where(day.isin([F.date_from_unix_date(F.lit(number)) for (number,) in days]))
+
+
 class KeyedTable:
     """A table with one row per key, to which a batch writes only the rows that it changes.
 

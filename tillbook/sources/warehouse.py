@@ -1,6 +1,6 @@
 """The warehouse: named Parquet tables in a database of Spark's catalog."""
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,22 +12,23 @@ class Warehouse:
     """Tables of one database, each in its own folder under `location`.
 
     The tables are external, so a session without a lasting metastore finds them again by their folders.
+    Unless it is given, the database's name follows from the location, so two warehouses never mix.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str = "tillbook"):
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = location
-        self.database = database
+        self.location = location = storage.absolute(spark, location)
+        self.database = database or f"tillbook_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION {location}",
-            {"database": database},
+            {"database": self.database},
             location=location,
         )
 
     @classmethod
     def private(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the shared folder that no other run uses."""
-        return cls(spark, storage.new_folder(spark, "warehouse"), f"tillbook_{uuid.uuid4().hex}")
+        return cls(spark, storage.new_folder(spark, "warehouse"))
 
     def table(self, name: str) -> DataFrame:
         if not self.spark.catalog.tableExists(self._qualified(name)):
@@ -41,7 +42,8 @@ class Warehouse:
 
     def attach(self, name: str, path: str, schema: str | None = None) -> None:
         """Give Parquet data that lies elsewhere a name here. It is neither copied nor ever written to."""
-        self.spark.catalog.createTable(self._qualified(name), path, "parquet", schema and StructType.fromDDL(schema))
+        columns = schema and StructType.fromDDL(schema)
+        self.spark.catalog.createTable(self._qualified(name), storage.absolute(self.spark, path), "parquet", columns)
 
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"

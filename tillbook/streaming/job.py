@@ -1,13 +1,12 @@
-"""What all streaming jobs share: starting, resuming and removing redeliveries."""
+"""What all streaming jobs share: starting, resuming and the places of their tables."""
 
 from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.versioned import BatchLog, KeyedTable
+from tillbook.sources.versioned import BatchLog, DistinctLog, KeyedTable
 
 
 class StreamJob(ABC):
@@ -52,21 +51,8 @@ class StreamJob(ABC):
     def log(self, name: str, schema: str, *partition_by: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.output}/{name}", schema, partition_by)
 
+    def distinct_log(self, name: str, schema: str, *keys: str, time: str = "received_at") -> DistinctLog:
+        return DistinctLog(self.spark, f"{self.output}/{name}", schema, keys, time)
+
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Every distinct row once, in the batch in which it first arrives.
-
-    `dropDuplicates` would shuffle all copies of a row to one task; an aggregate combines them on the
-    map side. In a stream, `current_timestamp` is the batch's own time and is kept when a batch is
-    repeated, so a row is new exactly if the first batch that saw it is also the last.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )

@@ -1,5 +1,7 @@
 """Streams that bring the sales feed and the status feed together, whichever side arrives first."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,10 @@ from tillbook.operators import facts, validation
 from tillbook.operators.skew import join_spread, keep_matching
 from tillbook.operators.validation import LOGS, SALES, check_feed, is_from, is_valid
 from tillbook.plans.refresh import GoldTable
+from tillbook.schemas import RECORD
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
-from tillbook.streaming.job import StreamJob, first_arrivals
+from tillbook.streaming.job import StreamJob
 
 
 def _both_feeds(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
@@ -30,12 +33,9 @@ class CompletionJoin(StreamJob):
 
     def __init__(self, sales_feed: DataFrame, status_feed: DataFrame, output: str):
         wanted = is_valid() & (is_from(SALES) | (F.col("status_name") == "COMPLETED"))
-        records = _both_feeds(sales_feed, status_feed).where(wanted)
-        columns = ("source", "record_id", "received_at", "transaction_id", "store_id", "status_date")
-        super().__init__(first_arrivals(records.select(*columns)), output)
-        record = "record_id bigint, received_at timestamp_ntz, transaction_id string"
-        self.sales = self.log("sales", f"{record}, store_id string")
-        self.notices = self.log("notices", f"{record}, status_date timestamp_ntz")
+        super().__init__(_both_feeds(sales_feed, status_feed).where(wanted).drop("raw", "sku"), output)
+        fields = "source string, transaction_id string, store_id string, status_date timestamp_ntz"
+        self.records = self.distinct_log("records", f"{RECORD}, {fields}", "source", "record_id")
         self.pairs = self.log(
             "pairs",
             """
@@ -45,52 +45,28 @@ class CompletionJoin(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        batch = materialize(batch)
-        new_sales = batch.where(is_from(SALES)).select(self.sales.columns)
-        new_notices = batch.where(is_from(LOGS)).select(self.notices.columns)
-
-        def write_pairs() -> None:
-            sales, notices = (rows.withColumn("is_new", F.lit(True)) for rows in (new_sales, new_notices))
-            if version > 0:
-                sales = sales.unionByName(self._partners(self.sales.read(before=version), new_notices))
-                notices = notices.unionByName(self._partners(self.notices.read(before=version), new_sales))
-            self.pairs.append(version, self._new_pairs(sales, notices))
-
-        concurrently(
-            self.spark,
-            lambda: self.sales.append(version, new_sales),
-            lambda: self.notices.append(version, new_notices),
-            write_pairs,
-        )
+        records = self.records.append_new(version, batch).withColumn("is_new", F.lit(True))
+        if version > 0:
+            in_reach = self.records.read_near(records, before=version, margin=math.ceil(self.LATEST / times.DAY))
+            partners = materialize(keep_matching(in_reach, records.select("transaction_id")))
+            records = records.unionByName(partners.withColumn("is_new", F.lit(False)))
+        self.pairs.append(version, self._new_pairs(records.where(is_from(SALES)), records.where(is_from(LOGS))))
 
     def result(self) -> DataFrame:
         pairs = self.pairs.read()
-        sales = self.sales.read().select(F.col("record_id").alias("sale_record_id"), "transaction_id", "store_id")
+        sales = self.records.read().where(is_from(SALES)).withColumnRenamed("record_id", "sale_record_id")
         unmatched = sales.join(pairs.select("sale_record_id").distinct(), "sale_record_id", "left_anti")
-        return pairs.unionByName(unmatched, allowMissingColumns=True)
-
-    def _partners(self, logged: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """The logged records that `arrivals` might match. The time bounds let Parquet skip most of the log."""
-        first, last = arrivals.agg(F.min("received_at"), F.max("received_at")).first()
-        in_reach = F.lit(False)
-        if first is not None:
-            in_reach = F.col("received_at").between(
-                times.add_micros(times.literal(first), -self.LATEST), times.add_micros(times.literal(last), self.LATEST)
-            )
-        partners = keep_matching(logged.where(in_reach), arrivals.select("transaction_id"))
-        return materialize(partners.withColumn("is_new", F.lit(False)))
+        return pairs.unionByName(unmatched, allowMissingColumns=True).select(pairs.columns)
 
     def _new_pairs(self, sales: DataFrame, notices: DataFrame) -> DataFrame:
         """Joining on the day as well spares a busy transaction the comparison of records that are weeks apart."""
         first_day, last_day = (
             times.add_micros(F.col("received_at"), reach).cast("date") for reach in (self.EARLIEST, self.LATEST)
         )
-        sales = sales.select(
-            "transaction_id", F.explode(F.sequence(first_day, last_day)).alias("day"), F.struct("*").alias("sale")
-        )
-        notices = notices.select(
-            "transaction_id", F.col("received_at").cast("date").alias("day"), F.struct("*").alias("notice")
-        )
+        sale = F.struct("record_id", "received_at", "store_id", "is_new").alias("sale")
+        notice = F.struct("record_id", "received_at", "status_date", "is_new").alias("notice")
+        sales = sales.select("transaction_id", F.explode(F.sequence(first_day, last_day)).alias("day"), sale)
+        notices = notices.select("transaction_id", "day", notice)
         wait = times.micros_between(F.col("sale.received_at"), F.col("notice.received_at"))
         return (
             join_spread(sales, notices, ["transaction_id", "day"])

@@ -6,19 +6,21 @@ from pyspark.sql import functions as F
 from tillbook.functions import times
 from tillbook.operators.rates import in_dollars, usable_rates
 from tillbook.operators.validation import LOGS, SALES, check_feed, feed_statuses, is_valid, sales_records
+from tillbook.schemas import EVENTS, RECORD
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
-from tillbook.streaming.job import StreamJob, first_arrivals
+from tillbook.streaming.job import StreamJob
 
 
 class HourlySales(StreamJob):
     """Keeps in `hourly` the valid sales records received per clock hour, store and currency."""
 
     def __init__(self, sales_feed: DataFrame, rates: DataFrame, output: str):
-        hour_start = times.floor_to(F.col("received_at"), times.HOUR).alias("hour_start")
-        records = sales_records(sales_feed).select("record_id", hour_start, "store_id", "currency", "amount")
-        super().__init__(first_arrivals(records), output)
+        super().__init__(sales_records(sales_feed), output)
         self.rates = rates
+        self.records = self.distinct_log(
+            "records", f"{RECORD}, store_id string, currency string, amount double", "record_id"
+        )
         self.hourly = self.table(
             "hourly",
             "hour_start timestamp_ntz, store_id string, currency string, records bigint, total_amount double",
@@ -28,7 +30,9 @@ class HourlySales(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.hourly.accumulate(version, batch.withColumns({"records": F.lit(1), "total_amount": F.col("amount")}))
+        hour_start = times.floor_to(F.col("received_at"), times.HOUR)
+        additions = {"hour_start": hour_start, "records": F.lit(1), "total_amount": F.col("amount")}
+        self.hourly.accumulate(version, self.records.append_new(version, batch).withColumns(additions))
 
     def result(self) -> DataFrame:
         totals = self.hourly.read()
@@ -93,31 +97,26 @@ class LateStatuses(StreamJob):
     TOLERANCE = times.DAY
 
     def __init__(self, status_feed: DataFrame, output: str):
-        delay = times.micros_between(F.col("status_date"), F.col("received_at"))
-        timing = F.when(delay > self.TOLERANCE, "late").when(delay < -self.TOLERANCE, "future").otherwise("on_time")
-        super().__init__(first_arrivals(feed_statuses(status_feed)).withColumn("timing", timing), output)
+        super().__init__(feed_statuses(status_feed), output)
+        self.records = self.distinct_log("records", f"{RECORD}, {EVENTS}", "record_id")
+        self.untimely = self.log("untimely", f"{RECORD}, {EVENTS}, timing string")
         self.counts = self.table(
             "counts",
             "event_date date, status_name string, on_time bigint, late bigint, future bigint",
             "event_date",
             "status_name",
         )
-        self.untimely = self.log(
-            "untimely",
-            """
-            record_id bigint, received_at timestamp_ntz,
-            transaction_id string, status_name string, status_date timestamp_ntz, timing string
-            """,
-        )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        batch = materialize(batch)
-        ones = {timing: (F.col("timing") == timing).cast("int") for timing in ("on_time", "late", "future")}
-        counted = batch.withColumns({"event_date": F.col("status_date").cast("date"), **ones})
+        delay = times.micros_between(F.col("status_date"), F.col("received_at"))
+        timing = F.when(delay > self.TOLERANCE, "late").when(delay < -self.TOLERANCE, "future").otherwise("on_time")
+        records = self.records.append_new(version, batch).withColumn("timing", timing)
+        ones = {name: (F.col("timing") == name).cast("int") for name in ("on_time", "late", "future")}
+        counted = records.withColumns({"event_date": F.col("status_date").cast("date"), **ones})
         concurrently(
             self.spark,
             lambda: self.counts.accumulate(version, counted),
-            lambda: self.untimely.append(version, batch.where(F.col("timing") != "on_time")),
+            lambda: self.untimely.append(version, records.where(F.col("timing") != "on_time")),
         )
 
     def result(self) -> DataFrame:

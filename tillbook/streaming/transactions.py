@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.operators.validation import feed_statuses
-from tillbook.schemas import EVENTS, STATUS_FIELDS, STATUSES
+from tillbook.schemas import EVENTS, RECORD, STATUS_FIELDS, STATUSES
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
-from tillbook.streaming.job import StreamJob, first_arrivals
+from tillbook.streaming.job import StreamJob
 
 
 def _if_status(column: str, *statuses: str) -> Column:
@@ -23,14 +23,14 @@ class StatusLog(StreamJob):
     """Appends every status event to `events` once, however often and however far apart it is delivered."""
 
     def __init__(self, status_feed: DataFrame, output: str):
-        super().__init__(first_arrivals(feed_statuses(status_feed).select(*STATUS_FIELDS)), output)
-        self.events = self.log("events", EVENTS)
+        super().__init__(feed_statuses(status_feed).select(*STATUS_FIELDS), output)
+        self.events = self.distinct_log("events", EVENTS, *STATUS_FIELDS, time="status_date")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.events.append(version, batch)
+        self.events.append_new(version, batch)
 
     def result(self) -> DataFrame:
-        return self.events.read()
+        return self.events.read().select(*STATUS_FIELDS)
 
 
 class Lifecycles(StreamJob):
@@ -130,8 +130,8 @@ class RetryBursts(StreamJob):
     LEAST_RECORDS = 5
 
     def __init__(self, status_feed: DataFrame, output: str):
-        retries = feed_statuses(status_feed).where(F.col("status_name") == "PENDING")
-        super().__init__(first_arrivals(retries.select("record_id", "transaction_id", "received_at")), output)
+        super().__init__(feed_statuses(status_feed).where(F.col("status_name") == "PENDING"), output)
+        self.retries = self.distinct_log("retries", f"{RECORD}, transaction_id string", "record_id")
         self.bursts = self.table(
             "bursts",
             "transaction_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint",
@@ -141,7 +141,8 @@ class RetryBursts(StreamJob):
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         slot = times.floor_to(F.col("received_at"), self.LONGEST_GAP).alias("slot")
-        slots = batch.groupBy("transaction_id", slot).agg(
+        retries = self.retries.append_new(version, batch)
+        slots = retries.groupBy("transaction_id", slot).agg(
             F.min("received_at").alias("burst_start"),
             F.max("received_at").alias("burst_end"),
             F.count("*").alias("records"),
