@@ -66,8 +66,8 @@ def test_floods_without_an_owner_are_split_off(spark, monkeypatch, most_hot_keys
     monkeypatch.setattr(skew, "_MOST_HOT_KEYS", most_hot_keys)
     owned, floods = [("owned",)] * 90 + [("rare",)], [("flood",)] * 60 + [("other flood",)] * 30
     rows, owners = frame(spark, owned + floods, "key string"), frame(spark, owned, "key string")
-    rest, orphans = skew.split_off_hot_orphans(rows, owners, ["key"])
-    assert (unordered(rest), unordered(orphans)) == (owned, floods)
+    rest, orphans, rest_is_skewed = skew.split_off_hot_orphans(rows, owners, ["key"])
+    assert (unordered(rest), unordered(orphans), rest_is_skewed) == (owned, floods, True)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

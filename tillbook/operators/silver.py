@@ -44,9 +44,11 @@ def build_silver(sales: DataFrame, statuses: DataFrame, metadata: Column, scope:
     """
     keys = [*scope, "transaction_id"]
     kept = first_filed(sales.select(*keys, "file_name", "line_no", "store_id", "amount", "currency"), scope)
-    entries, _ = split_off_hot_orphans(_packed(statuses, *keys), sales, keys)
-    # Lists that keep repeats do not shrink on the map side, so they are only built after the shuffle.
-    histories = entries.repartition(*keys).groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
+    entries, _, skewed = split_off_hot_orphans(_packed(statuses, *keys), sales, keys)
+    if not skewed:
+        # Starting the lists on the map side takes another sort, which only pays if a history is very long.
+        entries = entries.repartition(*keys)
+    histories = entries.groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
     return kept.join(histories, keys, "left").select(
         F.col("transaction_id").alias("id"),
         F.col("store_id").alias("store"),

@@ -7,6 +7,7 @@ same whichever path its key takes.
 import math
 from collections.abc import Callable, Sequence
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,7 +39,9 @@ def is_tiny(rows: DataFrame) -> bool:
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a table that is costly to parse if it is too small to give every core a split. Others are left alone."""
     size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if cores * _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2 else rows
+    if cores * _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2 and len(rows.inputFiles()) < cores / 2:
+        return rows.repartition(cores)
+    return rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -92,8 +95,14 @@ def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return salted.alias("own").join(wanted.alias("wanted"), same, "left_semi").select(rows.columns)
 
 
-def split_off_hot_orphans(rows: DataFrame, owners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` into the rest and those whose key is hot and does not occur in `owners`.
+class OrphanSplit(NamedTuple):
+    rest: DataFrame
+    orphans: DataFrame
+    rest_is_skewed: bool
+
+
+def split_off_hot_orphans(rows: DataFrame, owners: DataFrame, keys: Sequence[str]) -> OrphanSplit:
+    """Split `rows` into those whose key is hot and does not occur in `owners`, and the rest.
 
     The rest can then be grouped by key without a task collecting a flood of rows that belong to nothing.
     """
@@ -102,10 +111,11 @@ def split_off_hot_orphans(rows: DataFrame, owners: DataFrame, keys: Sequence[str
     owned = {row[0] for row in owners.where(key.isin(hot)).select(key).distinct().collect()} if hot else set()
     rest, orphans = rows.where(~key.isin(hot - owned)), rows.where(key.isin(hot - owned))
     if len(hot) < _MOST_HOT_KEYS:
-        return rest, orphans
+        return OrphanSplit(rest, orphans, bool(owned))
     # There may be more hot keys than were listed, so every remaining key is looked up.
     known = owners.select(*keys).distinct()
-    return rest.join(known, list(keys), "left_semi"), orphans.unionByName(rest.join(known, list(keys), "left_anti"))
+    rest, more_orphans = (rest.join(known, list(keys), how) for how in ("left_semi", "left_anti"))
+    return OrphanSplit(rest, orphans.unionByName(more_orphans), True)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

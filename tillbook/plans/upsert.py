@@ -60,7 +60,7 @@ def merge_feeds(
     if waiting is not None:
         events = events.unionByName(waiting)
     sold = valid(sales).select("transaction_id").union(stored.select("id"))
-    events, floods = skew.split_off_hot_orphans(events, sold, ["transaction_id"])
+    events, floods, _ = skew.split_off_hot_orphans(events, sold, ["transaction_id"])
     news = materialize(silver.gather_news(valid(sales), events))
 
     tables = concurrently(
