@@ -27,9 +27,8 @@ def seed_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
 
     A line that does not fit the types fails the load before the stored rates are touched.
     """
-    rates = warehouse.spark.read.csv(
-        csv_path, schemas.RATES, header=True, enforceSchema=False, escape='"', nullValue="\\N", mode="FAILFAST"
-    )
+    reader = warehouse.spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"', nullValue="\\N")
+    rates = reader.csv(csv_path, schemas.RATES, mode="FAILFAST")
     rates.write.format("noop").mode("append").save()
     return warehouse.replace(RATES, rates)
 
