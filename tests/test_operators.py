@@ -12,7 +12,7 @@ from tests.support import frame, tuples, unordered
 from tillbook.operators import skew
 from tillbook.operators.kmeans import with_cluster
 from tillbook.operators.ordered import OrderedGroups
-from tillbook.operators.percentiles import exact_percentiles, value_counts
+from tillbook.operators.percentiles import exact_percentiles
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -86,7 +86,9 @@ def test_sliced_groups_equal_plain_windows(skewed, keys):
 
 
 @pytest.mark.parametrize(("interpolate", "method"), [(True, "linear"), (False, "inverted_cdf")])
-def test_percentiles_are_exact(spark, interpolate, method):
+@pytest.mark.parametrize("hot_key_rows", [12, 1_000_000])
+def test_percentiles_are_exact(spark, configure, hot_key_rows, interpolate, method):
+    configure({"spark.tillbook.hotKeyRows": hot_key_rows})
     chance = np.random.default_rng(2)
     groups = {
         "one": [7.0],
@@ -97,7 +99,7 @@ def test_percentiles_are_exact(spark, interpolate, method):
     }
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double")
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    found = exact_percentiles(value_counts(rows, ["key"], F.col("x")), ["key"], percents, interpolate)
+    found = exact_percentiles(rows, ["key"], "x", percents, interpolate)
     assert {key: figures for key, *figures in tuples(found)} == {
         key: pytest.approx([len(values), *np.percentile(values, list(percents.values()), method=method)], rel=1e-12)
         for key, values in groups.items()

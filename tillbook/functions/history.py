@@ -49,7 +49,7 @@ def has_status(history: Column, status: str) -> Column:
 
 def latest_status(history: Column) -> Column:
     """The status of the latest entry; of equal dates, the one further on in the lifecycle."""
-    return _status(F.array_max(pack_all(history)))
+    return status_of(F.array_max(pack_all(history)))
 
 
 def pack(status: Column, date: Column) -> Column:
@@ -64,32 +64,34 @@ def unpack_sorted(packed: Column) -> Column:
     """An array of packed entries as a history, by date and then in lifecycle order."""
 
     def unpack(entry: Column) -> Column:
-        return F.struct(_status(entry).alias("status"), times.from_micros(_micros(entry)).alias("date"))
+        return F.struct(status_of(entry).alias("status"), times.from_micros(micros_of(entry)).alias("date"))
 
     return F.transform(F.sort_array(packed), unpack)
 
 
-def steps(history: Column) -> Column:
-    """The steps `(from_status, to_status, seconds)` through a history's distinct entries in order.
+def distinct_in_order(history: Column) -> Column:
+    """A history's distinct entries, packed and sorted."""
+    return F.sort_array(F.array_distinct(pack_all(history)))
 
-    The last entry steps to a null status.
-    """
 
-    def step(entry: Column, following: Column) -> Column:
-        seconds = (_micros(following) - _micros(entry)) / times.SECOND
-        return F.struct(
-            _status(entry).alias("from_status"), _status(following).alias("to_status"), seconds.alias("seconds")
-        )
+def steps(ordered: Column) -> Column:
+    """Every packed `entry` with the `following` one, which is null for the last."""
+    return F.arrays_zip(ordered.alias("entry"), F.slice(ordered, 2, F.size(ordered)).alias("following"))
+
 
-    ordered = F.sort_array(F.array_distinct(pack_all(history)))
-    return let(ordered, lambda entries: F.transform(entries, lambda entry, at: step(entry, F.get(entries, at + 1))))
+def kinds_of_steps(ordered: Column) -> Column:
+    """The `steps` between two entries without their dates, each once."""
+    pairs = F.transform(ordered, lambda entry, at: entry.bitwiseAND(3) * 4 + F.get(ordered, at + 1).bitwiseAND(3))
+    return F.transform(
+        F.array_distinct(pairs), lambda pair: F.struct(F.shiftright(pair, 2).alias("entry"), pair.alias("following"))
+    )
 
 
-def _status(packed: Column) -> Column:
+def status_of(packed: Column) -> Column:
     return F.get(F.lit(list(STATUSES)), packed.bitwiseAND(3).cast("int"))
 
 
-def _micros(packed: Column) -> Column:
+def micros_of(packed: Column) -> Column:
     return F.shiftright(packed, 2)
 
 

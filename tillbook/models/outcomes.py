@@ -55,17 +55,20 @@ def _total(row: Column) -> Column:
 
 def _step_counts(silver: DataFrame) -> DataFrame:
     """One matrix of `counts` per store: a row for each status, and a column for each status and the end."""
-    cell = _index(F.col("from_status")) * (_END + 1) + F.coalesce(_index(F.col("to_status")), F.lit(_END))
+    source, target = (_index(history.status_of(F.col(name))) for name in ("entry", "following"))
+    cell = source * (_END + 1) + F.coalesce(target, F.lit(_END))
     cells = (
-        silver.select("store", F.inline(history.steps(F.col("status_history"))))
+        silver.select("store", history.distinct_in_order(F.col("status_history")).alias("ordered"))
+        .select("store", F.inline_outer(history.steps(F.col("ordered"))))
+        .where(F.col("entry").isNotNull())
         .groupBy("store", cell.alias("cell"))
         .count()
         .groupBy("store")
         .agg(F.map_from_entries(F.collect_list(F.struct("cell", "count"))).alias("cells"))
     )
 
-    def row(source: Column) -> Column:
-        first = source * (_END + 1)
+    def row(status: Column) -> Column:
+        first = status * (_END + 1)
         return F.transform(F.sequence(first, first + _END), lambda at: F.coalesce(F.col("cells")[at], F.lit(0)))
 
     return cells.select("store", F.transform(F.sequence(F.lit(0), F.lit(_END - 1)), row).alias("counts"))

@@ -1,62 +1,77 @@
 """Exact percentiles of groups of any size.
 
-Spark's `percentile` holds all values of a group in one task's memory. Here, a histogram of narrow
-bands tells which band holds each wanted rank, and only the distinct values of those bands are sorted.
+Spark's `percentile` holds all values of a group in one task's memory, which is only safe while no
+group is large. Otherwise, a histogram of narrow bands tells which band holds each wanted rank, and
+only the distinct values of those bands are shuffled and sorted.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import whole_quotient
+from tillbook.operators.skew import hot_keys, join_lookup
 from tillbook.sources.storage import materialize
 
 # Bands grow with their distance from zero, and are about 0.1% wide.
 _BANDS_PER_LOG_UNIT = 1024
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """The `copies` of every distinct `value` per group, materialized. Neither keys nor values may be null."""
-    return materialize(rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("copies")))
-
-
 def exact_percentiles(
-    counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int], interpolate: bool = True
+    rows: DataFrame, keys: Sequence[str], column: str, percents: Mapping[str, int], interpolate: bool = True
 ) -> DataFrame:
-    """Every group's `size` and the named percentiles, from its `value_counts`.
+    """Every group's `size` and the named percentiles of a column. `rows` should be cheap to read, and hold no nulls.
 
     With `interpolate`, a percentile lies on the line between the two values around its place.
     Without, it is the least value that the given percentage of the group does not exceed.
     """
-    value, size = F.col("value"), F.col("size")
+    size = F.col("size")
     # Places are counted from 0, in hundredths, to keep them whole numbers.
     places = {
         name: (size - 1) * percent if interpolate else whole_quotient(size * percent - 1, 100) * 100
         for name, percent in percents.items()
     }
+    values = rows.select(*keys, F.col(column).alias("value"))
+    return (_by_bands if hot_keys(values, keys) else _by_sorting)(values, keys, places)
+
+
+def _by_sorting(values: DataFrame, keys: Sequence[str], places: Mapping[str, Column]) -> DataFrame:
+    ordered = F.sort_array(F.collect_list("value")).alias("ordered")
+    groups = values.repartition(*keys).groupBy(*keys).agg(F.count("*").alias("size"), ordered)
+    return groups.select(*keys, "size", *_at_places(places, lambda rank: F.col("ordered")[rank]))
 
-    banded = counts.withColumn("band", (F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT).cast("int"))
-    group = Window.partitionBy(*keys)
+
+def _by_bands(values: DataFrame, keys: Sequence[str], places: Mapping[str, Column]) -> DataFrame:
+    value, group = F.col("value"), Window.partitionBy(*keys)
+    banded = values.withColumn("band", (F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT).cast("int"))
     bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("copies").alias("in_band"))
+        .agg(F.count("*").alias("in_band"))
         .withColumns({"size": F.sum("in_band").over(group), "band_end": F.sum("in_band").over(group.orderBy("band"))})
         .withColumn("band_start", F.col("band_end") - F.col("in_band"))
     )
     near = [place.between(F.col("band_start") * 100 - 99, F.col("band_end") * 100 - 1) for place in places.values()]
-    ranked = banded.join(bands.where(reduce(operator.or_, near)), [*keys, "band"]).withColumn(
-        "not_above", F.col("band_start") + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    wanted = materialize(bands.where(reduce(operator.or_, near)).select(*keys, "band", "size", "band_start"))
+    within_band = F.sum("count").over(Window.partitionBy(*keys, "band").orderBy("value"))
+    return (
+        join_lookup(banded, wanted, [*keys, "band"])
+        .groupBy(*wanted.columns, "value")
+        .count()
+        .withColumn("not_above", F.col("band_start") + within_band)
+        .groupBy(*keys, "size")
+        .agg(*_at_places(places, lambda rank: F.min(F.when(F.col("not_above") > rank, value))))
     )
-    return ranked.groupBy(*keys, "size").agg(*(_value_at(place).alias(name) for name, place in places.items()))
 
 
-def _value_at(place: Column) -> Column:
-    low, high = (
-        F.min(F.when(F.col("not_above") > whole_quotient(hundredths, 100), F.col("value")))
-        for hundredths in (place, place + 99)
-    )
-    weight = place % 100 / 100
-    return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
+def _at_places(places: Mapping[str, Column], value_at: Callable[[Column], Column]) -> list[Column]:
+    """The percentiles, given the `value_at` each whole rank."""
+
+    def between_neighbours(place: Column) -> Column:
+        low, high = (value_at(whole_quotient(hundredths, 100)) for hundredths in (place, place + 99))
+        weight = place % 100 / 100
+        return F.when(low == high, low).otherwise(low * (1 - weight) + high * weight)
+
+    return [between_neighbours(place).alias(name) for name, place in places.items()]

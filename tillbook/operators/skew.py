@@ -84,15 +84,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: min(math.ceil(tasks), most_tasks) for key, tasks in heaviest}
 
 
-def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `rows` that agree with a row of `wanted` in all of its columns; nulls match each other."""
-    names = wanted.columns
-    if fits_broadcast(wanted):
-        salted, wanted = rows, F.broadcast(wanted)
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that agree with a row of `keys` in all of its columns; nulls match each other."""
+    return _filter_by(rows, keys, "left_semi")
+
+
+def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that `keep_matching` leaves out."""
+    return _filter_by(rows, keys, "left_anti")
+
+
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if fits_broadcast(keys):
+        salted, keys = rows, F.broadcast(keys)
     else:
-        salted, wanted = _salt(rows, wanted.distinct(), names, hot_keys(rows, names), "salt")
-    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
-    return salted.alias("own").join(wanted.alias("wanted"), same, "left_semi").select(rows.columns)
+        salted, keys = _salt(rows, keys.distinct(), keys.columns, hot_keys(rows, keys.columns), "salt")
+    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"listed.{name}")) for name in keys.columns]
+    return salted.alias("own").join(keys.alias("listed"), same, how).select(rows.columns)
 
 
 class OrphanSplit(NamedTuple):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import facts, kpis, validation
+from tillbook.operators.skew import fits_broadcast
 from tillbook.schemas import STATUS_FIELDS
 from tillbook.sources.storage import materialize
 from tillbook.sources.versioned import KeyedTable
@@ -46,7 +47,10 @@ class GoldTable:
         statuses = validation.feed_statuses(status_feed).select(*STATUS_FIELDS)
         if waiting is not None:
             statuses = statuses.unionByName(waiting)
-        news = facts.from_records(validation.sales_records(sales_feed), statuses)
+        news = materialize(facts.from_records(validation.sales_records(sales_feed), statuses))
+        mentioned = news.select(F.col("transaction_id").alias("id"))
+        if fits_broadcast(mentioned):
+            stored = stored.join(F.broadcast(mentioned), "id", "left_semi")
         self.revise(int(batch_id), facts.changes(facts.from_silver(stored), news, choose_sale=F.coalesce))
 
     def revise(self, version: int, changes: DataFrame) -> None:

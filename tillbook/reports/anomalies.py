@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import history, times
 from tillbook.operators.ordered import OrderedGroups
-from tillbook.operators.percentiles import exact_percentiles, value_counts
+from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.silver import dated_sales, flat_sales
 from tillbook.operators.skew import join_lookup
 from tillbook.operators.validation import feed_sales
@@ -65,15 +65,13 @@ def unusual_amounts(sales_feed: DataFrame, least_sales: int = 5, threshold: floa
     """Sales far from the median amount of their product and currency, measured in median absolute deviations."""
     keys = ["sku", "currency"]
     sales = materialize(feed_sales(sales_feed, *keys, "amount").drop("record_id"))
-    amounts = value_counts(sales, keys, F.col("amount"))
-    medians = materialize(
-        exact_percentiles(amounts, keys, {"median_amount": 50}).where(F.col("size") >= least_sales).drop("size")
-    )
-    deviations = join_lookup(amounts, medians, keys).withColumn("value", F.abs(F.col("value") - F.col("median_amount")))
-    spreads = materialize(exact_percentiles(deviations, [*keys, "median_amount"], {"mad": 50}).where(F.col("mad") > 0))
+    medians = exact_percentiles(sales, keys, "amount", {"median_amount": 50}).where(F.col("size") >= least_sales)
+    deviation = F.abs(F.col("amount") - F.col("median_amount"))
+    centred = join_lookup(sales, materialize(medians.drop("size")), keys).withColumn("deviation", deviation)
+    spreads = exact_percentiles(centred, [*keys, "median_amount"], "deviation", {"mad": 50}).where(F.col("mad") > 0)
     score = _NORMAL_MAD * (F.col("amount") - F.col("median_amount")) / F.col("mad")
     return (
-        join_lookup(sales, spreads, keys)
+        join_lookup(sales, materialize(spreads), keys)
         .select("transaction_id", *keys, "amount", "median_amount", "mad", score.alias("score"))
         .where(F.abs("score") > threshold)
     )

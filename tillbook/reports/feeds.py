@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.functions.text import trim
-from tillbook.operators.percentiles import exact_percentiles, value_counts
+from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.validation import feed_statuses
 from tillbook.sources.storage import materialize
 
@@ -55,14 +55,13 @@ def arrival_delay(status_feed: DataFrame) -> DataFrame:
         "status_name",
         (times.micros_between(F.col("status_date"), F.col("received_at")) / times.SECOND).alias("delay"),
     )
-    delays = value_counts(records.distinct(), keys, F.col("delay"))
-    seconds = F.col("value")
+    delays = materialize(records.distinct().drop("record_id"))
+    seconds = F.col("delay")
     bands = {"negative": seconds < 0, "over_hour": seconds > 3600, "over_day": seconds > 86_400}
     counts = delays.groupBy(*keys).agg(
-        F.sum("copies").alias("records"),
-        *(F.sum(F.when(applies, F.col("copies")).otherwise(0)).alias(name) for name, applies in bands.items()),
+        F.count("*").alias("records"), *(F.count_if(applies).alias(name) for name, applies in bands.items())
     )
-    percentiles = exact_percentiles(delays, keys, {"p50_seconds": 50, "p95_seconds": 95}, interpolate=False)
+    percentiles = exact_percentiles(delays, keys, "delay", {"p50_seconds": 50, "p95_seconds": 95}, interpolate=False)
     return counts.join(percentiles.drop("size"), keys)
 
 

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import history, money, times
 from tillbook.functions.columns import settle, whole_quotient
-from tillbook.operators.percentiles import exact_percentiles, value_counts
+from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.rates import dollar_totals
 from tillbook.operators.silver import dated_sales, flat_sales, priced_sales
 from tillbook.sources.storage import materialize
@@ -34,17 +34,18 @@ def funnel(silver: DataFrame) -> DataFrame:
 
 def transitions(silver: DataFrame) -> DataFrame:
     """Per currency, which status follows which, how often and after how long."""
-
-    def untimed(step: Column) -> Column:
-        return step.withField("seconds", F.lit(None).cast("double"))
-
+    ordered, entry, following = F.col("ordered"), F.col("step.entry"), F.col("step.following")
     # A sale also emits each of its kinds of step once, untimed. Counting those spares a shuffle of all ids.
-    steps = F.col("steps")
+    steps = F.concat(history.steps(ordered), history.kinds_of_steps(ordered))
+    seconds = (history.micros_of(following) - history.micros_of(entry)) / times.SECOND
+    statuses = history.status_of(entry).alias("from_status"), history.status_of(following).alias("to_status")
     return (
-        silver.select("financials.currency", history.steps(F.col("status_history")).alias("steps"))
-        .select("currency", F.inline(F.concat(steps, F.array_distinct(F.transform(steps, untimed)))))
-        .where(F.col("to_status").isNotNull())
-        .groupBy("currency", "from_status", "to_status")
+        silver.select("financials.currency", history.distinct_in_order(F.col("status_history")).alias("ordered"))
+        .withColumns({"timed_steps": F.size(ordered), "steps": steps})
+        .select("currency", "timed_steps", F.posexplode_outer("steps").alias("index", "step"))
+        .where(following.isNotNull())
+        .withColumn("seconds", F.when(F.col("index") < F.col("timed_steps"), seconds))
+        .groupBy("currency", *statuses)
         .agg(
             F.count("seconds").alias("transitions"),
             F.count_if(F.col("seconds").isNull()).alias("sales"),
@@ -133,9 +134,9 @@ def conversion_percentiles(silver: DataFrame) -> DataFrame:
     sales = flat_sales(silver).select(
         "store", (times.micros_between(F.col("created_at"), F.col("completed_at")) / times.HOUR).alias("hours")
     )
-    counts = value_counts(settle(sales, "hours").where(F.col("hours") >= 0), ["store"], F.col("hours"))
+    converted = materialize(settle(sales, "hours").where(F.col("hours") >= 0))
     percents = {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99, "max_hours": 100}
-    return exact_percentiles(counts, ["store"], percents).withColumnRenamed("size", "conversions")
+    return exact_percentiles(converted, ["store"], "hours", percents).withColumnRenamed("size", "conversions")
 
 
 def survival_curve(silver: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.ranking import first_per_key
-from tillbook.operators.skew import keep_matching
+from tillbook.operators.skew import drop_matching, keep_matching
 from tillbook.sources import storage
 
 
@@ -42,8 +42,10 @@ class BatchLog:
         return self.read_versions(self.versions(before)).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version bigint")
-        return (reader.option("basePath", self.path) if versions else reader).parquet(*map(self._folder, versions))
+        schema = f"{self.schema}, version bigint"
+        if not versions:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
@@ -129,17 +131,27 @@ class KeyedTable:
         """The current rows, or the rows as they were before a version.
 
         `matching` holds some of the key columns; other keys are dropped before anything is shuffled.
+        Without it, the bulk of the table is only shuffled if too many keys have changed since to broadcast them.
         """
         snapshot, changes = self._live_versions(before)
-        rows = self.changes.read_versions(changes)
+        if not snapshot and not changes:
+            return self.snapshots.read_versions([])
         if snapshot:
-            rows = rows.unionByName(self.snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False)))
-        if matching is not None and (snapshot or changes):
-            rows = keep_matching(rows, matching)
-        if len(snapshot + changes) > 1:
-            rows = first_per_key(rows.withColumn("version", -F.col("version")), self.keys, ["version"])
+            bulk = self.snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False))
+        else:
+            bulk, changes = self.changes.read_versions(changes[:1]), changes[1:]
+        if not changes:
+            rows = bulk if matching is None else keep_matching(bulk, matching)
+        elif matching is None:
+            changed = self.changes.read_versions(changes)
+            rows = drop_matching(bulk, changed.select(self.keys)).unionByName(self._latest(changed))
+        else:
+            rows = self._latest(keep_matching(bulk.unionByName(self.changes.read_versions(changes)), matching))
         return rows.where(~F.col("deleted")).select(self.snapshots.columns)
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows.withColumn("version", -F.col("version")), self.keys, ["version"])
+
     def _live_versions(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the batches since."""
         snapshot = self.snapshots.versions(before)[-1:]
