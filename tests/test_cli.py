@@ -2,6 +2,10 @@ from tests import delivery
 from tests.support import DEFINITIONS, differences, run_sql, unordered
 from tillbook import cli
 from tillbook.catalog import QUERIES
+from tillbook.plans import marts
+from tillbook.plans.refresh import GoldTable
+from tillbook.sources.tables import read_table, table_path
+from tillbook.sources.warehouse import Warehouse
 
 
 def run(command: str, **options) -> int:
@@ -19,6 +23,18 @@ def test_the_daily_load_step_by_step(spark, tmp_path):
     assert unordered(spark.read.parquet(str(warehouse / "fct_sales"))) == unordered(delivery.GOLD)
 
 
+def test_gold_follows_a_merge(spark, awkward_dir, tmp_path):
+    tables = {"silver": "silver_sales", "sales_feed": "sales_feed", "status_feed": "status_feed"}
+    inputs = {option: table_path(awkward_dir, name) for option, name in tables.items()}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    rates = warehouse.replace(marts.RATES, read_table(spark, awkward_dir, marts.RATES))
+    assert run("merge", **inputs, output=tmp_path) == 0
+    assert run("refresh-gold", **inputs, warehouse=warehouse.location, output=tmp_path / "gold", batch_id=1) == 0
+
+    rebuilt = marts.build_sales_fact_from_silver(warehouse, spark.read.parquet(str(tmp_path / "silver")))
+    assert unordered(GoldTable(str(tmp_path / "gold"), rates).read()) == unordered(rebuilt)
+
+
 def test_a_query_is_run_by_name(spark, awkward_dir, tmp_path):
     assert run("run", query="status_funnel", data=awkward_dir, output=tmp_path / "funnel") == 0
     written = spark.read.parquet(str(tmp_path / "funnel"))

@@ -56,6 +56,13 @@ def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_pat
     assert tuples(table.read(before=3, matching=frame(spark, [(None,), ("b",)], "key string"))) == [(None, 4)]
 
 
+def test_a_keyed_table_refuses_a_version_that_a_later_one_would_hide(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(5, spark.range(1))
+    with pytest.raises(ValueError, match="too late"):
+        table.upsert(3, spark.range(2))
+
+
 def test_a_scratch_folder_lies_in_the_shared_folder_and_is_removed_after_a_failure(spark):
     parent = f"{storage.shared_folder(spark)}/tillbook"
     others = set(storage.subfolders(spark, parent))

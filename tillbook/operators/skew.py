@@ -58,7 +58,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def fingerprint(keys: Sequence[str]) -> Column:

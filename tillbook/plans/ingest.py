@@ -1,6 +1,6 @@
 """From the stores' CSV files to the silver layer and the audit of rejected lines."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -36,12 +36,15 @@ class CheckedDrop:
 
 @contextmanager
 def checked_files(
-    spark: SparkSession, sales_path: str | list[str], status_path: str | list[str]
+    spark: SparkSession, sales_path: str | list[str], status_path: str | list[str], unused: Sequence[str] = ("sku",)
 ) -> Iterator[CheckedDrop]:
-    """Read and check the CSV files once, for all the outputs that are written inside the `with` block."""
+    """Read and check the CSV files once, for all the outputs that are written inside the `with` block.
+
+    The `unused` fields are checked but not kept.
+    """
 
     def read(path: str | list[str], source: Source, folder: str) -> DataFrame:
-        checked = check_lines(text_files.scan_lines(spark, path), source)
+        checked = check_lines(text_files.scan_lines(spark, path), source).drop(*unused)
         return skip_headers(text_files.number_lines(checked, f"{folder}/{source.name}"))
 
     with storage.scratch_folder(spark) as scratch:
@@ -66,7 +69,7 @@ def ingest(spark: SparkSession, sales_path: str, status_path: str, output: str,
 
 def audit(spark: SparkSession, sales_path: str, status_path: str, output: str) -> None:
     """Replace only `output/audit`, to vet a delivery without loading it."""
-    with checked_files(spark, sales_path, status_path) as drop:
+    with checked_files(spark, sales_path, status_path, unused=(*SALES.fields, *LOGS.fields)) as drop:
         write_audit(drop.rejects(), output)
 
 

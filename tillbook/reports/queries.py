@@ -41,9 +41,9 @@ def landing_damage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.landing_damage(read_table(spark, data_dir, "raw_sales"))
 
 
-def store_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store names that differ only in case or punctuation, and so may split one store's KPIs."""
-    return upkeep.name_variants(read_table(spark, data_dir, "silver_sales"))
+def sku_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skus that differ only in case or punctuation, and so may split one product's figures."""
+    return upkeep.product_variants(read_table(spark, data_dir, "sales_feed"))
 
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

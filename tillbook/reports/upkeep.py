@@ -1,4 +1,4 @@
-"""What needs mending in the stored tables."""
+"""What needs mending in the landing table and the product list."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators import staging
 from tillbook.operators.skew import join_lookup
+from tillbook.operators.validation import feed_sales
 from tillbook.sources.storage import materialize
 
 
@@ -25,18 +26,19 @@ def landing_damage(landing: DataFrame) -> DataFrame:
     )
 
 
-def name_variants(silver: DataFrame) -> DataFrame:
-    """The store names that equal a more used one but for ASCII case, spaces and punctuation, beside that name."""
-    folded = F.translate(F.regexp_replace("store", r"[ \p{Punct}]", ""), ascii_uppercase, ascii_lowercase)
-    names = materialize(silver.groupBy("store").agg(F.count("*").alias("sales")).withColumn("folded", folded))
-    usual = F.min(F.struct(-F.col("sales"), "store"))["store"]
+def product_variants(sales_feed: DataFrame) -> DataFrame:
+    """The skus that equal a better-selling one but for ASCII case, spaces and punctuation, beside that sku."""
+    folded = F.translate(F.regexp_replace("sku", r"[ \p{Punct}]", ""), ascii_uppercase, ascii_lowercase)
+    sold = feed_sales(sales_feed, "sku").groupBy("sku").agg(F.count("*").alias("sales"))
+    names = materialize(sold.withColumn("folded", folded))
+    usual = F.min(F.struct(-F.col("sales"), "sku"))["sku"]
     shared = (
         names.groupBy("folded")
-        .agg(usual.alias("usual_name"), F.max("sales").alias("usual_name_sales"), F.count("*").alias("names"))
+        .agg(usual.alias("usual_sku"), F.max("sales").alias("usual_sku_sales"), F.count("*").alias("names"))
         .where(F.col("names") > 1)
     )
     return (
         join_lookup(names, materialize(shared), ["folded"])
-        .where(F.col("store") != F.col("usual_name"))
-        .select("store", "sales", "usual_name", "usual_name_sales")
+        .where(F.col("sku") != F.col("usual_sku"))
+        .select("sku", "sales", "usual_sku", "usual_sku_sales")
     )

@@ -105,6 +105,9 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace `rows`, whose keys must differ. Those for which `delete` holds are removed instead."""
+        written = self.changes.versions()
+        if written and version < written[-1] and version not in written:
+            raise ValueError(f"Version {version} comes too late: version {written[-1]} was written without it")
         self.changes.append(version, rows.withColumn("deleted", F.lit(False) if delete is None else delete))
         if len(self._live_versions(version + 1)[1]) >= self.snapshot_every:
             self.snapshots.append(version, self.read(before=version + 1))
@@ -135,7 +138,7 @@ class KeyedTable:
         """
         snapshot, changes = self._live_versions(before)
         if not snapshot and not changes:
-            return self.snapshots.read_versions([])
+            return self.snapshots.read(before)
         if snapshot:
             bulk = self.snapshots.read_versions(snapshot).withColumn("deleted", F.lit(False))
         else:
