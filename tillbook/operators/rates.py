@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.operators.skew import join_lookup
 from tillbook.schemas import CURRENCIES
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import new_folder, write_table
 
 
 def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -61,11 +61,11 @@ def with_dated_rate(sales: DataFrame, rate_history: DataFrame) -> DataFrame:
         .agg(F.max_by("rate_to_usd", "revision_id").alias("dated_rate"))
     )
     replaced_on = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    calendar = materialize(
-        versions.withColumn("last_day", F.coalesce(replaced_on - 1, "rate_date")).select(
-            "currency", "rate_date", "dated_rate", F.explode(F.sequence("rate_date", "last_day")).alias("day")
-        )
+    days = versions.withColumn("last_day", F.coalesce(replaced_on - 1, "rate_date")).select(
+        "currency", "rate_date", "dated_rate", F.explode(F.sequence("rate_date", "last_day")).alias("day")
     )
+    # One freak date makes the calendar far larger than the history. Unlike a checkpoint, a table knows its size.
+    calendar = write_table(days, new_folder(sales.sparkSession, "rate-calendar"))
     newest = F.broadcast(calendar.groupBy("currency").agg(F.max("day").alias("newest")))
     day = F.when(F.col("sale_date") > F.col("newest"), F.col("newest")).otherwise(F.col("sale_date"))
     dated = sales.join(newest, "currency", "left").withColumn("day", day)

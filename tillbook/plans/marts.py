@@ -19,7 +19,7 @@ SALES_METRICS = "sales_metrics"
 def load_landing(warehouse: Warehouse, silver_path: str) -> DataFrame:
     """Load silver into the landing table, with its nested columns as JSON text."""
     silver = warehouse.spark.read.schema(schemas.SILVER).parquet(silver_path)
-    return warehouse.replace(LANDING, staging.to_landing(silver))
+    return warehouse.replace(LANDING, staging.to_landing(silver), compute_first=False)
 
 
 def seed_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
@@ -28,9 +28,7 @@ def seed_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
     A line that does not fit the types fails the load before the stored rates are touched.
     """
     reader = warehouse.spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"', nullValue="\\N")
-    rates = reader.csv(csv_path, schemas.RATES, mode="FAILFAST")
-    rates.write.format("noop").mode("append").save()
-    return warehouse.replace(RATES, rates)
+    return warehouse.replace(RATES, reader.csv(csv_path, schemas.RATES, mode="FAILFAST"))
 
 
 def create_views(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

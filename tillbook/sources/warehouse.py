@@ -35,8 +35,13 @@ class Warehouse:
             self.attach(name, f"{self.location}/{name}")
         return self.spark.table(self._qualified(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace all rows of a table and return it as read back."""
+    def replace(self, name: str, rows: DataFrame, compute_first: bool = True) -> DataFrame:
+        """Replace all rows of a table and return it as read back.
+
+        With `compute_first`, a failure to compute the new rows leaves the old ones, at the cost of another copy.
+        """
+        if compute_first and storage.is_complete(self.spark, f"{self.location}/{name}"):
+            rows = storage.materialize(rows)
         rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
         return self.spark.table(self._qualified(name))
 
