@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples, unordered
-from tillbook.operators import skew
+from tillbook.operators import matching, sizes, skew
 from tillbook.operators.kmeans import with_cluster
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.percentiles import exact_percentiles
@@ -26,15 +26,39 @@ def skewed(spark):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
-    return max(sizes) / sum(sizes)
+    counts = [count for _, count in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(counts) / sum(counts)
 
 
 def test_a_broadcast_is_only_allowed_up_to_the_measured_size(spark, configure):
     configure({"spark.tillbook.broadcastBytes": 100_000})
     texts = spark.range(1000).select(F.repeat(F.lit("x"), F.col("id").cast("int")).alias("text"))
-    assert not skew.fits_broadcast(texts)
-    assert skew.fits_broadcast(texts.where(F.length("text") < 100))
+    assert not sizes.fits_broadcast(texts)
+    assert sizes.fits_broadcast(texts.where(F.length("text") < 100))
+
+
+def test_sifting_misses_no_key_and_lets_few_others_through(spark, configure):
+    configure({"spark.tillbook.broadcastBytes": 50_000})
+    rows, keys = spark.range(50_000), spark.range(0, 50_000, 25)
+    candidates, others = ({key for (key,) in tuples(part)} for part in matching.sift(rows, keys))
+    assert candidates >= set(range(0, 50_000, 25)) and others == set(range(50_000)) - candidates
+    assert len(candidates) < 2000 + 0.02 * 48_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 200, 1_000_000])
+def test_matching_is_exact_whatever_fits_into_a_broadcast(spark, skewed, configure, broadcast_bytes):
+    configure({"spark.tillbook.broadcastBytes": broadcast_bytes})
+    wanted = ["hot", "hot", None, "absent", *(f"k{number}" for number in range(20))]
+    keys, rows = frame(spark, [(key,) for key in wanted], "key string"), unordered(skewed)
+    assert unordered(matching.keep_matching(skewed, keys)) == [row for row in rows if row[0] in wanted]
+    others = matching.drop_matching(skewed.select("key").distinct(), keys)
+    assert unordered(others) == unordered({row[:1] for row in rows if row[0] not in wanted})
+
+
+def test_a_hot_key_is_cut_in_proportion_to_its_share(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 5})
+    rows = spark.range(6000).select(F.when(F.col("id") < 3000, -1).otherwise(F.col("id") % 30).alias("key"))
+    assert sorted(skew.hot_keys(rows, ["key"]).values()) == [1] * 30 + [10]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

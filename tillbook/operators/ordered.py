@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators import skew
+from tillbook.operators import sizes, skew
 from tillbook.sources.storage import materialize
 
 
@@ -30,7 +30,7 @@ class OrderedGroups:
         """Group `rows`. Without `keys` they form one group, which is always sliced."""
         if not keys:
             return cls(keys, order, None, _slice(rows, keys, order))
-        if skew.is_tiny(rows):
+        if sizes.is_tiny(rows):
             return cls(keys, order, rows, None)
         rows = materialize(rows)
         hot = list(skew.hot_keys(rows, keys))
@@ -109,5 +109,5 @@ class OrderedGroups:
 
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The range boundaries come from a sample; the checkpoint makes every later reader see the same ones."""
-    ranged = rows.repartitionByRange(skew.shuffle_partitions(rows), *keys, *order)
+    ranged = rows.repartitionByRange(sizes.shuffle_partitions(rows), *keys, *order)
     return materialize(ranged.withColumns({"group": F.struct(*keys), "slice": F.spark_partition_id()}))

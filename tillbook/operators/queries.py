@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import staging
-from tillbook.operators.skew import use_all_cores
+from tillbook.operators.sizes import use_all_cores
 from tillbook.operators.validation import LOGS, SALES, Source, check_lines, parse_lines, skip_headers
 from tillbook.sources.tables import read_table
 

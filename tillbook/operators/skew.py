@@ -12,55 +12,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOT_KEY_ROWS = ("spark.tillbook.hotKeyRows", "50000")
-_BROADCAST_BYTES = ("spark.tillbook.broadcastBytes", str(64 << 20))
+from tillbook.operators.sizes import fits_broadcast, is_tiny, shuffle_partitions
 
+_HOT_KEY_ROWS = ("spark.tillbook.hotKeyRows", "50000")
 # A key that just counts as hot is expected this often in the sample.
 _SAMPLED_ROWS = 100
 # Only the heaviest keys are split; each of the others holds less than a thousandth of the rows.
 _MOST_HOT_KEYS = 1000
-_BYTES_PER_FIELD = 24
-# Spark estimates sizes from the compressed input files; rows are allowed to be this many times larger in memory.
-_COMPRESSION = 32
-# Spark cuts no smaller splits, although parsing pays for a task of its own on much less input.
-_LEAST_SPLIT_BYTES = 4 << 20
-_LEAST_TASK_BYTES = 64 << 10
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the size of their input alone shows that `rows` fit into one task, which saves measuring them."""
-    return _estimated_bytes(rows) * _COMPRESSION < int(rows.sparkSession.conf.get(*_BROADCAST_BYTES))
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a table that is costly to parse if it is too small to give every core a split. Others are left alone."""
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if cores * _LEAST_TASK_BYTES < size < cores * _LEAST_SPLIT_BYTES / 2 and len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores)
-    return rows
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether flat `rows` are small enough to send to every executor. They should be cheap to read."""
-    if is_tiny(rows):
-        return True
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    size = rows.agg(F.sum(sum(text, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))))).first()[0]
-    return (size or 0) <= int(rows.sparkSession.conf.get(*_BROADCAST_BYTES))
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+# A hot key is cut no finer than into quarters of an average partition, which bounds the copies of its partners.
+_PIECES_PER_PARTITION = 4
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
@@ -68,41 +28,18 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The fingerprints of keys with too many rows for one task, each with the number of tasks it needs."""
+    """The fingerprints of keys with very many rows, each with the number of pieces to cut it into."""
     rows = rows.select(*keys)
     if is_tiny(rows):
         return {}
-    rows_per_task = int(rows.sparkSession.conf.get(*_HOT_KEY_ROWS))
-    fraction = min(1.0, _SAMPLED_ROWS / rows_per_task)
-    heaviest = (
-        rows.sample(fraction, seed=0)
-        .groupBy(fingerprint(keys).alias("key"))
-        .agg((F.count("*") / (fraction * rows_per_task)).alias("tasks"))
-        .where(F.col("tasks") > 1)
-        .orderBy(F.desc("tasks"))
-        .take(_MOST_HOT_KEYS)
-    )
-    most_tasks = 4 * shuffle_partitions(rows)
-    return {key: min(math.ceil(tasks), most_tasks) for key, tasks in heaviest}
-
-
-def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `rows` that agree with a row of `keys` in all of its columns; nulls match each other."""
-    return _filter_by(rows, keys, "left_semi")
-
-
-def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The `rows` that `keep_matching` leaves out."""
-    return _filter_by(rows, keys, "left_anti")
-
-
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    if fits_broadcast(keys):
-        salted, keys = rows, F.broadcast(keys)
-    else:
-        salted, keys = _salt(rows, keys.distinct(), keys.columns, hot_keys(rows, keys.columns), "salt")
-    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"listed.{name}")) for name in keys.columns]
-    return salted.alias("own").join(keys.alias("listed"), same, how).select(rows.columns)
+    least_rows = int(rows.sparkSession.conf.get(*_HOT_KEY_ROWS))
+    fraction = min(1.0, _SAMPLED_ROWS / least_rows)
+    counted = rows.sample(fraction, seed=0).select(fingerprint(keys).alias("key")).rollup("key").count()
+    heavy = counted.where(F.col("count") > fraction * least_rows).orderBy(F.desc("count"), "key")
+    counts = dict(heavy.take(_MOST_HOT_KEYS + 1))
+    all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
+    piece = max(fraction * least_rows, counts.pop(None, 0) / all_pieces)
+    return {key: math.ceil(count / piece) for key, count in counts.items()}
 
 
 class OrphanSplit(NamedTuple):
@@ -145,7 +82,7 @@ def lookup_joiner(
     hot = hot_keys(rows, keys)
 
     def join_salted(lookup: DataFrame) -> DataFrame:
-        spread, copied = _salt(rows, lookup, keys, hot, "salt")
+        spread, copied = salt(rows, lookup, keys, hot)
         return spread.join(copied, [*keys, "salt"], how).drop("salt")
 
     return join_salted
@@ -154,26 +91,27 @@ def lookup_joiner(
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both."""
     hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    left, right = _salt(left, right, keys, hot_left, "left_salt")
-    right, left = _salt(right, left, keys, hot_right, "right_salt")
+    left, right = salt(left, right, keys, hot_left, "left_salt")
+    right, left = salt(right, left, keys, hot_right, "right_salt")
     return left.join(right, [*keys, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
 
 
-def _salt(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str
+def salt(
+    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str = "salt"
 ) -> tuple[DataFrame, DataFrame]:
     """Spread the hot keys of one side over several salts, and copy their partners to each of them.
 
     The salt comes from the input partition. Unlike a row hash it separates identical rows, and
     unlike a random number it is the same when a lost task is run again.
     """
-    if not hot:
+    cut = [(key, pieces) for key, pieces in hot.items() if pieces > 1]
+    if not cut:
         return spread.withColumn(name, F.lit(0)), copied.withColumn(name, F.lit(0))
-    tasks_by_key = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    tasks = F.coalesce(F.try_element_at(tasks_by_key, fingerprint(keys)), F.lit(1))
+    pieces_by_key = F.create_map(*map(F.lit, chain.from_iterable(cut)))
+    pieces = F.coalesce(F.try_element_at(pieces_by_key, fingerprint(keys)), F.lit(1))
     return (
-        spread.withColumn(name, F.spark_partition_id() % tasks),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), tasks - 1))),
+        spread.withColumn(name, F.spark_partition_id() % pieces),
+        copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
     )
 
 

@@ -8,7 +8,8 @@ from tillbook.functions import history, times
 from tillbook.functions.columns import built_once, settle
 from tillbook.functions.text import parse_json, parse_number, trim
 from tillbook.operators.rates import in_dollars, with_rate
-from tillbook.operators.skew import use_all_cores, with_group_totals
+from tillbook.operators.sizes import use_all_cores
+from tillbook.operators.skew import with_group_totals
 
 _NESTED = {"financials": schemas.FINANCIALS, "status_history": schemas.STATUS_HISTORY, "metadata": schemas.METADATA}
 # Spark's default format would cut times to milliseconds.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators import facts, kpis, staging
-from tillbook.operators.skew import use_all_cores
+from tillbook.operators.sizes import use_all_cores
 from tillbook.sources.warehouse import Warehouse
 
 LANDING = "raw_sales"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import facts, kpis, validation
-from tillbook.operators.skew import fits_broadcast
+from tillbook.operators.matching import sift
 from tillbook.schemas import STATUS_FIELDS
 from tillbook.sources.storage import materialize
 from tillbook.sources.versioned import KeyedTable
@@ -48,10 +48,8 @@ class GoldTable:
         if waiting is not None:
             statuses = statuses.unionByName(waiting)
         news = materialize(facts.from_records(validation.sales_records(sales_feed), statuses))
-        mentioned = news.select(F.col("transaction_id").alias("id"))
-        if fits_broadcast(mentioned):
-            stored = stored.join(F.broadcast(mentioned), "id", "left_semi")
-        self.revise(int(batch_id), facts.changes(facts.from_silver(stored), news, choose_sale=F.coalesce))
+        touched, _ = sift(stored, news.select(F.col("transaction_id").alias("id")))
+        self.revise(int(batch_id), facts.changes(facts.from_silver(touched), news, choose_sale=F.coalesce))
 
     def revise(self, version: int, changes: DataFrame) -> None:
         """Count the sales of `facts.changes` out as they were and in as they are. A group without sales is deleted."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import trim
-from tillbook.operators import skew, validation
+from tillbook.operators import validation
+from tillbook.operators.matching import keep_matching
 from tillbook.operators.validation import SALES, is_valid
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize, write_table
@@ -37,7 +38,7 @@ def replay_rejects(checked_sales: DataFrame, output: str) -> DataFrame:
     retried = materialize(recheck(validation.rejected(checked)))
 
     mended = retried.where(is_valid()).select("transaction_id", *_PLACE)
-    loaded = skew.keep_matching(checked.where(is_valid()).select("transaction_id"), mended.select("transaction_id"))
+    loaded = keep_matching(checked.where(is_valid()).select("transaction_id"), mended.select("transaction_id"))
     recovered = validation.first_filed(mended).join(loaded.distinct(), "transaction_id", "left_anti")
     outcome = F.when(F.col("won"), "recovered").when(is_valid(), "duplicate").otherwise("rejected")
     judged = materialize(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import history
 from tillbook.operators import silver, skew
+from tillbook.operators.matching import sift
 from tillbook.operators.validation import LOGS, SALES, check_feed, rejected, valid
 from tillbook.schemas import STATUS_FIELDS
 from tillbook.session import concurrently
@@ -73,11 +74,8 @@ def merge_feeds(
 
 
 def _merged(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFrame:
-    """Silver is shuffled once at most. If the feeds mention few ids, all other records are just copied."""
-    mentioned = news.select("id")
-    if not skew.fits_broadcast(mentioned):
-        return silver.merge_news(stored, news, metadata)
-    touched, untouched = (stored.join(F.broadcast(mentioned), "id", how) for how in ("left_semi", "left_anti"))
+    """Only the records that the news may mention are shuffled. All others are just copied."""
+    touched, untouched = sift(stored, news.select("id"))
     return silver.merge_news(touched, news, metadata).unionByName(untouched.withColumn("change", F.lit("unchanged")))
 
 

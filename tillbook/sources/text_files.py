@@ -8,7 +8,7 @@ lines, and one offset per split turns those numbers into places in the file.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import broadcast_if_small
+from tillbook.operators.sizes import broadcast_if_small
 from tillbook.sources import storage
 from tillbook.sources.tables import arriving_files
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.matching import drop_matching, keep_matching
 from tillbook.operators.ranking import first_per_key
-from tillbook.operators.skew import drop_matching, keep_matching
 from tillbook.sources import storage
 
 
@@ -134,7 +134,7 @@ class KeyedTable:
         """The current rows, or the rows as they were before a version.
 
         `matching` holds some of the key columns; other keys are dropped before anything is shuffled.
-        Without it, the bulk of the table is only shuffled if too many keys have changed since to broadcast them.
+        Without it, only the keys that have changed since the bulk of the table was written are shuffled.
         """
         snapshot, changes = self._live_versions(before)
         if not snapshot and not changes:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators import validation
+from tillbook.operators.matching import keep_matching
 from tillbook.operators.silver import build_silver, default_batch_id, stamp
-from tillbook.operators.skew import keep_matching
 from tillbook.operators.validation import LOGS, SALES, check_lines, is_valid, skip_headers
 from tillbook.sources import storage, text_files
 from tillbook.streaming.job import StreamJob

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.operators import facts, validation
-from tillbook.operators.skew import join_spread, keep_matching
+from tillbook.operators.matching import keep_matching
+from tillbook.operators.skew import join_spread
 from tillbook.operators.validation import LOGS, SALES, check_feed, is_from, is_valid
 from tillbook.plans.refresh import GoldTable
 from tillbook.schemas import RECORD
