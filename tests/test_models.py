@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import defined_frame, unordered
 from tillbook.models import predictions, queries, unusual
 from tillbook.operators.neighbours import nearest_peers
+from tillbook.operators.silver import priced_sales
 from tillbook.schemas import STATUSES
 from tillbook.sources.storage import materialize
 from tillbook.sources.tables import read_tables
@@ -133,6 +134,18 @@ def test_every_new_sale_gets_a_prediction_that_ignores_its_outcome(spark, awkwar
     assert sorted(key for key, prediction in blind if 0 < prediction < np.inf) == new_ids
 
 
+def test_a_stored_model_predicts_the_same(spark, awkward_dir, tmp_path):
+    sales = priced_sales(*read_tables(spark, awkward_dir, "silver_sales", "ref_exchange_rates"))
+    model = predictions.fit_conversion_times(sales)
+    model.save(str(tmp_path))
+    assert unordered(predictions.SaleModel.load(spark, str(tmp_path)).predict(sales)) == unordered(model.predict(sales))
+
+
+def test_a_model_without_past_sales_is_neutral(spark, awkward_dir):
+    sales = priced_sales(*read_tables(spark, awkward_dir, "silver_sales", "ref_exchange_rates"))
+    assert set(unordered(predictions.fit_refunds(sales.limit(0)).predict(sales).select("prediction"))) == {(0.5,)}
+
+
 def test_the_forecast_covers_every_store_day_and_beats_last_week(spark, either_dir, large_dir):
     daily = defined_frame("daily_sales", either_dir)
     counts = daily.set_index(["store", "sale_date"])["sales"].to_dict()

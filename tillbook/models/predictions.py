@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions import times
@@ -36,65 +36,117 @@ class Family:
     prior_sales: float
 
 
+def _bounded(logarithm: Column) -> Column:
+    """Keeps the exponential positive and finite."""
+    return F.greatest(F.lit(-30.0), F.least(logarithm, F.lit(30.0)))
+
+
 def _chance(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(log_odds, F.lit(30.0)))))
+    return 1 / (1 + F.exp(-_bounded(log_odds)))
 
 
 YES_OR_NO = Family("binomial", lambda chance: F.log(chance / (1 - chance)), _chance, prior_sales=20)
 QUANTITY = Family("gaussian", lambda value: value, lambda value: value, prior_sales=0.25)
 
 
+@dataclass(frozen=True)
+class SaleModel:
+    """A fitted model. Its `coefficients` are the intercept, the slope in log dollars, and one for each hour."""
+
+    family: Family
+    coefficients: list[float]
+    store_effects: DataFrame
+
+    @classmethod
+    def fit(cls, past: DataFrame, outcome: Column, family: Family) -> "SaleModel":
+        """Fit to `priced_sales`: store effects, then the shared part given those, then the store effects again."""
+        cells = materialize(
+            _with_traits(past)
+            .groupBy("store", "hour", F.rint(F.col("log_usd") * _BANDS_PER_LOG_UNIT).alias("band"))
+            .agg(F.count("*").alias("sales"), F.avg("log_usd").alias("log_usd"), F.avg(outcome).alias("outcome"))
+        )
+        # One sale of a neutral outcome keeps the level finite when there are no past sales, or all ended alike.
+        mean = (F.sum(F.col("sales") * F.col("outcome")) + family.mean(F.lit(0.0))) / (F.sum("sales") + 1)
+        count, level, varies = cells.agg(
+            F.sum("sales"), F.round(family.link(mean), _DECIMALS), F.min("outcome") < F.max("outcome")
+        ).first()
+        coefficients = [level or 0.0] + [0.0] * (1 + _HOURS)
+        if varies:
+            first_effects = _store_effects(cells, coefficients, family)
+            coefficients = _fit_shared(join_lookup(cells, first_effects, ["store"]), family, count)
+        return cls(family, coefficients, _store_effects(cells, coefficients, family))
+
+    def predict(self, sales: DataFrame) -> DataFrame:
+        """Add the `prediction` to `priced_sales`. An unseen store has no effect."""
+        predictor = _shared_part(self.coefficients) + F.coalesce("effect", F.lit(0.0))
+        with_effect = join_lookup(_with_traits(sales), self.store_effects, ["store"], "left")
+        return with_effect.select(*sales.columns, self.family.mean(predictor).alias("prediction"))
+
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        one_row = self.store_effects.sparkSession.range(1)
+        shared = one_row.select(F.lit(self.family.name).alias("family"), F.lit(self.coefficients).alias("coefficients"))
+        shared.write.parquet(f"{folder}/shared")
+        self.store_effects.write.parquet(f"{folder}/store_effects")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SaleModel":
+        name, coefficients = spark.read.parquet(f"{folder}/shared").first()
+        family = next(family for family in (YES_OR_NO, QUANTITY) if family.name == name)
+        return cls(family, coefficients, spark.read.parquet(f"{folder}/store_effects"))
+
+
+def fit_refunds(past: DataFrame) -> SaleModel:
+    """A model of the chance of a refund."""
+    return SaleModel.fit(past, F.col("is_refunded").cast("double"), YES_OR_NO)
+
+
+def fit_conversion_times(past: DataFrame) -> SaleModel:
+    """A model of the logarithm of the hours to completion."""
+    return SaleModel.fit(past.where(_actual_hours().isNotNull()), F.log(_actual_hours()), QUANTITY)
+
+
 def refund_risk(silver: DataFrame, rates: DataFrame, first_new_day: date) -> DataFrame:
     """Learn from the sales before a day, and give every later sale its chance of being refunded."""
-    sales = priced_sales(silver, rates)
-    past = sales.where(F.col("sale_date") < first_new_day)
-    new = sales.where(F.col("sale_date") >= first_new_day)
-    scored = _predict(past, F.col("is_refunded").cast("double"), YES_OR_NO, new)
+    past, new = _split(priced_sales(silver, rates), first_new_day)
+    scored = fit_refunds(past).predict(new)
     return scored.select("id", F.col("is_refunded").alias("refunded"), F.col("prediction").alias("risk"))
 
 
 def conversion_time(silver: DataFrame, rates: DataFrame, first_new_day: date) -> DataFrame:
     """Learn from the sales before a day, and give every later sale its typical hours to completion."""
+    past, new = _split(priced_sales(silver, rates), first_new_day)
+    hours = F.exp(_bounded(F.col("prediction"))).alias("predicted_hours")
+    return fit_conversion_times(past).predict(new).select("id", _actual_hours().alias("actual_hours"), hours)
+
+
+def _split(sales: DataFrame, first_new_day: date) -> tuple[DataFrame, DataFrame]:
+    return sales.where(F.col("sale_date") < first_new_day), sales.where(F.col("sale_date") >= first_new_day)
+
+
+def _actual_hours() -> Column:
     hours = times.micros_between(F.col("created_at"), F.col("completed_at")) / times.HOUR
-    sales = priced_sales(silver, rates).withColumn("actual_hours", F.when(hours > 0, hours))
-    past = sales.where((F.col("sale_date") < first_new_day) & F.col("actual_hours").isNotNull())
-    new = sales.where(F.col("sale_date") >= first_new_day)
-    scored = _predict(past, F.log("actual_hours"), QUANTITY, new)
-    finite = F.greatest(F.lit(-30.0), F.least("prediction", F.lit(30.0)))
-    return scored.select("id", "actual_hours", F.exp(finite).alias("predicted_hours"))
-
-
-def _predict(past: DataFrame, outcome: Column, family: Family, new: DataFrame) -> DataFrame:
-    """Fit store effects, then the shared part given those, then the store effects again, and score `new`."""
-    traits = {"log_usd": F.log("usd"), "hour": F.hour("created_at")}
-    cells = materialize(
-        past.withColumns(traits)
-        .groupBy("store", "hour", F.rint(F.col("log_usd") * _BANDS_PER_LOG_UNIT).alias("band"))
-        .agg(F.count("*").alias("sales"), F.avg("log_usd").alias("log_usd"), F.avg(outcome).alias("outcome"))
-    )
-    count, total, least, greatest = cells.agg(
-        F.sum("sales"), F.sum(F.col("sales") * F.col("outcome")), F.min("outcome"), F.max("outcome")
-    ).first()
-    # One sale of a neutral outcome keeps the level finite when there are no past sales, or all ended alike.
-    shared = F.round(family.link(((total or 0.0) + family.mean(F.lit(0.0))) / ((count or 0) + 1)), _DECIMALS)
-    if least != greatest:
-        shared = _fit_shared(join_lookup(cells, _store_effects(cells, shared, family), ["store"]), family, count)
-    return (
-        join_lookup(new.withColumns(traits), _store_effects(cells, shared, family), ["store"], "left")
-        .withColumn("prediction", family.mean(shared + F.coalesce("effect", F.lit(0.0))))
-    )
+    return F.when(hours > 0, hours)
+
+
+def _with_traits(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({"log_usd": F.log("raw_amount") - F.log("rate_to_usd"), "hour": F.hour("created_at")})
+
+
+def _shared_part(coefficients: list[float]) -> Column:
+    intercept, slope, *by_hour = coefficients
+    return intercept + slope * F.col("log_usd") + F.lit(by_hour)[F.col("hour")]
 
 
-def _store_effects(cells: DataFrame, shared: Column, family: Family) -> DataFrame:
+def _store_effects(cells: DataFrame, coefficients: list[float], family: Family) -> DataFrame:
     sales = F.sum("sales")
-    expected = F.sum(F.col("sales") * family.mean(shared)) / sales
+    expected = F.sum(F.col("sales") * family.mean(_shared_part(coefficients))) / sales
     believed = (F.sum(F.col("sales") * F.col("outcome")) + family.prior_sales * expected) / (sales + family.prior_sales)
     effect = F.round(family.link(believed) - family.link(expected), _DECIMALS)
     return materialize(cells.groupBy("store").agg(effect.alias("effect")))
 
 
-def _fit_shared(cells: DataFrame, family: Family, count: int) -> Column:
-    """The fitted part that all stores share, as an expression of `log_usd` and `hour`."""
+def _fit_shared(cells: DataFrame, family: Family, count: int) -> list[float]:
     hours = F.sequence(F.lit(0), F.lit(_HOURS - 1))
     hour_flags = F.transform(hours, lambda hour: (hour == F.col("hour")).cast("double"))
     features = array_to_vector(F.array_prepend(hour_flags, F.col("log_usd")))
@@ -102,5 +154,4 @@ def _fit_shared(cells: DataFrame, family: Family, count: int) -> Column:
         family=family.name, labelCol="outcome", weightCol="sales", offsetCol="effect", regParam=10 / count
     )
     model = regression.fit(materialize(cells.select(features.alias("features"), "outcome", "sales", "effect")))
-    slope, *by_hour = (round(float(coefficient), _DECIMALS) for coefficient in model.coefficients)
-    return round(model.intercept, _DECIMALS) + slope * F.col("log_usd") + F.lit(by_hour)[F.col("hour")]
+    return [round(float(coefficient), _DECIMALS) for coefficient in (model.intercept, *model.coefficients)]
