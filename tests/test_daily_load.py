@@ -69,6 +69,13 @@ def test_the_daily_load_retries_a_stage_and_keeps_gold_when_a_data_test_fails(sp
     assert tuples(load.tests.report.where("NOT passed")) == [("fct_sales", "sale_date", "not_null", 1, False)]
 
 
+def test_the_daily_load_does_not_start_without_rates(spark, tmp_path):
+    sales, statuses, _ = delivery.write_files(tmp_path)
+    with pytest.raises(LookupError, match="seed them first"):
+        consolidate(Warehouse.private(spark), sales, statuses, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_stage_that_keeps_failing_is_given_up_after_three_retries():
     attempts = []
 

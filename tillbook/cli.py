@@ -195,4 +195,5 @@ def main(argv: Sequence[str] | None = None) -> int:
             command.add_argument(option, required=required, default=argparse.SUPPRESS, **_ARGUMENTS[parameter.name])
     arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     return _COMMANDS[arguments.pop("command")](**arguments) or 0

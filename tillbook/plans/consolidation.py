@@ -30,6 +30,7 @@ class Patience:
     silver_poll: float = 10
 
     def attempt(self, stage: Callable[..., Result], *arguments) -> Result:
+        _log.info("Starting %s", stage.__name__)
         for _ in range(self.retries):
             try:
                 return stage(*arguments)
@@ -61,6 +62,8 @@ def consolidate(
     """
     spark, silver = warehouse.spark, silver_path(output)
     batch_id = batch_id or default_batch_id()
+    if not warehouse.has(marts.RATES):
+        raise LookupError(f"{warehouse.location} holds no exchange rates; seed them first")
 
     patience.attempt(ingest, spark, sales_path, status_path, output, batch_id)
     patience.attempt(storage.await_complete, spark, silver, patience.silver_timeout, patience.silver_poll)

@@ -73,7 +73,8 @@ def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered lines through silver to gold, and set the three layers against each other."""
     lines = CheckedDrop.of_lines(*read_tables(spark, data_dir, "sales_csv_lines", "status_csv_lines"))
-    drop = CheckedDrop(*concurrently(spark, lambda: materialize(lines.sales), lambda: materialize(lines.statuses)))
+    sales, statuses = lines.sales.drop("sku", "raw"), lines.statuses.select("reason", *validation.LOGS.fields)
+    drop = CheckedDrop(*concurrently(spark, lambda: materialize(sales), lambda: materialize(statuses)))
     silver = write_table(drop.silver(), new_folder(spark, "silver"))
     gold = marts.build_sales_fact_from_silver(warehouse_over(spark, data_dir, marts.RATES), silver)
     return reconcile(validation.valid(drop.sales), silver, gold)

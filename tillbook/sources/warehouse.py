@@ -30,6 +30,9 @@ class Warehouse:
         """An empty warehouse in the shared folder that no other run uses."""
         return cls(spark, storage.new_folder(spark, "warehouse"))
 
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name)) or self._is_stored(name)
+
     def table(self, name: str) -> DataFrame:
         if not self.spark.catalog.tableExists(self._qualified(name)):
             self.attach(name, f"{self.location}/{name}")
@@ -40,7 +43,7 @@ class Warehouse:
 
         With `compute_first`, a failure to compute the new rows leaves the old ones, at the cost of another copy.
         """
-        if compute_first and storage.is_complete(self.spark, f"{self.location}/{name}"):
+        if compute_first and self._is_stored(name):
             rows = storage.materialize(rows)
         rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
         return self.spark.table(self._qualified(name))
@@ -50,5 +53,8 @@ class Warehouse:
         columns = schema and StructType.fromDDL(schema)
         self.spark.catalog.createTable(self._qualified(name), storage.absolute(self.spark, path), "parquet", columns)
 
+    def _is_stored(self, name: str) -> bool:
+        return storage.is_complete(self.spark, f"{self.location}/{name}")
+
     def _qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
