@@ -24,15 +24,12 @@ def first_date(history: Column, status: str) -> Column:
 
     Entries sort by status and then by date. Unlike a lambda, sorting stays within generated code.
     """
-    return _date_of_first(F.sort_array(history), status)
+    entries = F.sort_array(history)
+    return F.get(entries, F.array_position(entries["status"], status).cast("int") - 1)["date"]
 
 
 def last_date(history: Column, status: str) -> Column:
-    return _date_of_first(F.sort_array(history, asc=False), status)
-
-
-def _date_of_first(entries: Column, status: str) -> Column:
-    return F.get(entries, F.array_position(entries["status"], status).cast("int") - 1)["date"]
+    return F.array_max(F.transform(history, lambda entry: F.when(entry["status"] == status, entry["date"])))
 
 
 def dated(history: Column) -> Column:

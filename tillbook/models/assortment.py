@@ -9,7 +9,7 @@ from tillbook.functions import times
 from tillbook.operators.neighbours import nearest_peers
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import join_by_fingerprint, join_lookup
 from tillbook.operators.validation import feed_sales
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
@@ -54,12 +54,16 @@ def recommend(sales_feed: DataFrame, known_until: datetime, count: int = 10, pee
         .join(stores, "store_id")
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(F.col("range") + count, "peer_range"))))
     )
-    # Decimal votes add up to the same score in any order, so ties fall the same way in every run.
-    vote = (F.col("similarity") ** 2 * F.col("sales") / F.col("peer_total")).cast("decimal(18,15)")
+    # Whole votes add up to the same score in any order, so ties fall the same way in every run.
+    vote = (1e15 * F.col("similarity") ** 2 * F.col("sales") / F.col("peer_total")).cast("bigint")
+    nominees = best_sellers.withColumnRenamed("store_id", "peer_store_id")
+    votes = join_by_fingerprint(ballots, nominees, ["peer_store_id", "place"])
+    # A store's own products ride along without a vote, which saves a join to strike them out.
     scores = (
-        ballots.join(best_sellers.withColumnRenamed("store_id", "peer_store_id"), ["peer_store_id", "place"])
+        votes.select("store_id", "sku", vote.alias("vote"))
+        .unionByName(profiles, allowMissingColumns=True)
         .groupBy("store_id", "sku")
-        .agg(F.sum(vote).alias("score"))
-        .join(profiles, ["store_id", "sku"], "left_anti")
+        .agg(F.sum("vote").alias("score"), F.max("sales").alias("own_sales"))
+        .where(F.col("own_sales").isNull())
     )
     return top_per_group(scores, ["store_id"], [F.desc("score"), "sku"], count).select("store_id", "rank", "sku")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.columns import whole_quotient
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.skew import join_lookup, join_spread
+from tillbook.operators.skew import join_by_fingerprint, join_lookup, join_spread
 from tillbook.sources.storage import materialize
 
 _SKETCH_WIDTH = 8192
@@ -38,7 +38,7 @@ def nearest_peers(profiles: DataFrame, count: int, block_size: int = 512) -> Dat
     sketches = materialize(_sketch(profiles))
     shortlist = materialize(_shortlist(_blocks(sketches, block_size), count + _SPARE_CANDIDATES))
     peers = profiles.select(F.col("store_id").alias("peer_store_id"), "sku", F.col("sales").alias("peer_sales"))
-    shared = join_lookup(profiles, shortlist, ["store_id"]).join(peers, ["peer_store_id", "sku"])
+    shared = join_by_fingerprint(join_lookup(profiles, shortlist, ["store_id"]), peers, ["peer_store_id", "sku"])
     products = materialize(_dot_products(shared))
 
     served = products.groupBy("store_id").count().where(F.col("count") >= count)

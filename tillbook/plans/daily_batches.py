@@ -9,13 +9,13 @@ than a single day.
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.operators import validation
 from tillbook.operators.silver import build_silver, stamp
-from tillbook.plans.ingest import CheckedDrop, checked_files
+from tillbook.plans.ingest import checked_files
 from tillbook.session import concurrently
 from tillbook.sources import storage
 from tillbook.sources.versioned import KeyedTable
@@ -68,8 +68,7 @@ class DailyBatches:
             self._record(nothing_yet, finished=False)
 
         inputs = ([f"{root}/{_DAY_FOLDER}{day}" for day in days & self._days_in(root)] for root in self.roots)
-        with checked_files(self.spark, *inputs) as files:
-            drop = CheckedDrop(_with_batch_id(files.sales), _with_batch_id(files.statuses))
+        with checked_files(self.spark, *inputs, batch_id=_batch_id_of_file()) as drop:
             sales, statuses = validation.valid(drop.sales), validation.valid(drop.statuses)
             silver = build_silver(sales, statuses, stamp(F.col("batch_id")), ["batch_id"])
             concurrently(
@@ -117,6 +116,6 @@ class DailyBatches:
         return {date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in folders}
 
 
-def _with_batch_id(lines: DataFrame) -> DataFrame:
+def _batch_id_of_file() -> Column:
     day = F.substring_index(F.substring_index("file_name", f"/{_DAY_FOLDER}", -1), "/", 1)
-    return lines.withColumn("batch_id", F.concat(F.replace(day, F.lit("-")), F.lit("000000")))
+    return F.concat(F.replace(day, F.lit("-")), F.lit("000000"))

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import schemas
@@ -36,16 +36,20 @@ class CheckedDrop:
 
 @contextmanager
 def checked_files(
-    spark: SparkSession, sales_path: str | list[str], status_path: str | list[str], unused: Sequence[str] = ("sku",)
+    spark: SparkSession,
+    sales_path: str | list[str],
+    status_path: str | list[str],
+    unused: Sequence[str] = ("sku",),
+    **per_file: Column,
 ) -> Iterator[CheckedDrop]:
     """Read and check the CSV files once, for all the outputs that are written inside the `with` block.
 
-    The `unused` fields are checked but not kept.
+    The `unused` fields are checked but not kept. `per_file` adds columns that follow from the `file_name`.
     """
 
     def read(path: str | list[str], source: Source, folder: str) -> DataFrame:
         checked = check_lines(text_files.scan_lines(spark, path), source).drop(*unused)
-        return skip_headers(text_files.number_lines(checked, f"{folder}/{source.name}"))
+        return skip_headers(text_files.number_lines(checked, f"{folder}/{source.name}", **per_file))
 
     with storage.scratch_folder(spark) as scratch:
         readers = partial(read, sales_path, SALES, scratch), partial(read, status_path, LOGS, scratch)

@@ -5,7 +5,7 @@ both, so files are read as text. A large file is still split over many tasks: ea
 lines, and one offset per split turns those numbers into places in the file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.sizes import broadcast_if_small
@@ -33,11 +33,12 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
+def number_lines(scanned: DataFrame, folder: str, **per_file: Column) -> DataFrame:
     """Replace `split_start` by `line_no`, the place in the file counted from 1.
 
     `scanned` may have gained columns since the scan, but must not have lost or moved rows. It is
     stored in `folder`, so the files are read and parsed once however often the result is used.
+    The columns `per_file`, expressions of the `file_name`, are worked out once per split and added too.
     """
     # A split goes by two numbers instead of its path, so that the offsets for 90 TB of text fit into a broadcast.
     split = {"task": F.spark_partition_id(), "split": F.xxhash64("file_name", "split_start")}
@@ -47,7 +48,8 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
         F.count("*").alias("lines"), F.max("sequence").alias("last")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = storage.materialize(splits.select(*split, (last_line_no - F.col("last")).alias("offset")))
+    per_split = {"offset": last_line_no - F.col("last"), **per_file}
+    offsets = storage.materialize(splits.withColumns(per_split).select(*split, *per_split))
     return (
         stored.join(broadcast_if_small(offsets), list(split))
         .withColumn("line_no", F.col("sequence") + F.col("offset"))
