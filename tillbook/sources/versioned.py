@@ -133,8 +133,8 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
-        `matching` holds some of the key columns; other keys are dropped before anything is shuffled.
-        Without it, only the keys that have changed since the bulk of the table was written are shuffled.
+        `matching` holds some of the key columns; other keys are dropped before the latest rows are picked.
+        Without it, that is only done for the keys that have changed since the bulk of the table was written.
         """
         snapshot, changes = self._live_versions(before)
         if not snapshot and not changes:
