@@ -1,7 +1,8 @@
 """How large a DataFrame is, and what may therefore be done with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BYTES_PER_FIELD = 24
 # Spark estimates sizes from the compressed input files; rows are allowed to be this many times larger in memory.
@@ -27,11 +28,8 @@ def is_tiny(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether flat `rows` are small enough to send to every executor. They should be cheap to read."""
-    if is_tiny(rows):
-        return True
-    text = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    size = rows.agg(F.sum(sum(text, F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1))))).first()[0]
+    """Measure whether `rows` are small enough to send to every executor. They should be cheap to read."""
+    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
     return (size or 0) <= broadcast_limit(rows)
 
 
@@ -47,5 +45,22 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """A generous measure of the memory that a value takes."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case T.ArrayType():
+            content = F.aggregate(value, F.expr("0L"), lambda total, item: total + _bytes_of(item, kind.elementType))
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _bytes_of(F.map_entries(value), T.ArrayType(entry))
+        case _:
+            return F.lit(_BYTES_PER_FIELD)
+    return F.coalesce(content, F.expr("0L")) + _BYTES_PER_FIELD
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
