@@ -4,8 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import mixing
+from tillbook.llm.chat import format_conversations
 from tillbook.llm.decontamination import contamination
+from tillbook.llm.embedding_dedup import near_duplicate_vectors
+from tillbook.llm.jaccard_join import near_duplicates
+from tillbook.llm.licences import built_in_catalog, scan_licences
+from tillbook.llm.pitman_yor import score_texts
 from tillbook.llm.quality import QualityModel, fit_quality_model
+from tillbook.llm.shingles import Similarity
+from tillbook.llm.style_tree import main_text
 from tillbook.llm.token_counts import count_tokens
 from tillbook.sources.tables import table_path
 
@@ -46,6 +53,24 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = main_text(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group among those that share 90% of their three-word shingles."""
+    linked = near_duplicates(read(spark, data_dir, "documents"), Similarity(width=3, percent=90))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that is trained on six sevenths of them."""
+    documents = read(spark, data_dir, "documents").select("doc_id", is_held_out(7).alias("held_out"), "text")
+    return score_texts(documents, learn_from=~F.col("held_out")).drop("text")
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it is longer than the context."""
     counted = count_tokens(read(spark, data_dir, "documents").select("doc_id", "text"), TOKENIZER_FILE)
@@ -53,8 +78,24 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training text, with the repairs that it needed."""
+    return format_conversations(read(spark, data_dir, "conversations"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every document."""
     sized = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
     mixed = mixing.mix(sized, F.col("size"), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and group among those of its label with a cosine of 0.98 or more."""
+    linked = near_duplicate_vectors(read(spark, data_dir, "embeddings"), least_cosine=0.98)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is, or has as a paragraph or line."""
+    return scan_licences(read(spark, data_dir, "documents"), built_in_catalog(spark))
