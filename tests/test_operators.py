@@ -13,6 +13,7 @@ from tillbook.operators import matching, sizes, skew
 from tillbook.operators.kmeans import with_cluster
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.percentiles import exact_percentiles
+from tillbook.sources.storage import write_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -37,12 +38,16 @@ def test_a_broadcast_is_only_allowed_up_to_the_measured_size(spark, configure):
     assert sizes.fits_broadcast(texts.where(F.length("text") < 100))
 
 
-def test_sifting_misses_no_key_and_lets_few_others_through(spark, configure):
-    configure({"spark.tillbook.broadcastBytes": 50_000})
-    rows, keys = spark.range(50_000), spark.range(0, 50_000, 25)
-    candidates, others = ({key for (key,) in tuples(part)} for part in matching.sift(rows, keys))
-    assert candidates >= set(range(0, 50_000, 25)) and others == set(range(50_000)) - candidates
-    assert len(candidates) < 2000 + 0.02 * 48_000
+def test_a_compressible_flood_in_one_file_is_neither_broadcast_nor_left_in_one_task(spark, tmp_path, configure):
+    configure({"spark.tillbook.broadcastBytes": 1 << 20, "spark.tillbook.hotKeyRows": 5000})
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12})
+    flood = write_table(spark.range(300_000, numPartitions=1).select(F.lit("hot").alias("key")), str(tmp_path))
+    assert sum(file.stat().st_size for file in tmp_path.glob("*.parquet")) < 10_000
+    assert not sizes.fits_broadcast(flood)
+    totals = skew.with_group_totals(flood, "key", copies=F.count("*"))
+    assert largest_task_share(totals.where("copies = 300000")) < 0.3
+    configure({"spark.tillbook.broadcastBytes": 0})
+    assert largest_task_share(skew.join_lookup(flood, frame(spark, [("hot",)], "key string"), ["key"])) < 0.3
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 200, 1_000_000])
@@ -79,6 +84,12 @@ def test_a_join_with_a_key_that_is_hot_on_both_sides_keeps_every_pair(skewed):
     assert unordered(skew.join_spread(left, right, ["key"])) == unordered(left.join(right, "key"))
 
 
+def test_a_key_with_many_pairs_is_tiled_although_neither_side_is_hot(spark, configure):
+    configure({"spark.tillbook.hotKeyRows": 500, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12})
+    left, right = (spark.range(400).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(side)) for side in "ab")
+    assert largest_task_share(skew.join_spread(left, right, ["key"])) < 0.4
+
+
 def test_group_totals_equal_a_plain_window(skewed):
     total = F.when(F.col("key").isNotNull(), F.sum("value").over(Window.partitionBy("key")))
     shared = skew.with_group_totals(skewed, "key", total=F.sum("value"))

@@ -30,8 +30,6 @@ class OrderedGroups:
         """Group `rows`. Without `keys` they form one group, which is always sliced."""
         if not keys:
             return cls(keys, order, None, _slice(rows, keys, order))
-        if sizes.is_tiny(rows):
-            return cls(keys, order, rows, None)
         rows = materialize(rows)
         hot = list(skew.hot_keys(rows, keys))
         if not hot:

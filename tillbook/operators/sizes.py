@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _BYTES_PER_FIELD = 24
-# Spark estimates sizes from the compressed input files; rows are allowed to be this many times larger in memory.
-_COMPRESSION = 32
 # Spark cuts no smaller splits, although parsing pays for a task of its own on much less input.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 64 << 10
@@ -22,13 +20,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
-def is_tiny(rows: DataFrame) -> bool:
-    """Whether the size of their input alone shows that `rows` fit into one task, which saves measuring them."""
-    return _estimated_bytes(rows) * _COMPRESSION < broadcast_limit(rows)
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether `rows` are small enough to send to every executor. They should be cheap to read."""
+    """Measure whether `rows` are small enough to send to every executor. They should be cheap to read.
+
+    Spark's own estimate is no use here: it goes by compressed files, which can hold any number of equal rows.
+    """
     size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
     return (size or 0) <= broadcast_limit(rows)
 

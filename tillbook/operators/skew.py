@@ -6,21 +6,24 @@ same whichever path its key takes.
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import chain
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import fits_broadcast, is_tiny, shuffle_partitions
+from tillbook.operators.sizes import fits_broadcast, shuffle_partitions
+from tillbook.sources.storage import materialize
 
 _HOT_KEY_ROWS = ("spark.tillbook.hotKeyRows", "50000")
 # A key that just counts as hot is expected this often in the sample.
 _SAMPLED_ROWS = 100
-# Only the heaviest keys are split; each of the others holds less than a thousandth of the rows.
+# So many hot keys are listed at least. With many partitions it is more, so that no unlisted key outweighs a piece.
 _MOST_HOT_KEYS = 1000
 # A hot key is cut no finer than into quarters of an average partition, which bounds the copies of its partners.
 _PIECES_PER_PARTITION = 4
+# Comparing this many pairs costs a task about as much as shuffling one row to it.
+_PAIRS_PER_ROW = 20
 
 
 def fingerprint(keys: Sequence[str]) -> Column:
@@ -29,19 +32,24 @@ def fingerprint(keys: Sequence[str]) -> Column:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The fingerprints of keys with very many rows, each with the number of pieces to cut it into."""
-    rows = rows.select(*keys)
-    if is_tiny(rows):
-        return {}
-    least_rows = int(rows.sparkSession.conf.get(*_HOT_KEY_ROWS))
+    rows, least_rows = rows.select(*keys), _hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS / least_rows)
     counted = rows.sample(fraction, seed=0).select(fingerprint(keys).alias("key")).rollup("key").count()
     heavy = counted.where(F.col("count") > fraction * least_rows).orderBy(F.desc("count"), "key")
-    counts = dict(heavy.take(_MOST_HOT_KEYS + 1))
+    counts = dict(heavy.take(_most_listed(rows) + 1))
     all_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
     piece = max(fraction * least_rows, counts.pop(None, 0) / all_pieces)
     return {key: math.ceil(count / piece) for key, count in counts.items()}
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(*_HOT_KEY_ROWS))
+
+
+def _most_listed(rows: DataFrame) -> int:
+    return max(_MOST_HOT_KEYS, _PIECES_PER_PARTITION * shuffle_partitions(rows))
+
+
 class OrphanSplit(NamedTuple):
     rest: DataFrame
     orphans: DataFrame
@@ -57,7 +65,7 @@ def split_off_hot_orphans(rows: DataFrame, owners: DataFrame, keys: Sequence[str
     hot = set(hot_keys(rows, keys))
     owned = {row[0] for row in owners.where(key.isin(hot)).select(key).distinct().collect()} if hot else set()
     rest, orphans = rows.where(~key.isin(hot - owned)), rows.where(key.isin(hot - owned))
-    if len(hot) < _MOST_HOT_KEYS:
+    if len(hot) < _most_listed(rows):
         return OrphanSplit(rest, orphans, bool(owned))
     # There may be more hot keys than were listed, so every remaining key is looked up.
     known = owners.select(*keys).distinct()
@@ -83,7 +91,8 @@ def lookup_joiner(
 
     def join_salted(lookup: DataFrame) -> DataFrame:
         spread, copied = salt(rows, lookup, keys, hot)
-        return spread.join(copied, [*keys, "salt"], how).drop("salt")
+        # Without the hint, Spark may still broadcast a lookup whose files are small.
+        return spread.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
     return join_salted
 
@@ -96,44 +105,70 @@ def join_by_fingerprint(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a key may be hot on either side, or on both."""
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    left, right = salt(left, right, keys, hot_left, "left_salt")
-    right, left = salt(right, left, keys, hot_right, "right_salt")
-    return left.join(right, [*keys, "left_salt", "right_salt"]).drop("left_salt", "right_salt")
+    """An inner join of cheaply read sides, in which a key may have many rows on either, or on both.
 
-
-def salt(
-    spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int], name: str = "salt"
-) -> tuple[DataFrame, DataFrame]:
-    """Spread the hot keys of one side over several salts, and copy their partners to each of them.
-
-    The salt comes from the input partition. Unlike a row hash it separates identical rows, and
-    unlike a random number it is the same when a lost task is run again.
+    A key's work is its number of pairs. Both sides are counted, and every key with too many is cut into tiles.
     """
-    cut = [(key, pieces) for key, pieces in hot.items() if pieces > 1]
-    if not cut:
-        return spread.withColumn(name, F.lit(0)), copied.withColumn(name, F.lit(0))
-    pieces_by_key = F.create_map(*map(F.lit, chain.from_iterable(cut)))
-    pieces = F.coalesce(F.try_element_at(pieces_by_key, fingerprint(keys)), F.lit(1))
+    most_pairs = _PAIRS_PER_ROW * _hot_key_rows(left)
+    ones = left.select(*keys, F.lit(1.0), F.lit(0.0)).union(right.select(*keys, F.lit(0.0), F.lit(1.0)))
+    counts = ones.toDF(*keys, "left", "right").groupBy(*keys).agg(*(F.sum(side).alias(side) for side in ("left", "right")))
+
+    def pieces(side: str, other: str) -> Column:
+        rows = F.greatest(most_pairs / F.col(other), F.lit(math.sqrt(most_pairs)))
+        return F.ceil(F.col(side) / rows).cast("int").alias(f"{side}_pieces")
+
+    heavy = counts.where(F.col("left") * F.col("right") > most_pairs)
+    cuts = materialize(heavy.select(*keys, pieces("left", "right"), pieces("right", "left")))
+    if cuts.isEmpty():
+        return left.join(right, list(keys))
+    left, right = (join_lookup(rows, cuts, keys, "left").fillna(1, cuts.columns[-2:]) for rows in (left, right))
+    left = _scatter(left, "left_pieces", "left_salt").withColumn("right_salt", _every_salt("right_pieces"))
+    right = _scatter(right, "right_pieces", "right_salt").withColumn("left_salt", _every_salt("left_pieces"))
+    return left.join(right, [*keys, "left_salt", "right_salt"]).drop("left_salt", "right_salt", *cuts.columns[-2:])
+
+
+def salt(spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Spread the hot keys of one side over several values of `salt`, and copy their partners to each of them."""
+    if max(hot.values(), default=1) == 1:
+        return spread.withColumn("salt", F.lit(0)), copied.withColumn("salt", F.lit(0))
     return (
-        spread.withColumn(name, F.spark_partition_id() % pieces),
-        copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        _scatter(_with_pieces(spread, keys, hot), "pieces", "salt").drop("pieces"),
+        _with_pieces(copied, keys, hot).withColumn("salt", _every_salt("pieces")).drop("pieces"),
     )
 
 
+def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
+    listed = pa.table({"hot_key": pa.array(hot, pa.int64()), "pieces": pa.array(hot.values(), pa.int32())})
+    listed = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    return rows.join(listed, fingerprint(keys) == F.col("hot_key"), "left").drop("hot_key").fillna(1, "pieces")
+
+
+def _scatter(rows: DataFrame, pieces: str, name: str) -> DataFrame:
+    """Deal rows out by their place in their partition, which separates even identical rows of one partition.
+
+    The rows to be dealt are sorted by their content first, so a lost task that is run again deals them the same way.
+    """
+    content = F.when(F.col(pieces) > 1, F.xxhash64(F.struct("*").cast("string")))
+    placed = rows.withColumn(name, content).sortWithinPartitions(name).withColumn(name, F.monotonically_increasing_id())
+    return placed.withColumn(name, F.pmod(F.hash(name), pieces))
+
+
+def _every_salt(pieces: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(pieces) - 1))
+
+
 def with_group_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
     """Give every row the aggregates over all rows with its key; a null key gets nulls.
 
-    Ordinary keys share one window shuffle. Hot keys are aggregated on the map side instead, and their
-    totals, one row for each of a bounded number of keys, are broadcast back.
+    Ordinary keys share one window shuffle. Hot keys are scattered in it and aggregated on the map side
+    instead, and their totals, one row for each of a bounded number of keys, are broadcast back.
     """
-    hot = list(hot_keys(rows.where(F.col(key).isNotNull()), [key]))
-    is_hot = fingerprint([key]).isin(hot)
-    salted = rows.withColumn("salt", F.when(is_hot | F.col(key).isNull(), F.spark_partition_id()))
+    hot = hot_keys(rows, [key])
+    is_hot = fingerprint([key]).isin(list(hot))
+    salted, _ = salt(rows, rows, [key], hot)
     group = Window.partitionBy(key, "salt")
     shared = salted.withColumns(
-        {name: F.when(F.col("salt").isNull(), total.over(group)) for name, total in aggregates.items()}
+        {name: F.when(~is_hot & F.col(key).isNotNull(), total.over(group)) for name, total in aggregates.items()}
     ).drop("salt")
     if not hot:
         return shared
