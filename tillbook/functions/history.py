@@ -13,10 +13,10 @@ from tillbook.functions.columns import let
 from tillbook.functions.text import parse_json, trim
 from tillbook.schemas import STATUSES
 
-_PRINTED_ENTRY = r"\{[^{}]*+\}"
-_PRINTED_LIST = rf"\A\[(?:{_PRINTED_ENTRY}[\s,]*+)*+\]\z"
-_PRINTED_STATUS = r"""'status': (['"])(.*?)\1"""
-_PRINTED_DATE = r"\A[^}]*?'date': [a-z.]++\((\d++), ?(\d++), ?(\d++), ?(\d++), ?(\d++)[^}]*+\}"
+PRINTED_ENTRY = r"\{[^{}]*+\}"
+PRINTED_LIST = rf"\A\[(?:{PRINTED_ENTRY}[\s,]*+)*+\]\z"
+PRINTED_STATUS = r"""'status': (['"])(.*?)\1"""
+PRINTED_DATE = r"\A[^}]*?'date': [a-z.]++\((\d++), ?(\d++), ?(\d++), ?(\d++), ?(\d++)[^}]*+\}"
 
 
 def first_date(history: Column, status: str) -> Column:
@@ -109,12 +109,12 @@ def _json_entry(entry: Column) -> Column:
 
 
 def _printed_entries(printed: Column) -> Column:
-    entries = F.regexp_extract_all(printed, F.lit(_PRINTED_ENTRY), 0)
-    return F.when(printed.rlike(_PRINTED_LIST), F.transform(entries, _printed_entry))
+    entries = F.regexp_extract_all(printed, F.lit(PRINTED_ENTRY), 0)
+    return F.when(printed.rlike(PRINTED_LIST), F.transform(entries, _printed_entry))
 
 
 def _printed_entry(entry: Column) -> Column:
     """Printed dates are read to the minute, which is how the figures published from them were worked out."""
-    status = F.get(F.regexp_extract_all(entry, F.lit(_PRINTED_STATUS), 2), 0)
-    date = F.regexp_replace(entry, _PRINTED_DATE, "$1-$2-$3 $4:$5").try_cast("timestamp_ntz")
+    status = F.get(F.regexp_extract_all(entry, F.lit(PRINTED_STATUS), 2), 0)
+    date = F.regexp_replace(entry, PRINTED_DATE, "$1-$2-$3 $4:$5").try_cast("timestamp_ntz")
     return F.struct(status.alias("status"), date.alias("date"))

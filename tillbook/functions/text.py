@@ -1,7 +1,10 @@
 """Reading dirty text: white space, numbers, CSV lines and JSON documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillbook.functions.columns import let
 
@@ -14,11 +17,11 @@ WHITE_SPACE = (
 )
 
 # The quantifiers are possessive so that a very long field is still matched in one pass.
-_DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"((?:{_QUOTED})?+[^,]*+)(?:,|\z)"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def trim(text: Column) -> Column:
@@ -32,6 +35,15 @@ def trim(text: Column) -> Column:
     )
 
 
+def sql_literal(text: str) -> str:
+    """`text` as a string in Spark SQL. The dollar sign is escaped too, since it would start a variable."""
+    return "'" + "".join(c if c.isprintable() and c not in "\\'$" else _escaped(c) for c in text) + "'"
+
+
+def _escaped(character: str) -> str:
+    return f"\\{character}" if character in "\\'" else f"\\U{ord(character):08x}"
+
+
 def or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -42,7 +54,7 @@ def parse_number(text: Column) -> Column:
     A plain cast would also take `7d`, `nan` and `1E400`.
     """
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def split_csv(line: Column) -> Column:
@@ -62,8 +74,23 @@ def _unquote(cell: Column) -> Column:
 def parse_json(text: Column, schema: str) -> Column:
     """The value of `text` if it is exactly one complete JSON document of the given type, else null.
 
-    `from_json` alone forgives trailing text and may return the start of a cut-off document. Parsing
-    the document as the first of two array elements proves that the parser got to its end.
+    `from_json` alone forgives trailing text and may return the start of a cut-off document. So the document
+    is parsed as the first of two array elements. The second holds a hash of the text, which the text itself
+    cannot supply, and finding it there proves that the parser got to the end. The type's first leaf must be a string.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STRICT_JSON)
-    return let(wrapped, lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)))
+    opening, closing, leaf = _first_leaf(DataType.fromDDL(f"document {schema}")[0].dataType)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f",{opening}"), seal, F.lit(f"{closing}]"))
+    parsed = F.from_json(sealed, f"array<{schema}>", STRICT_JSON)
+    return let(parsed, lambda pair: F.when(leaf(F.get(pair, 1)) == seal, F.get(pair, 0)))
+
+
+def _first_leaf(kind: DataType) -> tuple[str, str, Callable[[Column], Column]]:
+    """The JSON text before and after the first string inside a value of this type, and the way to that string."""
+    if isinstance(kind, ArrayType):
+        opening, closing, leaf = _first_leaf(kind.elementType)
+        return f"[{opening}", f"{closing}]", lambda value: leaf(F.get(value, 0))
+    if isinstance(kind, StructType):
+        opening, closing, leaf = _first_leaf(kind[0].dataType)
+        return f'{{"{kind[0].name}":{opening}', f"{closing}}}", lambda value: leaf(value[kind[0].name])
+    return '"', '"', lambda value: value

@@ -22,7 +22,10 @@ _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d(?::\d\d(?::\d\d(?:\.\d++)?)?)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
-_CLOCK_READING = rf"\A{_DATE}(?:\z|{_TIME}(?={_OFFSET}?\z))"
+_ANY_OFFSET = r"(?: ?(?:(?:UTC|GMT)?[+-]\d\d?(?::?\d\d){0,2}|UTC|GMT|[Zz]))"
+# What the tills must send, and what databases and loaders print, such as `+00` or `-0400`.
+SENT_CLOCK = rf"\A{_DATE}(?:\z|{_TIME}(?={_OFFSET}?\z))"
+PRINTED_CLOCK = rf"\A{_DATE}(?:\z|{_TIME}(?={_ANY_OFFSET}?\z))"
 
 
 def utc_now() -> datetime:
@@ -33,9 +36,9 @@ def literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def parse_clock(text: Column) -> Column:
+def parse_clock(text: Column, form: str = SENT_CLOCK) -> Column:
     """The clock reading of a trimmed ISO 8601 date or time, else null. An offset is ignored, not applied."""
-    return F.regexp_extract(text, _CLOCK_READING, 0).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, form, 0).try_cast("timestamp_ntz")
 
 
 def micros_between(start: Column, end: Column) -> Column:

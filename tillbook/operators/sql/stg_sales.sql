@@ -4,7 +4,10 @@ WITH documents AS (
         CASE WHEN json_valid(metadata) THEN metadata END AS metadata
     FROM raw_sales
 ), texts AS (
-    SELECT *, trim(financials ->> '$.raw_amount') AS amount, metadata ->> '$.processed_at' AS written FROM documents
+    SELECT *, trim(financials ->> '$.raw_amount') AS amount, regexp_replace(
+        metadata ->> '$.processed_at', '(\d[T ][\d:.]+) ?((UTC|GMT)?[+-]\d\d?(:?\d\d){0,2}|UTC|GMT|[Zz])\s*$', '\1'
+    ) AS written
+    FROM documents
 )
 SELECT id AS transaction_id, store AS store_id,
     CASE WHEN regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')

@@ -37,10 +37,10 @@ def describe_landing(landing: DataFrame) -> DataFrame:
     )
 
 
-def stage_sales(landing: DataFrame) -> DataFrame:
-    """Flatten the landing table into typed columns. No row is dropped; an unreadable value is null."""
+def stage_sales(landing: DataFrame, *kept: str) -> DataFrame:
+    """Flatten the landing table into typed columns, followed by those `kept`. No row is dropped; an unreadable value is null."""
     documents, texts, typed = _staging()
-    return landing.withColumns(documents).withColumns(texts).select(typed)
+    return landing.withColumns(documents).withColumns(texts).select(*typed, *kept)
 
 
 @built_once
@@ -55,7 +55,7 @@ def _staging() -> tuple[dict[str, Column], dict[str, Column], list[Column]]:
         F.col("store").alias("store_id"),
         parse_number(F.col("amount")).alias("raw_amount"),
         F.col("financials.currency"),
-        times.parse_clock(F.col("time")).alias("processed_at"),
+        times.parse_clock(F.col("time"), times.PRINTED_CLOCK).alias("processed_at"),
         F.col("metadata.batch_id"),
         F.col("status_history"),
     ]
