@@ -100,25 +100,25 @@ def silent_gaps(silver: DataFrame, least_days: int = 2) -> DataFrame:
 
 
 def unusual_days(silver: DataFrame, baseline_days: int = 28, threshold: float = 3) -> DataFrame:
-    """Days on which a store's number of sales is far from that of the days before; silent days count as 0."""
+    """Days on which a store's number of sales is far from that of the days before; silent days count as 0.
+
+    After a whole baseline of silence there is no deviation to judge by. So only the days up to then are
+    listed, and a sale with a date centuries off adds no more rows than any other.
+    """
     daily = materialize(_daily_sales(silver))
-    days = Window.partitionBy("store").orderBy("sale_date")
-    quiet_until = F.coalesce(F.lead("sale_date").over(days) - 1, daily.agg(F.max("sale_date")).scalar())
+    day, sales = F.col("sale_date"), F.col("sales").cast("decimal(14,0)")
+    days = Window.partitionBy("store").orderBy(F.unix_date(day))
+    last_judged = F.least(day + baseline_days, F.lead(day).over(days) - 1, daily.agg(F.max(day)).scalar())
     calendar = (
-        daily.withColumn("quiet_until", quiet_until)
-        .select("store", "sales", F.posexplode(F.sequence("sale_date", "quiet_until")).alias("offset", "sale_date"))
-        .select("store", "sale_date", F.when(F.col("offset") == 0, F.col("sales")).otherwise(0).alias("sales"))
+        daily.withColumns({"last_judged": last_judged, "opened": F.first(day).over(days)})
+        .select("store", "opened", "sales", F.posexplode(F.sequence(day, "last_judged")).alias("offset", "sale_date"))
+        .withColumn("sales", F.when(F.col("offset") == 0, F.col("sales")).otherwise(0))
     )
-    baseline = days.rowsBetween(-baseline_days, -1)
+    total, squares = (F.sum(value).over(days.rangeBetween(-baseline_days, -1)) for value in (sales, sales * sales))
+    variance = (baseline_days * squares - total * total).cast("double") / (baseline_days * (baseline_days - 1))
     return (
-        calendar.withColumns(
-            {
-                "known_days": F.count("*").over(baseline),
-                "baseline_mean": F.avg("sales").over(baseline),
-                "baseline_sd": F.stddev_samp("sales").over(baseline),
-            }
-        )
+        calendar.withColumns({"baseline_mean": total.cast("double") / baseline_days, "baseline_sd": F.sqrt(variance)})
         .withColumn("z_score", F.try_divide(F.col("sales") - F.col("baseline_mean"), "baseline_sd"))
-        .where((F.col("known_days") == baseline_days) & (F.abs(F.round("z_score", 6)) > threshold))
-        .drop("known_days")
+        .where((F.datediff(day, "opened") >= baseline_days) & (F.abs(F.round("z_score", 6)) > threshold))
+        .select("store", "sale_date", "sales", "baseline_mean", "baseline_sd", "z_score")
     )

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.functions.text import trim
+from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.percentiles import exact_percentiles
-from tillbook.operators.validation import feed_statuses
+from tillbook.operators.skew import join_lookup
+from tillbook.operators.validation import feed_sales, feed_statuses
 from tillbook.sources.storage import materialize
 
+# The Kolmogorov-Smirnov critical value for a false alarm in one of a hundred tests.
+_CRITICAL_VALUE = 1.63
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, padding, length and the dominant value of every text column, in one scan per table."""
@@ -66,20 +71,31 @@ def arrival_delay(status_feed: DataFrame) -> DataFrame:
 
 
 def noisy_transactions(status_feed: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The ids that hold at least one in `one_in` of the feed's rows, found without shuffling all ids.
+    """The ids that hold at least one in `one_in` of the feed's rows. A flood is added up before the shuffle."""
+    ids = status_feed.select(trim(F.col("transaction_id")).alias("transaction_id")).where("transaction_id != ''")
+    counts = ids.groupBy("transaction_id").agg(F.count("*").alias("approx_rows"))
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar())
+    return with_total.where(F.col("approx_rows") * one_in >= F.col("total_rows"))
+
+
+def amount_drift(silver: DataFrame, sales_feed: DataFrame) -> DataFrame:
+    """Whether the amounts of new sales are distributed like the stored ones, by the two-sample Kolmogorov-Smirnov test.
 
-    A first scan keeps a frequent-items summary, which holds every such id among at most `one_in`
-    candidates. A second scan counts just the candidates, and all other rows as one group.
+    There is a row per currency and store, and one with a null store for all stores together. Equal amounts are
+    counted first, and a group with very many distinct ones is sorted in slices, so no task holds a whole currency.
     """
-    ids = status_feed.select(trim(F.col("transaction_id")).alias("id")).where(F.col("id") != "")
-    # The summaries are merged in one task, so there is one per core instead of one per input split.
-    summary = ids.coalesce(ids.sparkSession.sparkContext.defaultParallelism).freqItems(["id"], 1 / one_in)
-    candidates = F.broadcast(summary.select(F.explode("id_freqItems").alias("transaction_id")))
-    counts = materialize(
-        ids.join(candidates, F.col("id") == F.col("transaction_id"), "left")
-        .groupBy("transaction_id")
-        .agg(F.count("*").alias("approx_rows"))
-    )
-    return counts.withColumn("total_rows", counts.agg(F.sum("approx_rows")).scalar()).where(
-        F.col("transaction_id").isNotNull() & (F.col("approx_rows") * one_in >= F.col("total_rows"))
-    )
+    new = feed_sales(sales_feed, "store_id", "amount", "currency").withColumnRenamed("transaction_id", "id")
+    new = new.join(silver, "id", "left_anti").select("currency", "store_id", "amount", F.lit(True).alias("is_new"))
+    sales = new.union(silver.select("financials.currency", "store", "financials.raw_amount", F.lit(False)))
+    sales = sales.withColumn("store_id", F.explode(F.array("store_id", F.lit(None))))
+    amounts = sales.groupBy(F.struct("currency", "store_id").alias("scope"), "amount")
+    amounts = materialize(amounts.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")))
+    totals = materialize(amounts.groupBy("scope").agg(F.sum("old").alias("old_sales"), F.sum("new").alias("new_sales")))
+
+    ordered = OrderedGroups.of(amounts, ["scope"], ["amount"])
+    running = ordered.running_sum("old_so_far", F.col("old")).running_sum("new_so_far", F.col("new")).rows()
+    gap = F.abs(F.try_divide("old_so_far", "old_sales") - F.try_divide("new_so_far", "new_sales"))
+    tested = join_lookup(running, totals, ["scope"]).groupBy(*totals.columns).agg(F.max(gap).alias("distance"))
+    threshold = _CRITICAL_VALUE * F.sqrt(F.try_divide(F.lit(1), "old_sales") + F.try_divide(F.lit(1), "new_sales"))
+    drifted = F.coalesce(F.col("distance") > threshold, F.lit(False)).alias("drifted")
+    return tested.select("scope.*", "old_sales", "new_sales", "distance", threshold.alias("threshold"), drifted)

@@ -181,3 +181,8 @@ def conversion_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def conversion_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of sales still not completed after each hour, with open sales counted fairly."""
     return lifecycle.survival_curve(read_table(spark, data_dir, "silver_sales"))
+
+
+def amount_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store's incoming amounts are distributed like its stored ones."""
+    return feeds.amount_drift(*read_tables(spark, data_dir, "silver_sales", "sales_feed"))
