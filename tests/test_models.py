@@ -7,13 +7,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import defined_frame, unordered
-from tillbook.models import predictions, queries, unusual
+from tests.support import defined_frame, frame, tuples, unordered
+from tillbook.models import assortment, predictions, queries, unusual
+from tillbook.models.spend_index import spend_index
 from tillbook.operators.neighbours import nearest_peers
 from tillbook.operators.silver import priced_sales
-from tillbook.schemas import STATUSES
+from tillbook.schemas import SALES_FEED, STATUSES
 from tillbook.sources.storage import materialize
-from tillbook.sources.tables import read_tables
+from tillbook.sources.tables import read_table, read_tables
 
 
 def result(query, spark, data_dir) -> pd.DataFrame:
@@ -47,12 +48,35 @@ def test_similar_stores_are_the_truly_closest(spark, either_dir):
     assert share_of_good_peers(result(queries.similar_stores, spark, either_dir), sales) >= 0.95
 
 
-def test_peers_are_found_among_more_stores_than_one_block_holds(spark, large_dir):
-    loners = pd.DataFrame({"store_id": ["twin a", "twin b", "alone"], "sku": ["rare", "rare", "rarer"]})
-    sales = pd.concat([known_stores(defined_frame("feed_sales", large_dir))[["store_id", "sku"]], loners])
+def test_peers_are_exact_among_thousands_of_stores(spark):
+    dice, stores = np.random.default_rng(0), np.arange(4200).repeat(12)
+    products = np.where(dice.random(len(stores)) < 0.02, -1, stores % 100 * 20 + dice.integers(20, size=len(stores)))
+    sales = pd.DataFrame({"store_id": [*stores, -1, -2, -3], "sku": [*products, -2, -2, -3]}).astype(str)
     profiles = materialize(spark.createDataFrame(sales.value_counts().reset_index(name="sales")))
-    peers = nearest_peers(profiles, 3, block_size=24).toArrow().to_pandas()
-    assert share_of_good_peers(peers, sales.reset_index()) >= 0.95
+    peers = nearest_peers(profiles, 3).toArrow().to_pandas()
+
+    counts = sales.value_counts().unstack(fill_value=0)
+    units = counts.to_numpy() / np.linalg.norm(counts, axis=1, keepdims=True)
+    cosines = units @ units.T - np.eye(len(units))
+    own, other = (counts.index.get_indexer(peers[side]) for side in ("store_id", "peer_store_id"))
+    best = -np.sort(-cosines, axis=1)[:, :3]
+    assert len(peers) == np.count_nonzero(best > 1e-9) and not peers.duplicated(["store_id", "peer_store_id"]).any()
+    assert np.allclose(peers["similarity"], cosines[own, other])
+    assert np.allclose(peers["similarity"], best[own, peers["rank"] - 1])
+
+
+def test_suggestions_equal_a_dense_count_of_all_votes(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    past = known_stores(defined_frame("feed_sales", data_dir)).query("received_at < @queries.ASSORTMENT_KNOWN_UNTIL")
+    counts = pd.crosstab(past["store_id"], past["sku"])
+    units = counts.div(np.linalg.norm(counts, axis=1), axis=0)
+    feed = read_table(spark, data_dir, "sales_feed")
+    suggestions = assortment.recommend(feed, queries.ASSORTMENT_KNOWN_UNTIL, peers=5).toArrow().to_pandas()
+    for store, cosines in (units @ units.T).items():
+        advisers = cosines.drop(store).round(12).nlargest(5)
+        scores = advisers**2 @ counts.loc[advisers.index] + 80 * counts.sum() / len(past)
+        found = suggestions[suggestions["store_id"] == store].sort_values("rank")["sku"]
+        assert list(scores[found]) == pytest.approx(list(scores[counts.loc[store] == 0].nlargest(10)), rel=1e-4)
 
 
 def test_recommendations_are_new_to_the_store_and_beat_the_best_sellers(spark, either_dir, large_dir):
@@ -102,6 +126,16 @@ def test_the_spend_index_is_the_least_squares_fit(spark, awkward_dir, as_if_larg
     assert found["spend_index"].to_dict() == pytest.approx(dict(zip(stores.columns, indexes)), rel=1e-8)
 
 
+def test_the_spend_index_of_a_long_chain_of_stores_is_the_least_squares_fit(spark, awkward_dir):
+    # Each store shares one product with the next. A chain is fitted exactly, so neighbours differ by their price ratio.
+    prices = np.random.default_rng(0).integers(90, 110, (1200, 2))
+    sales = [(f"S{store:04}", f"P{store + side}", str(prices[store, side])) for store in range(1200) for side in (0, 1)]
+    feed = frame(spark, [(number, None, f"T{number}", *sale, "PEN") for number, sale in enumerate(sales)], SALES_FEED)
+    found = spend_index(feed, read_table(spark, awkward_dir, "ref_exchange_rates")).orderBy("store_id")
+    effects = np.cumsum([0, *np.log(prices[1:, 0] / prices[:-1, 1])])
+    assert [index for *_, index in tuples(found)] == pytest.approx(np.exp(effects - effects.mean()), rel=1e-8)
+
+
 def test_refund_risk_ranks_the_later_refunds(spark, large_dir):
     scored = result(queries.refund_risk_model, spark, large_dir)
     assert area_under_curve(scored["refunded"], scored["risk"]) >= 0.71

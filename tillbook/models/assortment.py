@@ -9,14 +9,15 @@ from tillbook.functions import times
 from tillbook.operators.neighbours import nearest_peers
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.skew import join_by_fingerprint, join_lookup
+from tillbook.operators.skew import join_lookup, join_spread
 from tillbook.operators.validation import feed_sales
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
 
-# The whole chain advises every store like one more, distant peer. No profile has its blank id.
-_CHAIN = ""
-_CHAIN_SIMILARITY = 0.2
+# The chain's product mix counts as much as this many sales of an identical store. It decides where peers tell little.
+_CHAIN_SALES = 80
+# Votes are whole millionths, which add up to the same score in any order, so ties fall the same way in every run.
+_VOTE = 1_000_000
 
 
 def _profiles(sales: DataFrame) -> DataFrame:
@@ -29,41 +30,38 @@ def peer_stores(sales_feed: DataFrame, count: int = 3) -> DataFrame:
     return nearest_peers(_profiles(feed_sales(sales_feed, "store_id", "sku")), count)
 
 
-def recommend(sales_feed: DataFrame, known_until: datetime, count: int = 10, peers: int = 12) -> DataFrame:
+def recommend(sales_feed: DataFrame, known_until: datetime, count: int = 10, peers: int = 100) -> DataFrame:
     """Products that a store had not sold before `known_until`, ranked by how well its peers sold them.
 
-    An adviser votes for a product with that product's share of its sales, times its squared similarity.
-    It votes for as many of its best sellers as the store has products, plus `count`. The votes thus
-    grow with the profiles and not with stores times products, and the chain's votes alone fill every list.
+    Every sale of a peer is a vote for its product, weighted by the peer's squared similarity, and every product
+    also gets its share of the chain's sales. Of the products that no peer sold, only the chain's best sellers can
+    win, as many as the store has products plus `count`. So scoring those gives the same result as scoring all.
     """
     sales = feed_sales(sales_feed, "store_id", "sku", "received_at")
     profiles = _profiles(sales.where(F.col("received_at") < times.literal(known_until)))
-    chain = profiles.groupBy("sku").agg(F.sum("sales").alias("sales")).withColumn("store_id", F.lit(_CHAIN))
-    ranges = profiles.unionByName(chain).withColumn("descending", -F.col("sales"))
-    nearest, sizes, best_sellers = concurrently(
+    chain = materialize(profiles.groupBy("sku").agg((-F.sum("sales")).alias("descending")))
+    share = _VOTE * _CHAIN_SALES * F.col("descending").cast("double") / chain.agg(F.sum("descending")).scalar()
+    nearest, chain = concurrently(
         profiles.sparkSession,
-        lambda: nearest_peers(profiles, peers),
-        lambda: materialize(ranges.groupBy("store_id").agg(F.count("*").alias("range"), F.sum("sales").alias("total"))),
-        lambda: OrderedGroups.of(ranges, ["store_id"], ["descending", "sku"]).row_number("place").rows(),
+        lambda: materialize(nearest_peers(profiles, peers)),
+        lambda: materialize(
+            OrderedGroups.of(chain, [], ["descending", "sku"]).row_number("place").rows().withColumn("share", share)
+        ),
     )
 
-    stores = sizes.where(F.col("store_id") != _CHAIN).select("store_id", "range")
-    advisers = nearest.drop("rank").union(stores.select("store_id", F.lit(_CHAIN), F.lit(_CHAIN_SIMILARITY)))
-    ballots = (
-        join_lookup(advisers, sizes.toDF("peer_store_id", "peer_range", "peer_total"), ["peer_store_id"])
-        .join(stores, "store_id")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.least(F.col("range") + count, "peer_range"))))
-    )
-    # Whole votes add up to the same score in any order, so ties fall the same way in every run.
-    vote = (1e15 * F.col("similarity") ** 2 * F.col("sales") / F.col("peer_total")).cast("bigint")
-    nominees = best_sellers.withColumnRenamed("store_id", "peer_store_id")
-    votes = join_by_fingerprint(ballots, nominees, ["peer_store_id", "place"])
+    vote = (_VOTE * F.col("similarity") * F.col("similarity")).cast("bigint") * F.col("sales")
+    votes = join_spread(nearest, profiles.withColumnRenamed("store_id", "peer_store_id"), ["peer_store_id"])
+    places = profiles.groupBy("store_id").agg(F.sequence(F.lit(1), F.count("*") + count).alias("places"))
+    best_sellers = join_lookup(places.withColumn("place", F.explode("places")), chain.select("place", "sku"), ["place"])
     # A store's own products ride along without a vote, which saves a join to strike them out.
-    scores = (
-        votes.select("store_id", "sku", vote.alias("vote"))
+    candidates = (
+        votes.select("store_id", "sku", vote.alias("votes"))
+        .union(best_sellers.select("store_id", "sku", F.lit(0)))
         .unionByName(profiles, allowMissingColumns=True)
         .groupBy("store_id", "sku")
-        .agg(F.sum("vote").alias("score"), F.max("sales").alias("own_sales"))
+        .agg(F.sum("votes").alias("votes"), F.max("sales").alias("own_sales"))
         .where(F.col("own_sales").isNull())
     )
-    return top_per_group(scores, ["store_id"], [F.desc("score"), "sku"], count).select("store_id", "rank", "sku")
+    scored = join_lookup(candidates, chain.select("sku", "share"), ["sku"])
+    best_first = [F.desc(F.col("votes") + F.col("share")), "sku"]
+    return top_per_group(scored, ["store_id"], best_first, count).select("store_id", "rank", "sku")

@@ -1,83 +1,35 @@
 """What a sale brings in at each store once the differences in product mix are taken out."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.graphs import fit_levels
 from tillbook.operators.rates import with_usd
-from tillbook.operators.skew import lookup_joiner
+from tillbook.operators.skew import join_lookup
 from tillbook.operators.validation import feed_sales
-from tillbook.sources.storage import materialize
+from tillbook.sources.storage import materialize, scratch_folder, write_table
 
 
-def spend_index(sales_feed: DataFrame, rates: DataFrame, tolerance: float = 1e-10, most_steps: int = 1000) -> DataFrame:
+def spend_index(sales_feed: DataFrame, rates: DataFrame, tolerance: float = 1e-11) -> DataFrame:
     """Fit log dollars as a store effect plus a product effect by least squares; the index is e to the store effect.
 
-    The product effects are eliminated, and the equations left for the stores are solved by conjugate
-    gradients, in the form with one sum per step (Chronopoulos and Gear, 1989). Stores are weighted by
-    their sales and start at 0. Every step then keeps the weighted mean of each group of stores that
-    are linked by products at 0, so these groups never have to be found.
+    Stores and products are the nodes of a graph, with an edge where one has sold the other. In each group of
+    stores that products connect, the effects average 0 when weighted by sales.
     """
     sales = feed_sales(sales_feed, "store_id", "sku", "amount", "currency").where(F.col("store_id") != "")
-    cells = _Cells(with_usd(sales, rates, "amount"))
-    zero = F.lit(0.0)
-    stores = cells.unexplained_by_products().withColumns({"effect": zero, "direction": zero, "direction_image": zero})
-
-    weight, residual, image = F.col("sales"), F.col("residual"), F.col("image")
-    last_norm = step = None
-    for _ in range(most_steps):
-        stores = materialize(cells.with_image(stores))
-        worst, norm, curvature = stores.agg(
-            F.max(F.abs(residual)), F.sum(weight * residual * residual), F.sum(weight * residual * image)
-        ).first()
-        if worst is None or worst < tolerance:
-            return stores.select("store_id", "sales", F.exp("effect").alias("spend_index"))
-        carried = norm / last_norm if last_norm else 0.0
-        step = norm / (curvature - carried * norm / step if step else curvature)
-        last_norm = norm
-        direction = residual + carried * F.col("direction")
-        direction_image = image + carried * F.col("direction_image")
-        stores = stores.withColumns(
-            {
-                "direction": direction,
-                "direction_image": direction_image,
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * direction_image,
-            }
-        ).drop("image")
-    raise ArithmeticError(f"The store effects did not settle within {most_steps} steps")
-
-
-class _Cells:
-    """Sales added up per store and product. A store has at most one cell per product, however much it sells."""
-
-    def __init__(self, sales: DataFrame):
-        self.cells = materialize(
-            sales.groupBy("store_id", "sku").agg(F.count("*").alias("count"), F.avg(F.log("usd")).alias("log_usd"))
-        )
-        self.join_stores, self.join_products = (
-            lookup_joiner(self.cells, self.cells.groupBy(key).count(), [key]) for key in ("store_id", "sku")
-        )
-
-    def unexplained_by_products(self) -> DataFrame:
-        """Per store, its `sales` and as `residual` their mean distance from their products' means."""
-        distance = F.col("log_usd") - F.col("product_mean")
-        return materialize(
-            self._with_product_mean(self.cells, "log_usd")
-            .groupBy("store_id")
-            .agg(F.sum("count").alias("sales"), (F.sum(F.col("count") * distance) / F.sum("count")).alias("residual"))
-        )
-
-    def with_image(self, stores: DataFrame) -> DataFrame:
-        """Add the `image` of the stores' `residual`: the part of it that product effects cannot absorb."""
-        spread = self.join_stores(stores.select("store_id", "residual"))
-        absorbed = self._with_product_mean(spread, "residual").select(
-            "store_id", (F.col("count") * F.col("product_mean")).alias("absorbed")
-        )
-        # Each store's own row rides along in the same aggregate, which saves a join.
-        both = stores.unionByName(absorbed, allowMissingColumns=True)
-        totals = both.groupBy("store_id").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
-        return totals.withColumn("image", F.col("residual") - F.col("absorbed") / F.col("sales")).drop("absorbed")
-
-    def _with_product_mean(self, valued: DataFrame, value: str) -> DataFrame:
-        mean = F.sum(F.col("count") * F.col(value)) / F.sum("count")
-        return self.join_products(valued.groupBy("sku").agg(mean.alias("product_mean")))
+    store, product = F.concat(F.lit("store "), "store_id"), F.concat(F.lit("product "), "sku")
+    cells = with_usd(sales, rates, "amount").groupBy("store_id", store.alias("node"), product.alias("other"))
+    with scratch_folder(sales.sparkSession) as folder:
+        numbers = count()
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return write_table(rows, f"{folder}/{next(numbers)}")
+
+        cells = keep(cells.agg(F.sum(F.lit(1.0)).alias("weight"), F.avg(F.log("usd")).alias("gap")))
+        stores = cells.groupBy("store_id", "node").agg(F.sum("weight").cast("bigint").alias("sales"))
+        stores = materialize(stores.join(fit_levels(cells, tolerance, keep), "node"))
+    means = stores.groupBy("root").agg((F.sum(F.col("sales") * F.col("level")) / F.sum("sales")).alias("mean"))
+    index = F.exp(F.col("level") - F.col("mean")).alias("spend_index")
+    return join_lookup(stores, means, ["root"]).select("store_id", "sales", index)

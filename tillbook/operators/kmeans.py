@@ -15,17 +15,16 @@ from tillbook.sources.storage import materialize
 Centres = list[list[float]]
 
 
-def with_cluster(points: DataFrame, key: str, clusters: int, restarts: int = 32, most_passes: int = 50) -> DataFrame:
+def with_cluster(points: DataFrame, key: str, clusters: int, restarts: int = 32) -> DataFrame:
     """Add the `cluster`, from 0, of every row's array `point`. Passes end when the best cost falls by less than 1%."""
     points = materialize(points)
     attempts = _seed(points, key, clusters, restarts)
     best, best_cost = attempts[0], float("inf")
-    for _ in range(most_passes if best else 0):
+    settled = not best
+    while not settled:
         attempts, costs = _improve(points, attempts)
         settled = min(costs) >= 0.99 * best_cost
         best, best_cost = attempts[costs.index(min(costs))], min(costs)
-        if settled:
-            break
     return _with_distances(points, [best]).select(*points.columns, _nearest().alias("cluster"))
 
 

@@ -1,123 +1,67 @@
-"""The stores with the most similar product mix, without comparing every store with every other.
+"""The stores with the most similar product mix, found exactly by the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-1. Each profile is folded into a count sketch of fixed width, which nearly keeps its angles.
-2. Stores are sorted by random-hyperplane hashes of their sketches, several times over, and cut into
-   blocks of bounded size, in which similar stores tend to meet.
-3. One matrix product per block gives every store a shortlist.
-4. The shortlists are scored with the true cosine of the full profiles.
-5. A store that is left with too few peers is compared exactly with all that share a product with it.
+Each product lists its stores by its weight in their profiles. A store reads only the heads of its products' lists. What
+it has read of another store bounds their cosine from below; with the weights at which the heads end, it also bounds it
+from above, even for a store that it has not met. Once its best lower bounds beat all unmet stores, only those that may
+still be among the best get their true cosine. Otherwise the store reads deeper. Nothing is estimated or cut off, so
+stores that resemble none more than the others do end up reading whole lists.
 """
 
-import math
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.columns import whole_quotient
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.skew import join_by_fingerprint, join_lookup, join_spread
 from tillbook.sources.storage import materialize
 
-_SKETCH_WIDTH = 8192
-_HASH_BITS = 48
-# Every halving of the stores can part two peers, so each gets this many more sort orders.
-_ORDERS_PER_HALVING = 3
-# Shortlisted beyond the peers asked for, to make up for the error of the sketches.
-_SPARE_CANDIDATES = 7
+_DEEPENING = 8
+_ROUNDING = 1e-9
+_PAIR = ["store_id", "peer_store_id"]
 
 
-def nearest_peers(profiles: DataFrame, count: int, block_size: int = 512) -> DataFrame:
-    """Each store's `count` most similar others as `(store_id, rank, peer_store_id, similarity)`.
+def nearest_peers(profiles: DataFrame, count: int) -> DataFrame:
+    """Each store's `count` most similar others as `(store_id, rank, peer_store_id, similarity)`; ties go by id.
 
     `profiles` is a materialized table of positive `sales` per `store_id` and `sku`. A store has fewer
     peers only if fewer stores share a product with it.
     """
-    sketches = materialize(_sketch(profiles))
-    shortlist = materialize(_shortlist(_blocks(sketches, block_size), count + _SPARE_CANDIDATES))
-    peers = profiles.select(F.col("store_id").alias("peer_store_id"), "sku", F.col("sales").alias("peer_sales"))
-    shared = join_by_fingerprint(join_lookup(profiles, shortlist, ["store_id"]), peers, ["peer_store_id", "sku"])
-    products = materialize(_dot_products(shared))
-
-    served = products.groupBy("store_id").count().where(F.col("count") >= count)
-    short = materialize(sketches.select("store_id").join(served, "store_id", "left_anti"))
-    if not short.isEmpty():
-        all_shared = join_spread(join_lookup(profiles, short, ["store_id"]), peers, ["sku"])
-        exact = _dot_products(all_shared.where(F.col("store_id") != F.col("peer_store_id")))
-        products = products.join(short, "store_id", "left_anti").unionByName(exact)
-
-    norms = sketches.select("store_id", "norm")
-    scored = (
-        join_lookup(products, norms.toDF("peer_store_id", "peer_norm"), ["peer_store_id"])
-        .join(norms, "store_id")
-        .withColumn("similarity", F.least(F.col("dot") / (F.col("norm") * F.col("peer_norm")), F.lit(1.0)))
-    )
+    norms = materialize(profiles.groupBy("store_id").agg(F.sqrt(F.sum(F.pow("sales", 2))).alias("norm")))
+    weighted = join_lookup(profiles, norms, ["store_id"]).withColumn("descending", -F.col("sales") / F.col("norm"))
+    lists = materialize(OrderedGroups.of(weighted, ["sku"], ["descending", "store_id"]).row_number("place").rows())
+    searching, depth, found = lists.select("store_id", "norm", "sku", "sales"), _DEEPENING * count, []
+    while not found or not searching.isEmpty():
+        contenders, settled = _read_heads(searching, lists, depth, count)
+        found.append(contenders)
+        searching = materialize(join_lookup(searching, settled, ["store_id"], "left_anti"))
+        depth *= _DEEPENING
+    scored = reduce(DataFrame.unionByName, found).withColumn("similarity", F.least(F.col("dot") / F.col("norms"), F.lit(1.0)))
     ranked = top_per_group(scored, ["store_id"], [F.desc("similarity"), "peer_store_id"], count)
     return ranked.select("store_id", "rank", "peer_store_id", "similarity")
 
 
-def _dot_products(shared: DataFrame) -> DataFrame:
-    dot = F.sum(F.col("sales").cast("double") * F.col("peer_sales"))
-    return shared.groupBy("store_id", "peer_store_id").agg(dot.alias("dot"))
-
-
-def _sketch(profiles: DataFrame) -> DataFrame:
-    """Per store, the true `norm` of its profile and the filled `slots` of its sketch with their `loads`."""
-    code, sales = F.xxhash64("sku"), F.col("sales").cast("double")
-    return (
-        profiles.groupBy("store_id", F.pmod(code, F.lit(_SKETCH_WIDTH)).cast("int").alias("slot"))
-        .agg(F.sum(F.when(code < 0, -sales).otherwise(sales)).alias("load"), F.sum(sales * sales).alias("squares"))
-        .groupBy("store_id")
-        .agg(F.sqrt(F.sum("squares")).alias("norm"), F.collect_list(F.struct("slot", "load")).alias("sketch"))
-        .select("store_id", "norm", F.col("sketch.slot").alias("slots"), F.col("sketch.load").alias("loads"))
-    )
-
-
-def _blocks(sketches: DataFrame, block_size: int) -> DataFrame:
-    """Every sketch once per sort `order`, with its `block` in that order."""
-    stores = sketches.count()
-    if stores <= block_size:
-        return sketches.withColumns({"order": F.lit(0), "block": F.lit(0)})
-    orders = _ORDERS_PER_HALVING * math.ceil(math.log2(stores / block_size))
-
-    def hash_sketches(batches):
-        planes = np.random.default_rng(0).choice(np.int8([-1, 1]), (_SKETCH_WIDTH, orders * _HASH_BITS))
-        for batch in batches:
-            sides = [loads @ planes[slots] > 0 for slots, loads in zip(batch["slots"], batch["loads"])]
-            yield batch.assign(codes=[side.reshape(orders, -1) @ (1 << np.arange(_HASH_BITS)) for side in sides])
-
-    hashed = materialize(sketches.mapInPandas(hash_sketches, f"{sketches.schema.toDDL()}, codes array<bigint>"))
-    listed = hashed.select(*sketches.columns, F.posexplode("codes").alias("order", "code"))
-    ranked = OrderedGroups.of(listed, [], ["order", "code", "store_id"]).row_number("place").rows()
-    blocks = math.ceil(stores / block_size)
-    return ranked.withColumn("block", whole_quotient((F.col("place") - 1) % stores * blocks, stores))
-
-
-def _shortlist(blocks: DataFrame, length: int) -> DataFrame:
-    def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("store_id")
-        matrix = np.zeros((len(block), _SKETCH_WIDTH), np.float32)
-        for row, store in enumerate(block.itertuples()):
-            matrix[row, store.slots] = store.loads / store.norm
-        estimates = matrix @ matrix.T
-        np.fill_diagonal(estimates, -np.inf)
-        best = np.argsort(-estimates, axis=1, kind="stable")[:, : min(length, len(block) - 1)]
-        stores = block["store_id"].to_numpy()
-        return pd.DataFrame(
-            {
-                "store_id": stores.repeat(best.shape[1]),
-                "peer_store_id": stores[best.ravel()],
-                "estimate": np.take_along_axis(estimates, best, axis=1).ravel(),
-            }
-        )
-
-    found = (
-        blocks.groupBy("order", "block")
-        .applyInPandas(best_in_block, "store_id string, peer_store_id string, estimate float")
-        .groupBy("store_id", "peer_store_id")
-        .agg(F.max("estimate").alias("estimate"))
-    )
-    best = top_per_group(found, ["store_id"], [F.desc("estimate"), "peer_store_id"], length)
-    return best.select("store_id", "peer_store_id")
+def _read_heads(searching: DataFrame, lists: DataFrame, depth: int, count: int) -> tuple[DataFrame, DataFrame]:
+    """The true `dot` and `norms` of every contender of the stores that this depth settles, and those stores."""
+    sales = F.col("sales").cast("double")
+    peers = lists.select(*(F.col(name).alias(f"peer_{name}") for name in ("store_id", "sales", "norm")), "sku", "place")
+    ends = lists.where(F.col("place") == depth + 1).select("sku", (-F.col("descending")).alias("end"))
+    own = join_lookup(searching, ends, ["sku"], "left")
+    own = materialize(own.withColumn("unread", sales / F.col("norm") * F.coalesce("end", F.lit(0.0))))
+
+    read = join_spread(own, peers.where(F.col("place") <= depth), ["sku"]).where("store_id != peer_store_id")
+    met = read.groupBy(*_PAIR, (F.col("norm") * F.col("peer_norm")).alias("norms"))
+    met = met.agg(F.sum(sales * F.col("peer_sales")).alias("dot"), F.sum("unread").alias("covered"))
+    met = materialize(met.withColumn("at_least", F.col("dot") / F.col("norms")))
+
+    last = top_per_group(met, ["store_id"], [F.desc("at_least")], count).where(F.col("rank") == count)
+    bars = own.groupBy("store_id").agg(F.sum("unread").alias("unmet"))
+    bars = bars.join(last.select("store_id", (F.col("at_least") - _ROUNDING).alias("bar")), "store_id", "left")
+    bars = materialize(bars.where("unmet = 0 OR unmet < bar").fillna(0, "bar"))
+    contenders = materialize(join_lookup(met, bars, ["store_id"]).where("at_least + unmet - covered >= bar"))
+
+    in_tails = join_spread(contenders.select(*_PAIR, "norms"), own.where("unread > 0"), ["store_id"])
+    in_tails = join_by_fingerprint(in_tails, peers.where(F.col("place") > depth), ["peer_store_id", "sku"])
+    parts = contenders.select(*_PAIR, "norms", "dot").union(in_tails.select(*_PAIR, "norms", sales * F.col("peer_sales")))
+    return parts.groupBy(*_PAIR, "norms").agg(F.sum("dot").alias("dot")), bars.select("store_id")
