@@ -4,6 +4,7 @@ from tillbook import cli
 from tillbook.catalog import QUERIES
 from tillbook.plans import marts
 from tillbook.plans.refresh import GoldTable
+from tillbook.plans.upsert import latest_merge
 from tillbook.sources.tables import read_table, table_path
 from tillbook.sources.warehouse import Warehouse
 
@@ -12,7 +13,7 @@ def run(command: str, **options) -> int:
     return cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
 
 
-def test_the_daily_load_step_by_step(spark, tmp_path):
+def test_the_daily_load_step_by_step(spark, tmp_path, capsys):
     sales, statuses, rates = delivery.write_files(tmp_path)
     warehouse = tmp_path / "warehouse"
     assert run("seed-rates", rates=rates, warehouse=warehouse) == 0
@@ -20,7 +21,16 @@ def test_the_daily_load_step_by_step(spark, tmp_path):
     assert run("load", silver=tmp_path / "silver", warehouse=warehouse) == 0
     assert run("build-gold", warehouse=warehouse) == 0
     assert run("test", warehouse=warehouse) == cli.DATA_TESTS_FAILED
-    assert unordered(spark.read.parquet(str(warehouse / "fct_sales"))) == unordered(delivery.GOLD)
+    opened = Warehouse(spark, str(warehouse))
+    assert unordered(opened.table(marts.SALES_FACT)) == unordered(delivery.GOLD)
+    assert run("sql", warehouse=warehouse, sql="SELECT transaction_id FROM int_sales_enriched WHERE is_refunded") == 0
+    assert "|A2 " in capsys.readouterr().out
+
+    load = {"sales": sales, "statuses": statuses, "output": tmp_path, "warehouse": warehouse}
+    assert run("reconcile", **load) == 0
+    opened.replace(marts.LANDING, opened.table(marts.LANDING).where("id != 'A2'"))
+    marts.build_sales_fact(opened)
+    assert run("reconcile", **load) == cli.DATA_TESTS_FAILED
 
 
 def test_gold_follows_a_merge(spark, awkward_dir, tmp_path):
@@ -28,10 +38,11 @@ def test_gold_follows_a_merge(spark, awkward_dir, tmp_path):
     inputs = {option: table_path(awkward_dir, name) for option, name in tables.items()}
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     rates = warehouse.replace(marts.RATES, read_table(spark, awkward_dir, marts.RATES))
-    assert run("merge", **inputs, output=tmp_path) == 0
+    assert run("merge", **inputs, output=tmp_path / "out") == 0
+    assert run("merge", **inputs | {"silver": tmp_path / "out"}, output=tmp_path / "out") == 0
     assert run("refresh-gold", **inputs, warehouse=warehouse.location, output=tmp_path / "gold", batch_id=1) == 0
 
-    rebuilt = marts.build_sales_fact_from_silver(warehouse, spark.read.parquet(str(tmp_path / "silver")))
+    rebuilt = marts.build_sales_fact_from_silver(warehouse, latest_merge(spark, str(tmp_path / "out")).silver)
     assert unordered(GoldTable(str(tmp_path / "gold"), rates).read()) == unordered(rebuilt)
 
 

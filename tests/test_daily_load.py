@@ -48,6 +48,32 @@ def test_ingest_nests_ordered_histories_and_a_rerun_replaces_both_outputs(spark,
     assert tuples(rejects.select("line_no", "raw")) == [(10, "A3,SHIPPED,2026-03-01 09:00")]
 
 
+def test_files_are_ordered_by_their_real_names_and_hidden_ones_are_reported(spark, tmp_path):
+    files = {"sales.csv": "A,first", "sales[1].csv": "A,later", "a b.csv": "B,first", "a!+.csv": "B,later"}
+    files |= dict.fromkeys(["_late.csv", "sub/.late.csv", "_SUCCESS"], "C,hidden")
+    for name, sale in files.items():
+        delivery.write(tmp_path / "sales" / name, f"header\n{sale},tea,1,PEN\n")
+    ingest.ingest(spark, str(tmp_path / "sales"), delivery.write(tmp_path / "none.csv", "header\n"), str(tmp_path))
+
+    assert unordered(ingest.read_silver(spark, str(tmp_path)).select("id", "store")) == [("A", "first"), ("B", "first")]
+    unread = [f"sales,{ingest.UNREAD_FILE},file:{tmp_path}/sales/{name}" for name in ("_late.csv", "sub/.late.csv")]
+    assert audit_lines(tmp_path) == unread
+
+
+def test_an_audit_lists_the_rejects_and_loads_nothing(spark, tmp_path):
+    ingest.audit(spark, *delivery.write_files(tmp_path)[:2], str(tmp_path))
+    assert audit_lines(tmp_path) == delivery.AUDIT_LINES and not (tmp_path / "silver").exists()
+
+
+def test_a_sale_with_a_flood_of_statuses_is_named_before_silver_is_written(spark, tmp_path, as_if_large, configure):
+    configure({"spark.tillbook.longestHistory": 50})
+    sales, statuses, _ = delivery.write_files(tmp_path)
+    delivery.write(tmp_path / "statuses.csv", delivery.STATUSES + "A6,PENDING,2026-03-02\n" * 51)
+    with pytest.raises(ValueError, match="Sale A6 has 51 statuses"):
+        ingest.ingest(spark, sales, statuses, str(tmp_path))
+    assert not (tmp_path / "silver").exists()
+
+
 def test_the_daily_load_retries_a_stage_and_keeps_gold_when_a_data_test_fails(spark, tmp_path, monkeypatch):
     sales, statuses, rates = delivery.write_files(tmp_path)
     warehouse, load_landing, attempts = Warehouse.private(spark), marts.load_landing, []
@@ -64,7 +90,7 @@ def test_the_daily_load_retries_a_stage_and_keeps_gold_when_a_data_test_fails(sp
     assert len(attempts) == 2
     assert tuples(load.gold) == delivery.GOLD
     assert tuples(marts.build_sales_metrics(warehouse)) == delivery.LOCAL_REVENUE
-    assert tuples(spark.sql("SELECT transaction_id FROM int_sales_enriched WHERE is_refunded")) == [("A2",)]
+    assert tuples(warehouse.table(marts.ENRICHED).where("is_refunded").select("transaction_id")) == [("A2",)]
     assert load.tests.report.count() == 18 and not load.tests.passed
     assert tuples(load.tests.report.where("NOT passed")) == [("fct_sales", "sale_date", "not_null", 1, False)]
 

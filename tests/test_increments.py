@@ -5,11 +5,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DEFINITIONS, differences, run_sql, tuples, unordered
-from tillbook.plans import archive
-from tillbook.plans.refresh import GoldTable
-from tillbook.plans.upsert import merge_feeds
+from tests.support import DEFINITIONS, differences, frame, run_sql, tuples, unordered
+from tillbook import schemas
+from tillbook.operators.validation import LOGS, SALES, check_feed
+from tillbook.plans import archive, backfill
+from tillbook.plans.refresh import RefreshedGold
+from tillbook.plans.star import StarSchema
+from tillbook.plans.upsert import latest_merge, merge_feeds
 from tillbook.sources.tables import read_table, read_tables
+from tillbook.sources.versioned import KeyedTable
 
 
 @pytest.fixture(scope="module")
@@ -37,37 +41,99 @@ def test_a_merge_accounts_for_every_record(merged, awkward_dir):
     assert all(dates == sorted(dates) for (dates,) in tuples(merged.silver.select("status_history.date")))
 
 
-def test_merging_again_changes_nothing(inputs, merged, tmp_path, as_if_large):
-    again = merge_feeds(merged.silver, *inputs[1:], str(tmp_path), "later", merged.waiting)
-    assert unordered(again.silver) == unordered(merged.silver.withColumn("change", F.lit("unchanged")))
-    assert unordered(again.waiting) == unordered(merged.waiting)
+def test_merging_again_in_place_changes_nothing_even_after_a_crash(spark, inputs, tmp_path, as_if_large):
+    first = merge_feeds(*inputs, str(tmp_path), "1")
+    silver, waiting = unordered(first.silver.withColumn("change", F.lit("unchanged"))), unordered(first.waiting)
+    outage = F.when(F.col("id") == silver[-1][0], F.raise_error("made-up outage")).otherwise(F.col("store"))
+    with pytest.raises(Exception, match="made-up outage"):
+        merge_feeds(first.silver.withColumn("store", outage), *inputs[1:], str(tmp_path), "2", first.waiting)
+
+    survivor = latest_merge(spark, str(tmp_path))
+    assert survivor.folder == first.folder
+    again = merge_feeds(survivor.silver, *inputs[1:], str(tmp_path), "2", survivor.waiting)
+    assert (unordered(again.silver), unordered(again.waiting)) == (silver, waiting)
 
 
 def test_statuses_wait_for_a_sale_that_comes_with_the_next_merge(spark, awkward_dir, inputs, merged, tmp_path):
     stored, sales, statuses = inputs
-    gold = GoldTable(str(tmp_path / "gold"), read_table(spark, awkward_dir, "ref_exchange_rates"))
-    gold.build(stored)
-    waiting = None
-    for batch_id, feeds in {"1": (sales.limit(0), statuses), "2": (sales, statuses.limit(0))}.items():
-        gold.refresh(stored, *feeds, batch_id, waiting)
-        merge = merge_feeds(stored, *feeds, str(tmp_path / batch_id), batch_id, waiting)
-        stored, waiting = merge.silver, merge.waiting
-
-    assert unordered(stored.drop("metadata", "change")) == unordered(merged.silver.drop("metadata", "change"))
-    assert not differences(gold.read().toArrow(), run_sql(DEFINITIONS["gold_incremental_refresh"], awkward_dir))
+    early = merge_feeds(stored, sales.limit(0), statuses, str(tmp_path), "1")
+    late = merge_feeds(early.silver, sales, statuses.limit(0), str(tmp_path), "2", early.waiting)
+    assert unordered(late.silver.drop("metadata", "change")) == unordered(merged.silver.drop("metadata", "change"))
 
+    gold = RefreshedGold(str(tmp_path / "gold"), read_table(spark, awkward_dir, "ref_exchange_rates"))
+    gold.build(early.silver, early.waiting)
+    gold.refresh(sales, statuses.limit(0), "2")
+    assert not differences(gold.read().toArrow(), run_sql(DEFINITIONS["gold_incremental_refresh"], awkward_dir))
 
-def test_a_refresh_writes_only_affected_groups_and_a_second_one_none(spark, awkward_dir, inputs, merged, tmp_path):
-    gold = GoldTable(str(tmp_path), read_table(spark, awkward_dir, "ref_exchange_rates"))
-    gold.build(inputs[0])
-    gold.refresh(*inputs, "1")
-    refreshed = unordered(gold.read())
-    gold.refresh(*inputs, "1")
-    gold.refresh(merged.silver, *inputs[1:], "2")
 
-    assert unordered(gold.read()) == refreshed
-    written = [gold.table.changes.read_versions([version]).count() for version in (1, 2)]
-    assert 0 < written[0] < len(refreshed) / 2 and written[1] == 0
+def test_the_same_feeds_under_a_new_batch_id_write_no_group(spark, awkward_dir, inputs, tmp_path, monkeypatch):
+    def reopened() -> RefreshedGold:
+        return RefreshedGold(str(tmp_path), read_table(spark, awkward_dir, "ref_exchange_rates"))
+
+    def stop(*arguments):
+        raise OSError("made-up outage between the facts and the groups")
+
+    reopened().build(inputs[0])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(RefreshedGold, "revise", stop)
+        reopened().refresh(*inputs[1:], "1")
+    for batch_id in ("2", "2", "3"):
+        (gold := reopened()).refresh(*inputs[1:], batch_id)
+
+    rebuilt = run_sql(DEFINITIONS["gold_incremental_refresh"], awkward_dir)
+    assert not differences(gold.read().toArrow(), rebuilt)
+    first, *later = (gold.table.changes.read_versions([version]).count() for version in (1, 2, 3))
+    assert 0 < first < len(rebuilt) / 2 and later == [0, 0]
+
+
+def test_a_backfill_accounts_for_every_landed_row_and_can_be_repeated(spark, awkward_dir, inputs, tmp_path):
+    def landed(key: str | None, amount: int, currency: str, history: str | None) -> tuple:
+        return key, None, f'{{"raw_amount": {amount}, "currency": "{currency}"}}', history, None
+
+    created = '[{"status": "CREATED", "date": "2025-06-01"}]'
+    rows = [landed("L1", 5, "PEN", "[{"), landed("L1", 9, "USD", created), landed(" ", 1, "PEN", "[]")]
+    landing = frame(spark, [*rows, landed("L2", 0, "CLP", None)], schemas.LANDING)
+    first = backfill.backfill(inputs[0], landing, str(tmp_path), "7")
+
+    added = first.silver.where("change = 'inserted'")
+    assert tuples(added.select("id", "store", "financials.*", "status_history.status", "metadata.batch_id")) == [
+        ("L1", "", 5.0, "PEN", ["CREATED"], "7")
+    ]
+    assert unordered(first.quarantine.select("reason", F.get_json_object("raw", "$.id"))) == [
+        ("Financial anomaly: no amount above 0", "L2"),
+        ("Invalid currency: USD", "L1"),
+        ("Missing required field: transaction_id", " "),
+    ]
+    unreadable = spark.read.parquet(f"{first.folder}/{backfill.UNREADABLE_HISTORIES}")
+    assert unordered(unreadable.select("transaction_id")) == [("L1",), ("L2",)]
+    again = backfill.backfill(first.silver, landing, str(tmp_path), "8")
+    assert unordered(again.silver.drop("change")) == unordered(first.silver.drop("change"))
+
+
+def test_a_stopped_or_repeated_star_load_gives_the_same_keys(spark, awkward_dir, tmp_path, monkeypatch):
+    def load(load_no: int, sales: list[tuple], created: list[tuple]) -> StarSchema:
+        star = StarSchema(str(tmp_path), read_table(spark, awkward_dir, "ref_exchange_rates"))
+        sales = frame(spark, [(number, None, *sale, "5", "PEN") for number, sale in enumerate(sales)], schemas.SALES_FEED)
+        statuses = frame(spark, [(0, None, key, "CREATED", day) for key, day in created], schemas.STATUS_FEED)
+        star.load(load_no, check_feed(sales, SALES), check_feed(statuses, LOGS), ["record_id"])
+        return star
+
+    def stop(*arguments):
+        raise OSError("made-up outage between the dimensions and the facts")
+
+    load(1, [("A", "TACNA", "tea"), ("B", "LIMA", "tea"), ("X", "NONE", "")], [("A", "2026-03-05"), ("C", "2026-03-06")])
+    second = [("C", "CUSCO", "oil"), ("A", "OTHER", "salt")], [("A", "2026-03-01"), ("B", "never")]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        load(2, *second)
+    load(2, *second)
+    star = load(2, *second)
+    assert unordered(star.sales().withColumn("sale_date", F.day("sale_date")).drop("currency", "amount_usd")) == [
+        ("A", 1, 2, "TACNA", 1, "tea", 1),
+        ("B", 1, 1, "LIMA", 1, "tea", None),
+        ("C", 2, 3, "CUSCO", 2, "oil", 6),
+    ]
+    assert unordered(star.quarantine.read().select("source")) == [("logs",), ("sales",)]
 
 
 def test_rewriting_a_month_of_the_archive_leaves_the_others_alone(spark, inputs, tmp_path):

@@ -1,19 +1,19 @@
 """The shapes of the query plans that matter on large data."""
 
 import re
-from datetime import datetime
 
 import pytest
 
 from tests.support import frame, tuples
 from tillbook.catalog import QUERIES
 from tillbook.operators import facts, kpis
-from tillbook.operators.silver import build_silver, stamp
-from tillbook.operators.validation import valid
+from tillbook.operators.silver import build_silver, gather_news, merge_news, stamp
+from tillbook.operators.validation import feed_statuses, sales_records, valid
 from tillbook.plans.ingest import CheckedDrop
-from tillbook.schemas import RECORD
+from tillbook.plans.upsert import merge_feeds
+from tillbook.sources.storage import write_table
 from tillbook.sources.tables import read_tables
-from tillbook.sources.versioned import DistinctLog
+from tillbook.sources.versioned import DailyLog
 
 
 @pytest.fixture
@@ -61,10 +61,18 @@ def test_filters_reach_the_scan_and_rankings_are_cut_before_the_shuffle(spark, a
     assert re.search(r"WindowGroupLimit .*, 5, Partial", text)
 
 
-def test_a_distinct_log_reads_only_the_days_of_a_batch(spark, tmp_path, plan):
-    log = DistinctLog(spark, str(tmp_path), RECORD, ["record_id"], "received_at")
-    old, redelivered, new = ((day, datetime(2026, 1, day)) for day in (1, 2, 9))
-    log.append_new(0, frame(spark, [old, redelivered], RECORD))
-    appended = log.append_new(1, frame(spark, [redelivered, new, new], RECORD))
-    assert tuples(appended.drop("day")) == [new]
-    assert "EqualTo(day,2026-01-09)" in plan(log.read_near(appended, before=1))
+def test_a_daily_log_opens_only_the_days_near_a_batch(spark, tmp_path):
+    log = DailyLog(spark, str(tmp_path), "note string")
+    for version, days in enumerate([[1, 2, 9], [4, 20], [3]]):
+        log.append(version, frame(spark, [("a", day) for day in days], "note string, day int"))
+    near = log.read_near(2, margin=1)
+    assert sorted(tuples(near)) == [("a", 2), ("a", 4)]
+    assert {file.split("/")[-2] for file in near.inputFiles()} == {"day=2", "day=3", "day=4"}
+
+
+def test_a_merge_scans_merged_silver_once_and_does_not_shuffle_it(spark, awkward_dir, tmp_path, plan, as_if_large):
+    stored, sales, statuses = read_tables(spark, awkward_dir, "silver_sales", "sales_feed", "status_feed")
+    merged = merge_feeds(stored, sales.limit(0), statuses.limit(0), str(tmp_path), "1").silver.drop("change")
+    news = write_table(gather_news(sales_records(sales), feed_statuses(statuses)), str(tmp_path / "news"))
+    text = plan(merge_news(merged, news, stamp("2")))
+    assert text.count("FileScan") == 2 and shuffles(text) == 1 and "Bucketed: true" in text

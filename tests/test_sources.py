@@ -45,7 +45,7 @@ def test_a_log_takes_each_version_once_and_ignores_an_unfinished_write(spark, tm
 
 def test_a_keyed_table_reads_the_same_before_and_after_a_snapshot(spark, tmp_path):
     schema = "key string, value bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], first_snapshot=2)
     batches = [{"a": 1, "b": 2, None: 3}, {"a": 0, None: 4}, {"a": 5, "b": 0}, {}, {None: 0, "c": 6}]
     expected = {}
     for version, batch in enumerate(batches):

@@ -1,21 +1,29 @@
 """The streams give the batch result however their input is ordered, cut up and interrupted."""
 
 import itertools
+import os
+import shutil
+from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward, delivery
-from tests.support import DEFINITIONS, differences, run_sql, tuples, unordered
+from tests.support import DEFINITIONS, arrow_table, differences, run_sql, tuples, unordered
+from tillbook import schemas
 from tillbook.catalog import STREAMS
-from tillbook.sources.tables import stream_table
+from tillbook.sources.tables import read_table, stream_table
 from tillbook.sources.text_files import stream_lines
 from tillbook.sources.versioned import BatchLog
-from tillbook.streaming import files, monitors
+from tillbook.streaming import files, joins, monitors, state
+from tillbook.streaming.job import StreamJob
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_after_a_crash_between_its_outputs(spark, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_after_a_crash_between_its_outputs(spark, tmp_path, monkeypatch, as_if_large, name):
+    monkeypatch.setattr(state, "MOST_VALUES", 4)
     tables, data_dir = awkward.tables(), tmp_path / "data"
     append, writes = BatchLog.append, itertools.count()
 
@@ -52,7 +60,7 @@ def test_text_files_build_silver_whichever_comes_first(spark, tmp_path, as_if_la
     job = catch_up()
     expected = [("A1", "LIMA", 3), ("A2", "LIMA", 4), ("A3", "", 1), ("A6", "SALTA", 0)]
     assert unordered(job.result().select("id", "store", "entries")) == expected
-    assert sorted(tuples(job.rejects().select("source", "line_no"))) == [
+    assert sorted(tuples(job.ingest.rejects().select("source", "line_no"))) == [
         ("logs", 10),
         *(("sales", number) for number in (6, 7, 8, 10)),
     ]
@@ -73,3 +81,76 @@ def test_untimely_records_go_to_the_side_output_once(spark, awkward_dir, tmp_pat
         WHERE received_at NOT BETWEEN status_date - INTERVAL 1 DAY AND status_date + INTERVAL 1 DAY
     """
     assert not differences(job.untimely.read().drop("timing").toArrow(), run_sql(untimely, awkward_dir))
+
+
+def test_invalid_records_are_quarantined_as_often_as_they_come(spark, awkward_dir, tmp_path, configure):
+    configure({"spark.tillbook.bytesPerTrigger": 1})
+    feeds = (stream_table(spark, awkward_dir, name) for name in ("sales_feed", "status_feed"))
+    job = joins.GoldUpsert(*feeds, read_table(spark, awkward_dir, "ref_exchange_rates"), str(tmp_path)).catch_up()
+    invalid = " UNION ALL ".join(
+        f"SELECT record_id, reason FROM ({DEFINITIONS[feed]}) WHERE reason IS NOT NULL"
+        for feed in ("checked_sales_feed", "checked_status_feed")
+    )
+    assert not differences(job.quarantine.read().select("record_id", "reason").toArrow(), run_sql(invalid, awkward_dir))
+    assert not differences(job.result().toArrow(), run_sql(DEFINITIONS["stream_gold_upsert"], awkward_dir))
+
+
+def write_day(folder: Path, day: int) -> None:
+    """A made-up day of fifty sales, whose last status arrives a day late."""
+    now, ids = datetime(2026, 1, 1 + day), range(50 * day, 50 * day + 50)
+    sales = [(f"T{number}", "LIMA", "tea", "5", "PEN") for number in ids]
+    delays = {"CREATED": 0, "PENDING": 0, "COMPLETED": 50}
+    statuses = [(f"T{number - late}", status, now.isoformat()) for number in ids for status, late in delays.items()]
+    for kind, records in {"sales": sales, "status": statuses}.items():
+        tables = {
+            f"{kind}_feed": [(1000 * day + number, now, *record) for number, record in enumerate(records)],
+            f"{kind}_csv_lines": [(str(day), number, None, ",".join(record)) for number, record in enumerate(records, 2)],
+        }
+        for name, rows in tables.items():
+            (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(rows, schemas.TABLES[name]), file := folder / f"{name}.parquet/{day}.parquet")
+            os.utime(file, (now.timestamp(), now.timestamp()))
+
+
+def records_read(spark, after_stage: int) -> tuple[int, int]:
+    """The records that Spark has read from files since a stage, and the latest stage."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+    stages = []
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > after_stage and len(stages) < 100:
+        stages.append(stage)
+    return sum(stage.inputRecords() for stage in stages), stages[0].stageId()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_status_dedup",
+        "stream_hourly_sales",
+        "stream_late_statuses",
+        "stream_retry_bursts",
+        "stream_sale_completion_join",
+        "stream_silver_upsert",
+        "stream_gold_upsert",
+    ],
+)
+def test_a_batch_does_not_read_more_as_the_past_grows(spark, awkward_dir, tmp_path, monkeypatch, configure, name):
+    configure({"spark.tillbook.bytesPerTrigger": 1, "spark.sql.shuffle.partitions": 1})
+    days = int(os.environ.get("TEST_STREAM_DAYS", "6"))
+    for day in range(days):
+        write_day(tmp_path, day)
+    shutil.copytree(f"{awkward_dir}/ref_exchange_rates.parquet", tmp_path / "ref_exchange_rates.parquet")
+    start, reads = StreamJob.start, [(0, -1)]
+
+    def start_counting(job: StreamJob, every: None = None):
+        write_batch = job.write_batch
+        job.write_batch = lambda *batch: (write_batch(*batch), reads.append(records_read(spark, reads[-1][1])))
+        return start(job, every)
+
+    monkeypatch.setattr(StreamJob, "start", start_counting)
+    STREAMS[name](spark, str(tmp_path))
+    _, _, *settled = (records for records, _ in reads[-days:])
+    # Gold gains one group a day, which a batch may read. Anything that grew with the records would add fifty or more.
+    assert len(reads) > days and 0 < settled[-1] <= settled[0] + 3 * len(settled), settled

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 
 from tillbook import catalog, schemas
 from tillbook.operators.silver import default_batch_id
-from tillbook.plans import archive, ingest, marts, upsert
+from tillbook.operators.validation import valid
+from tillbook.plans import archive, dictionary, ingest, marts, upsert
+from tillbook.plans.backfill import backfill
 from tillbook.plans.consolidation import Patience, consolidate
 from tillbook.plans.daily_batches import DailyBatches
 from tillbook.plans.data_tests import Verdict, run_data_tests
-from tillbook.plans.refresh import GoldTable
+from tillbook.plans.reconciliation import reconcile
+from tillbook.plans.refresh import RefreshedGold
 from tillbook.session import build_session
+from tillbook.sources.storage import materialize
 from tillbook.sources.warehouse import Warehouse
 
 DATA_TESTS_FAILED = 3
@@ -24,10 +28,10 @@ _ARGUMENTS = {
     "sales": {"help": "file, folder or pattern of the sales CSV files"},
     "statuses": {"help": "file, folder or pattern of the status CSV files"},
     "rates": {"help": "CSV file with the columns currency,rate_to_usd"},
-    "silver": {"help": "folder of a silver table"},
+    "silver": {"help": "folder of a silver table, or the output folder of a merge"},
     "sales_feed": {"help": "Parquet file or folder of sales records"},
     "status_feed": {"help": "Parquet file or folder of status records"},
-    "waiting": {"help": "the folder `waiting` of the merge before"},
+    "sql": {"help": "a Spark SQL query over the warehouse's tables and views"},
     "warehouse": {"help": "folder of the warehouse's tables"},
     "data": {"help": "folder of the input tables, each as NAME.parquet"},
     "output": {"help": "folder to write to"},
@@ -70,14 +74,14 @@ def _audit(sales: str, statuses: str, output: str) -> None:
 
 def _load(silver: str, warehouse: str) -> None:
     """Replace the warehouse's landing table by a silver table."""
-    marts.load_landing(_open(warehouse), silver)
+    marts.load_landing(_open(warehouse), _open_silver(silver)[0])
 
 
 def _build_gold(warehouse: str) -> None:
     """Rebuild both gold tables from the landing table."""
     opened = _open(warehouse)
-    marts.build_sales_fact(opened)
-    marts.build_sales_metrics(opened)
+    marts.stage_gold(opened)
+    marts.publish_gold(opened)
 
 
 def _test(warehouse: str) -> int:
@@ -85,6 +89,31 @@ def _test(warehouse: str) -> int:
     return _report(run_data_tests(_open(warehouse)))
 
 
+def _document(warehouse: str) -> None:
+    """Store descriptions with the warehouse's tables and views, and write its data dictionary."""
+    dictionary.document(_open(warehouse)).orderBy("relation", "position").show(100)
+
+
+def _sql(warehouse: str, sql: str) -> None:
+    """Print the first rows of a query over the warehouse."""
+    opened = _open(warehouse)
+    earlier = opened.spark.catalog.currentDatabase()
+    opened.spark.catalog.setCurrentDatabase(opened.database)
+    try:
+        opened.spark.sql(sql).show(truncate=False)
+    finally:
+        opened.spark.catalog.setCurrentDatabase(earlier)
+
+
+def _reconcile(sales: str, statuses: str, output: str, warehouse: str) -> int:
+    """Check a finished load for sales that were lost between its files, its silver and its gold."""
+    opened = _open(warehouse)
+    with ingest.checked_files(opened.spark, sales, statuses) as drop:
+        report = materialize(reconcile(valid(drop.sales), output, opened))
+    report.show()
+    return 0 if report.where("NOT balanced").isEmpty() else DATA_TESTS_FAILED
+
+
 def _daily_batches(sales: str, statuses: str, output: str, day: date | None = None) -> None:
     """Ingest every unfinished folder drop_date=YYYY-MM-DD as a batch of its own."""
     batches = DailyBatches(build_session(), sales, statuses, output)
@@ -95,38 +124,33 @@ def _daily_batches(sales: str, statuses: str, output: str, day: date | None = No
     batches.finished().orderBy("batch_id", ascending=False).show()
 
 
-def _merge(
-    silver: str, sales_feed: str, status_feed: str, output: str, batch_id: str | None = None, waiting: str | None = None
-) -> None:
-    """Merge the two feeds into the next generation of silver."""
-    inputs = _merge_inputs(silver, sales_feed, status_feed)
-    upsert.merge_feeds(*inputs, output, batch_id or default_batch_id(), waiting and _read(waiting, schemas.EVENTS))
+def _merge(silver: str, sales_feed: str, status_feed: str, output: str, batch_id: str | None = None) -> None:
+    """Merge the two feeds into the next generation of silver. The output may be the folder that is read."""
+    stored, waiting = _open_silver(silver)
+    upsert.merge_feeds(stored, *_feeds(sales_feed, status_feed), output, batch_id or default_batch_id(), waiting)
 
 
-def _refresh_gold(
-    silver: str,
-    sales_feed: str,
-    status_feed: str,
-    warehouse: str,
-    output: str,
-    batch_id: str,
-    waiting: str | None = None,
-) -> None:
-    """Revise the gold groups that the same merge affects. The first run builds the table from silver."""
-    stored, *feeds = _merge_inputs(silver, sales_feed, status_feed)
-    gold = GoldTable(output, _open(warehouse).table(marts.RATES))
+def _backfill(silver: str, warehouse: str, output: str, batch_id: str | None = None) -> None:
+    """Add the sales that only the warehouse's landing table has to the next generation of silver."""
+    stored, waiting = _open_silver(silver)
+    backfill(stored, _open(warehouse).table(marts.LANDING), output, batch_id or default_batch_id(), waiting)
+
+
+def _refresh_gold(silver: str, sales_feed: str, status_feed: str, warehouse: str, output: str, batch_id: str) -> None:
+    """Revise the gold groups that the same merge affects. Only the first run reads silver, to build the table."""
+    gold = RefreshedGold(output, _open(warehouse).table(marts.RATES))
     if not gold.is_built():
-        gold.build(stored)
-    gold.refresh(stored, *feeds, batch_id, waiting and _read(waiting, schemas.EVENTS))
+        gold.build(*_open_silver(silver))
+    gold.refresh(*_feeds(sales_feed, status_feed), batch_id)
     gold.restatements(int(batch_id)).show()
 
 
 def _archive(silver: str, output: str, month: str | None = None) -> None:
     """Rewrite silver into folders by sale month and currency."""
     if month:
-        archive.rewrite_month(_read(silver, schemas.SILVER), output, month)
+        archive.rewrite_month(_open_silver(silver)[0], output, month)
     else:
-        archive.write_archive(_read(silver, schemas.SILVER), output)
+        archive.write_archive(_open_silver(silver)[0], output)
 
 
 def _list() -> None:
@@ -157,8 +181,12 @@ _COMMANDS = {
     "load": _load,
     "build-gold": _build_gold,
     "test": _test,
+    "document": _document,
+    "sql": _sql,
+    "reconcile": _reconcile,
     "daily-batches": _daily_batches,
     "merge": _merge,
+    "backfill": _backfill,
     "refresh-gold": _refresh_gold,
     "archive": _archive,
     "list": _list,
@@ -175,8 +203,14 @@ def _read(path: str, schema: str) -> DataFrame:
     return build_session().read.schema(schema).parquet(path)
 
 
-def _merge_inputs(silver: str, sales_feed: str, status_feed: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return _read(silver, schemas.SILVER), _read(sales_feed, schemas.SALES_FEED), _read(status_feed, schemas.STATUS_FEED)
+def _open_silver(path: str) -> tuple[DataFrame, DataFrame | None]:
+    """A plain silver table, or the latest generation in a merge's output with the statuses that wait there."""
+    merge = upsert.latest_merge(build_session(), path)
+    return (merge.silver.drop("change"), merge.waiting) if merge else (_read(path, schemas.SILVER), None)
+
+
+def _feeds(sales_feed: str, status_feed: str) -> tuple[DataFrame, DataFrame]:
+    return _read(sales_feed, schemas.SALES_FEED), _read(status_feed, schemas.STATUS_FEED)
 
 
 def _report(tests: Verdict) -> int:

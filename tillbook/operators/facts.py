@@ -13,10 +13,11 @@ from tillbook.functions import times
 from tillbook.operators.silver import flat_sales
 from tillbook.operators.validation import first_sent
 
-SCHEMA = """
-    transaction_id string, sale struct<record_id: bigint, store_id: string, currency: string, raw_amount: double>,
-    created_at timestamp_ntz, completed_at timestamp_ntz, is_refunded boolean
-"""
+FACTS = """struct<
+    sale: struct<record_id: bigint, store_id: string, currency: string, raw_amount: double>,
+    created_at: timestamp_ntz, completed_at: timestamp_ntz, is_refunded: boolean
+>"""
+CHANGES = f"transaction_id string, before {FACTS}, after {FACTS}"
 
 _LIFECYCLE = ("created_at", "completed_at", "is_refunded")
 
@@ -28,39 +29,47 @@ def from_silver(silver: DataFrame) -> DataFrame:
     return flat_sales(silver).select(F.col("id").alias("transaction_id"), sale.alias("sale"), *_LIFECYCLE)
 
 
+def sent_sale() -> Column:
+    return F.struct("record_id", "store_id", "currency", F.col("amount").alias("raw_amount"))
+
+
+def lifecycle_totals() -> list[Column]:
+    """The aggregates that boil a transaction's valid status records down to its lifecycle."""
+    status = F.col("status_name")
+    return [
+        F.min(F.when(status == "CREATED", F.col("status_date"))).alias("created_at"),
+        F.min(F.when(status == "COMPLETED", F.col("status_date"))).alias("completed_at"),
+        F.bool_or(status.eqNullSafe("REFUNDED")).alias("is_refunded"),
+    ]
+
+
+def lifecycles(statuses: DataFrame) -> DataFrame:
+    return statuses.where(F.col("status_name") != "PENDING").groupBy("transaction_id").agg(*lifecycle_totals())
+
+
 def from_records(sales: DataFrame, statuses: DataFrame) -> DataFrame:
     """The facts in valid feed records. A transaction's `sale` is its first sales record, null if it has none."""
-    sale = F.struct("record_id", "store_id", "currency", F.col("amount").alias("raw_amount"))
-    sent = first_sent(sales, "store_id", "currency", "amount").select("transaction_id", sale.alias("sale"))
-    status = F.col("status_name")
-    lifecycles = (
-        statuses.where(status != "PENDING")
-        .groupBy("transaction_id")
-        .agg(
-            F.min(F.when(status == "CREATED", F.col("status_date"))).alias("created_at"),
-            F.min(F.when(status == "COMPLETED", F.col("status_date"))).alias("completed_at"),
-            F.bool_or(status == "REFUNDED").alias("is_refunded"),
-        )
-    )
-    return sent.join(lifecycles, "transaction_id", "full").fillna(False, "is_refunded")
+    sent = first_sent(sales, "store_id", "currency", "amount").select("transaction_id", sent_sale().alias("sale"))
+    return sent.join(lifecycles(statuses), "transaction_id", "full").fillna(False, "is_refunded")
+
 
+def packed() -> Column:
+    return F.struct("sale", *_LIFECYCLE)
 
-def changes(known: DataFrame, news: DataFrame, choose_sale: Callable[[Column, Column], Column]) -> DataFrame:
-    """The transactions whose `known` facts the `news` alter, with their facts `before` and `after`.
 
-    `choose_sale` decides between the new sale and the known one: `F.least` keeps the lower record id,
-    and `F.coalesce` takes the new sale as a correction.
-    """
+def as_new(known: DataFrame) -> DataFrame:
+    """Facts as the `CHANGES` of transactions of which nothing was known before."""
+    return known.select("transaction_id", F.lit(None).cast(FACTS).alias("before"), packed().alias("after"))
 
-    def packed(facts: DataFrame, name: str) -> DataFrame:
-        return facts.select("transaction_id", F.struct("sale", *_LIFECYCLE).alias(name))
 
+def changes(known: DataFrame, news: DataFrame) -> DataFrame:
+    """The transactions whose `known` facts the `news` alter, `before` and `after`. A new sale corrects the known one."""
     new, before = F.col("new"), F.col("before")
-    combiners = {"sale": choose_sale, "created_at": F.least, "completed_at": F.least, "is_refunded": F.greatest}
+    combiners = {"sale": F.coalesce, "created_at": F.least, "completed_at": F.least, "is_refunded": F.greatest}
     after = F.struct(*(combine(new[name], before[name]).alias(name) for name, combine in combiners.items()))
     return (
-        packed(news, "new")
-        .join(packed(known, "before"), "transaction_id", "left")
+        news.select("transaction_id", packed().alias("new"))
+        .join(known.select("transaction_id", packed().alias("before")), "transaction_id", "left")
         .select("transaction_id", before, after.alias("after"))
         .where(~F.col("after").eqNullSafe(before))
     )

@@ -1,48 +1,23 @@
-"""Finding the rows of a large table that a batch of keys mentions, without shuffling the whole table."""
+"""Finding the rows of a large table that a batch of keys mentions. Keys are measured before a broadcast."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import sizes, skew
 
-_KEYS_PER_WORD = 4
-_BYTES_PER_WORD = 32
-
-
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` into those that may agree with a row of `keys`, and those that surely do not.
-
-    The keys are broadcast as a Bloom filter in which each sets three bits of one 64-bit word (Putze,
-    Sanders and Singler, 2007). About one in a hundred other rows gets through. The filter never grows
-    beyond the broadcast limit; with more than eight million keys it just lets more rows through.
-    """
-    words = sizes.broadcast_limit(keys) // _BYTES_PER_WORD
-    if not sizes.is_tiny(keys):
-        words = min(words, keys.count() // _KEYS_PER_WORD)
-    code = skew.fingerprint(keys.columns).alias("code")
-    word = F.pmod(F.shiftright("code", 18), F.lit(max(words, 1)))
-    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(code, {used}) & 63))" for used in (0, 6, 12)))
-    bloom = keys.select(code).groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    marked = rows.select("*", code).join(F.broadcast(bloom), word == F.col("word"), "left")
-    may_match = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
-    return marked.where(may_match).select(rows.columns), marked.where(~may_match).select(rows.columns)
-
 
 def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that agree with a row of `keys` in all of its columns; nulls match each other."""
-    if sizes.fits_broadcast(keys):
+    if sizes.fits_broadcast(keys) or sizes.fits_broadcast(keys := keys.distinct()):
         return _filter_by(rows, F.broadcast(keys), "left_semi")
-    candidates, _ = sift(rows, keys)
-    candidates, keys = skew.salt(candidates, keys.distinct(), keys.columns, skew.hot_keys(rows, keys.columns))
-    return _filter_by(candidates, keys, "left_semi").select(rows.columns)
+    spread, copied = skew.salt(rows, keys, keys.columns, skew.hot_keys(rows, keys.columns))
+    return _filter_by(spread, copied.hint("merge"), "left_semi").select(rows.columns)
 
 
 def drop_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The `rows` that `keep_matching` leaves out, where no two of them have the same key."""
-    if sizes.fits_broadcast(keys):
-        return _filter_by(rows, F.broadcast(keys), "left_anti")
-    candidates, others = sift(rows, keys)
-    return _filter_by(candidates, keys.distinct(), "left_anti").unionByName(others)
+    listed = F.broadcast(keys) if sizes.fits_broadcast(keys) else keys.distinct().hint("merge")
+    return _filter_by(rows, listed, "left_anti")
 
 
 def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

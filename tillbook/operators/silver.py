@@ -12,6 +12,8 @@ from tillbook.operators.rates import with_usd
 from tillbook.operators.skew import split_off_hot_orphans
 from tillbook.operators.validation import first_filed, first_sent
 
+_LONGEST_HISTORY = ("spark.tillbook.longestHistory", "5000000")
+
 
 def default_batch_id() -> str:
     return f"{times.utc_now():%Y%m%d%H%M%S}"
@@ -45,11 +47,18 @@ def build_silver(sales: DataFrame, statuses: DataFrame, metadata: Column, scope:
     keys = [*scope, "transaction_id"]
     kept = first_filed(sales.select(*keys, "file_name", "line_no", "store_id", "amount", "currency"), scope)
     entries, _, skewed = split_off_hot_orphans(_packed(statuses, *keys), sales, keys)
-    if not skewed:
+    if skewed:
+        refuse_overlong_histories(entries, keys)
+    else:
         # Starting the lists on the map side takes another sort, which only pays if a history is very long.
         entries = entries.repartition(*keys)
     histories = entries.groupBy(*keys).agg(F.collect_list("entry").alias("entries"))
-    return kept.join(histories, keys, "left").select(
+    return nest(kept.join(histories, keys, "left"), metadata, scope)
+
+
+def nest(sales: DataFrame, metadata: Column, scope: Sequence[str] = ()) -> DataFrame:
+    """Silver records from one row per sale, with its packed `entries` in any order, or null."""
+    return sales.select(
         F.col("transaction_id").alias("id"),
         F.col("store_id").alias("store"),
         _financials().alias("financials"),
@@ -59,6 +68,13 @@ def build_silver(sales: DataFrame, statuses: DataFrame, metadata: Column, scope:
     )
 
 
+def refuse_overlong_histories(statuses: DataFrame, keys: Sequence[str]) -> None:
+    """A history must fit into one row. Name the sale that has too many statuses, rather than run out of memory."""
+    most = int(statuses.sparkSession.conf.get(*_LONGEST_HISTORY))
+    if found := statuses.groupBy(*keys).count().where(F.col("count") > most).first():
+        raise ValueError(f"Sale {found.transaction_id} has {found['count']} statuses; {_LONGEST_HISTORY[0]} is {most}")
+
+
 def gather_news(sales: DataFrame, statuses: DataFrame) -> DataFrame:
     """What valid feed records say of each `id`: its first sale as `sent`, and its packed `entries`, or nulls."""
     sent = first_sent(sales, "store_id", "amount", "currency").select(
@@ -72,6 +88,7 @@ def merge_news(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFram
     """Every stored or sent sale after the `news`, with its `change`. Only changed records get the new `metadata`.
 
     A sent sale replaces store and financials. A status joins a history once, unless it is already there.
+    The statuses of an id without any sale come as a record whose `financials` are null.
     """
     sent, known, added = F.col("sent"), F.col("known"), F.col("added")
     is_new, extended = F.col("financials").isNull(), F.array_size(added) > 0
@@ -79,7 +96,6 @@ def merge_news(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFram
     extended_history = F.when(extended, history.unpack_sorted(F.concat(known, added)))
     return (
         stored.join(news, "id", "full")
-        .where(~is_new | sent.isNotNull())
         .withColumn("known", F.when(F.col("entries").isNotNull(), _or_none(history.pack_all(F.col("status_history")))))
         .withColumn("added", F.array_except("entries", known))
         .withColumn("change", F.when(is_new, "inserted").when(corrected | extended, "updated").otherwise("unchanged"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillbook.operators.silver import default_batch_id
 from tillbook.plans import marts
 from tillbook.plans.data_tests import Verdict, run_data_tests
-from tillbook.plans.ingest import ingest, silver_path
+from tillbook.plans.ingest import ingest, read_silver, silver_path
 from tillbook.sources import storage
 from tillbook.sources.warehouse import Warehouse
 
@@ -47,6 +47,12 @@ class Consolidation:
     tests: Verdict
 
 
+def build_tested_gold(warehouse: Warehouse) -> tuple[DataFrame, Verdict]:
+    """Build the gold KPIs and run the data tests, parsing the landing table once for both."""
+    enriched = storage.materialize(marts.enriched_sales(warehouse))
+    return marts.build_sales_fact(warehouse, enriched), run_data_tests(warehouse, enriched)
+
+
 def consolidate(
     warehouse: Warehouse,
     sales_path: str,
@@ -67,9 +73,8 @@ def consolidate(
 
     patience.attempt(ingest, spark, sales_path, status_path, output, batch_id)
     patience.attempt(storage.await_complete, spark, silver, patience.silver_timeout, patience.silver_poll)
-    patience.attempt(marts.load_landing, warehouse, silver)
-    gold = patience.attempt(marts.build_sales_fact, warehouse)
-    tests = patience.attempt(run_data_tests, warehouse)
+    patience.attempt(marts.load_landing, warehouse, read_silver(spark, output))
+    gold, tests = patience.attempt(build_tested_gold, warehouse)
 
     if not tests.passed:
         _log.warning("Batch %s was loaded, but some data tests failed", batch_id)

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from tillbook.operators.validation import LOGS, SALES, Source, check_lines, skip
 from tillbook.session import concurrently
 from tillbook.sources import storage, text_files
 
+UNREAD_FILE = "Unread file: its name starts with an underscore or a dot"
+
 
 @dataclass(frozen=True)
 class CheckedDrop:
@@ -45,11 +48,21 @@ def checked_files(
     """Read and check the CSV files once, for all the outputs that are written inside the `with` block.
 
     The `unused` fields are checked but not kept. `per_file` adds columns that follow from the `file_name`.
+    A file that Spark takes for hidden is not read, but rejected as a whole, under line number 0.
     """
 
     def read(path: str | list[str], source: Source, folder: str) -> DataFrame:
         checked = check_lines(text_files.scan_lines(spark, path), source).drop(*unused)
-        return skip_headers(text_files.number_lines(checked, f"{folder}/{source.name}", **per_file))
+        lines, hidden = concurrently(
+            spark,
+            lambda: skip_headers(text_files.number_lines(checked, f"{folder}/{source.name}", **per_file)),
+            lambda: text_files.hidden_files(spark, path),
+        )
+        if not hidden:
+            return lines
+        unread = {"line_no": F.lit(0), "source": F.lit(source.name), "reason": F.lit(UNREAD_FILE), "raw": F.lit("")}
+        notices = spark.createDataFrame(pa.table({"file_name": hidden})).withColumns(unread | per_file)
+        return lines.unionByName(notices, allowMissingColumns=True)
 
     with storage.scratch_folder(spark) as scratch:
         readers = partial(read, sales_path, SALES, scratch), partial(read, status_path, LOGS, scratch)
@@ -89,8 +102,8 @@ def with_audit_line(rejects: DataFrame) -> DataFrame:
     about_whole_line = (F.col("reason") == validation.UNPARSED) | F.col("reason").startswith(
         validation.MISSING_FIELD.format("")
     )
-    evidence = F.when(about_whole_line, F.col("raw")).otherwise("")
-    return rejects.withColumn("audit_line", F.concat_ws(",", "source", "reason", evidence))
+    evidence = F.when(about_whole_line, F.col("raw")).when(F.col("reason") == UNREAD_FILE, F.col("file_name"))
+    return rejects.withColumn("audit_line", F.concat_ws(",", "source", "reason", evidence.otherwise("")))
 
 
 def silver_path(output: str) -> str:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillbook import schemas
 from tillbook.operators import facts, kpis, staging
 from tillbook.operators.sizes import use_all_cores
+from tillbook.plans import views
+from tillbook.session import concurrently
 from tillbook.sources.warehouse import Warehouse
 
 LANDING = "raw_sales"
@@ -16,10 +18,9 @@ SALES_FACT = "fct_sales"
 SALES_METRICS = "sales_metrics"
 
 
-def load_landing(warehouse: Warehouse, silver_path: str) -> DataFrame:
+def load_landing(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """Load silver into the landing table, with its nested columns as JSON text."""
-    silver = warehouse.spark.read.schema(schemas.SILVER).parquet(silver_path)
-    return warehouse.replace(LANDING, staging.to_landing(silver), compute_first=False)
+    return warehouse.replace(LANDING, staging.to_landing(silver))
 
 
 def seed_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
@@ -31,19 +32,25 @@ def seed_rates(warehouse: Warehouse, csv_path: str) -> DataFrame:
     return warehouse.replace(RATES, reader.csv(csv_path, schemas.RATES, mode="FAILFAST"))
 
 
-def create_views(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Offer the staged and the enriched sales as views of the session, and return both."""
-    staged = staging.stage_sales(use_all_cores(warehouse.table(LANDING)))
-    enriched = staging.enrich_sales(staged)
-    staged.createOrReplaceTempView(STAGED)
-    enriched.createOrReplaceTempView(ENRICHED)
-    return staged, enriched
+def create_views(warehouse: Warehouse) -> None:
+    """Store the staged and the enriched sales as views, which always show the current landing table."""
+    warehouse.define_view(STAGED, views.staged_sales("{{" + LANDING + "}}"))
+    warehouse.define_view(ENRICHED, views.enriched_sales("{{" + STAGED + "}}"))
 
 
-def build_sales_fact(warehouse: Warehouse) -> DataFrame:
-    """Write the KPIs per store, day and currency. They are returned newest and largest first."""
-    _, enriched = create_views(warehouse)
-    return _publish_sales_fact(warehouse, enriched)
+def enriched_sales(warehouse: Warehouse) -> DataFrame:
+    """The rows of the enriched view, in one scan. Materialize them if both gold and the data tests are to read them."""
+    return staging.enrich_sales(staging.stage_sales(use_all_cores(warehouse.table(LANDING))))
+
+
+def build_sales_fact(warehouse: Warehouse, enriched: DataFrame | None = None) -> DataFrame:
+    """Write the KPIs per store, day and currency, and the views behind them. Returns them newest and largest first."""
+    fact, _ = concurrently(
+        warehouse.spark,
+        lambda: _publish_sales_fact(warehouse, enriched_sales(warehouse) if enriched is None else enriched),
+        lambda: create_views(warehouse),
+    )
+    return fact
 
 
 def build_sales_fact_from_silver(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
@@ -58,5 +65,23 @@ def _publish_sales_fact(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
 
 def build_sales_metrics(warehouse: Warehouse) -> DataFrame:
     """Write the revenue in local money per store and currency. It is returned largest first."""
-    metrics = kpis.local_revenue(staging.stage_sales(warehouse.table(LANDING)))
-    return warehouse.replace(SALES_METRICS, metrics).orderBy(F.desc_nulls_first("total_revenue"))
+    return warehouse.replace(SALES_METRICS, _local_revenue(warehouse)).orderBy(F.desc_nulls_first("total_revenue"))
+
+
+def stage_gold(warehouse: Warehouse) -> None:
+    """Write both gold tables anew. Until `publish_gold`, readers go on seeing the old ones."""
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.stage(SALES_FACT, kpis.sales_kpis(enriched_sales(warehouse), warehouse.table(RATES))),
+        lambda: warehouse.stage(SALES_METRICS, _local_revenue(warehouse)),
+        lambda: create_views(warehouse),
+    )
+
+
+def publish_gold(warehouse: Warehouse) -> None:
+    for name in (SALES_FACT, SALES_METRICS):
+        warehouse.publish(name)
+
+
+def _local_revenue(warehouse: Warehouse) -> DataFrame:
+    return kpis.local_revenue(staging.stage_sales(warehouse.table(LANDING)))

@@ -4,16 +4,20 @@ Each function writes to a new place in the shared folder and returns its result
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import staging, validation
-from tillbook.plans import archive, data_tests, histories, marts, upsert
-from tillbook.plans.ingest import CheckedDrop
+from tillbook.operators.silver import default_batch_id
+from tillbook.plans import archive, backfill, data_tests, dictionary, histories, marts, upsert
+from tillbook.plans.consolidation import build_tested_gold
+from tillbook.plans.ingest import CheckedDrop, silver_path
 from tillbook.plans.reconciliation import reconcile
-from tillbook.plans.refresh import GoldTable
+from tillbook.plans.refresh import RefreshedGold
 from tillbook.plans.replay import replay_rejects
+from tillbook.plans.star import StarSchema
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize, new_folder, write_table
-from tillbook.sources.tables import read_table, read_tables, table_path, warehouse_over
+from tillbook.sources.tables import read_table, read_tables, warehouse_over
 from tillbook.sources.warehouse import Warehouse
 
 FEED_BATCH_ID = "20260202000000"
@@ -21,7 +25,7 @@ FEED_BATCH_ID = "20260202000000"
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver into a landing table, and show its JSON text beside what that text reads back as."""
-    landing = marts.load_landing(Warehouse.private(spark), table_path(data_dir, "silver_sales"))
+    landing = marts.load_landing(Warehouse.private(spark), read_table(spark, data_dir, "silver_sales"))
     return staging.describe_landing(landing)
 
 
@@ -43,9 +47,8 @@ def sales_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_tests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, run all data tests and return the failures of each."""
-    warehouse = warehouse_over(spark, data_dir, marts.LANDING, marts.RATES)
-    marts.build_sales_fact(warehouse)
-    return data_tests.run_data_tests(warehouse).report
+    _, tests = build_tested_gold(warehouse_over(spark, data_dir, marts.LANDING, marts.RATES))
+    return tests.report
 
 
 def dq_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +74,14 @@ def status_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivered lines through silver to gold, and set the three layers against each other."""
+    """Load the delivered lines through silver and the landing table to gold, and set the layers against each other."""
     lines = CheckedDrop.of_lines(*read_tables(spark, data_dir, "sales_csv_lines", "status_csv_lines"))
     sales, statuses = lines.sales.drop("sku", "raw"), lines.statuses.select("reason", *validation.LOGS.fields)
     drop = CheckedDrop(*concurrently(spark, lambda: materialize(sales), lambda: materialize(statuses)))
-    silver = write_table(drop.silver(), new_folder(spark, "silver"))
-    gold = marts.build_sales_fact_from_silver(warehouse_over(spark, data_dir, marts.RATES), silver)
-    return reconcile(validation.valid(drop.sales), silver, gold)
+    output, warehouse = new_folder(spark, "load"), warehouse_over(spark, data_dir, marts.RATES)
+    marts.load_landing(warehouse, write_table(drop.silver(), silver_path(output)))
+    marts.build_sales_fact(warehouse)
+    return reconcile(validation.valid(drop.sales), output, warehouse)
 
 
 def silver_upsert_job(spark: SparkSession, data_dir: str, batch_id: str = FEED_BATCH_ID) -> DataFrame:
@@ -96,11 +100,11 @@ def gold_restatement_report(spark: SparkSession, data_dir: str, batch_id: str =
     return _refreshed_gold(spark, data_dir, batch_id).restatements(int(batch_id))
 
 
-def _refreshed_gold(spark: SparkSession, data_dir: str, batch_id: str) -> GoldTable:
+def _refreshed_gold(spark: SparkSession, data_dir: str, batch_id: str) -> RefreshedGold:
     silver, *feeds = read_tables(spark, data_dir, "silver_sales", "sales_feed", "status_feed")
-    gold = GoldTable(new_folder(spark, "gold"), read_table(spark, data_dir, marts.RATES))
+    gold = RefreshedGold(new_folder(spark, "gold"), read_table(spark, data_dir, marts.RATES))
     gold.build(silver)
-    gold.refresh(silver, *feeds, batch_id)
+    gold.refresh(*feeds, batch_id)
     return gold
 
 
@@ -116,3 +120,49 @@ def silver_archive_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "archive")
     archive.write_archive(read_table(spark, data_dir, "silver_sales"), output)
     return archive.describe_archive(archive.read_archive(spark, output))
+
+
+def landing_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the landing table's sales to a new generation of silver, and tell where each sale came from."""
+    inputs = read_tables(spark, data_dir, "silver_sales", marts.LANDING)
+    return backfill.describe(backfill.backfill(*inputs, new_folder(spark, "backfill"), default_batch_id()))
+
+
+def sales_star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feeds and then the delivered lines into a star schema, and return its sales with their dimensions."""
+    star = StarSchema(new_folder(spark, "star"), read_table(spark, data_dir, marts.RATES))
+    feeds = read_tables(spark, data_dir, "sales_feed", "status_feed")
+    star.load(1, *map(validation.check_feed, feeds, (validation.SALES, validation.LOGS)), first_by=["record_id"])
+    drop = CheckedDrop.of_lines(*read_tables(spark, data_dir, "sales_csv_lines", "status_csv_lines"))
+    star.load(2, drop.sales, drop.statuses, first_by=["file_name", "line_no"])
+    return star.sales()
+
+
+def warehouse_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse and rebuild it from silver, and tell what a new reader sees before, during and after that."""
+    warehouse = _built_warehouse(spark, data_dir)
+
+    def as_seen(phase: str) -> DataFrame:
+        reopened = Warehouse(spark, warehouse.location, f"{warehouse.database}_{phase}")
+        return materialize(dictionary.control_totals(reopened).select(F.lit(phase).alias("phase"), "*"))
+
+    built = as_seen("built")
+    marts.load_landing(warehouse, read_table(spark, data_dir, "silver_sales"))
+    marts.stage_gold(warehouse)
+    staged = as_seen("staged")
+    marts.publish_gold(warehouse)
+    return built.union(staged).union(as_seen("published"))
+
+
+def warehouse_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and describe a warehouse, and return its data dictionary."""
+    return dictionary.document(_built_warehouse(spark, data_dir))
+
+
+def _built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.private(spark)
+    for name in (marts.LANDING, marts.RATES):
+        warehouse.replace(name, read_table(spark, data_dir, name))
+    marts.stage_gold(warehouse)
+    marts.publish_gold(warehouse)
+    return warehouse

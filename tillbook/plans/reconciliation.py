@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.operators.validation import first_filed
+from tillbook.plans.ingest import read_silver
+from tillbook.plans.marts import SALES_FACT
+from tillbook.sources.warehouse import Warehouse
 
 
-def reconcile(valid_sales: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Set the valid sales lines against the written layers.
+def reconcile(valid_sales: DataFrame, output: str, warehouse: Warehouse) -> DataFrame:
+    """Set the valid sales lines of a load against the silver that it wrote to `output`, and the gold that it published.
 
     What should have been dropped as a repeat is worked out from the lines, not taken as the gap between
     the lines and silver, so a record that silver lost shows as an imbalance.
     """
+    silver, gold = read_silver(warehouse.spark, output), warehouse.table(SALES_FACT)
     lines = valid_sales.select("transaction_id", "file_name", "line_no", "currency", "amount")
     kept = first_filed(lines).withColumn("sign", F.lit(-1))
     lines = lines.withColumn("sign", F.lit(1))

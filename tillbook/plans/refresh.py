@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import facts, kpis, validation
-from tillbook.operators.matching import sift
-from tillbook.schemas import STATUS_FIELDS
 from tillbook.sources.storage import materialize
 from tillbook.sources.versioned import KeyedTable
 
@@ -27,36 +25,13 @@ class GoldTable:
     def read(self, before: int | None = None) -> DataFrame:
         return self.table.read(before).select(*kpis.GROUP, *kpis.KPIS)
 
-    def is_built(self) -> bool:
-        return self.table.next_version() > 0
-
-    def build(self, silver: DataFrame) -> None:
-        """Write version 0 from all of silver."""
-        tallies = kpis.tally(facts.as_enriched(facts.from_silver(silver)))
-        self.table.upsert(0, kpis.with_kpis(tallies, self.rates))
-
-    def refresh(
-        self,
-        stored: DataFrame,
-        sales_feed: DataFrame,
-        status_feed: DataFrame,
-        batch_id: str,
-        waiting: DataFrame | None = None,
-    ) -> None:
-        """Follow what `upsert.merge_feeds` does to silver with the same arguments. The batch id is the version."""
-        statuses = validation.feed_statuses(status_feed).select(*STATUS_FIELDS)
-        if waiting is not None:
-            statuses = statuses.unionByName(waiting)
-        news = materialize(facts.from_records(validation.sales_records(sales_feed), statuses))
-        touched, _ = sift(stored, news.select(F.col("transaction_id").alias("id")))
-        self.revise(int(batch_id), facts.changes(facts.from_silver(touched), news, choose_sale=F.coalesce))
-
     def revise(self, version: int, changes: DataFrame) -> None:
         """Count the sales of `facts.changes` out as they were and in as they are. A group without sales is deleted."""
-        difference = materialize(kpis.drop_zero_tallies(kpis.signed_tally(facts.as_signed_sales(changes))))
-        stored = self.table.read(before=version, matching=difference.select(*kpis.GROUP))
-        revised = kpis.with_kpis(kpis.add_tallies(stored, difference), self.rates)
-        self.table.upsert(version, revised, delete=F.col("total_transactions") == 0)
+        tallies = kpis.drop_zero_tallies(kpis.signed_tally(facts.as_signed_sales(changes)))
+        if version > 0:
+            difference = materialize(tallies)
+            tallies = kpis.add_tallies(self.table.read(version, matching=difference.select(*kpis.GROUP)), difference)
+        self.table.upsert(version, kpis.with_kpis(tallies, self.rates), delete=F.col("total_transactions") == 0)
 
     def restatements(self, version: int) -> DataFrame:
         """The groups whose published figures a revision changed.
@@ -78,3 +53,39 @@ class GoldTable:
             .where(~old.eqNullSafe(new))
             .select("group.*", change.alias("change"), *shown)
         )
+
+
+class RefreshedGold(GoldTable):
+    """Gold that follows what `upsert.merge_feeds` does to silver, without reading silver again.
+
+    It remembers in `counted` the few facts that it has counted of each transaction, and measures news against those. So
+    feeds that it has seen change nothing, under whatever batch id they come again. A batch is first recorded there and
+    then added to the groups; if a run stops in between, the next one makes that up.
+    """
+
+    def __init__(self, path: str, rates: DataFrame):
+        super().__init__(path, rates)
+        self.counted = KeyedTable(rates.sparkSession, f"{path}/counted", facts.CHANGES, ["transaction_id"])
+
+    def is_built(self) -> bool:
+        return self.table.next_version() > 0
+
+    def build(self, silver: DataFrame, waiting: DataFrame | None = None) -> None:
+        """Write version 0 from all of silver, and from the statuses that a merge left `waiting` for their sale."""
+        known = facts.from_silver(silver)
+        if waiting is not None:
+            known = known.unionByName(facts.lifecycles(waiting), allowMissingColumns=True)
+        self._count(0, facts.as_new(known))
+
+    def refresh(self, sales_feed: DataFrame, status_feed: DataFrame, batch_id: str) -> None:
+        """Take in the feeds of a merge. The batch id is the version."""
+        version = int(batch_id)
+        news = materialize(facts.from_records(validation.sales_records(sales_feed), validation.feed_statuses(status_feed)))
+        known = self.counted.read(version, matching=news.select("transaction_id")).select("transaction_id", "after.*")
+        self._count(version, facts.changes(known, news))
+
+    def _count(self, version: int, changes: DataFrame) -> None:
+        self.counted.upsert(version, changes)
+        for recorded in self.counted.changes.versions():
+            if recorded >= self.table.next_version():
+                self.revise(recorded, self.counted.changes.read_versions([recorded]))

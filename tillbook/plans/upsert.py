@@ -1,17 +1,19 @@
 """Merging new sales, corrected sales and late statuses from the two feeds into silver."""
 
+import hashlib
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions import history
-from tillbook.operators import silver, skew
-from tillbook.operators.matching import sift
-from tillbook.operators.validation import LOGS, SALES, check_feed, rejected, valid
+from tillbook import schemas
+from tillbook.functions.text import sql_literal
+from tillbook.operators import silver, sizes, skew
+from tillbook.operators.validation import LOGS, REJECTED_RECORDS, SALES, check_feed, rejected, valid
 from tillbook.schemas import STATUS_FIELDS
 from tillbook.session import concurrently
-from tillbook.sources.storage import materialize, write_table
+from tillbook.sources.storage import Generations, absolute, materialize, write_files
 
 
 @dataclass(frozen=True)
@@ -19,8 +21,12 @@ class Merge:
     """What a merge wrote, as read back."""
 
     silver: DataFrame
+    """All records, each with its `change`. They are bucketed by id, so the next merge does not shuffle them."""
     waiting: DataFrame
+    """The statuses that have no sale yet, to be passed to the next merge."""
     quarantine: DataFrame
+    """The invalid records with their reasons."""
+    folder: str
 
     def summary(self) -> DataFrame:
         """One flat row per merged sale, saying whether it was inserted, updated or left unchanged."""
@@ -43,13 +49,10 @@ def merge_feeds(
     batch_id: str,
     waiting: DataFrame | None = None,
 ) -> Merge:
-    """Write the next generation of silver to `output`, in three tables:
+    """Write the next generation of silver under `output`, and publish it once all of it is there.
 
-    - `silver`: all records, in one folder per `change`, so that the changed ones can be read on their own;
-    - `waiting`: the statuses that have no sale yet, to be passed to the next merge as `waiting`;
-    - `quarantine`: the invalid records with their reasons.
-
-    `stored` is only read, so a merge that was stopped is started again with the same arguments.
+    No earlier generation is touched, so `stored` may be the `latest_merge` of the same output, and a merge that was
+    stopped is simply started again. `stored` is scanned once; if the statuses hold a flood, its ids are read once more.
     """
     spark, stored = stored.sparkSession, stored.drop("change")
     sales, statuses = concurrently(
@@ -61,24 +64,54 @@ def merge_feeds(
     if waiting is not None:
         events = events.unionByName(waiting)
     sold = valid(sales).select("transaction_id").union(stored.select("id"))
-    events, floods, _ = skew.split_off_hot_orphans(events, sold, ["transaction_id"])
-    news = materialize(silver.gather_news(valid(sales), events))
-
-    tables = concurrently(
-        spark,
-        lambda: write_table(_merged(stored, news, silver.stamp(batch_id)), f"{output}/silver", "change"),
-        lambda: write_table(_without_sale(stored, news).union(floods).distinct(), f"{output}/waiting"),
-        lambda: write_table(rejected(sales).unionByName(rejected(statuses)), f"{output}/quarantine"),
+    events, floods, skewed = skew.split_off_hot_orphans(events, sold, ["transaction_id"])
+    if skewed:
+        silver.refuse_overlong_histories(events, ["transaction_id"])
+    records = silver.merge_news(stored, silver.gather_news(valid(sales), events), silver.stamp(batch_id))
+    quarantine = rejected(sales).unionByName(rejected(statuses))
+    return publish_generation(records, output, loose_statuses=floods.distinct(), quarantine=quarantine)
+
+
+def publish_generation(records: DataFrame, output: str, **side_tables: DataFrame) -> Merge:
+    """Write `records` and the tables beside them, among them `loose_statuses` and `quarantine`, and then publish all."""
+    spark, buckets = records.sparkSession, sizes.shuffle_partitions(records)
+    generations = Generations(spark, absolute(spark, output))
+    folder = generations.next_folder()
+    beside = (partial(write_files, rows, f"{folder}/{name}") for name, rows in side_tables.items())
+    concurrently(spark, partial(_write_records, records, folder, buckets), *beside)
+    generations.publish(folder, {"buckets": buckets})
+    return latest_merge(spark, output)
+
+
+def latest_merge(spark: SparkSession, output: str) -> Merge | None:
+    """The generation that was last published under `output`, if any."""
+    generations = Generations(spark, absolute(spark, output))
+    if not (folder := generations.current()):
+        return None
+    table = _table_name(folder)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"""
+            CREATE TABLE {table} ({schemas.SILVER}, change string, sold boolean) USING parquet PARTITIONED BY (sold)
+            CLUSTERED BY (id) INTO {generations.note(folder)["buckets"]} BUCKETS LOCATION {sql_literal(folder + "/records")}
+        """)
+        spark.catalog.recoverPartitions(table)
+    records = spark.table(table)
+    unsold = records.where("NOT sold").select("id", F.inline("status_history")).toDF(*STATUS_FIELDS)
+    return Merge(
+        records.where("sold").drop("sold"),
+        unsold.union(spark.read.schema(schemas.EVENTS).parquet(f"{folder}/loose_statuses")),
+        spark.read.schema(REJECTED_RECORDS).parquet(f"{folder}/quarantine"),
+        folder,
     )
-    return Merge(*tables)
 
 
-def _merged(stored: DataFrame, news: DataFrame, metadata: Column) -> DataFrame:
-    """Only the records that the news may mention are shuffled. All others are just copied."""
-    touched, untouched = sift(stored, news.select("id"))
-    return silver.merge_news(touched, news, metadata).unionByName(untouched.withColumn("change", F.lit("unchanged")))
+def _write_records(records: DataFrame, folder: str, buckets: int) -> None:
+    """Sales and waiting statuses come out of one join, and part only in their folders. A task writes one bucket."""
+    by_id = records.repartition(buckets, "id")
+    writer = by_id.withColumn("sold", F.col("financials").isNotNull()).write.partitionBy("sold")
+    writer.bucketBy(buckets, "id").saveAsTable(_table_name(folder), "parquet", "overwrite", path=f"{folder}/records")
 
 
-def _without_sale(stored: DataFrame, news: DataFrame) -> DataFrame:
-    unsold = news.where(F.col("sent").isNull()).join(stored, "id", "left_anti")
-    return unsold.select("id", F.inline(history.unpack_sorted(F.col("entries")))).toDF(*STATUS_FIELDS)
+def _table_name(folder: str) -> str:
+    """Spark knows of buckets only through its catalog, so each generation has an entry there."""
+    return f"tillbook_silver_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"

@@ -1,15 +1,20 @@
 """Folders on shared storage, and intermediate results that survive the loss of an executor."""
 
+import json
+import re
 import tempfile
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SUCCESS = "_SUCCESS"
+_PUBLISHED = "_PUBLISHED"
+# What file systems and Spark's writers leave beside the data.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(committed|started)_\w+|\..*\.crc")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,25 +53,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace the Parquet table at `path`, mark it complete and return it as read back."""
+def write_files(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the Parquet table at `path` and mark it complete."""
     writer = rows.write.options(
         **{"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     )
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """The same as `write_files`, returning the table as read back."""
+    write_files(rows, path, *partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_at_once(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new table aside and then rename it to `path`, so that a stream that watches there sees all or nothing."""
+    file_system, target = _locate(rows.sparkSession, path)
+    if file_system.exists(target):
+        # Storage that renames by copying has left the rest of a stopped attempt.
+        write_files(rows, path, *partition_by)
+        return
+    draft = f"{path.rpartition('/')[0]}/_drafts/{uuid.uuid4().hex}"
+    write_files(rows, draft, *partition_by)
+    if not file_system.rename(_locate(rows.sparkSession, draft)[1], target):
+        raise OSError(f"{draft} could not be renamed to {path}")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to `path` has been committed."""
     file_system, marker = _locate(spark, f"{path}/{_SUCCESS}")
     return file_system.exists(marker)
 
 
-def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
+def complete_subfolders(spark: SparkSession, path: str, marker: str = _SUCCESS) -> list[str]:
     """The names of the folders directly under `path` whose write has been committed."""
-    file_system, markers = _locate(spark, f"{path}/*/{_SUCCESS}")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+    file_system, markers = _locate(spark, f"{path}/*/{marker}")
+    return [found.getPath().getParent().getName() for found in file_system.globStatus(markers) or []]
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
@@ -74,6 +97,62 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return [child.getPath().getName() for child in file_system.globStatus(children) or [] if child.isDirectory()]
 
 
+def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders at any depth under `pattern` that Spark passes over, as their names start with _ or a dot."""
+    file_system, path = _locate(spark, pattern)
+    found = [entry.getPath() for entry in file_system.globStatus(path) or [] if entry.isFile()]
+    while file_system.globStatus(_locate(spark, f"{pattern}/*")[1]):
+        found += [entry.getPath() for entry in file_system.globStatus(_locate(spark, f"{pattern}/[_.]*")[1])]
+        pattern += "/*"
+    return [path.toString() for path in found if path.getName()[0] in "_." and not _BOOKKEEPING.fullmatch(path.getName())]
+
+
+class Generations:
+    """Successive editions of one output, each in a numbered folder of its own under `path`.
+
+    An edition counts from the moment it is published, and nothing is ever overwritten. So the current one stays
+    readable while the next is written, even from it, and a stopped write leaves just a folder that nobody reads.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def next_folder(self) -> str:
+        return self._folder(max(self._numbers(subfolders(self.spark, self.path)), default=0) + 1)
+
+    def newest_written(self) -> str | None:
+        """The last folder to which Spark has committed a write, published or not."""
+        return self._newest(_SUCCESS)
+
+    def current(self) -> str | None:
+        return self._newest(_PUBLISHED)
+
+    def publish(self, folder: str, note: dict) -> None:
+        """Make a finished folder the current one, by a single rename of the `note` that readers get with it."""
+        file_system, draft = _locate(self.spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+        with closing(file_system.create(draft)) as stream:
+            stream.write(json.dumps(note).encode())
+        if not file_system.rename(draft, _locate(self.spark, f"{folder}/{_PUBLISHED}")[1]):
+            raise OSError(f"{folder} could not be published")
+
+    def note(self, folder: str) -> dict:
+        file_system, marker = _locate(self.spark, f"{folder}/{_PUBLISHED}")
+        with closing(file_system.open(marker)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def _newest(self, marker: str) -> str | None:
+        numbers = self._numbers(complete_subfolders(self.spark, self.path, marker))
+        return self._folder(max(numbers)) if numbers else None
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/generation-{number}"
+
+    @staticmethod
+    def _numbers(names: list[str]) -> list[int]:
+        return [int(match[1]) for name in names if (match := re.fullmatch(r"generation-(\d+)", name))]
+
+
 def await_complete(spark: SparkSession, path: str, timeout: float, poll: float) -> None:
     """Wait up to `timeout` seconds for a committed write to show at `path`."""
     deadline = time.monotonic() + timeout

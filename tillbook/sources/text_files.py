@@ -18,6 +18,11 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return _located(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
 
 
+def hidden_files(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """What was delivered under the same paths but is not scanned, commit markers and checksums aside."""
+    return [name for path in ([paths] if isinstance(paths, str) else paths) for name in storage.hidden_entries(spark, path)]
+
+
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The same as `scan_lines`, for files as they land in a folder."""
     return _located(arriving_files(spark).text(path, lineSep="\n"))
@@ -26,8 +31,11 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
 def _located(text: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    # Spark gives the path URL-encoded, which sorts differently. A plus sign in it is not a space.
+    path = F.col("_metadata.file_path")
+    name = F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
     )

@@ -6,8 +6,9 @@ repeat the batch. Committed files are never changed.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,68 +36,51 @@ class BatchLog:
             # A stream only saves the state behind `rows` if they are computed.
             rows.write.format("noop").mode("append").save()
         else:
-            storage.write_table(rows.select(self.columns), self._folder(version), *self.partition_by)
+            storage.write_at_once(rows.select(self.columns), self._folder(version), *self.partition_by)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those written before a version."""
         return self.read_versions(self.versions(before)).drop("version")
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, version bigint"
         if not versions:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+            return self.spark.createDataFrame([], f"{self.schema}, version bigint").limit(0)
+        return self._reader().parquet(*map(self._folder, versions))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.path)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
 
-class DistinctLog(BatchLog):
-    """A log that takes every row once, however often and however far apart it is delivered.
-
-    The log itself is the memory of what was seen, so no executor holds state for every record. Copies
-    share their `time`, and files are sorted by its `day`, so a batch only reads the days that it mentions.
-    """
+class DailyLog(BatchLog):
+    """A log with a folder for each `day` of a batch, so that a reader opens only the days that it needs."""
 
-    # A batch that mentions more days than this reads the whole log.
-    _MOST_DAYS = 2000
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, day int", ["day"])
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
-        super().__init__(spark, path, f"{schema}, day date")
-        self.keys = list(keys)
-        self.time = time
-
-    def append_new(self, version: int, rows: DataFrame) -> DataFrame:
-        """Append the `rows` that are new, and return them as stored. Rows with equal keys must be copies."""
-        new = rows.withColumn("day", F.col(self.time).cast("date")).select(self.columns).distinct()
-        if self.versions(before=version):
-            new = storage.materialize(new)
-            seen = keep_matching(self.read_near(new, before=version).select(self.keys), new.select(self.keys))
-            new = new.join(seen, self.keys, "left_anti")
-        self.append(version, new.sortWithinPartitions("day"))
-        return self.read_versions([version]).drop("version")
-
-    def read_near(self, rows: DataFrame, before: int, margin: int = 0) -> DataFrame:
-        """Those rows from before a version that may lie within `margin` days of the `day` of one of `rows`."""
-        day = F.col("day")
-        near = rows.select(F.explode(F.sequence(day - margin, day + margin)).alias("day")).distinct()
-        days = near.select(F.unix_date(day)).take(self._MOST_DAYS + 1)
-        if len(days) > self._MOST_DAYS:
-            return self.read(before)
-        return self.read(before).where(day.isin([F.date_from_unix_date(F.lit(number)) for (number,) in days]))
+    def read_near(self, version: int, margin: int) -> DataFrame:
+        """The rows from before a version whose day is within `margin` of one of that version's days."""
+        days = [int(name.removeprefix("day=")) for name in storage.subfolders(self.spark, self._folder(version))]
+        near = ",".join(sorted({str(day + shift) for day in days for shift in range(-margin, margin + 1)}))
+        if not near:
+            return self.read_versions([]).drop("version")
+        rows = self._reader().parquet(f"{self.path}/version=*/day={{{near}}}")
+        return rows.where(F.col("version") < version).drop("version")
 
 
 class KeyedTable:
     """A table with one row per key, to which a batch writes only the rows that it changes.
 
-    Reading takes each key's latest row. After `snapshot_every` batches the current rows are written
-    as a snapshot, and older folders are no longer read; expiring them is left to the storage's
-    retention rules.
+    Reading takes each key's latest row. After `first_snapshot` batches, and then whenever their number has
+    doubled, the current rows are written as a snapshot, so all snapshots together cost no more than twice
+    the batches. Older folders are then no longer read; expiring them is left to the storage's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], first_snapshot: int = 32):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self.first_snapshot = first_snapshot
         self.changes = BatchLog(spark, f"{path}/changes", f"{schema}, deleted boolean")
         self.snapshots = BatchLog(spark, f"{path}/snapshots", schema)
 
@@ -105,11 +89,12 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame, delete: Column | None = None) -> None:
         """Insert or replace `rows`, whose keys must differ. Those for which `delete` holds are removed instead."""
-        written = self.changes.versions()
-        if written and version < written[-1] and version not in written:
-            raise ValueError(f"Version {version} comes too late: version {written[-1]} was written without it")
+        if version < max(self._written, default=version) and version not in self._written:
+            raise ValueError(f"Version {version} comes too late: version {max(self._written)} was written without it")
         self.changes.append(version, rows.withColumn("deleted", F.lit(False) if delete is None else delete))
-        if len(self._live_versions(version + 1)[1]) >= self.snapshot_every:
+        self._written.add(version)
+        doublings, rest = divmod(len(self._written), self.first_snapshot)
+        if not rest and doublings.bit_count() == 1:
             self.snapshots.append(version, self.read(before=version + 1))
 
     def replace(self, version: int, matching: DataFrame, rows: DataFrame) -> None:
@@ -121,15 +106,6 @@ class KeyedTable:
         both = rows.withColumn("outdated", F.lit(False)).unionByName(outdated, allowMissingColumns=True)
         self.upsert(version, first_per_key(both, self.keys, ["outdated"]), delete=F.col("outdated"))
 
-    def accumulate(self, version: int, rows: DataFrame) -> None:
-        """Add `rows` to the stored totals. Every column that is not a key is a sum."""
-        sums = [F.sum(name).alias(name) for name in self.snapshots.columns if name not in self.keys]
-        totals = rows.groupBy(self.keys).agg(*sums)
-        if self.changes.versions(before=version):
-            added = storage.materialize(totals)
-            totals = added.unionByName(self.read(version, added.select(self.keys))).groupBy(self.keys).agg(*sums)
-        self.upsert(version, totals)
-
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as they were before a version.
 
@@ -152,6 +128,11 @@ class KeyedTable:
             rows = self._latest(keep_matching(bulk.unionByName(self.changes.read_versions(changes)), matching))
         return rows.where(~F.col("deleted")).select(self.snapshots.columns)
 
+    @cached_property
+    def _written(self) -> set[int]:
+        """The table has one writer, which therefore lists its folder only once."""
+        return set(self.changes.versions())
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows.withColumn("version", -F.col("version")), self.keys, ["version"])
 

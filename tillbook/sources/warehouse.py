@@ -1,29 +1,41 @@
-"""The warehouse: named Parquet tables in a database of Spark's catalog."""
+"""The warehouse: named Parquet tables and views in a database of Spark's catalog."""
 
 import hashlib
+import re
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from tillbook.functions.text import sql_literal
 from tillbook.sources import storage
+from tillbook.sources.storage import Generations
+
+
+class Description(NamedTuple):
+    """What a table or view holds, and what each of its columns does."""
+
+    summary: str
+    columns: Mapping[str, str]
 
 
 class Warehouse:
-    """Tables of one database, each in its own folder under `location`.
+    """Tables and views of one database, each in its own folder under `location`.
 
-    The tables are external, so a session without a lasting metastore finds them again by their folders.
-    Unless it is given, the database's name follows from the location, so two warehouses never mix.
+    The folders hold everything: rows, view definitions and descriptions. Opening a warehouse enters them into the
+    catalog, so it needs no lasting metastore. A table is replaced by publishing a new generation of it, and so is
+    readable at all times. Unless it is given, the database's name follows from the location, so two warehouses never mix.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.location = location = storage.absolute(spark, location)
         self.database = database or f"tillbook_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        spark.sql(
-            "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION {location}",
-            {"database": self.database},
-            location=location,
-        )
+        self._entered: dict[str, str] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_literal(location)}")
+        for name in storage.subfolders(spark, location):
+            self._follow(name)
 
     @classmethod
     def private(cls, spark: SparkSession) -> "Warehouse":
@@ -31,30 +43,97 @@ class Warehouse:
         return cls(spark, storage.new_folder(spark, "warehouse"))
 
     def has(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(name)) or self._is_stored(name)
+        return self._generations(name).current() is not None
 
     def table(self, name: str) -> DataFrame:
-        if not self.spark.catalog.tableExists(self._qualified(name)):
-            self.attach(name, f"{self.location}/{name}")
-        return self.spark.table(self._qualified(name))
+        """A table or view as it is published now."""
+        return self.spark.table(self._follow(name))
 
-    def replace(self, name: str, rows: DataFrame, compute_first: bool = True) -> DataFrame:
-        """Replace all rows of a table and return it as read back.
+    def qualified(self, name: str) -> str:
+        return f"{self.database}.{name}"
 
-        With `compute_first`, a failure to compute the new rows leaves the old ones, at the cost of another copy.
-        """
-        if compute_first and self._is_stored(name):
-            rows = storage.materialize(rows)
-        rows.write.saveAsTable(self._qualified(name), "parquet", "overwrite", path=f"{self.location}/{name}")
-        return self.spark.table(self._qualified(name))
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace all rows of a table and return it as read back. If that fails, the old rows stay."""
+        self._publish(name, self.stage(name, rows), schema=rows.schema.jsonValue())
+        return self.spark.table(self.qualified(name))
 
-    def attach(self, name: str, path: str, schema: str | None = None) -> None:
+    def stage(self, name: str, rows: DataFrame) -> str:
+        """Write the next rows of a table, which readers do not see yet, and return their folder."""
+        folder = self._generations(name).next_folder()
+        storage.write_files(rows, folder)
+        return folder
+
+    def publish(self, name: str) -> None:
+        """Put the rows that were last staged, by any session, in the table's place. Doing so again changes nothing."""
+        generations = self._generations(name)
+        if (folder := generations.newest_written()) not in (None, generations.current()):
+            self._publish(name, folder, schema=self.spark.read.parquet(folder).schema.jsonValue())
+
+    def attach(self, name: str, path: str, schema: str) -> None:
         """Give Parquet data that lies elsewhere a name here. It is neither copied nor ever written to."""
-        columns = schema and StructType.fromDDL(schema)
-        self.spark.catalog.createTable(self._qualified(name), storage.absolute(self.spark, path), "parquet", columns)
+        folder, columns = self._generations(name).next_folder(), StructType.fromDDL(schema).jsonValue()
+        self._publish(name, folder, schema=columns, path=storage.absolute(self.spark, path))
 
-    def _is_stored(self, name: str) -> bool:
-        return storage.is_complete(self.spark, f"{self.location}/{name}")
+    def define_view(self, name: str, sql: str) -> None:
+        """Store a view. In its Spark SQL, `{{name}}` stands for a table or view of this warehouse."""
+        generations = self._generations(name)
+        if not (current := generations.current()) or generations.note(current).get("sql") != sql:
+            self._publish(name, generations.next_folder(), sql=sql)
 
-    def _qualified(self, name: str) -> str:
-        return f"{self.database}.{name}"
+    def describe(self, name: str, description: Description) -> None:
+        """Store the comments of a table or view. They stay when it is replaced."""
+        if description != self._description(name):
+            descriptions = self._generations(f"{name}/description")
+            descriptions.publish(descriptions.next_folder(), description._asdict())
+            self._entered.pop(name, None)
+            self._follow(name)
+
+    def _generations(self, name: str) -> Generations:
+        return Generations(self.spark, f"{self.location}/{name}")
+
+    def _description(self, name: str) -> Description:
+        descriptions = self._generations(f"{name}/description")
+        return Description(**descriptions.note(folder)) if (folder := descriptions.current()) else Description("", {})
+
+    def _publish(self, name: str, folder: str, **note) -> None:
+        self._generations(name).publish(folder, note)
+        self._enter(name, folder, note)
+
+    def _follow(self, name: str) -> str:
+        """Bring the catalog up to date with what is published under a name, and under those that it reads."""
+        generations = self._generations(name)
+        if folder := generations.current():
+            self._enter(name, folder, generations.note(folder))
+        return self.qualified(name)
+
+    def _enter(self, name: str, folder: str, note: dict) -> None:
+        sql = re.sub(r"\{\{(\w+)\}\}", lambda mention: self._follow(mention[1]), note.get("sql", ""))
+        if self._entered.get(name) == folder:
+            return
+        if sql:
+            self._enter_view(self.qualified(name), sql, self._description(name))
+        else:
+            columns = StructType.fromJson(note["schema"]).toNullable()
+            self._enter_table(self.qualified(name), note.get("path", folder), columns, self._description(name))
+        self._entered[name] = folder
+
+    def _enter_view(self, view: str, sql: str, description: Description) -> None:
+        comments = ""
+        if description.summary:
+            names = self.spark.sql(sql).columns
+            columns = ", ".join(f"{name} COMMENT {sql_literal(description.columns.get(name, ''))}" for name in names)
+            comments = f"({columns}) COMMENT {sql_literal(description.summary)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} {comments} AS {sql}")
+
+    def _enter_table(self, table: str, path: str, columns: StructType, description: Description) -> None:
+        """Just move the entry if it can be, so that other users of a metastore never find the table missing."""
+        comments = {name: {"comment": comment} for name, comment in description.columns.items()}
+        schema = StructType([StructField(own.name, own.dataType, metadata=comments.get(own.name)) for own in columns])
+        catalog = self.spark.catalog
+        if catalog.tableExists(table):
+            if (self.spark.table(table).schema, catalog.getTable(table).description or "") == (schema, description.summary):
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(path)}")
+                catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")
+        catalog.createTable(table, path, "parquet", schema, description.summary)

@@ -4,6 +4,6 @@ Records reach the chain up to months late, and some carry a clock that is decade
 would drop the former and be derailed by the latter, so no job uses one: the tables that a job keeps
 are the same however its input is ordered or cut into batches.
 
-Totals per period and per transaction live in Spark's state store. What would need state for every
-single record, such as spotting redeliveries, is looked up in the job's own tables instead.
+What a job must remember of the past lives in Spark's state store, where a batch looks up only its own
+keys. That state grows with the data, so it belongs in RocksDB, as `build_session` has it.
 """

@@ -5,16 +5,21 @@ Both jobs take either text files as they land (`text_files.stream_lines`) or a t
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillbook import schemas
+from tillbook.functions import history
 from tillbook.operators import validation
 from tillbook.operators.matching import keep_matching
-from tillbook.operators.silver import build_silver, default_batch_id, stamp
-from tillbook.operators.validation import LOGS, SALES, check_lines, is_valid, skip_headers
+from tillbook.operators.silver import build_silver, default_batch_id, nest, stamp
+from tillbook.operators.validation import LOGS, SALES, check_lines, is_from, is_valid, skip_headers
 from tillbook.sources import storage, text_files
+from tillbook.sources.tables import arriving_files
+from tillbook.streaming import state
 from tillbook.streaming.job import StreamJob
 
 _REJECTS = "rejects"
+_VALID_KINDS = f"kind={{{SALES.name},{LOGS.name}}}"
 _CHECKED_LINES = f"""
     {validation.REJECTED_LINES}, transaction_id string, store_id string, sku string, amount double, currency string,
     status_name string, status_date timestamp_ntz, kind string
@@ -48,6 +53,10 @@ class FileIngest(StreamJob):
     def rejects(self) -> DataFrame:
         return self._stored(_REJECTS, "source", "reason", "raw")
 
+    def follow_valid(self) -> DataFrame:
+        """The valid lines as a stream, for further jobs to build on."""
+        return arriving_files(self.spark).schema(_CHECKED_LINES).parquet(f"{self.lines.path}/version=*/{_VALID_KINDS}")
+
     def result(self) -> DataFrame:
         """The stored lines per file and outcome, with a control total of the valid sales' amounts."""
         outcome = F.coalesce(validation.rule_name(), F.lit("valid")).alias("outcome")
@@ -58,25 +67,36 @@ class FileIngest(StreamJob):
         return self.lines.read().where(F.col("kind") == kind).select("file_name", "line_no", *columns)
 
 
-class SilverUpsert(FileIngest):
-    """Also keeps `silver` current, whether a sale or its statuses come first.
+class SilverUpsert(StreamJob):
+    """Keeps `silver` current, whether a sale or its statuses come first, by the same rules as the batch load.
 
-    A batch rebuilds the records of the transactions that it mentions from all their stored lines, by
-    the same rules as the batch load.
+    Its `ingest` job numbers, checks and stores the lines, and this one follows what that has stored. The state of
+    a transaction is its first sales line and a bounded bag of its statuses, from which a batch rebuilds the records
+    that it mentions. Only for a sale with more statuses than the bag holds are the stored lines read again.
     """
 
     def __init__(self, sales_lines: DataFrame, status_lines: DataFrame, output: str):
-        super().__init__(sales_lines, status_lines, output)
+        self.ingest = FileIngest(sales_lines, status_lines, f"{output}/ingest")
+        sale = F.when(is_from(SALES), F.struct("file_name", "line_no", "store_id", "amount", "currency"))
+        entry = history.pack(F.col("status_name"), F.col("status_date"))
+        transactions = self.ingest.follow_valid().groupBy("transaction_id")
+        super().__init__(transactions.agg(F.min(sale).alias("sale"), state.bag(entry).alias("entries")), output)
         self.silver = self.table("silver", schemas.SILVER, "id")
 
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        ingesting = self.ingest.start(every)
+        if not every:
+            ingesting.pop().awaitTermination()
+        return ingesting + super().start(every)
+
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        super().write_batch(batch, version)
-        sales, statuses = self.sales().drop("sku"), self.statuses()
-        if version > 0:
-            mentioned = self.lines.read_versions([version]).where(is_valid()).select("transaction_id")
-            sales = storage.materialize(keep_matching(sales, mentioned))
-            statuses = storage.materialize(keep_matching(statuses, sales.select("transaction_id")))
-        self.silver.upsert(version, build_silver(sales, statuses, stamp(default_batch_id())))
+        sold = storage.materialize(batch.where(F.col("sale").isNotNull()).select("transaction_id", "sale.*", "entries"))
+        in_bag, metadata = F.col("entries").isNotNull(), stamp(default_batch_id())
+        records = nest(sold.where(in_bag).withColumn("entries", state.values(F.col("entries"))), metadata)
+        if not (overflowed := sold.where(~in_bag)).isEmpty():
+            statuses = storage.materialize(keep_matching(self.ingest.statuses(), overflowed.select("transaction_id")))
+            records = records.union(build_silver(overflowed, statuses, metadata))
+        self.silver.upsert(version, records)
 
     def result(self) -> DataFrame:
         """One flat row per sale."""

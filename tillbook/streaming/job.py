@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.versioned import BatchLog, DistinctLog, KeyedTable
+from tillbook.sources.versioned import BatchLog, KeyedTable
 
 
 class StreamJob(ABC):
@@ -32,27 +32,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result so far, read from its tables."""
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch `every` so often, such as '1 minute'; by default, stop once the waiting input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.updates.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/progress")
-            .trigger(**trigger)
-            .foreachBatch(self.write_batch)
-            .start()
-        )
+        writer = self.updates.writeStream.outputMode("update").option("checkpointLocation", f"{self.output}/progress")
+        return [writer.trigger(**trigger).foreachBatch(self.write_batch).start()]
 
     def catch_up(self) -> Self:
         """Work off the waiting input."""
-        self.start().awaitTermination()
+        for query in self.start():
+            query.awaitTermination()
         return self
 
     def log(self, name: str, schema: str, *partition_by: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.output}/{name}", schema, partition_by)
 
-    def distinct_log(self, name: str, schema: str, *keys: str, time: str = "received_at") -> DistinctLog:
-        return DistinctLog(self.spark, f"{self.output}/{name}", schema, keys, time)
-
     def table(self, name: str, schema: str, *keys: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output}/{name}", schema, keys)

@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions import times
 from tillbook.operators import facts, validation
@@ -14,6 +15,8 @@ from tillbook.plans.refresh import GoldTable
 from tillbook.schemas import RECORD
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
+from tillbook.sources.versioned import DailyLog
+from tillbook.streaming import state
 from tillbook.streaming.job import StreamJob
 
 
@@ -21,12 +24,16 @@ def _both_feeds(sales_feed: DataFrame, status_feed: DataFrame) -> DataFrame:
     return check_feed(sales_feed, SALES).unionByName(check_feed(status_feed, LOGS), allowMissingColumns=True)
 
 
+def _day(moment: Column) -> Column:
+    return F.unix_date(moment.cast("date"))
+
+
 class CompletionJoin(StreamJob):
     """Pairs each sales record with the COMPLETED notices received from an hour before it to a day after.
 
     Spark's own outer join of streams needs a watermark, and holds back an unmatched sale until that
-    passes. Here both sides go to a log, every batch appends its new `pairs`, and a sale shows as
-    unmatched for as long as it is in none.
+    passes. Here both sides go to a log by day, of which a batch reads only the days within its reach.
+    It appends its new `pairs`, and a sale shows as unmatched for as long as it is in none.
     """
 
     EARLIEST = -times.HOUR
@@ -34,9 +41,10 @@ class CompletionJoin(StreamJob):
 
     def __init__(self, sales_feed: DataFrame, status_feed: DataFrame, output: str):
         wanted = is_valid() & (is_from(SALES) | (F.col("status_name") == "COMPLETED"))
-        super().__init__(_both_feeds(sales_feed, status_feed).where(wanted).drop("raw", "sku"), output)
+        records = _both_feeds(sales_feed, status_feed).where(wanted).drop("raw", "sku")
+        super().__init__(records.dropDuplicates(["source", "record_id"]), output)
         fields = "source string, transaction_id string, store_id string, status_date timestamp_ntz"
-        self.records = self.distinct_log("records", f"{RECORD}, {fields}", "source", "record_id")
+        self.records = DailyLog(self.spark, f"{output}/records", f"{RECORD}, {fields}")
         self.pairs = self.log(
             "pairs",
             """
@@ -46,9 +54,10 @@ class CompletionJoin(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        records = self.records.append_new(version, batch).withColumn("is_new", F.lit(True))
+        self.records.append(version, batch.withColumn("day", _day(F.col("received_at"))).hint("rebalance", "day"))
+        records = self.records.read_versions([version]).drop("version").withColumn("is_new", F.lit(True))
         if version > 0:
-            in_reach = self.records.read_near(records, before=version, margin=math.ceil(self.LATEST / times.DAY))
+            in_reach = self.records.read_near(version, margin=math.ceil(self.LATEST / times.DAY))
             partners = materialize(keep_matching(in_reach, records.select("transaction_id")))
             records = records.unionByName(partners.withColumn("is_new", F.lit(False)))
         self.pairs.append(version, self._new_pairs(records.where(is_from(SALES)), records.where(is_from(LOGS))))
@@ -61,9 +70,8 @@ class CompletionJoin(StreamJob):
 
     def _new_pairs(self, sales: DataFrame, notices: DataFrame) -> DataFrame:
         """Joining on the day as well spares a busy transaction the comparison of records that are weeks apart."""
-        first_day, last_day = (
-            times.add_micros(F.col("received_at"), reach).cast("date") for reach in (self.EARLIEST, self.LATEST)
-        )
+        reach = (self.EARLIEST, self.LATEST)
+        first_day, last_day = (_day(times.add_micros(F.col("received_at"), micros)) for micros in reach)
         sale = F.struct("record_id", "received_at", "store_id", "is_new").alias("sale")
         notice = F.struct("record_id", "received_at", "status_date", "is_new").alias("notice")
         sales = sales.select("transaction_id", F.explode(F.sequence(first_day, last_day)).alias("day"), sale)
@@ -86,29 +94,62 @@ class CompletionJoin(StreamJob):
 class GoldUpsert(StreamJob):
     """Keeps the `gold` KPIs current, and invalid records in `quarantine`.
 
-    `transactions` holds what counts of each transaction: its first sales record and three lifecycle
-    facts, with or without a sale. A batch takes the transactions that it changes out of gold as they
-    were, and puts them back as they now are.
+    The state of a transaction is what counts of it, its first sales record and three lifecycle facts, together
+    with a bounded bag of the records behind them. From that bag a batch tells what counted before it. It then takes
+    the transactions that it changes out of gold as they were, and puts them back as they now are. Only for a sale
+    with more records than the bag holds are the earlier facts looked up, in `counted`.
+    """
+
+    _NOTED = """
+        batch bigint, record_id bigint, store_id string, currency string, amount double, status_name string, micros bigint
     """
 
     def __init__(self, sales_feed: DataFrame, status_feed: DataFrame, rates: DataFrame, output: str):
         records = _both_feeds(sales_feed, status_feed).where(~F.col("status_name").eqNullSafe("PENDING"))
-        super().__init__(records.drop("sku"), output)
+        # In a stream the current time is that of the batch, and stays the same if the batch is repeated.
+        this_batch = F.unix_micros(F.current_timestamp())
+        records = records.withColumns({"batch": this_batch, "micros": times.to_micros(F.col("status_date"))})
+        # A reject forms a group of its own, which carries it through the same aggregate.
+        reject = F.when(~is_valid(), F.struct("batch", *StructType.fromDDL(validation.REJECTED_RECORDS).names))
+        noted = F.when(is_valid(), F.to_json(F.struct(*StructType.fromDDL(self._NOTED).names)))
+        transactions = records.groupBy("transaction_id", reject.alias("reject")).agg(
+            *self._facts(), state.bag(noted).alias("noted"), F.count("*").alias("records")
+        )
+        super().__init__(transactions.withColumn("batch", this_batch), output)
         self.quarantine = self.log("quarantine", validation.REJECTED_RECORDS)
-        self.transactions = self.table("transactions", facts.SCHEMA, "transaction_id")
+        self.counted = self.table("counted", facts.CHANGES, "transaction_id")
         self.gold = GoldTable(f"{output}/gold", rates)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         batch = materialize(batch)
-        news = facts.from_records(*(batch.where(is_valid() & is_from(source)) for source in (SALES, LOGS)))
-        known = self.transactions.read(before=version, matching=batch.where(is_valid()).select("transaction_id"))
-        changes = materialize(facts.changes(known, news, choose_sale=F.least))
+        rejects = batch.where(F.col("reject").isNotNull()).select("reject.*", F.explode(F.sequence(F.lit(1), "records")))
+        sold = batch.where(F.col("sale").isNotNull())
+        changes = materialize(self._changes(sold, version)) if version > 0 else facts.as_new(sold)
         concurrently(
             self.spark,
-            lambda: self.quarantine.append(version, validation.rejected(batch)),
-            lambda: self.transactions.upsert(version, changes.select("transaction_id", "after.*")),
+            lambda: self.quarantine.append(version, rejects),
+            lambda: self.counted.upsert(version, changes),
             lambda: self.gold.revise(version, changes),
         )
 
     def result(self) -> DataFrame:
         return self.gold.read()
+
+    @staticmethod
+    def _facts() -> list[Column]:
+        first_sale = F.min(F.when(F.col("amount").isNotNull(), facts.sent_sale()))
+        return [first_sale.alias("sale"), *facts.lifecycle_totals()]
+
+    def _changes(self, sold: DataFrame, version: int) -> DataFrame:
+        noted = sold.select("transaction_id", "batch", F.explode("noted.item").alias("record"))
+        earlier = (
+            noted.withColumn("record", F.from_json("record", self._NOTED))
+            .where(F.col("record.batch") != F.col("batch"))
+            .select("transaction_id", "record.*", times.from_micros(F.col("record.micros")).alias("status_date"))
+        )
+        known = earlier.groupBy("transaction_id").agg(*self._facts()).select("transaction_id", facts.packed())
+        overflowed = sold.where(F.col("noted").isNull()).select("transaction_id")
+        if not overflowed.isEmpty():
+            known = known.union(self.counted.read(version, matching=overflowed).select("transaction_id", "after"))
+        both = facts.as_new(sold).drop("before").join(known.toDF("transaction_id", "before"), "transaction_id", "left")
+        return both.where(~F.col("after").eqNullSafe(F.col("before")))

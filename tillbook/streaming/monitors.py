@@ -16,11 +16,10 @@ class HourlySales(StreamJob):
     """Keeps in `hourly` the valid sales records received per clock hour, store and currency."""
 
     def __init__(self, sales_feed: DataFrame, rates: DataFrame, output: str):
-        super().__init__(sales_records(sales_feed), output)
+        hour_start = times.floor_to(F.col("received_at"), times.HOUR).alias("hour_start")
+        hours = sales_records(sales_feed).dropDuplicates(["record_id"]).groupBy(hour_start, "store_id", "currency")
+        super().__init__(hours.agg(F.count("*").alias("records"), F.sum("amount").alias("total_amount")), output)
         self.rates = rates
-        self.records = self.distinct_log(
-            "records", f"{RECORD}, store_id string, currency string, amount double", "record_id"
-        )
         self.hourly = self.table(
             "hourly",
             "hour_start timestamp_ntz, store_id string, currency string, records bigint, total_amount double",
@@ -30,9 +29,7 @@ class HourlySales(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        hour_start = times.floor_to(F.col("received_at"), times.HOUR)
-        additions = {"hour_start": hour_start, "records": F.lit(1), "total_amount": F.col("amount")}
-        self.hourly.accumulate(version, self.records.append_new(version, batch).withColumns(additions))
+        self.hourly.upsert(version, batch)
 
     def result(self) -> DataFrame:
         totals = self.hourly.read()
@@ -97,8 +94,16 @@ class LateStatuses(StreamJob):
     TOLERANCE = times.DAY
 
     def __init__(self, status_feed: DataFrame, output: str):
-        super().__init__(feed_statuses(status_feed), output)
-        self.records = self.distinct_log("records", f"{RECORD}, {EVENTS}", "record_id")
+        delay = times.micros_between(F.col("status_date"), F.col("received_at"))
+        timing = F.when(delay > self.TOLERANCE, "late").when(delay < -self.TOLERANCE, "future").otherwise("on_time")
+        records = feed_statuses(status_feed).dropDuplicates(["record_id"]).withColumn("timing", timing)
+        # An untimely record also forms a group of its own, which carries it through the same aggregate.
+        alone = F.when(F.col("timing") != "on_time", F.array(F.lit(None), F.struct("*")))
+        groups = records.withColumn("record", F.explode_outer(alone)).groupBy(
+            F.col("status_date").cast("date").alias("event_date"), "status_name", "record"
+        )
+        counts = (F.count_if(F.col("timing") == name).alias(name) for name in ("on_time", "late", "future"))
+        super().__init__(groups.agg(*counts), output)
         self.untimely = self.log("untimely", f"{RECORD}, {EVENTS}, timing string")
         self.counts = self.table(
             "counts",
@@ -108,15 +113,11 @@ class LateStatuses(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        delay = times.micros_between(F.col("status_date"), F.col("received_at"))
-        timing = F.when(delay > self.TOLERANCE, "late").when(delay < -self.TOLERANCE, "future").otherwise("on_time")
-        records = self.records.append_new(version, batch).withColumn("timing", timing)
-        ones = {name: (F.col("timing") == name).cast("int") for name in ("on_time", "late", "future")}
-        counted = records.withColumns({"event_date": F.col("status_date").cast("date"), **ones})
+        batch = materialize(batch)
         concurrently(
             self.spark,
-            lambda: self.counts.accumulate(version, counted),
-            lambda: self.untimely.append(version, records.where(F.col("timing") != "on_time")),
+            lambda: self.counts.upsert(version, batch.where(F.col("record").isNull())),
+            lambda: self.untimely.append(version, batch.where(F.col("record").isNotNull()).select("record.*")),
         )
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.operators.validation import feed_statuses
-from tillbook.schemas import EVENTS, RECORD, STATUS_FIELDS, STATUSES
+from tillbook.schemas import EVENTS, STATUS_FIELDS, STATUSES
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
 from tillbook.streaming.job import StreamJob
@@ -23,14 +23,14 @@ class StatusLog(StreamJob):
     """Appends every status event to `events` once, however often and however far apart it is delivered."""
 
     def __init__(self, status_feed: DataFrame, output: str):
-        super().__init__(feed_statuses(status_feed).select(*STATUS_FIELDS), output)
-        self.events = self.distinct_log("events", EVENTS, *STATUS_FIELDS, time="status_date")
+        super().__init__(feed_statuses(status_feed).select(*STATUS_FIELDS).dropDuplicates(), output)
+        self.events = self.log("events", EVENTS)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        self.events.append_new(version, batch)
+        self.events.append(version, batch)
 
     def result(self) -> DataFrame:
-        return self.events.read().select(*STATUS_FIELDS)
+        return self.events.read()
 
 
 class Lifecycles(StreamJob):
@@ -120,49 +120,36 @@ class StalledTransactions(StreamJob):
 
 
 class RetryBursts(StreamJob):
-    """Keeps in `bursts` each transaction's runs of PENDING records; the long ones are the result.
+    """Finds each transaction's long runs of PENDING records.
 
-    Records within one slot of the length of the longest gap always belong together, so a batch is first
-    reduced to one span per transaction and slot. Only spans are sorted, and merged with the stored bursts.
+    Records within one slot of the length of the longest gap always belong together. So the stream only keeps
+    `spans`, one per transaction and slot, and neighbouring spans are joined into bursts when they are read.
     """
 
     LONGEST_GAP = 30 * times.MINUTE
     LEAST_RECORDS = 5
 
     def __init__(self, status_feed: DataFrame, output: str):
-        super().__init__(feed_statuses(status_feed).where(F.col("status_name") == "PENDING"), output)
-        self.retries = self.distinct_log("retries", f"{RECORD}, transaction_id string", "record_id")
-        self.bursts = self.table(
-            "bursts",
-            "transaction_id string, burst_start timestamp_ntz, burst_end timestamp_ntz, records bigint",
-            "transaction_id",
-            "burst_start",
+        retries = feed_statuses(status_feed).where(F.col("status_name") == "PENDING").dropDuplicates(["record_id"])
+        slot = times.floor_to(F.col("received_at"), self.LONGEST_GAP).alias("slot")
+        spans = retries.groupBy("transaction_id", slot).agg(
+            F.min("received_at").alias("start"), F.max("received_at").alias("end"), F.count("*").alias("records")
         )
+        super().__init__(spans, output)
+        schema = "transaction_id string, slot timestamp_ntz, start timestamp_ntz, end timestamp_ntz, records bigint"
+        self.spans = self.table("spans", schema, "transaction_id", "slot")
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        slot = times.floor_to(F.col("received_at"), self.LONGEST_GAP).alias("slot")
-        retries = self.retries.append_new(version, batch)
-        slots = retries.groupBy("transaction_id", slot).agg(
-            F.min("received_at").alias("burst_start"),
-            F.max("received_at").alias("burst_end"),
-            F.count("*").alias("records"),
-        )
-        new_spans = materialize(slots.drop("slot"))
-        mentioned = new_spans.select("transaction_id")
-        spans = new_spans.unionByName(self.bursts.read(before=version, matching=mentioned))
-        in_order = Window.partitionBy("transaction_id").orderBy("burst_start")
-        reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            spans.withColumn("after_gap", times.micros_between(reached, F.col("burst_start")) > self.LONGEST_GAP)
+        self.spans.upsert(version, batch)
+
+    def result(self) -> DataFrame:
+        in_order = Window.partitionBy("transaction_id").orderBy("slot")
+        gap = times.micros_between(F.lag("end").over(in_order), F.col("start"))
+        bursts = (
+            self.spans.read()
+            .withColumn("after_gap", gap > self.LONGEST_GAP)
             .withColumn("burst", F.count_if("after_gap").over(in_order))
             .groupBy("transaction_id", "burst")
-            .agg(
-                F.min("burst_start").alias("burst_start"),
-                F.max("burst_end").alias("burst_end"),
-                F.sum("records").alias("records"),
-            )
+            .agg(F.min("start").alias("burst_start"), F.max("end").alias("burst_end"), F.sum("records").alias("records"))
         )
-        self.bursts.replace(version, mentioned, merged)
-
-    def result(self) -> DataFrame:
-        return self.bursts.read().where(F.col("records") >= self.LEAST_RECORDS)
+        return bursts.where(F.col("records") >= self.LEAST_RECORDS).drop("burst")
