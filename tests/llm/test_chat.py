@@ -28,7 +28,7 @@ def least_cost(given: tuple[str | None, ...], costs: Costs) -> float:
 @pytest.mark.parametrize("costs", [Costs(), Costs(merge=5, insert=1, relabel=1.5)])
 def test_every_short_conversation_is_made_legal_at_the_least_cost(spark, costs):
     given = [roles for length in range(1, 5) for roles in product([*ROLES, None], repeat=length)]
-    rows = [(conv_id, turn, role, f"<{turn}>") for conv_id, roles in enumerate(given) for turn, role in enumerate(roles)]
+    rows = [(key, turn, role, f"<{turn}>") for key, roles in enumerate(given) for turn, role in enumerate(roles)]
     repaired = records(format_conversations(frame(spark, rows, TURNS), costs))
     assert len(repaired) == len(given)
     for row in repaired:

@@ -47,11 +47,12 @@ def test_hits_match_brute_force(spark, as_if_large):
     assert {row["doc_id"] for row in found if row["contaminated"]} == {0, 1, 4, 7, 9, 10, None}
 
 
-def test_proximity_search_matches_its_definition(spark):
+def test_proximity_search_matches_its_definition(spark, tmp_path):
     dice = random.Random(0)
     texts = [dice.choices("abcdefg", k=30) for _ in range(10)]
     phrases = [dice.choices("abcdefgz", k=length) for length in (1, 2, 3, 3, 4, 4, 5)]
-    index = PhraseIndex.build(frame(spark, list(enumerate(map(" ".join, texts))), DOCUMENTS))
+    PhraseIndex.build(frame(spark, list(enumerate(map(" ".join, texts))), DOCUMENTS), str(tmp_path))
+    index = PhraseIndex.open(spark, str(tmp_path))
     found = index.search(frame(spark, [*enumerate(phrases), (99, [])], "phrase_id long, terms array<string>"), slop=1)
     expected = [
         (phrase_id, doc_id, start)

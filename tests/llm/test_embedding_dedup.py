@@ -37,7 +37,8 @@ def test_the_traversal_finds_each_close_pair_once(dimensions):
 
 @pytest.mark.parametrize("cell_vectors", [4096, 25])
 def test_groups_match_brute_force(spark, cell_vectors):
-    rows = [(500 - place, (point * (1 + place % 3)).tolist(), place % 2) for place, point in enumerate(clustered(3, 200, 6))]
+    points = clustered(3, 200, 6)
+    rows = [(500 - place, (point * (1 + place % 3)).tolist(), place % 2) for place, point in enumerate(points)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows += [(600 + place, vector, 0) for place, vector in enumerate(unusable * 2)]
     rows += [(700, [1.0, 1.0], None), (701, [1.0, 1.0], None), (702, [1e300, 1e300], 0), (703, [1e-300, 1e-300], 0)]

@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, linked_groups, prose, words_of
 from tests.support import frame, tuples, unordered
-from tillbook.llm import groups, voronoi
+from tillbook.llm import voronoi
 from tillbook.llm.frames import store
 from tillbook.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from tillbook.llm.shingles import Similarity
@@ -74,7 +74,8 @@ def test_groups_match_brute_force(spark):
             words = [*words, *prose(dice.getrandbits(30), dice.randrange(4))]
             words[dice.randrange(len(words))] = "changed"
     long = " ".join(prose(99, 60_000))
-    odd = [None, None, "", " \t\n", "One", " oNE\n", "one two", "two one", "É", "é", "a\N{NBSP}b", "a b", long, long + " x"]
+    odd = [None, None, "", " \t\n", "One", " oNE\n", "one two", "two one", "É", "é", "a\N{NBSP}b", "a b"]
+    odd += [long, long + " x"]
     rows = list(enumerate([*dice.sample(texts, len(texts)), *odd, *["the same again"] * 50]))
     rows += [rows[0], (rows[1][0], "another text under a taken id"), (None, "one"), (None, "alone without an id")]
     sets = [shingle_set(text, 3) for _, text in rows]
@@ -94,9 +95,3 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, as_if_large):
     rows = [(5, text + " more", "a"), (3, text, "b"), (3, text, "b"), (9, text.replace(" ", "\n"), "c"), (7, None, "d")]
     kept = drop_near_duplicates(frame(spark, [*rows, (8, None, "e")], f"{DOCUMENTS}, doc_key string"))
     assert unordered(kept) == [(3, text, "b"), (7, None, "d"), (8, None, "e")]
-
-
-def test_a_long_chain_is_one_component(spark, tmp_path):
-    nodes = random.Random(0).sample(range(100), 100)
-    edges = frame(spark, [*zip(nodes, nodes[1:]), (500, 501), (600, 600)], "a long, b long")
-    assert dict(tuples(groups.components(edges, str(tmp_path)))) == dict.fromkeys(nodes, 0) | {500: 500, 501: 500}

@@ -38,8 +38,9 @@ def test_form_does_not_matter_but_wording_does(spark, as_if_large):
         "Our own\nterms!": ("Own", [(1, "text", "Own")]),
     } | dict.fromkeys([None, "", "...", "Copyright 2020 Nobody"], (None, []))
     rows = [*enumerate(expected), (0, next(iter(expected))), (0, "..."), (None, "Our own\nterms!")]
-    own = frame(spark, [("Own", "our own terms"), ("Twin", "Our own terms."), ("Blank", None)], "licence string, text string")
-    found = scan_licences(frame(spark, rows, DOCUMENTS).selectExpr("*", "1 AS licence"), built_in_catalog(spark).union(own))
+    own = [("Own", "our own terms"), ("Twin", "Our own terms."), ("Blank", None)]
+    catalog = built_in_catalog(spark).union(frame(spark, own, "licence string, text string"))
+    found = scan_licences(frame(spark, rows, DOCUMENTS).selectExpr("*", "1 AS licence"), catalog)
     results = [
         (row["doc_id"], row["licence"], [tuple(match.values()) for match in row["matches"]]) for row in records(found)
     ]

@@ -38,7 +38,8 @@ def test_crowded_dishes_follow_the_exact_law_closely(pull):
 def test_counts_and_base_scores_match_their_definition(spark):
     texts = [" ".join(prose(seed, seed * 3)) for seed in range(40)] + [None, " \t", "Ba BA É é", "a " * 100_000]
     rows = [(doc_id, text, doc_id % 5 > 0) for doc_id, text in enumerate(texts)]
-    rows += [rows[1], rows[1], (2, "another text", True), (None, "ba de", None), *[(100 + n, "", True) for n in range(900)]]
+    rows += [rows[1], rows[1], (2, "another text", True), (None, "ba de", None)]
+    rows += [(doc_id, "", True) for doc_id in range(100, 1000)]
     seen = Counter(token for _, text, learn in rows if learn for token in [*words_of(text), None])
     documents = frame(spark, rows, FLAGGED).selectExpr("*", "'mine' AS doc_key", "'old' AS score")
     scored = records(score_texts(documents, F.col("learn"), QUICK))
@@ -66,7 +67,8 @@ def test_all_possible_texts_have_probability_one_and_word_order_counts(spark):
 
 def test_a_restaurant_predicts_a_distribution():
     customers, tables, parent = np.array([5, 1, 0]), np.array([2, 1, 0]), np.array([0.5, 0.3, 0.2])
-    assert seating.predictive((customers, tables), (6, 3), parent, 2.0, 0.5) == pytest.approx([5.75 / 8, 1.55 / 8, 0.7 / 8])
+    predicted = seating.predictive((customers, tables), (6, 3), parent, 2.0, 0.5)
+    assert predicted == pytest.approx([5.75 / 8, 1.55 / 8, 0.7 / 8])
 
 
 def test_held_out_texts_are_likelier_than_under_the_base_model(spark, data_root):

@@ -17,7 +17,8 @@ def made_up_text(number: int) -> str:
 def test_bad_texts_are_found_without_a_bad_example(spark):
     rows = [(number, made_up_text(number)) for number in range(600)]
     trusted = [(number,) for number in range(200) if number % 10 > 2]
-    documents = frame(spark, [*rows, (None, rows[5][1]), (700, None), rows[3]], DOCUMENTS).selectExpr("*", "1 AS trusted")
+    rows += [(None, rows[5][1]), (700, None), rows[3]]
+    documents = frame(spark, rows, DOCUMENTS).selectExpr("*", "1 AS trusted")
     model = fit_quality_model(documents, frame(spark, [*trusted, trusted[0], (None,), (700,)], "doc_id long"), 300)
     assert model.prior == pytest.approx(0.7, abs=0.03)
 

@@ -41,10 +41,11 @@ def test_markup_is_read_leniently(source, blocks):
 
 
 def test_entropy_alone_removes_a_template(spark, as_if_large):
-    articles = [["Introduction", *(sentence(100 * number + k) for k in range(4, 5 + number % 3))] for number in range(30)]
+    articles = [["Introduction", *(sentence(100 * page + k) for k in range(4, 5 + page % 3))] for page in range(30)]
     articles += [articles[0]] * 30
-    rows = [(number, f"https://Site.example/{number}", unmarked_page(number, own)) for number, own in enumerate(articles)]
-    found = dict(tuples(main_text(frame(spark, [*rows, (99, "//other.example", rows[0][2])], PAGES), trust_markup=False).drop("url")))
+    rows = [(page, f"https://Site.example/{page}", unmarked_page(page, own)) for page, own in enumerate(articles)]
+    pages = frame(spark, [*rows, (99, "//other.example", rows[0][2])], PAGES)
+    found = dict(tuples(main_text(pages, trust_markup=False).drop("url")))
     assert "Home News" in found.pop(99)
     assert found == {number: "\n\n".join(own) for number, own in enumerate(articles)}
 

@@ -14,7 +14,8 @@ from tests.support import frame, tuples
 from tillbook.llm.token_counts import TokenCounter, count_merges, count_tokens
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\N{NBSP}", "\u3000", "\u0301", "'s", "'LL", "ΟΔΟΣ", "İ", "é", "12", "aaaa"]
+SPACES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\N{NBSP}", "\u3000"]
+TRICKY = ["\u0301", "'s", "'LL", "ΟΔΟΣ", "İ", "é", "12", "aaaa", "<|endoftext|>", "<|startoftext|>"]
 
 
 @cache
@@ -35,7 +36,7 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_among_equals():
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from([*PIECES, "<|endoftext|>", "<|startoftext|>"]) | st.text(max_size=4)).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(SPACES + TRICKY) | st.text(max_size=4)).map("".join)))
 def test_counts_equal_the_library_on_any_text(name, texts):
     counter, library = counter_and_library(name)
     expected = [len(library.encode(text, add_special_tokens=False)) for text in texts]

@@ -95,9 +95,9 @@ def format_conversations(
     `n_inserted` and their `cost`. A conversation of over `part_turns` turns comes in several rows, numbered by `part`
     from 0. It is still repaired as a whole, and the texts of its parts add up to its rendering.
 
-    No text is lost, but a row that repeats in all four columns counts once. Turns are ordered by number, null last, then
-    by role and text. A null text is empty, and a null or unknown role is relabelled. Rows without a `conv_id` form one
-    conversation. Texts are not escaped.
+    No text is lost, but a row that repeats in all four columns counts once. Turns are ordered by number, null last,
+    then by role and text. A null text is empty, and a null or unknown role is relabelled. Rows without a `conv_id` form
+    one conversation. Texts are not escaped.
     """
     role = F.lower(F.trim("role"))
     role = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit([*_ALIASES]), F.lit([*_ALIASES.values()])), role), role)
@@ -105,7 +105,7 @@ def format_conversations(
     turns = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
     long = store(turns.groupBy("key").count().where(F.col("count") > part_turns).select("key"))
     parts = join_lookup(turns, long, ["key"], "left_anti").groupBy("key").agg(_in_order())
-    parts = parts.withColumns({"part": F.lit(0).cast("long"), "entry": F.lit(START), "exit": F.lit(None).cast("string")})
+    parts = parts.withColumns({"part": F.expr("0L"), "entry": F.lit(START), "exit": F.lit(None).cast("string")})
     if not long.isEmpty():
         parts = parts.unionByName(_cut_into_parts(join_lookup(turns, long, ["key"], "left_semi"), costs, part_turns))
 
@@ -181,7 +181,8 @@ def _render(turns: Sequence[dict], entry: str, leave_in: str | None, costs: Cost
     if not leave_in:
         open_messages(*_TO_END[state])
         write(template.closing)
-    relabelled, inserted = sum(turn["role"] != role for turn, role in zip(turns, path)), len(roles) + merged - len(turns)
+    relabelled = sum(turn["role"] != role for turn, role in zip(turns, path))
+    inserted = len(roles) + merged - len(turns)
     return {
         "text": "".join(pieces),
         "roles": roles,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.frames import carry, document_key, release, store
 from tillbook.llm.phrase_index import PhraseIndex, term_count, terms
 from tillbook.operators.skew import join_lookup
+from tillbook.sources.storage import scratch_folder
 
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -30,13 +31,14 @@ def contamination(
     With a `slop`, each word of a window may be that many places off. Rows with the same id are judged each by its
     own text, and a null id is as good as any other.
     """
-    windows = store(benchmark_windows(benchmark, width).distinct())
-    phrases = windows.select("phrase_id", "terms").distinct()
-    index = PhraseIndex.build(documents, phrases.select(F.explode("terms").alias("term")))
-    matches = index.search(phrases, slop)
-    quoted = join_lookup(matches.select("doc_key", "phrase_id"), windows.drop("terms"), ["phrase_id"])
-    items = quoted.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    hits = store(_covered_spans(matches).join(items, "doc_key"))
+    with scratch_folder(documents.sparkSession) as folder:
+        windows = store(benchmark_windows(benchmark, width).distinct(), folder)
+        phrases = windows.select("phrase_id", "terms").distinct()
+        index = PhraseIndex.build(documents, f"{folder}/index", phrases.select(F.explode("terms").alias("term")))
+        matches = index.search(phrases, slop)
+        quoted = join_lookup(matches.select("doc_key", "phrase_id"), windows.drop("terms"), ["phrase_id"])
+        items = quoted.groupBy("doc_key").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+        hits = store(_covered_spans(matches).join(items, "doc_key"))
 
     rows = join_lookup(carry(documents, doc_key=document_key(), n_words=term_count("text")), hits, ["doc_key"], "left")
     inside = "named_struct('start', greatest(span.start, 0L), 'end', least(span.end, n_words))"

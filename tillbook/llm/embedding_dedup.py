@@ -6,6 +6,7 @@ that the radii cannot rule out. A cell that fits into a task becomes a `cover_tr
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ def _assign_to_children(points: DataFrame, large: DataFrame, cell_vectors: int,
         distance = _distance(F.col("vector"), centre).alias("distance")
         return F.struct(distance, F.xxhash64(luck, place).alias("tie"), place.alias("place"))
 
-    placed = join_lookup(points, centres, ["cell"], "left").withColumn("best", F.array_min(F.transform("centres", option)))
+    placed = join_lookup(points, centres, ["cell"], "left")
+    placed = placed.withColumn("best", F.array_min(F.transform("centres", option)))
     child = F.when(F.col("best").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", "best.place")).alias("cell")
     centre = F.col("centres")[F.col("best.place")].alias("centre")
     return placed.select(F.col("cell").alias("parent"), child, "node", "copies", "vector", centre, "best.distance")
@@ -120,7 +122,7 @@ def _traverse(trees: DataFrame, pairs: DataFrame, least_cosine: float) -> DataFr
 
     def traverse(cells: pa.Table) -> pa.Table:
         stored = [vars(unpack(body)) for body in cells["tree"].to_pylist()]
-        nodes, copies = (pa.chunked_array([cell.pop(name) for cell in stored]).to_numpy() for name in ("nodes", "copies"))
+        nodes, copies = (np.concatenate([cell.pop(name) for cell in stored]) for name in ("nodes", "copies"))
         first, last = cover_tree.CoverTree(**stored[0]), cover_tree.CoverTree(**stored[-1])
         close = cover_tree.close_pairs(first, last, least_cosine)
         if len(stored) == 1:

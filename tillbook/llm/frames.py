@@ -12,13 +12,13 @@ from tillbook.sources.storage import new_folder
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None, name: str | None = None) -> DataFrame:
     """Compute `rows` once, into a new table that outlives any executor.
 
     It lies under `folder`, or else directly in the shared folder, where it stays for the lazy results that read it.
     """
     spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_folder(spark, "corpus")
+    path = f"{folder}/{name or uuid.uuid4().hex}" if folder else new_folder(spark, "corpus")
     with _shuffles_released(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ Rows with one `digest` are copies. They form a class, which is joined as a singl
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import store
+from tillbook.operators.graphs import components
 from tillbook.operators.skew import join_lookup
 
 TALLY = "node long, root long, links long"
@@ -48,31 +50,12 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def components(edges: DataFrame, folder: str) -> DataFrame:
-    """For two columns of linked nodes: each `node` that has a partner, and the smallest of its component as `root`.
-
-    Large-star and small-star steps (Kiveris et al., 2014) alternate until only stars are left, which takes a
-    logarithmic number of steps even for a chain. No step adds edges or gathers a node's neighbours in one place.
-    """
-    ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    while True:
-        edges = store(edges.distinct(), folder)
-        lowest = store(edges.groupBy("node").agg(F.min("root").alias("low"), F.count("*").alias("roots")), folder)
-        onward = join_lookup(edges, lowest.select(F.col("node").alias("root"), "low"), ["root"], "left")
-        if lowest.where("roots > 1").select("node").union(onward.where("low IS NOT NULL").select("node")).isEmpty():
-            return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
-        edges = store(onward.select("node", F.coalesce("low", "root").alias("root")), folder)
-        lowest = store(edges.groupBy("node").agg(F.min("root").alias("low")), folder)
-        moved = F.when(F.col("root") == F.col("low"), F.col("node")).otherwise(F.col("root"))
-        edges = join_lookup(edges, lowest, ["node"]).select(moved.alias("node"), F.col("low").alias("root"))
-
-
 def class_groups(classes: DataFrame, tallies: DataFrame, folder: str) -> DataFrame:
     """Per digest: the smallest row id that its rows reach, and how many other rows each of them links to."""
     tallies = store(tallies, folder)
     links = tallies.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = classes.join(components(tallies.select("node", "root"), folder), "node", "left").join(links, "node", "left")
+    roots = components(tallies.select("node", "root"), partial(store, folder=folder))
+    linked = classes.join(roots, "node", "left").join(links, "node", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = linked.select("digest", "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
     linked = store(linked, folder)

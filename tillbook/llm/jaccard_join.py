@@ -6,6 +6,7 @@ neighbourhoods that provably no link leaves.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from xxhash import xxh3_128_digest
 from tillbook.llm import groups, voronoi, words
 from tillbook.llm.frames import carry, document_key, release, store
 from tillbook.llm.shingles import Similarity
+from tillbook.operators.graphs import components
 from tillbook.operators.skew import join_lookup
 from tillbook.sources.storage import scratch_folder
 
@@ -112,7 +114,7 @@ def _neighbourhoods(entries: DataFrame, folder: str) -> DataFrame:
     common = join_lookup(held, store(holders.where("holders > 1"), folder), ["signature"])
     commonness = F.row_number().over(Window.partitionBy("entry").orderBy(F.desc("holders"), "signature"))
     edges = common.withColumn("commonness", commonness).where("commonness >= shared").select("node", "first")
-    return groups.components(edges, folder).withColumnRenamed("root", "region")
+    return components(edges, partial(store, folder=folder)).withColumnRenamed("root", "region")
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from collections.abc import Iterator
 
-_BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-that the following conditions are met:
+_BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
 disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
-_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
-or promote products derived from this software without specific prior written permission.
+_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
 """
 _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A

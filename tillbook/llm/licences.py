@@ -85,9 +85,11 @@ def digests(text: str | None) -> Iterator[tuple[str, int, bytes | None]]:
     yield "text", 1, digest(whole) if whole else None
     for is_filled, run in groupby(enumerate(lines, start=1), key=lambda numbered: bool(numbered[1])):
         numbers, parts = zip(*run)
-        if is_filled and len(parts) > 1 and len(paragraph := "".join(parts)) < len(whole):
+        if not is_filled:
+            continue
+        if len(parts) > 1 and len(paragraph := "".join(parts)) < len(whole):
             yield "paragraph", numbers[0], digest(paragraph)
-        yield from (("line", number, digest(line)) for number, line in zip(numbers, parts) if 0 < len(line) < len(whole))
+        yield from (("line", number, digest(line)) for number, line in zip(numbers, parts) if len(line) < len(whole))
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:

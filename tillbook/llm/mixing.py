@@ -89,19 +89,20 @@ def _weighted(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataF
 
 def _capped_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Raise the tokens per unit of weight until the budget is spent, or every source with a weight is full."""
-    most = max_copies * F.col("source_size")
+    most, weight = max_copies * F.col("source_size"), F.col("weight")
     level, were_full = 0.0, -1
     while True:
-        full = most <= level * F.col("weight")
-        totals = F.sum("source_size"), F.count_if(full), F.sum(F.when(full, most)), F.sum(F.when(~full, F.col("weight")))
+        full = most <= level * weight
+        totals = F.sum("source_size"), F.count_if(full), F.sum(F.when(full, most)), F.sum(F.when(~full, weight))
         size, are_full, spent, open_weight = sources.agg(*totals).first()
         if are_full == were_full or not open_weight:
-            return sources.select("source", "source_size", F.least(most, level * F.col("weight")).alias("target"))
+            return sources.select("source", "source_size", F.least(most, level * weight).alias("target"))
         level, were_full = max(level, (budget_share * size - (spent or 0)) / open_weight), are_full
 
 
 def _rate(max_copies: int) -> Column:
-    return F.when(F.col("size") > 0, F.least(F.exp(F.col("multiplier") * F.col("tilt")), F.lit(max_copies))).otherwise(0)
+    tilted = F.exp(F.col("multiplier") * F.col("tilt"))
+    return F.when(F.col("size") > 0, F.least(tilted, F.lit(max_copies))).otherwise(0)
 
 
 def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import document_key, store
@@ -36,14 +36,21 @@ class PhraseIndex:
     """A stored row per `term`, with the `frequency` of its postings."""
 
     @classmethod
-    def build(cls, documents: DataFrame, vocabulary: DataFrame | None = None) -> "PhraseIndex":
-        """Index whole texts. If the searches are known, a `vocabulary` of their `term`s saves storing other lists."""
+    def build(cls, documents: DataFrame, path: str, vocabulary: DataFrame | None = None) -> "PhraseIndex":
+        """Index whole texts into the new folder `path`.
+
+        If the searches are known, a `vocabulary` of their `term`s saves storing the other lists.
+        """
         keyed = documents.select("doc_id", document_key().alias("doc_key"), "text")
         postings = keyed.select("doc_id", "doc_key", F.posexplode(terms("text")).alias("position", "term"))
         if vocabulary is not None:
             postings = join_lookup(postings, vocabulary.select("term").distinct(), ["term"], "left_semi")
-        postings = store(postings)
-        return cls(postings, store(postings.groupBy("term").agg(F.count("*").alias("frequency"))))
+        postings = store(postings, path, "postings")
+        return cls(postings, store(postings.groupBy("term").agg(F.count("*").alias("frequency")), path, "frequencies"))
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "PhraseIndex":
+        return cls(spark.read.parquet(f"{path}/postings"), spark.read.parquet(f"{path}/frequencies"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the `phrases`, which have a unique `phrase_id` and an array of `terms`.

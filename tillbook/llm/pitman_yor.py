@@ -237,8 +237,8 @@ class _Model:
             return
         random = self._random(last, shard, 1)
         strength, discount = self.sampler.parent_strength, self.sampler.parent_discount
-        uniform = seating.table_pull(last.parent_tables, strength, discount, self._random(last, 0, 2)) / (last.types + 1)
-        pull = np.full(len(own.words), uniform if last.number else discount)
+        shared = seating.table_pull(last.parent_tables, strength, discount, self._random(last, 0, 2))
+        pull = np.full(len(own.words), shared / (last.types + 1) if last.number else discount)
         parent_tables = seating.draw_tables(own.served, pull, discount, random)
         weight = random.gamma(own.served - discount * parent_tables) + pull
         pull = seating.table_pull(own.tables, last.strength, self.sampler.discount, random)
@@ -312,8 +312,8 @@ class _Model:
             tables[bigrams.count > 1] = seated.tables
             for some in (slice(start, start + (1 << 18)) for start in range(0, len(total), 1 << 18)):
                 context, own = bigrams.context[some], (bigrams.count[some], tables[some])
-                whole = counts[context], own_tables[context]
-                total[some] += seating.predictive(own, whole, parent[bigrams.dish[some]], sweep.strength, sampler.discount)
+                whole, inherited = (counts[context], own_tables[context]), parent[bigrams.dish[some]]
+                total[some] += seating.predictive(own, whole, inherited, sweep.strength, sampler.discount)
         return total / len(sweeps)
 
     def _cut(self, batches: Blocks) -> Iterator[tuple[pa.RecordBatch, int, SimpleNamespace]]:

@@ -124,7 +124,8 @@ def fit_quality_model(documents: DataFrame, trusted_ids: DataFrame, sample_rows:
         rows = join_lookup(rows, marks, ["doc_id"], "left")
         trusted, unlabelled = _sample(rows.where("trusted"), sample_rows), _sample(rows, sample_rows)
         if not len(trusted):
-            return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.append(np.zeros(2 * _FEATURES), np.inf), 1.0)
+            passing = np.append(np.zeros(2 * _FEATURES), np.inf)
+            return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), passing, prior=1.0)
         spread = np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
         ranker = QualityModel(np.median(trusted, axis=0), spread, np.zeros(2 * _FEATURES + 1), 1.0)
         ranker = ranker.trained(trusted, unlabelled, _trusted_against_all)

@@ -47,7 +47,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document are quoted from the benchmark, with a digest of the items quoted."""
-    found = contamination(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = contamination(documents, read(spark, data_dir, "benchmark"))
     digest = F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256)
     n_items = F.size("items").cast("long").alias("n_items")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")

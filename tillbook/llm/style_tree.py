@@ -37,7 +37,7 @@ def main_text(pages: DataFrame, least_importance: float = 0.4, trust_markup: boo
     importance is also scaled by what tags and class names say, see `dom.Page.credits`.
 
     Blocks have their white space collapsed and are joined by blank lines. Null or empty HTML gives an empty text. Pages
-    whose `url` is null or names no host form one site. Copies of an article count once, so they do not make it template.
+    whose `url` is null or names no host form one site. Copies of an article count once, and so are not template.
     """
     parsed = store(carry(pages, site=_site(), page=_parse(trust_markup)).withColumn("carried", _without_html()))
     parsed = parsed.withColumn("layout", F.xxhash64("site", "page.paths"))
@@ -62,8 +62,8 @@ def main_text(pages: DataFrame, least_importance: float = 0.4, trust_markup: boo
 def site_style_trees(parsed: DataFrame) -> DataFrame:
     """A row per `site` and `path`, with entropies in nats.
 
-    `style_entropy` is that of the node's `n_styles` styles among its `articles`. `text_entropy` is that of a text block's
-    spread over the articles, averaged over the node's distinct blocks by length: 0 if no block comes twice.
+    `style_entropy` is that of the node's `n_styles` styles among its `articles`. `text_entropy` is that of a
+    block's spread over the articles, averaged over the node's distinct blocks by length: 0 if no block comes twice.
     """
     styles = F.inline(F.arrays_zip("page.paths", "page.styles")).alias("path", "style")
     uses = parsed.select("site", "page.article", styles).groupBy("site", "path", "style")
@@ -83,7 +83,8 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
     uses = parsed.select("site", "page.article", features).groupBy("site", "path", "block")
     uses = uses.agg(F.count_distinct("article").alias("uses"), F.min("length").alias("length"))
     spread = F.log(F.least("uses", F.lit(_TEMPLATE_ARTICLES)))
-    content = uses.groupBy("site", "path").agg((F.sum(spread * F.col("length")) / F.sum("length")).alias("text_entropy"))
+    mean_spread = F.sum(spread * F.col("length")) / F.sum("length")
+    content = uses.groupBy("site", "path").agg(mean_spread.alias("text_entropy"))
     return presentation.join(content, ["site", "path"], "left")
 
 

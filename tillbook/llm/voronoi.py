@@ -109,7 +109,7 @@ def _split(rows: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
         home = block["home"].to_numpy()[row] & (pivot == to_pivots.argmin(axis=1)[row])
         return block.take(row).drop_columns("home").append_column("home", [home]).append_column("pivot", [pivot])
 
-    rows = rows.select("region", "block", "node", "copies", "shingles", "home", F.col("members").alias("parent_members"))
+    rows = rows.selectExpr("region", "block", "node", "copies", "shingles", "home", "members AS parent_members")
     offers = candidates.withColumn("block", _every_block()).groupBy("region", "block")
     placed = rows.groupBy("region", "block").cogroup(offers).applyInArrow(place, f"{rows.schema.toDDL()}, pivot long")
     return placed.withColumn("region", F.xxhash64("region", "pivot")).drop("block", "pivot")
