@@ -113,7 +113,8 @@ def test_a_backfill_accounts_for_every_landed_row_and_can_be_repeated(spark, awk
 def test_a_stopped_or_repeated_star_load_gives_the_same_keys(spark, awkward_dir, tmp_path, monkeypatch):
     def load(load_no: int, sales: list[tuple], created: list[tuple]) -> StarSchema:
         star = StarSchema(str(tmp_path), read_table(spark, awkward_dir, "ref_exchange_rates"))
-        sales = frame(spark, [(number, None, *sale, "5", "PEN") for number, sale in enumerate(sales)], schemas.SALES_FEED)
+        records = [(number, None, *sale, "5", "PEN") for number, sale in enumerate(sales)]
+        sales = frame(spark, records, schemas.SALES_FEED)
         statuses = frame(spark, [(0, None, key, "CREATED", day) for key, day in created], schemas.STATUS_FEED)
         star.load(load_no, check_feed(sales, SALES), check_feed(statuses, LOGS), ["record_id"])
         return star
@@ -121,7 +122,8 @@ def test_a_stopped_or_repeated_star_load_gives_the_same_keys(spark, awkward_dir,
     def stop(*arguments):
         raise OSError("made-up outage between the dimensions and the facts")
 
-    load(1, [("A", "TACNA", "tea"), ("B", "LIMA", "tea"), ("X", "NONE", "")], [("A", "2026-03-05"), ("C", "2026-03-06")])
+    first_sales = [("A", "TACNA", "tea"), ("B", "LIMA", "tea"), ("X", "NONE", "")]
+    load(1, first_sales, [("A", "2026-03-05"), ("C", "2026-03-06")])
     second = [("C", "CUSCO", "oil"), ("A", "OTHER", "salt")], [("A", "2026-03-01"), ("B", "never")]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedTable, "upsert", stop)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, tuples, unordered
 from tillbook.operators import matching, sizes, skew
+from tillbook.operators.graphs import components
 from tillbook.operators.kmeans import with_cluster
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.percentiles import exact_percentiles
-from tillbook.sources.storage import write_table
+from tillbook.sources.storage import new_folder, write_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -85,8 +86,9 @@ def test_a_join_with_a_key_that_is_hot_on_both_sides_keeps_every_pair(skewed):
 
 
 def test_a_key_with_many_pairs_is_tiled_although_neither_side_is_hot(spark, configure):
-    configure({"spark.tillbook.hotKeyRows": 500, "spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12})
-    left, right = (spark.range(400).select(F.least("id", F.lit(0)).alias("key"), F.col("id").alias(side)) for side in "ab")
+    configure({"spark.tillbook.hotKeyRows": 500})
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 12})
+    left, right = (spark.range(400).selectExpr("least(id, 0) AS key", f"id AS {side}") for side in "ab")
     assert largest_task_share(skew.join_spread(left, right, ["key"])) < 0.4
 
 
@@ -141,6 +143,13 @@ def test_percentiles_are_exact(spark, configure, hot_key_rows, interpolate, meth
     }
 
 
+def test_a_long_chain_is_one_component(spark):
+    nodes = random.Random(0).sample(range(40), 40)
+    edges = frame(spark, [*zip(nodes, nodes[1:]), (500, 501), (600, 600)], "a long, b long")
+    found = components(edges, lambda rows: write_table(rows, new_folder(spark, "step")))
+    assert dict(tuples(found)) == dict.fromkeys(nodes, 0) | {500: 500, 501: 500}
+
+
 def test_kmeans_comes_close_to_the_best_of_all_assignments(spark):
     points = np.random.default_rng(4).normal(size=(8, 3))
 

@@ -102,11 +102,9 @@ def write_day(folder: Path, day: int) -> None:
     delays = {"CREATED": 0, "PENDING": 0, "COMPLETED": 50}
     statuses = [(f"T{number - late}", status, now.isoformat()) for number in ids for status, late in delays.items()]
     for kind, records in {"sales": sales, "status": statuses}.items():
-        tables = {
-            f"{kind}_feed": [(1000 * day + number, now, *record) for number, record in enumerate(records)],
-            f"{kind}_csv_lines": [(str(day), number, None, ",".join(record)) for number, record in enumerate(records, 2)],
-        }
-        for name, rows in tables.items():
+        feed = [(1000 * day + number, now, *record) for number, record in enumerate(records)]
+        lines = [(str(day), number, None, ",".join(record)) for number, record in enumerate(records, 2)]
+        for name, rows in {f"{kind}_feed": feed, f"{kind}_csv_lines": lines}.items():
             (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
             pq.write_table(arrow_table(rows, schemas.TABLES[name]), file := folder / f"{name}.parquet/{day}.parquet")
             os.utime(file, (now.timestamp(), now.timestamp()))

@@ -34,7 +34,8 @@ def test_any_offset_is_ignored_and_only_complete_json_is_read(spark):
 
 
 def test_unreadable_histories_are_set_aside_whole(spark, tmp_path):
-    rows = [(key, "S", "{}", history, None) for key, history in {"cut": '[{"status"', "empty": "[]", "null": None}.items()]
+    texts = {"cut": '[{"status"', "empty": "[]", "null": None}
+    rows = [(key, "S", "{}", history, None) for key, history in texts.items()]
     assert tuples(histories.repair_histories(frame(spark, rows, schemas.LANDING), str(tmp_path))) == []
     aside = spark.read.parquet(str(tmp_path / "histories/state=unreadable"))
     assert unordered(aside.select("landed.*")) == [rows[0], rows[2]]
@@ -82,4 +83,5 @@ def test_the_dictionary_describes_every_column_and_outlasts_a_rebuild(spark, awk
         assert list(own["column_name"]) == expected.column_names and set(own["row_count"]) == {len(expected)}
         assert list(own["null_rows"]) == [column.null_count for column in expected.columns]
         assert list(own["column_description"]) == [column.metadata["comment"] for column in later.table(name).schema]
-        assert own["column_description"].is_unique and all(own["column_description"]) and all(own["relation_description"])
+        assert own["column_description"].is_unique and all(own["column_description"])
+        assert all(own["relation_description"])

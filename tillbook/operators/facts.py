@@ -63,7 +63,7 @@ def as_new(known: DataFrame) -> DataFrame:
 
 
 def changes(known: DataFrame, news: DataFrame) -> DataFrame:
-    """The transactions whose `known` facts the `news` alter, `before` and `after`. A new sale corrects the known one."""
+    """The transactions whose `known` facts the `news` alter, `before` and `after`. A new sale is a correction."""
     new, before = F.col("new"), F.col("before")
     combiners = {"sale": F.coalesce, "created_at": F.least, "completed_at": F.least, "is_refunded": F.greatest}
     after = F.struct(*(combine(new[name], before[name]).alias(name) for name, combine in combiners.items()))

@@ -36,7 +36,7 @@ def components(edges: DataFrame, keep: Keep) -> DataFrame:
 
 
 def fit_levels(edges: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
-    """The `level` of each `node` that minimises the sum of `weight` * (level of `node` - level of `other` - `gap`) ** 2.
+    """Each `node`'s `level`, minimising the sum of `weight` * (level of `node` - level of `other` - `gap`) ** 2.
 
     Levels are fixed only up to a constant per component, which `root` names. Conjugate gradients need about as many
     steps as the graph's longest chain has links. So nodes with few neighbours are first eliminated exactly, a third of
@@ -45,7 +45,10 @@ def fit_levels(edges: DataFrame, tolerance: float, keep: Keep) -> DataFrame:
     backward = edges.select("other", "node", "weight", -F.col("gap"))
     edges = keep(edges.select("node", "other", "weight", "gap").union(backward))
     nodes, eliminated = edges.select("node").distinct(), []
-    while (sparse := keep(edges.groupBy("node").count().where(F.col("count") <= _SPARSE_DEGREE))).count() > _FEW_SPARSE_NODES:
+    while True:
+        sparse = keep(edges.groupBy("node").count().where(F.col("count") <= _SPARSE_DEGREE))
+        if sparse.count() <= _FEW_SPARSE_NODES:
+            break
         eliminated.append(keep(_unconnected_stars(edges, sparse.select("node"), len(eliminated))))
         edges = keep(_bypass(edges, eliminated[-1]))
     levels = keep(_conjugate_gradients(edges, tolerance).join(components(edges.select("node", "other"), keep), "node"))
@@ -75,7 +78,8 @@ def _bypass(edges: DataFrame, stars: DataFrame) -> DataFrame:
     """Gaussian elimination: a star's centre gives way to edges between its few neighbours."""
     one, other = F.col("one"), F.col("two")
     ends = stars.withColumn("total", F.aggregate("links.weight", F.lit(0.0), lambda total, weight: total + weight))
-    ends = ends.withColumn("one", F.explode("links")).withColumn("two", F.explode("links")).where(one.other != other.other)
+    ends = ends.withColumn("one", F.explode("links")).withColumn("two", F.explode("links"))
+    ends = ends.where(one.other != other.other)
     added = ends.select(one.other, other.other, one.weight * other.weight / F.col("total"), other.gap - one.gap)
     staying = edges.join(stars, "node", "left_anti").join(stars.toDF("other", "links"), "other", "left_anti")
     merged = staying.select(edges.columns).union(added).groupBy("node", "other")
@@ -83,7 +87,7 @@ def _bypass(edges: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _conjugate_gradients(edges: DataFrame, tolerance: float) -> DataFrame:
-    """With diagonal scaling and one sum per step (Chronopoulos and Gear, 1989), until no level is off by `tolerance`."""
+    """Diagonally scaled, with one sum per step (Chronopoulos and Gear, 1989), until no level is off by `tolerance`."""
     weight, residual, image = F.col("weight"), F.col("residual"), F.col("image")
     nodes = edges.groupBy("node").agg(F.sum(weight).alias("weight"), _weighted_mean(F.col("gap")).alias("residual"))
     nodes = materialize(nodes).withColumns(dict.fromkeys(("level", "direction", "direction_image"), F.lit(0.0)))

@@ -37,7 +37,8 @@ def nearest_peers(profiles: DataFrame, count: int) -> DataFrame:
         found.append(contenders)
         searching = materialize(join_lookup(searching, settled, ["store_id"], "left_anti"))
         depth *= _DEEPENING
-    scored = reduce(DataFrame.unionByName, found).withColumn("similarity", F.least(F.col("dot") / F.col("norms"), F.lit(1.0)))
+    similarity = F.least(F.col("dot") / F.col("norms"), F.lit(1.0))
+    scored = reduce(DataFrame.unionByName, found).withColumn("similarity", similarity)
     ranked = top_per_group(scored, ["store_id"], [F.desc("similarity"), "peer_store_id"], count)
     return ranked.select("store_id", "rank", "peer_store_id", "similarity")
 
@@ -63,5 +64,6 @@ def _read_heads(searching: DataFrame, lists: DataFrame, depth: int, count: int)
 
     in_tails = join_spread(contenders.select(*_PAIR, "norms"), own.where("unread > 0"), ["store_id"])
     in_tails = join_by_fingerprint(in_tails, peers.where(F.col("place") > depth), ["peer_store_id", "sku"])
-    parts = contenders.select(*_PAIR, "norms", "dot").union(in_tails.select(*_PAIR, "norms", sales * F.col("peer_sales")))
+    rests = in_tails.select(*_PAIR, "norms", sales * F.col("peer_sales"))
+    parts = contenders.select(*_PAIR, "norms", "dot").union(rests)
     return parts.groupBy(*_PAIR, "norms").agg(F.sum("dot").alias("dot")), bars.select("store_id")

@@ -111,7 +111,7 @@ def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     """
     most_pairs = _PAIRS_PER_ROW * _hot_key_rows(left)
     ones = left.select(*keys, F.lit(1.0), F.lit(0.0)).union(right.select(*keys, F.lit(0.0), F.lit(1.0)))
-    counts = ones.toDF(*keys, "left", "right").groupBy(*keys).agg(*(F.sum(side).alias(side) for side in ("left", "right")))
+    counts = ones.toDF(*keys, "left", "right").groupBy(*keys).sum("left", "right").toDF(*keys, "left", "right")
 
     def pieces(side: str, other: str) -> Column:
         rows = F.greatest(most_pairs / F.col(other), F.lit(math.sqrt(most_pairs)))

@@ -38,7 +38,7 @@ def describe_landing(landing: DataFrame) -> DataFrame:
 
 
 def stage_sales(landing: DataFrame, *kept: str) -> DataFrame:
-    """Flatten the landing table into typed columns, followed by those `kept`. No row is dropped; an unreadable value is null."""
+    """Flatten every landed row into typed columns, followed by those `kept`. An unreadable value is null."""
     documents, texts, typed = _staging()
     return landing.withColumns(documents).withColumns(texts).select(*typed, *kept)
 

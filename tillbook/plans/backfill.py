@@ -16,7 +16,9 @@ SOURCE = "landing"
 UNREADABLE_HISTORIES = "unreadable_histories"
 
 
-def backfill(stored: DataFrame, landing: DataFrame, output: str, batch_id: str, waiting: DataFrame | None = None) -> Merge:
+def backfill(
+    stored: DataFrame, landing: DataFrame, output: str, batch_id: str, waiting: DataFrame | None = None
+) -> Merge:
     """Publish the next generation of silver under `output`: `stored` as it is, and each other id with a usable row.
 
     The id's most recently processed usable row gives its sale, and all of its rows give its history. Unusable rows go
@@ -24,8 +26,8 @@ def backfill(stored: DataFrame, landing: DataFrame, output: str, batch_id: str,
     The statuses that are `waiting` are handed on to the next merge.
     """
     landed = materialize(_judged(landing))
-    usable = landed.where(F.col("reason").isNull())
-    sale = F.struct("processed_at", F.col("raw_amount").alias("amount"), "currency", or_empty("store_id").alias("store_id"))
+    usable = landed.where(F.col("reason").isNull()).fillna("", "store_id")
+    sale = F.struct("processed_at", F.col("raw_amount").alias("amount"), "currency", "store_id")
     sales = usable.groupBy("transaction_id").agg(F.max(sale).alias("sale")).select("transaction_id", "sale.*")
 
     entries = landed.select("transaction_id", F.inline("entries")).dropna().where(F.col("status").isin(*STATUSES))
@@ -60,10 +62,11 @@ def describe(merged: Merge) -> DataFrame:
 
 
 def _judged(landing: DataFrame) -> DataFrame:
-    """Staged rows with their `entries` and the `reason` why they are unusable. Doubtful ones keep their text as `raw`."""
+    """Staged rows with their `entries` and any `reason` not to use them. Doubtful ones keep their `raw` text."""
+    currency = or_empty(F.col("currency"))
     reason = (
         F.when(or_empty(trim(F.col("transaction_id"))) == "", MISSING_FIELD.format("transaction_id"))
-        .when(~or_empty(F.col("currency")).isin(*CURRENCIES), F.concat(F.lit("Invalid currency: "), or_empty("currency")))
+        .when(~currency.isin(*CURRENCIES), F.concat(F.lit("Invalid currency: "), currency))
         .when(~F.coalesce(F.col("raw_amount") > 0, F.lit(False)), "Financial anomaly: no amount above 0")
     )
     staged = staging.stage_sales(use_all_cores(landing).withColumn("raw", F.struct(*landing.columns)), "raw")

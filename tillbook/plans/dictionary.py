@@ -72,6 +72,7 @@ DESCRIPTIONS = {
 }
 
 SOURCES = {STAGED: [LANDING], ENRICHED: [STAGED], SALES_FACT: [ENRICHED, RATES], SALES_METRICS: [STAGED]}
+_MONEY = {STAGED: "raw_amount", ENRICHED: "raw_amount", SALES_FACT: "total_sales_usd", SALES_METRICS: "total_revenue"}
 
 
 def document(warehouse: Warehouse) -> DataFrame:
@@ -106,12 +107,11 @@ def _entries(warehouse: Warehouse, name: str) -> DataFrame:
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """A row per relation as it is published now: its kind, its rows, and the sum of its money column if it has one."""
-    money = {STAGED: "raw_amount", ENRICHED: "raw_amount", SALES_FACT: "total_sales_usd", SALES_METRICS: "total_revenue"}
 
     def totals(name: str) -> DataFrame:
         relation = warehouse.table(name)
         is_view = warehouse.spark.catalog.getTable(warehouse.qualified(name)).tableType == "VIEW"
-        total = F.sum(money[name]) if name in money else F.lit(None).cast("double")
+        total = F.sum(_MONEY[name]) if name in _MONEY else F.lit(None).cast("double")
         return relation.agg(F.lit(name), F.lit("view" if is_view else "table"), F.count("*"), total)
 
     return reduce(DataFrame.union, map(totals, DESCRIPTIONS)).toDF("relation", "kind", "row_count", "total")

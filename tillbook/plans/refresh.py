@@ -79,8 +79,8 @@ class RefreshedGold(GoldTable):
 
     def refresh(self, sales_feed: DataFrame, status_feed: DataFrame, batch_id: str) -> None:
         """Take in the feeds of a merge. The batch id is the version."""
-        version = int(batch_id)
-        news = materialize(facts.from_records(validation.sales_records(sales_feed), validation.feed_statuses(status_feed)))
+        version, sales = int(batch_id), validation.sales_records(sales_feed)
+        news = materialize(facts.from_records(sales, validation.feed_statuses(status_feed)))
         known = self.counted.read(version, matching=news.select("transaction_id")).select("transaction_id", "after.*")
         self._count(version, facts.changes(known, news))
 

@@ -1,7 +1,7 @@
 WITH sales AS (
     SELECT transaction_id, coalesce(store_id, '') AS store, raw_amount, currency FROM {{stg_sales}}
-    WHERE NOT regexp_full_match(transaction_id, '[\s\v\x85\pZ]*') AND currency IN ('CLP', 'PEN', 'ARS') AND raw_amount > 0
-        AND transaction_id NOT IN (SELECT id FROM silver_sales)
+    WHERE NOT regexp_full_match(transaction_id, '[\s\v\x85\pZ]*') AND currency IN ('CLP', 'PEN', 'ARS')
+        AND raw_amount > 0 AND transaction_id NOT IN (SELECT id FROM silver_sales)
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id ORDER BY processed_at DESC NULLS LAST, raw_amount DESC, currency DESC, store DESC
     ) = 1

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import validation
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import first_per_key
 from tillbook.operators.rates import in_dollars, with_rate
 from tillbook.operators.skew import join_lookup
+from tillbook.operators.validation import rejected, valid
 from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
 from tillbook.sources.versioned import BatchLog, KeyedTable
@@ -38,7 +38,7 @@ class Dimension(BatchLog):
 
 
 class StarSchema:
-    """Loads have rising numbers. Each table takes a load once, so one that was stopped, or finished, can be run again."""
+    """Loads have rising numbers. Each table takes a load once, so a stopped or finished one can be run again."""
 
     def __init__(self, path: str, rates: DataFrame):
         self.spark = spark = rates.sparkSession
@@ -56,7 +56,7 @@ class StarSchema:
         """
         sales, statuses = concurrently(self.spark, lambda: materialize(sales), lambda: materialize(statuses))
         loaded = self.facts.read(before=load_no)
-        kept = first_per_key(validation.valid(sales), ["transaction_id"], first_by)
+        kept = first_per_key(valid(sales), ["transaction_id"], first_by)
         kept = materialize(kept.join(loaded, "transaction_id", "left_anti"))
         created = statuses.where(F.col("status_name") == "CREATED").withColumn("created_on", F.to_date("status_date"))
         concurrently(
@@ -64,7 +64,7 @@ class StarSchema:
             lambda: self.stores.extend(load_no, kept),
             lambda: self.products.extend(load_no, kept),
             lambda: self.creations.append(load_no, _earliest(created)),
-            lambda: self.quarantine.append(load_no, validation.rejected(sales).unionByName(validation.rejected(statuses))),
+            lambda: self.quarantine.append(load_no, rejected(sales).unionByName(rejected(statuses))),
         )
 
         new = with_rate(kept, self.rates).withColumns({"load_no": F.lit(load_no), "amount_usd": in_dollars("amount")})
@@ -86,7 +86,8 @@ class StarSchema:
 
     def _check_keys(self, facts: DataFrame) -> None:
         for dimension in (self.stores, self.products):
-            if stray := facts.select(dimension.key).distinct().join(dimension.read(), dimension.key, "left_anti").first():
+            keys = facts.select(dimension.key).distinct()
+            if stray := keys.join(dimension.read(), dimension.key, "left_anti").first():
                 raise LookupError(f"A fact has the {dimension.key} {stray[0]}, which is not in {dimension.path}")
 
 

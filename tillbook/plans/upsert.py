@@ -73,7 +73,7 @@ def merge_feeds(
 
 
 def publish_generation(records: DataFrame, output: str, **side_tables: DataFrame) -> Merge:
-    """Write `records` and the tables beside them, among them `loose_statuses` and `quarantine`, and then publish all."""
+    """Write `records` and the tables beside them, at least `loose_statuses` and `quarantine`, and publish all."""
     spark, buckets = records.sparkSession, sizes.shuffle_partitions(records)
     generations = Generations(spark, absolute(spark, output))
     folder = generations.next_folder()
@@ -92,7 +92,8 @@ def latest_merge(spark: SparkSession, output: str) -> Merge | None:
     if not spark.catalog.tableExists(table):
         spark.sql(f"""
             CREATE TABLE {table} ({schemas.SILVER}, change string, sold boolean) USING parquet PARTITIONED BY (sold)
-            CLUSTERED BY (id) INTO {generations.note(folder)["buckets"]} BUCKETS LOCATION {sql_literal(folder + "/records")}
+            CLUSTERED BY (id) INTO {generations.note(folder)["buckets"]} BUCKETS
+            LOCATION {sql_literal(folder + "/records")}
         """)
         spark.catalog.recoverPartitions(table)
     records = spark.table(table)

@@ -17,8 +17,8 @@ def staged_sales(landing: str) -> str:
     metadata = _json("metadata", "struct<processed_at: string, batch_id: string>", '{"batch_id":"?"}', ".batch_id")
     return f"""
         SELECT id AS transaction_id, store AS store_id,
-            CASE WHEN amount RLIKE {sql_literal(text.DECIMAL_NUMBER)} AND abs(try_cast(amount AS double)) < double('inf')
-                THEN try_cast(amount AS double) END AS raw_amount,
+            CASE WHEN amount RLIKE {sql_literal(text.DECIMAL_NUMBER)}
+                AND abs(try_cast(amount AS double)) < double('inf') THEN try_cast(amount AS double) END AS raw_amount,
             price.currency, {_clock("run.processed_at", times.PRINTED_CLOCK)} AS processed_at, run.batch_id,
             status_history
         FROM (
@@ -33,6 +33,7 @@ def enriched_sales(staged: str) -> str:
     is_printed = "status_history RLIKE " + sql_literal(r'\A\s*+"')
     printed = _json("status_history", "string", '"?"', "")
     written = _json("status_history", "array<struct<status: string, date: string>>", '[{"date":"?"}]', ".date")
+    written_date = _clock("entry.date", times.SENT_CLOCK)
     status = f"get(regexp_extract_all(entry, {sql_literal(history.PRINTED_STATUS)}, 2), 0)"
     date = f"try_cast(regexp_replace(entry, {sql_literal(history.PRINTED_DATE)}, '$1-$2-$3 $4:$5') AS timestamp_ntz)"
     return f"""
@@ -45,7 +46,7 @@ def enriched_sales(staged: str) -> str:
                     regexp_extract_all(printed, {sql_literal(history.PRINTED_ENTRY)}, 0),
                     entry -> named_struct('status', {status}, 'date', {date})
                 ) ELSE transform(
-                    written, entry -> named_struct('status', entry.status, 'date', {_clock("entry.date", times.SENT_CLOCK)})
+                    written, entry -> named_struct('status', entry.status, 'date', {written_date})
                 ) END
             )
             FROM documents
@@ -65,7 +66,7 @@ def enriched_sales(staged: str) -> str:
 
 
 def _json(column: str, kind: str, sealed_value: str, field: str) -> str:
-    """As `text.parse_json`. `sealed_value` is JSON of that kind, with a question mark where its `field` takes the seal."""
+    """As `text.parse_json`. `sealed_value` is JSON of that kind, with a "?" where its `field` takes the seal."""
     opening, closing = sealed_value.split("?")
     seal = f"string(xxhash64({column}))"
     sealed = f"concat('[', {column}, {sql_literal(',' + opening)}, {seal}, {sql_literal(closing + ']')})"

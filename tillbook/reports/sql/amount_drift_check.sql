@@ -1,7 +1,8 @@
 WITH sales AS (
     SELECT financials.currency, store AS store_id, financials.raw_amount AS amount, false AS is_new FROM silver_sales
     UNION ALL
-    SELECT currency, store_id, amount, true FROM {{feed_sales}} WHERE transaction_id NOT IN (SELECT id FROM silver_sales)
+    SELECT currency, store_id, amount, true FROM {{feed_sales}}
+    WHERE transaction_id NOT IN (SELECT id FROM silver_sales)
 ), shares AS (
     SELECT *,
         count(*) FILTER (NOT is_new) OVER so_far / nullif(count(*) FILTER (NOT is_new) OVER scope, 0) AS old_share,

@@ -98,13 +98,14 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
 
 
 def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders at any depth under `pattern` that Spark passes over, as their names start with _ or a dot."""
+    """The files and folders at any depth under `pattern` that Spark skips, as their names start with _ or a dot."""
     file_system, path = _locate(spark, pattern)
     found = [entry.getPath() for entry in file_system.globStatus(path) or [] if entry.isFile()]
     while file_system.globStatus(_locate(spark, f"{pattern}/*")[1]):
         found += [entry.getPath() for entry in file_system.globStatus(_locate(spark, f"{pattern}/[_.]*")[1])]
         pattern += "/*"
-    return [path.toString() for path in found if path.getName()[0] in "_." and not _BOOKKEEPING.fullmatch(path.getName())]
+    names = {path.toString(): path.getName() for path in found}
+    return [path for path, name in names.items() if name[0] in "_." and not _BOOKKEEPING.fullmatch(name)]
 
 
 class Generations:

@@ -20,7 +20,8 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def hidden_files(spark: SparkSession, paths: str | list[str]) -> list[str]:
     """What was delivered under the same paths but is not scanned, commit markers and checksums aside."""
-    return [name for path in ([paths] if isinstance(paths, str) else paths) for name in storage.hidden_entries(spark, path)]
+    paths = [paths] if isinstance(paths, str) else paths
+    return [name for path in paths for name in storage.hidden_entries(spark, path)]
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:

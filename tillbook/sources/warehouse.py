@@ -25,7 +25,7 @@ class Warehouse:
 
     The folders hold everything: rows, view definitions and descriptions. Opening a warehouse enters them into the
     catalog, so it needs no lasting metastore. A table is replaced by publishing a new generation of it, and so is
-    readable at all times. Unless it is given, the database's name follows from the location, so two warehouses never mix.
+    readable at all times. By default the database's name follows from the location, so two warehouses never mix.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -131,7 +131,8 @@ class Warehouse:
         schema = StructType([StructField(own.name, own.dataType, metadata=comments.get(own.name)) for own in columns])
         catalog = self.spark.catalog
         if catalog.tableExists(table):
-            if (self.spark.table(table).schema, catalog.getTable(table).description or "") == (schema, description.summary):
+            summary = catalog.getTable(table).description or ""
+            if self.spark.table(table).schema == schema and summary == description.summary:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(path)}")
                 catalog.refreshTable(table)
                 return

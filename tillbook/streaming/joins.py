@@ -101,7 +101,8 @@ class GoldUpsert(StreamJob):
     """
 
     _NOTED = """
-        batch bigint, record_id bigint, store_id string, currency string, amount double, status_name string, micros bigint
+        batch bigint, record_id bigint, store_id string, currency string, amount double,
+        status_name string, micros bigint
     """
 
     def __init__(self, sales_feed: DataFrame, status_feed: DataFrame, rates: DataFrame, output: str):
@@ -122,7 +123,8 @@ class GoldUpsert(StreamJob):
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
         batch = materialize(batch)
-        rejects = batch.where(F.col("reject").isNotNull()).select("reject.*", F.explode(F.sequence(F.lit(1), "records")))
+        each_copy = F.explode(F.sequence(F.lit(1), "records"))
+        rejects = batch.where(F.col("reject").isNotNull()).select("reject.*", each_copy)
         sold = batch.where(F.col("sale").isNotNull())
         changes = materialize(self._changes(sold, version)) if version > 0 else facts.as_new(sold)
         concurrently(

@@ -145,11 +145,13 @@ class RetryBursts(StreamJob):
     def result(self) -> DataFrame:
         in_order = Window.partitionBy("transaction_id").orderBy("slot")
         gap = times.micros_between(F.lag("end").over(in_order), F.col("start"))
-        bursts = (
+        runs = (
             self.spans.read()
             .withColumn("after_gap", gap > self.LONGEST_GAP)
             .withColumn("burst", F.count_if("after_gap").over(in_order))
             .groupBy("transaction_id", "burst")
-            .agg(F.min("start").alias("burst_start"), F.max("end").alias("burst_end"), F.sum("records").alias("records"))
+        )
+        bursts = runs.agg(
+            F.min("start").alias("burst_start"), F.max("end").alias("burst_end"), F.sum("records").alias("records")
         )
         return bursts.where(F.col("records") >= self.LEAST_RECORDS).drop("burst")
