@@ -4,6 +4,8 @@ Every stage takes a session, the documents that the stage before it kept, and th
 those rows of their input that stay, with its columns. Any stage turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillbook.llm.decontamination import contamination
 from tillbook.llm.frames import carry, release, store
 from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.shingles import Similarity
+from tillbook.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,3 +54,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the mix to")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)

@@ -65,6 +65,16 @@ def test_a_large_region_is_split_and_tiled_without_loss(spark, tmp_path):
     assert len(tallies) > len(set(found))
 
 
+def test_a_flood_of_lightly_edited_copies_is_counted_without_comparing_its_pairs(spark, tmp_path):
+    dice = np.random.default_rng(0)
+    original = dice.integers(0, 2**63, 200)
+    edited = [sorted([*dice.permutation(original)[2:].tolist(), node]) for node in range(600)]
+    rows = [(0, node, 2, shingles) for node, shingles in enumerate(edited)]
+    stored = store(frame(spark, rows, "region long, node long, copies long, shingles array<long>"), str(tmp_path))
+    tallies = voronoi.join_regions(stored, Similarity(percent=90), 100_000, str(tmp_path))
+    assert sorted(tuples(tallies)) == [(node, 0, 2 * 599) for node in range(600)]
+
+
 def test_groups_match_brute_force(spark):
     dice, texts = random.Random(0), []
     for family in range(12):

@@ -7,8 +7,11 @@ radius of x and at home with q, then by the triangle inequality
     d(y, p) <= d(x, p) + radius <= d(x, q) + radius <= d(y, q) + 2 * radius.
 
 So a set finds each of its partners, exactly once, among the members of its home. Spark splits regions until they fit
-into a task, and the task goes on splitting them in memory. A region that pivots cannot shrink, such as one tight group
-of near copies, is cut into tiles for many tasks instead.
+into a task, and the task goes on splitting them in memory.
+
+Pivots cannot shrink one tight group of near copies. But its *core*, the sets within half the radius of its pivot, all
+link to each other, again by the triangle inequality, so they are only counted. The rest of such a region is compared
+with its members in tiles, for many tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,19 +38,25 @@ _SET_WEIGHT = 2000
 
 def join_regions(sets: DataFrame, similarity: Similarity, task_shingles: int, folder: str) -> DataFrame:
     """The `groups.TALLY` of all links among stored `sets` (`node`, `copies`, `shingles`) of one starting `region`."""
-    rows = sets.withColumns({"home": F.lit(True), "parent_members": F.lit(None).cast("long")})
-    tiles = []
+    rows = sets.withColumns({"home": F.lit(True), "core": F.lit(False), "parent_members": F.lit(None).cast("long")})
+    load = (F.size("shingles") + _SET_WEIGHT) / task_shingles
+    tiles, cores = [], []
     while True:
         regions = rows.groupBy("region", "parent_members").agg(
             F.count("*").alias("members"),
             F.bool_or("home").alias("inhabited"),
-            F.ceil(F.sum(F.size("shingles") + _SET_WEIGHT) / task_shingles).alias("blocks"),
+            F.ceil(F.sum(load)).alias("blocks"),
+            F.ceil(F.sum(F.when(F.col("core"), 0).otherwise(load))).alias("outer_blocks"),
+            F.sum(F.when(F.col("core"), F.col("copies"))).alias("core_copies"),
+            F.min(F.when(F.col("core"), F.col("node"))).alias("core_root"),
         )
         has_shrunk = F.coalesce(F.col("members") <= _LEAST_SHRINKING * F.col("parent_members"), F.lit(True))
-        to_split = ((F.col("blocks") > 1) & has_shrunk).alias("to_split")
-        regions = store(regions.where("inhabited").select("region", "members", "blocks", to_split), folder)
-        rows = join_lookup(rows, regions, ["region"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        tiles.append(_tiles(rows.where("NOT to_split")))
+        regions = regions.where("inhabited").withColumn("to_split", (F.col("blocks") > 1) & has_shrunk)
+        regions = store(regions.drop("parent_members", "inhabited"), folder)
+        rows = join_lookup(rows, regions, ["region"])
+        final = rows.where("NOT to_split")
+        tiles.append(_tiles(final))
+        cores.append(final.where("core AND home").selectExpr("node", "core_root", "core_copies - copies"))
         if regions.where("to_split").isEmpty():
             break
         rows = store(_split(rows.where("to_split"), similarity, folder), folder)
@@ -57,8 +66,8 @@ def join_regions(sets: DataFrame, similarity: Similarity, task_shingles: int, fo
         links = similar_pairs(_sets(tile), homes, members, similarity)
         return tally(tile["node"].to_numpy(), tile["copies"].to_numpy(), links)
 
-    tiles = reduce(DataFrame.unionByName, tiles)
-    return tiles.groupBy("region", "home_block", "member_block").applyInArrow(join_tile, TALLY)
+    by_tile = reduce(DataFrame.unionByName, tiles).groupBy("region", "home_block", "member_block")
+    return reduce(DataFrame.union, cores, by_tile.applyInArrow(join_tile, TALLY))
 
 
 def similar_pairs(
@@ -88,7 +97,14 @@ def _spread_out(candidates: Sequence[np.ndarray], similarity: Similarity) -> lis
     for place in range(len(candidates)):
         if apart[place, chosen].all():
             chosen.append(place)
-    return [candidates[place] for place in chosen]
+    return [_consensus([candidates[near] for near in np.flatnonzero(~apart[place])]) for place in chosen]
+
+
+def _consensus(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """The shingles that most of the sets have. Edited copies lie closer to that than to each other."""
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    agreed = shingles[2 * counts > len(sets)]
+    return agreed if len(agreed) else sets[0]
 
 
 def _windows(to_pivots: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -107,30 +123,41 @@ def _split(rows: DataFrame, similarity: Similarity, folder: str) -> DataFrame:
         to_pivots = distances(_sets(block), _spread_out(_sets(offered.sort_by("slot")), similarity))
         row, pivot = np.nonzero(_windows(to_pivots, similarity))
         home = block["home"].to_numpy()[row] & (pivot == to_pivots.argmin(axis=1)[row])
-        return block.take(row).drop_columns("home").append_column("home", [home]).append_column("pivot", [pivot])
+        core = to_pivots[row, pivot] < similarity.radius / 2 - _ROUNDING
+        copied = dict(zip(block.column_names, block.take(row).columns))
+        return pa.table(copied | {"home": home, "core": core, "pivot": pivot})
 
-    rows = rows.selectExpr("region", "block", "node", "copies", "shingles", "home", "members AS parent_members")
-    offers = candidates.withColumn("block", _every_block()).groupBy("region", "block")
+    rows = rows.withColumn("block", _one_of(F.col("blocks")))
+    rows = rows.selectExpr("region", "block", "node", "copies", "shingles", "home", "core", "members AS parent_members")
+    offers = candidates.withColumn("block", _each_of(F.col("blocks"))).groupBy("region", "block")
     placed = rows.groupBy("region", "block").cogroup(offers).applyInArrow(place, f"{rows.schema.toDDL()}, pivot long")
     return placed.withColumn("region", F.xxhash64("region", "pivot")).drop("block", "pivot")
 
 
 def _tiles(rows: DataFrame) -> DataFrame:
-    """Let the homes of each block meet the members of each block. A region of one block is one tile."""
+    """Let the homes of each block meet the members of each block. Those of the core come last, and skip each other."""
+    is_core, outer, blocks = F.col("core"), F.col("outer_blocks"), F.col("blocks")
+    inner = F.when(F.col("core_root").isNull(), 0).otherwise(blocks - outer + 1)
     is_own = F.col("other") == F.col("block")
     as_member = F.struct(F.col("other").alias("home_block"), F.col("block").alias("member_block"))
     as_home = F.struct(F.col("block").alias("home_block"), F.col("other").alias("member_block"))
     visits = F.when(F.col("home") & ~is_own, F.array(as_member, as_home)).otherwise(F.array(as_member))
     return (
-        rows.withColumn("other", _every_block())
+        rows.where(outer > 0)
+        .withColumn("block", F.when(is_core, outer + _one_of(inner)).otherwise(_one_of(outer)))
+        .withColumn("other", _each_of(F.when(is_core, outer).otherwise(outer + inner)))
         .select("region", "node", "copies", "shingles", "home", "block", F.inline(visits))
         .withColumn("home", F.col("home") & (F.col("home_block") == F.col("block")))
         .withColumn("member", F.col("member_block") == F.col("block"))
     )
 
 
-def _every_block() -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _each_of(blocks: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), blocks - 1))
 
 
 def _sets(table: pa.Table) -> list[np.ndarray]:
