@@ -150,5 +150,6 @@ def test_a_batch_does_not_read_more_as_the_past_grows(spark, awkward_dir, tmp_pa
     monkeypatch.setattr(StreamJob, "start", start_counting)
     STREAMS[name](spark, str(tmp_path))
     _, _, *settled = (records for records, _ in reads[-days:])
-    # Gold gains one group a day, which a batch may read. Anything that grew with the records would add fifty or more.
-    assert len(reads) > days and 0 < settled[-1] <= settled[0] + 3 * len(settled), settled
+    # Two batches are taken together, since sales and statuses may come in turns. Gold gains one group a day, which a
+    # batch may read; anything that grew with the records would add fifty or more a day.
+    assert len(reads) > days and 0 < sum(settled[-2:]) <= sum(settled[:2]) + 4 * len(settled), settled

@@ -4,8 +4,6 @@ Facts have a fixed size and can be combined in any order. Gold can therefore fol
 without building a single history, and a flood of statuses under one id shrinks on the map side.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
