@@ -135,7 +135,7 @@ def _in_lanes(trained: DataFrame, tokens: DataFrame, loads: dict[int, int], shar
         listed = F.create_map(*map(F.lit, chain.from_iterable(lanes.items())))
         own = F.coalesce(F.try_element_at(listed, F.col("shard")), F.array("shard"))
         trained = trained.withColumn("shard", F.explode(own))
-        tokens = tokens.withColumn("shard", own[F.pmod(F.hash("body"), F.size(own))])
+        tokens = tokens.withColumn("shard", own[F.spark_partition_id() % F.size(own)])
     return trained.union(tokens), tasks
 
 
