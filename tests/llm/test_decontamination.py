@@ -8,7 +8,7 @@ from tillbook.llm.phrase_index import PhraseIndex
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
-def judge(text: str | None, items: list[tuple]) -> tuple:
+def brute_force(text: str | None, items: list[tuple]) -> tuple:
     words, hit, quoted = words_of(text, WORD), set(), set()
     for item_id, item in items:
         own = words_of(item, WORD)
@@ -42,7 +42,7 @@ def test_hits_match_brute_force(spark, as_if_large):
     assert unordered([(row["doc_id"], row["text"]) for row in found]) == unordered(rows)
     for row in found:
         covered = [place for span in row["spans"] for place in range(span["start"], span["end"])]
-        assert (row["n_words"], covered, row["n_hit"], row["items"], row["contaminated"]) == judge(row["text"], items)
+        assert (row["n_words"], covered, row["n_hit"], row["items"], row["contaminated"]) == brute_force(row["text"], items)
         assert row["doc_key"] == "mine"
     assert {row["doc_id"] for row in found if row["contaminated"]} == {0, 1, 4, 7, 9, 10, None}
 

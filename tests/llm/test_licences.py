@@ -6,6 +6,7 @@ from tillbook.llm import known_licences
 from tillbook.llm.licences import built_in_catalog, digests, scan_licences
 
 MIT, BSD = known_licences.TEXTS["MIT"], known_licences.TEXTS["BSD-3-Clause"]
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def test_no_two_licences_share_a_digest():
@@ -27,7 +28,7 @@ def test_form_does_not_matter_but_wording_does(spark, as_if_large):
         ),
         f"Copyright (c) 1999, Someone\nAll rights reserved.\n\n{renumbered}": (
             "BSD-3-Clause",
-            [(1, "text", "BSD-3-Clause"), (2, "line", "LicenseRef-All-Rights-Reserved")],
+            [(1, "text", "BSD-3-Clause"), (2, "line", RESERVED), (4, "paragraph", "BSD-3-Clause")],
         ),
         MIT.replace("without restriction", "with restriction"): (None, []),
         MIT + " It shall be used for good.": (None, []),
