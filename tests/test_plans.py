@@ -1,8 +1,10 @@
 """The shapes of the query plans that matter on large data."""
 
 import re
+from datetime import date, datetime, time, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
 from tillbook.catalog import QUERIES
@@ -11,6 +13,8 @@ from tillbook.operators.silver import build_silver, gather_news, merge_news, sta
 from tillbook.operators.validation import feed_statuses, sales_records, valid
 from tillbook.plans.ingest import CheckedDrop
 from tillbook.plans.upsert import merge_feeds
+from tillbook.reports.anomalies import unusual_days
+from tillbook.schemas import SILVER
 from tillbook.sources.storage import write_table
 from tillbook.sources.tables import read_tables
 from tillbook.sources.versioned import DailyLog
@@ -61,6 +65,19 @@ def test_filters_reach_the_scan_and_rankings_are_cut_before_the_shuffle(spark, a
     assert re.search(r"WindowGroupLimit .*, 5, Partial", text)
 
 
+def test_a_sale_dated_centuries_ahead_is_judged_without_listing_the_days_up_to_it(spark):
+    def sale(store: str, day: date) -> tuple:
+        return None, store, None, [{"status": "CREATED", "date": datetime.combine(day, time())}], None
+
+    days = [date(2026, 2, 1) + timedelta(offset) for offset in range(28)]
+    steady = [sale(f"S{store}", day) for store in range(50) for day in days for _ in range(4 + day.day % 2)]
+    found = unusual_days(frame(spark, [*steady, sale("late", date(9999, 12, 31))], SILVER))
+    # Only the late sale makes the silent days after the four weeks count. The first three stand out, in every store.
+    flagged = found.groupBy("sale_date", "sales", F.round("baseline_mean", 3), F.round("z_score", 2)).count()
+    expected = {1: (4.5, -8.84), 2: (4.321, -4.39), 3: (4.179, -3.27)}
+    assert sorted(tuples(flagged)) == [(date(2026, 3, day), 0, *figures, 50) for day, figures in expected.items()]
+
+
 def test_a_daily_log_opens_only_the_days_near_a_batch(spark, tmp_path):
     log = DailyLog(spark, str(tmp_path), "note string")
     for version, days in enumerate([[1, 2, 9], [4, 20], [3]]):

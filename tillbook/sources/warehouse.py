@@ -131,8 +131,10 @@ class Warehouse:
         schema = StructType([StructField(own.name, own.dataType, metadata=comments.get(own.name)) for own in columns])
         catalog = self.spark.catalog
         if catalog.tableExists(table):
-            summary = catalog.getTable(table).description or ""
-            if self.spark.table(table).schema == schema and summary == description.summary:
+            entry = catalog.getTable(table)
+            if entry.tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not a table of this warehouse, and dropping it would delete its data")
+            if self.spark.table(table).schema == schema and (entry.description or "") == description.summary:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(path)}")
                 catalog.refreshTable(table)
                 return
