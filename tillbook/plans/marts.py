@@ -39,8 +39,9 @@ def create_views(warehouse: Warehouse) -> None:
 
 
 def enriched_sales(warehouse: Warehouse) -> DataFrame:
-    """The rows of the enriched view, in one scan. Materialize them if both gold and the data tests are to read them."""
-    return staging.enrich_sales(staging.stage_sales(use_all_cores(warehouse.table(LANDING))))
+    """What gold and the data tests need of the enriched view, in one scan. Materialize it if both are to read it."""
+    staged = staging.stage_sales(use_all_cores(warehouse.table(LANDING)))
+    return staging.enrich_sales(staged.drop("processed_at", "batch_id"))
 
 
 def build_sales_fact(warehouse: Warehouse, enriched: DataFrame | None = None) -> DataFrame:
