@@ -29,7 +29,7 @@ _PAGE = (
 _PAGES_AT_ONCE = 500
 
 
-def main_text(pages: DataFrame, least_importance: float = 0.4, trust_markup: bool = True) -> DataFrame:
+def main_text(pages: DataFrame, least_importance: float = 0.5, trust_markup: bool = True) -> DataFrame:
     """Replace the `html` of every row by its main `text`; an existing column of that name is replaced too.
 
     Branches go if they are less than `least_importance` times as important as the page's best text. Entropy cannot
