@@ -4,11 +4,11 @@ A sample only decides which keys take the split path. Every row is processed, an
 same whichever path its key takes.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,8 +138,9 @@ def salt(spread: DataFrame, copied: DataFrame, keys: Sequence[str], hot: dict[in
 
 
 def _with_pieces(rows: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    listed = pa.table({"hot_key": pa.array(hot, pa.int64()), "pieces": pa.array(hot.values(), pa.int32())})
-    listed = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    entries = json.dumps([{"hot_key": key, "pieces": pieces} for key, pieces in hot.items()])
+    listed = F.inline(F.from_json(F.lit(entries), "array<struct<hot_key: bigint, pieces: int>>"))
+    listed = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(listed))
     return rows.join(listed, fingerprint(keys) == F.col("hot_key"), "left").drop("hot_key").fillna(1, "pieces")
 
 
