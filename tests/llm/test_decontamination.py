@@ -42,7 +42,8 @@ def test_hits_match_brute_force(spark, as_if_large):
     assert unordered([(row["doc_id"], row["text"]) for row in found]) == unordered(rows)
     for row in found:
         covered = [place for span in row["spans"] for place in range(span["start"], span["end"])]
-        assert (row["n_words"], covered, row["n_hit"], row["items"], row["contaminated"]) == brute_force(row["text"], items)
+        expected = brute_force(row["text"], items)
+        assert (row["n_words"], covered, row["n_hit"], row["items"], row["contaminated"]) == expected
         assert row["doc_key"] == "mine"
     assert {row["doc_id"] for row in found if row["contaminated"]} == {0, 1, 4, 7, 9, 10, None}
 

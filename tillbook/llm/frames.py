@@ -1,4 +1,4 @@
-"""Intermediate tables on shared storage, and passing a caller's columns through an operator."""
+"""What the operators share on Spark's side: intermediate tables, keys, and passing a caller's columns through."""
 
 import uuid
 from collections.abc import Iterator
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.storage import new_folder
 
+# In Spark's regular expressions, white space is just the space and the ASCII controls from tab to carriage return.
+WORD = r"\S+"
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import carry, release, store
-from tillbook.llm.words import WORD
+from tillbook.llm.frames import WORD, carry, release, store
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.skew import join_lookup, lookup_joiner
 from tillbook.sources.storage import scratch_folder

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import words
-from tillbook.llm.frames import document_key, store
+from tillbook.llm.frames import WORD, document_key, store
 from tillbook.operators.skew import join_lookup
 from tillbook.sources.storage import scratch_folder
 
@@ -155,7 +155,7 @@ def _best_bin_prior(ranker: QualityModel, rows: DataFrame) -> float:
 def non_negative_risk(prior: float) -> Loss:
     """The gradient, by logit, of prior * R+(trusted) + max(0, R-(unlabelled) - prior * R-(trusted)), for sigmoid loss.
 
-    The second term estimates the risk on bad texts. Below zero it shows overfitting, and the step then undoes that.
+    The second term estimates the risk on bad texts. It can fall below zero only by overfitting, which earns nothing.
     """
 
     def gradient(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,4 +184,4 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _has_words() -> Column:
-    return F.col("text").rlike(words.WORD)
+    return F.col("text").rlike(WORD)

@@ -9,8 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-# In Spark's regular expressions, white space is just the space and the ASCII controls from tab to carriage return.
-WORD = r"\S+"
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
