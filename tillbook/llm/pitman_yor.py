@@ -82,12 +82,7 @@ def score_texts(documents: DataFrame, learn_from: Column, sampler: Sampler = Sam
     model = _Model(sampler, shards)
     with scratch_folder(documents.sparkSession) as folder:
         counted = store(each_shard(texts.mapInArrow(model.count, blocks.BLOCK), shards, model.merge), folder)
-        bigrams = _of_kind(counted, _BIGRAMS)
-        vocabulary = store(each_shard(each_block(bigrams, model.describe_words), shards, model.list_words), folder)
-        sweeps, kept = _sample(model, _of_kind(counted, _REPEATED), vocabulary, folder)
-        questions = each_block(bigrams, model.ask).union(vocabulary).union(_of_kind(kept, _WORD_STATE))
-        answers = store(each_shard(questions, shards, model.answer), folder)
-        trained = bigrams.union(_of_kind(kept, _SEATING)).union(answers)
+        sweeps, trained = _train(model, counted, folder)
         tokens = texts.mapInArrow(model.list_tokens, blocks.BLOCK)
         loads = {int(totals.sender): int(totals.load) for totals in _totals(counted)}
         sums = each_shard(*_in_lanes(trained, tokens, loads, shards), partial(model.score, sweeps), _SUMS)
@@ -105,6 +100,18 @@ def score_texts(documents: DataFrame, learn_from: Column, sampler: Sampler = Sam
     )
 
 
+def _train(model: "_Model", counted: DataFrame, folder: str) -> tuple[list[_Sweep], DataFrame]:
+    """The totals of the samples, and all that each shard needs of them to score. The chain itself is not kept."""
+    bigrams, shards = _of_kind(counted, _BIGRAMS), model.shards
+    with scratch_folder(counted.sparkSession) as chain_folder:
+        described = each_block(bigrams, model.describe_words)
+        vocabulary = store(each_shard(described, shards, model.list_words), chain_folder)
+        sweeps, kept = _sample(model, _of_kind(counted, _REPEATED), vocabulary, chain_folder)
+        questions = each_block(bigrams, model.ask).union(vocabulary).union(_of_kind(kept, _WORD_STATE))
+        samples = store(each_shard(questions, shards, model.answer).union(_of_kind(kept, _SEATING)), folder)
+    return sweeps, bigrams.union(samples)
+
+
 def _sample(model: "_Model", repeated: DataFrame, vocabulary: DataFrame, folder: str) -> tuple[list[_Sweep], DataFrame]:
     """Run the chain, and return the totals and the blocks of the sweeps to average over.
 
@@ -211,7 +218,7 @@ class _Model:
         """Before any weights are drawn, tables follow the power law that the discount gives."""
         bigrams, *answers = inbox
         if answers:
-            parent = _joined(answers, "weight") / (self.sampler.parent_strength + last.parent_customers)
+            parent = _joined(answers, "weight") / np.float64(self.sampler.parent_strength + last.parent_customers)
             pull = _joined(answers, "pull")[bigrams.context] * parent[bigrams.dish]
             tables = seating.draw_tables(bigrams.count, pull, self.sampler.discount, self._random(last, shard, 0))
         else:
@@ -242,6 +249,7 @@ class _Model:
         parent_tables = seating.draw_tables(own.served, pull, discount, random)
         weight = random.gamma(own.served - discount * parent_tables) + pull
         pull = seating.table_pull(own.tables, last.strength, self.sampler.discount, random)
+        weight, pull = weight.astype(np.float32), pull.astype(np.float32)
         for sender, places in asking:
             yield block(sender, _ANSWER, sender=shard, weight=weight[places], pull=pull[places])
         yield block(shard, _WORD_STATE, sweep=last.number, state=np.stack([own.tables, own.served, parent_tables]))
