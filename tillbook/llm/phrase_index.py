@@ -11,7 +11,8 @@ from tillbook.operators.skew import join_lookup
 from tillbook.sources.storage import scratch_folder
 
 # Everything but ASCII punctuation, white space and controls. It finds the same words before and after lower-casing.
-_TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the characters are looked up in a table, which is much quicker than testing ranges.
+_TERM = "[^{}]+".format("".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()))
 # The lists of so many of a phrase's rarest terms are intersected one by one, and all the others in one last step.
 _LEADING_TERMS = 2
 _CANDIDATE = ("phrase_id", "length", "doc_key", "doc_id", "start")
