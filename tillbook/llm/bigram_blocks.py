@@ -67,17 +67,30 @@ def cut_bigrams(texts: pa.Array, shards: int) -> Iterator[tuple[int, SimpleNames
     text = np.repeat(np.arange(len(texts), dtype=np.int32), split.lengths + 1)
     home = ((hashes >> 32) % shards).astype(np.int32)[context] + (hashes % shards).astype(np.int32)[dish]
     for shard, tokens in _places_by_value(home % shards):
-        tokens = tokens[np.argsort(pair_keys(context[tokens], dish[tokens]), kind="stable")]
-        yield shard, SimpleNamespace(text=text[tokens], **own_dictionary(hashes, context[tokens], dish[tokens]))
+        own = SimpleNamespace(**own_dictionary(hashes, context[tokens], dish[tokens]))
+        # Sorting one number per token is several times quicker than finding the order of three columns.
+        shape = len(own.words), len(own.words), len(texts)
+        in_order = np.sort(np.ravel_multi_index((own.context, own.dish, text[tokens]), shape))
+        own.context, own.dish, own.text = np.unravel_index(in_order, shape)
+        yield shard, own
 
 
 def own_dictionary(dictionary: np.ndarray, context: np.ndarray, dish: np.ndarray) -> dict[str, np.ndarray]:
     """The same bigrams, in the same order, with a dictionary of only their `words`."""
-    used, places = np.unique(np.concatenate([context, dish]), return_inverse=True)
-    context, dish = places.astype(np.int32).reshape(2, -1)
+    used, places = renumbered(np.concatenate([context, dish]))
+    context, dish = places.reshape(2, -1)
     return {"words": dictionary[used], "context": context, "dish": dish}
 
 
+def renumbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `codes` in order, and the place of each code among them."""
+    used = np.sort(codes)
+    used = used[np.diff(used, prepend=-1) > 0]
+    place = np.empty(used.max(initial=0) + 1, np.int32)
+    place[used] = np.arange(len(used))
+    return used, place[codes]
+
+
 def pair_keys(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
     return context.astype(np.int64) << 32 | dish
 
@@ -109,8 +122,10 @@ def _merged(blocks: list[SimpleNamespace]) -> SimpleNamespace:
     dictionary = np.sort(np.concatenate([bigrams.words for bigrams in blocks]))
     dictionary = dictionary[run_starts(dictionary)]
     keys = np.concatenate([keys_in(dictionary, bigrams) for bigrams in blocks])
-    counts = np.concatenate([bigrams.count for bigrams in blocks])[np.argsort(keys, kind="stable")]
-    keys.sort(kind="stable")
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    counts = np.concatenate([bigrams.count for bigrams in blocks])[order]
+    del order
     starts = run_starts(keys)
     context, dish = (keys[starts] >> 32).astype(np.int32), keys[starts].astype(np.int32)
     return SimpleNamespace(words=dictionary, context=context, dish=dish, count=np.add.reduceat(counts, starts))

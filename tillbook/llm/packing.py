@@ -8,18 +8,22 @@ import pyarrow as pa
 
 
 def pack(**arrays: np.ndarray) -> bytes:
-    """Bytes of equal significance are compressed together, so that small integers cost few bits in any type."""
+    """Integers go in the narrowest type that holds them, and bytes of equal significance are compressed together."""
     fields = {}
     for name, values in arrays.items():
-        values = np.asarray(values)
-        planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-        fields[name] = (values.dtype.str, values.shape, len(planes), pa.compress(planes, "zstd", asbytes=True))
+        values = narrow = np.asarray(values)
+        if values.dtype.kind == "i" and values.min(initial=0) == 0:
+            narrow = values.astype(np.min_scalar_type(values.max(initial=0)))
+        planes = narrow.ravel().view(np.uint8).reshape(-1, narrow.itemsize).T.flatten()
+        compressed = pa.compress(planes, "zstd", asbytes=True)
+        fields[name] = (values.dtype.str, narrow.dtype.str, values.shape, len(planes), compressed)
     return pickle.dumps(fields)
 
 
 def unpack(body: bytes) -> SimpleNamespace:
     arrays = {}
-    for name, (kind, shape, size, compressed) in pickle.loads(body).items():
+    for name, (kind, narrow, shape, size, compressed) in pickle.loads(body).items():
         planes = np.frombuffer(pa.decompress(compressed, size, "zstd", asbytes=True), np.uint8)
-        arrays[name] = planes.reshape(np.dtype(kind).itemsize, -1).T.flatten().view(kind).reshape(shape)
+        values = np.stack(planes.reshape(np.dtype(narrow).itemsize, -1), axis=1).view(narrow)
+        arrays[name] = values.astype(kind, copy=False).reshape(shape)
     return SimpleNamespace(**arrays)

@@ -272,10 +272,10 @@ class _Model:
         """How often each text has each bigram."""
         for rows, shard, tokens in self._cut(batches):
             starts = blocks.run_starts(tokens.context, tokens.dish, tokens.text)
-            present, text = np.unique(tokens.text[starts], return_inverse=True)
+            present, text = blocks.renumbered(tokens.text[starts].astype(np.int32))
             bigrams = {"words": tokens.words, "context": tokens.context[starts], "dish": tokens.dish[starts]}
             count, keys = np.diff(starts, append=len(tokens.text)), rows["doc_key"].to_numpy()[present]
-            yield block(shard, _TOKENS, **bigrams, count=count, text=text.astype(np.int32), doc_keys=keys)
+            yield block(shard, _TOKENS, **bigrams, count=count, text=text, doc_keys=keys)
 
     def score(self, sweeps: Sequence[_Sweep], shard: int, inbox: Inbox) -> Blocks:
         """Each text's sums over the bigrams of this shard."""
