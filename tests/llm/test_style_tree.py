@@ -40,6 +40,21 @@ def test_markup_is_read_leniently(source, blocks):
     assert [text for _, text in Page(source).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    "source, blocks",
+    [
+        ("<form><nav>menu</nav><h1>Title</h1><p>the whole story</p><footer>end</footer>", ["Title", "the whole story"]),
+        ("<div class=has-sidebar><h1>Title</h1><p>the story<div class=sidebar>more</div>", ["Title", "the story"]),
+        ("<div>a long welcome to the site</div><div role=main>the story</div>", ["the story"]),
+        ("<form><h1>Sign in</h1><p>with your name and password</form><main>story</main>", ["story"]),
+        ("<div class=cookie-notice><h1>Cookies</h1><p>we use many of them</div><p>story", ["story"]),
+    ],
+)
+def test_a_wrapper_of_the_whole_page_is_no_aside(source, blocks):
+    page = Page(source)
+    assert [text for owner, text in page.blocks if page.credits()[owner]] == blocks
+
+
 def test_entropy_alone_removes_a_template(spark, as_if_large):
     articles = [["Introduction", *(sentence(100 * page + k) for k in range(4, 5 + page % 3))] for page in range(30)]
     articles += [articles[0]] * 30

@@ -35,6 +35,8 @@ _ASIDE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup "
     "social sponsor sponsored subscribe topbar widget".split()
 )
+# Words by which a name tells of a page's layout, as in `has-sidebar`, rather than of the element itself.
+_LAYOUT_WORDS = frozenset("has layout no with without wrap wrapper".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CUT_OFF_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -48,6 +50,8 @@ class Node:
     """A hash of the tags, names and places from the root down. Nodes of one site with the same path are merged."""
     parent: int
     is_aside: bool = False
+    may_wrap: bool = False
+    """Whether it is of a kind that authors put around a whole page, like a form or a division `with-sidebar`."""
     is_main: bool = False
     in_article: bool = False
     has_title: bool = False
@@ -89,7 +93,7 @@ class Page(HTMLParser):
             self._end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _ENDED_BY.get(tag, ()):
                 self._pop()
-            self._push(tag, None if is_hidden else self._node_for(tag, names))
+            self._push(tag, None if is_hidden else self._node_for(tag, names, attributes.get("role")))
         elif tag not in ("html", "head", "body"):
             self._in_link |= tag == "a"
             if is_hidden or tag in _UNREAD or not _ASIDE_WORDS.isdisjoint(names) and not self._open_tags["pre"]:
@@ -117,7 +121,7 @@ class Page(HTMLParser):
         """HTML reads `<![...>` as a comment, where the base class may raise an error."""
         return self.parse_bogus_comment(i, report)
 
-    def _node_for(self, tag: str, names: list[str]) -> int | None:
+    def _node_for(self, tag: str, names: list[str], role: str | None) -> int | None:
         number = self._open[-1][1]
         if number is None:
             return None
@@ -128,8 +132,9 @@ class Page(HTMLParser):
             place = parent.seen[label] = parent.seen.get(label, 0) + (tag in _CONTAINERS)
             is_header = (tag == "header" or "header" in names) and not parent.in_article
             node = Node(xxh3_64_intdigest(f"{label} {place}".encode(errors="replace"), parent.path) >> 1, number)
-            node.is_main = tag == "main"
-            node.in_article = parent.in_article or tag in ("article", "main")
+            node.is_main = "main" in (tag, role)
+            node.in_article = parent.in_article or node.is_main or "article" in (tag, role)
+            node.may_wrap = not is_header and (tag == "form" or tag == "div" and not _LAYOUT_WORDS.isdisjoint(names))
             node.is_aside = is_header or tag in _ASIDE_TAGS or not _ASIDE_WORDS.isdisjoint(names)
             number = len(self.nodes)
             self.nodes.append(node)
@@ -155,18 +160,21 @@ class Page(HTMLParser):
     def credits(self) -> list[float]:
         """How far the markup alone trusts each node's own text to be part of the article, from 0 to 1.
 
-        A branch that is marked as an aside gets 0, unless it merely wraps the article. So does all text outside a
-        marked article. On a page without one, text counts by the share of it that is not links.
+        A branch that is marked as an aside gets 0, unless it merely wraps most of the page, with its article or, if
+        none is marked, its title. So does all text outside a marked article. On a page without one, text counts by
+        the share of it that is not links.
         """
         nodes = self.nodes
         wraps_article = [node.is_main or node.in_article and node.has_title for node in nodes]
-        chars = [node.chars for node in nodes]
+        wraps_title, chars = [node.has_title for node in nodes], [node.chars for node in nodes]
         for number in range(len(nodes) - 1, 0, -1):
             wraps_article[nodes[number].parent] |= wraps_article[number]
+            wraps_title[nodes[number].parent] |= wraps_title[number]
             chars[nodes[number].parent] += chars[number]
         is_out = [False] * len(nodes)
         for number, node in enumerate(nodes):
-            is_wrapper = wraps_article[number] and 2 * chars[number] > chars[0]
+            holds_article = wraps_article[number] if wraps_article[0] else node.may_wrap and wraps_title[number]
+            is_wrapper = holds_article and 2 * chars[number] > chars[0]
             is_out[number] = is_out[node.parent] or node.is_aside and not is_wrapper
         left = [node for node, out in zip(nodes, is_out) if not out]
         article = [node for node in left if node.in_article]
