@@ -50,6 +50,20 @@ def test_listed_weights_give_the_same_mix_in_any_partitioning(spark):
     assert dict(tuples(mixing.repeat(first).groupBy("source").sum("words"))) == {"a": 150, "b": 450}
 
 
+@pytest.mark.parametrize("doc_id", ["id", "CAST(NULL AS long)"])
+def test_a_flood_of_one_source_and_size_is_rounded_exactly(spark, doc_id):
+    flood = spark.range(250_000).selectExpr(f"{doc_id} AS doc_id", "'web' AS source", "string(id % 2) AS text")
+    mixed = mixing.mix(flood, F.lit(1), (1,), budget_share=1.3)
+    assert dict(tuples(mixed.groupBy("copies").count())) == {1: 175_000, 2: 75_000}
+
+
+def test_texts_are_not_shuffled(spark, capsys):
+    documents = spark.range(500).selectExpr("id AS doc_id", "string(id % 3) AS source", "repeat('a ', id % 7) AS text")
+    mixing.repeat(mixing.mix(documents, mixing.word_count("text"), (1, 2, 3), per_token=True)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_words_are_runs_of_anything_but_ascii_white_space(spark):
     texts = frame(spark, [(None,), ("",), (" a\tb\x0bc\r\n",), ("a\N{NBSP}b",), ("w " * 100_000,)], "text string")
     assert tuples(texts.select(mixing.word_count("text"))) == [(0,), (0,), (3,), (1,), (100_000,)]

@@ -11,6 +11,7 @@ tokens less its target, and its Hessian is diagonal, so a Newton step is one agg
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from tillbook.operators.skew import join_lookup, lookup_joiner
 from tillbook.sources.storage import scratch_folder
 
 _TOLERANCE = 1e-7
-_ROWS_PER_PIECE = 100_000
+# Documents of one source and size have one rate, and form a cell.
+_CELL = ["source", "size"]
 
 
 def word_count(text: str) -> Column:
@@ -47,22 +49,22 @@ def mix(
     tokens instead, which keeps every source's distribution of lengths.
 
     Adds, or replaces, `size`, `source_size`, `target`, `rate`, `copies` and `taken` (copies times size). The copies are
-    the rate rounded down or up, such that a source misses its target by at most half its largest document, and half a
-    document more for every 100,000 of one size. The same rows give the same mix, however they are partitioned. Null is
-    a source like any other. Repeated rows count each on its own. A null or negative size is 0, and gets no copies.
+    the rate rounded down or up, such that a source misses its target by at most half its largest document. The same
+    rows give the same mix, however they are partitioned. Null is a source like any other. Repeated rows and rows
+    without an id count each on its own. A null or negative size is 0, and gets no copies.
     """
-    rows = carry(documents, source=_source_key(), size=F.greatest(size.cast("long"), F.lit(0)), doc_id="doc_id")
+    size = F.greatest(size.cast("long"), F.lit(0))
+    rows = carry(documents, source=_source_key(), size=size, lot=F.xxhash64("doc_id"))
     with scratch_folder(documents.sparkSession) as folder:
-        cells = store(rows.groupBy("source", "size").agg(F.count("*").alias("rows")), folder)
+        lots = store(rows.drop("carried"), folder)
+        cells = store(lots.groupBy(*_CELL).agg(F.count("*").alias("rows")), folder)
         sources = store(cells.groupBy("source").agg(F.sum(F.col("rows") * F.col("size")).alias("source_size")), folder)
         targets = _capped_targets(store(_weighted(sources, weights), folder), budget_share, max_copies)
         cells = cells.withColumn("tilt", F.lit(1.0) if per_token else F.col("size").cast("double"))
         solved = _solve_dual(cells.where("size > 0"), targets, max_copies, folder)
         rated = join_lookup(cells, solved, ["source"]).withColumn("rate", _rate(max_copies))
-        largest_first = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum(F.col("rows") * F.col("rate") % 1).over(largest_first), F.lit(0.0))
-        plan = store(rated.select("source", "size", "rows", "source_size", "target", "rate", before.alias("before")))
-    rows = _with_copies(join_lookup(rows, plan, ["source", "size"], "left"))
+        quotas = store(rated.select(*_CELL, "rows", "source_size", "target", "rate", _extras()), folder)
+        rows = _with_copies(rows, lots, quotas, folder)
     return release(rows, "size", "source_size", "target", "rate", "copies", taken=F.col("copies") * F.col("size"))
 
 
@@ -137,15 +139,55 @@ def _solve_dual(cells: DataFrame, targets: DataFrame, max_copies: int, folder: s
     return state.select("source", "source_size", "target", "multiplier")
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
-    """Systematic rounding: fractions add up from a source's largest document down, and each whole one is a copy.
+def _extras() -> Column:
+    """How many rows of a cell have their rate rounded up.
 
-    Documents of one source and size follow each other by hash, in pieces that are small enough for a task.
+    The rounding is systematic: fractions add up from a source's largest documents down, and each whole one is a copy.
     """
-    piece = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / _ROWS_PER_PIECE))
-    order = F.hash("doc_id"), "doc_id", F.xxhash64(F.col("carried").cast("string"))
-    place = F.row_number().over(Window.partitionBy("source", "size", piece).orderBy(*order))
-    fraction = F.col("rate") % 1
-    reached = [F.floor(F.col("before") + count * fraction + 0.5) for count in (F.col("place") - 1, F.col("place"))]
-    copies = F.floor("rate") + F.least(reached[1] - reached[0], F.lit(1))
-    return rows.withColumn("place", place).withColumn("copies", copies.cast("int"))
+    expected = F.col("rows") * (F.col("rate") % 1)
+    larger = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(expected % 1).over(larger), F.lit(0.0)) + 0.5
+    return F.least(F.floor(before + expected) - F.floor(before), "rows").alias("extras")
+
+
+def _with_copies(rows: DataFrame, lots: DataFrame, quotas: DataFrame, folder: str) -> DataFrame:
+    """Give each cell's `extras` to its rows with the lowest draws.
+
+    The last winning draw is found among the stored `lots`, so a row only looks up its cell, and texts are not sorted.
+    Rows that tie for the last extras draw again: by their content, and if that is equal too, by a serial number.
+    """
+    redraws = iter((F.xxhash64(F.col("carried").cast("string")), F.monotonically_increasing_id()))
+    draw, is_contested = F.struct(_piece(), "lot"), F.col("extras") < F.col("tied")
+    copies = F.floor("rate") + F.when(draw <= F.col("last"), 1).otherwise(0)
+    is_open = is_contested & draw.eqNullSafe(F.col("last"))
+    decided = []
+    while True:
+        plan = store(quotas.drop("extras").join(_last_winners(lots, quotas, folder), _CELL, "left"))
+        placed = join_lookup(rows, plan, _CELL, "left").withColumn("copies", copies.cast("int"))
+        quotas = plan.where(is_contested).withColumn("rows", F.col("tied")).drop("tied", "last")
+        if quotas.isEmpty():
+            return reduce(DataFrame.unionByName, decided, placed)
+        decided.append(placed.where(~is_open))
+        rows = store(placed.where(is_open).select(rows.columns).withColumn("lot", next(redraws)))
+        lots = rows.drop("carried")
+
+
+def _piece() -> Column:
+    """A cell of n rows has about the root of n pieces, of as many rows each, so that no task has to rank more."""
+    return F.pmod("lot", F.ceil(F.sqrt("rows"))).alias("piece")
+
+
+def _last_winners(lots: DataFrame, quotas: DataFrame, folder: str) -> DataFrame:
+    """Per cell with extras: the `last` draw to get any, the rows `tied` at it, and the `extras` left for them."""
+    drawn = join_lookup(lots, quotas.where("extras > 0").select(*_CELL, "rows", "extras"), _CELL)
+    pieces = store(_where_extras_end(drawn.select("*", _piece()), [*_CELL, "rows"], "piece"), folder)
+    finalists = join_lookup(lots, pieces, _CELL).where(_piece() == F.col("piece"))
+    last = _where_extras_end(finalists, [*_CELL, "piece"], "lot")
+    return last.select(*_CELL, F.struct("piece", "lot").alias("last"), "tied", "extras")
+
+
+def _where_extras_end(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Hand out each group's `extras` to its rows by `order`, and keep the value at which they run out."""
+    counted = rows.groupBy(*group, "extras", order).agg(F.count("*").alias("tied"))
+    earlier = F.sum("tied").over(Window.partitionBy(*group).orderBy(order)) - F.col("tied")
+    return counted.withColumn("extras", F.col("extras") - earlier).where("extras BETWEEN 1 AND tied")
