@@ -65,6 +65,33 @@ def test_entropy_alone_removes_a_template(spark, as_if_large):
     assert found == {number: "\n\n".join(own) for number, own in enumerate(articles)}
 
 
+def test_what_few_articles_of_a_large_site_share_is_no_template(spark):
+    rows, expected = [], {}
+    for page in range(3000):
+        blocks, article = [sentence(page)], f"<p>{sentence(page)}</p>"
+        if page < 5:
+            blocks += ["Installation", str(100 + page), str(200 + page)]
+            article += f"<h2 id=installation>Installation</h2><table><tr><td>{100 + page}<td>{200 + page}</table>"
+        rows.append((page, f"//site.example/{page}", f"<article>{article}<div>Tell your friends</div></article>"))
+        expected[page] = "\n\n".join(blocks)
+    assert dict(tuples(main_text(frame(spark, rows, PAGES)).drop("url"))) == expected
+
+
+def test_numbers_in_a_marked_article_are_content(spark):
+    source = "<article><p>{}<table><tr><td>{}<td>{}</table></article>"
+    articles = [(sentence(page), str(100 + page), f"{page} kg") for page in range(30)]
+    rows = [(page, f"//site.example/{page}", source.format(*own)) for page, own in enumerate(articles)]
+    found = dict(tuples(main_text(frame(spark, rows, PAGES)).drop("url")))
+    assert found == {page: "\n\n".join(own) for page, own in enumerate(articles)}
+
+
+def test_an_article_in_many_layouts_counts_once_towards_the_size_of_its_site(spark):
+    layouts = [f"<div>{{}}</div><div>Tell your friends</div><{tag}>" for tag in ("ul", "ol", "dl", "table")]
+    rows = [(page, "//site.example", layout.format(sentence(page))) for page in range(2) for layout in layouts]
+    found = main_text(frame(spark, rows, PAGES)).drop("url")
+    assert unordered(found) == unordered([(page, sentence(page)) for page, _, _ in rows])
+
+
 def test_markup_decides_where_a_site_gives_no_evidence(spark):
     marked = f"""<div class="page has-sidebar"><header><h1>Site</h1></header><div id=cookieNotice>We use cookies</div>
         <article><header><h1>Title</h1></header><p>{sentence(1)}<div class="inline-ad">Buy</div><ul><li>point</ul>

@@ -20,11 +20,9 @@ from tillbook.sources.storage import scratch_folder
 
 # How fast a node's own presentation takes over from its children, per style that it has.
 _ATTENUATION = 0.9
-# A text in this many articles of a site is template for certain, however large the site is.
-_TEMPLATE_ARTICLES = 16
 _PAGE = (
     "struct<article long, paths array<long>, parents array<long>, styles array<long>, chars array<long>, "
-    "credits array<double>, owners array<long>, blocks array<string>>"
+    "credits array<double>, in_article array<boolean>, owners array<long>, blocks array<string>>"
 )
 _PAGES_AT_ONCE = 500
 
@@ -45,7 +43,7 @@ def main_text(pages: DataFrame, least_importance: float = 0.5, trust_markup: boo
         layouts = parsed.select("layout", "site", "page.paths").distinct()
         nodes = layouts.select("layout", "site", F.posexplode("paths").alias("place", "path"))
         nodes = join_lookup(nodes, store(site_style_trees(parsed), folder), ["site", "path"])
-        node = F.struct("place", "articles", "n_styles", "style_entropy", "text_entropy")
+        node = F.struct("place", "site_articles", "articles", "n_styles", "style_entropy", "text_entropy")
         merged = store(nodes.groupBy("layout").agg(F.sort_array(F.collect_list(node)).alias("merged")))
 
     @F.arrow_udf("array<boolean>")
@@ -64,6 +62,7 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
 
     `style_entropy` is that of the node's `n_styles` styles among its `articles`. `text_entropy` is that of a
     block's spread over the articles, averaged over the node's distinct blocks by length: 0 if no block comes twice.
+    Only the root has `site_articles`, the number of distinct articles of the whole site.
     """
     styles = F.inline(F.arrays_zip("page.paths", "page.styles")).alias("path", "style")
     uses = parsed.select("site", "page.article", styles).groupBy("site", "path", "style")
@@ -75,17 +74,18 @@ def site_style_trees(parsed: DataFrame) -> DataFrame:
     )
 
     def feature(owner: Column, block: Column) -> Column:
-        # Dates and counters do not make a template's text new.
-        masked = F.regexp_replace(block, "[0-9]+", "0")
+        # Dates and counters do not make a template's text new, but in a marked article numbers are content.
+        masked = F.when(F.col("page.in_article")[owner], block).otherwise(F.regexp_replace(block, "[0-9]+", "0"))
         return F.struct(F.col("page.paths")[owner], F.xxhash64(masked), F.length(block))
 
     features = F.inline(F.zip_with("page.owners", "page.blocks", feature)).alias("path", "block", "length")
     uses = parsed.select("site", "page.article", features).groupBy("site", "path", "block")
     uses = uses.agg(F.count_distinct("article").alias("uses"), F.min("length").alias("length"))
-    spread = F.log(F.least("uses", F.lit(_TEMPLATE_ARTICLES)))
-    mean_spread = F.sum(spread * F.col("length")) / F.sum("length")
+    mean_spread = F.sum(F.log("uses") * F.col("length")) / F.sum("length")
     content = uses.groupBy("site", "path").agg(mean_spread.alias("text_entropy"))
-    return presentation.join(content, ["site", "path"], "left")
+    roots = parsed.groupBy("site", F.col("page.paths")[0].alias("path"))
+    roots = roots.agg(F.count_distinct("page.article").alias("site_articles"))
+    return presentation.join(content, ["site", "path"], "left").join(roots, ["site", "path"], "left")
 
 
 def important_nodes(
@@ -97,7 +97,7 @@ def important_nodes(
     and its sub-branches. A branch goes if neither it nor any branch below it is important. In a branch that stays,
     text between the sub-branches is judged as content on its own.
     """
-    most_entropy = math.log(min(max(merged[0]["articles"], 2), _TEMPLATE_ARTICLES))
+    most_entropy = math.log(max(merged[0]["site_articles"], 2))
     content = [credit * (1 - (node["text_entropy"] or 0) / most_entropy) for credit, node in zip(credits, merged)]
     least = least_share * max((value for value, size in zip(content, chars) if size), default=0)
     sizes, sums = list(chars), [value * size for value, size in zip(content, chars)]
@@ -137,6 +137,7 @@ def _parse(trust_markup: bool) -> Column:
             "styles": [_hash(node.style) for node in page.nodes],
             "chars": [node.chars for node in page.nodes],
             "credits": page.credits() if trust_markup else [1.0] * len(page.nodes),
+            "in_article": [trust_markup and node.in_article for node in page.nodes],
             "owners": [owner for owner, _ in page.blocks],
             "blocks": [text for _, text in page.blocks],
         }
