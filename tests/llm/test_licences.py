@@ -46,3 +46,21 @@ def test_form_does_not_matter_but_wording_does(spark, as_if_large):
         (row["doc_id"], row["licence"], [tuple(match.values()) for match in row["matches"]]) for row in records(found)
     ]
     assert unordered(results) == unordered([(doc_id, *expected[text]) for doc_id, text in rows])
+
+
+def test_entire_long_licences_are_known(spark):
+    texts = known_licences.entire_texts()
+    gnu = {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"}
+    assert gnu | {"Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "MPL-2.0", "Unlicense"} <= set(texts)
+    apache = texts["Apache-2.0"]
+    # The copyright holder and the altered licence are made up for the test.
+    cases = [
+        *texts.items(),
+        ("GPL-3.0", textwrap.indent(texts["GPL-3.0"].replace("https:", "http:"), "# ")),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody Ltd.")),
+        ("Apache-2.0", apache.partition("APPENDIX: How")[0]),
+        (None, apache.replace("irrevocable", "revocable")),
+    ]
+    documents = frame(spark, [(number, text) for number, (_, text) in enumerate(cases)], DOCUMENTS)
+    found = {row["doc_id"]: row["licence"] for row in records(scan_licences(documents, built_in_catalog(spark)))}
+    assert found == {number: licence for number, (licence, _) in enumerate(cases)}

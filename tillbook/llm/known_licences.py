@@ -1,6 +1,7 @@
-"""The built-in licence catalog: the public wording of short licences and standard headers, and one-line notices."""
+"""The built-in licence catalog: the public wording of entire licences and standard headers, and one-line notices."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 _BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -80,6 +81,14 @@ _CREATIVE_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 # The ways in which a one-line notice starts.
 _SUBJECTS = ("", "This file is", "This project is", "This software is", "This work is")
 _VERBS = ("available", "distributed", "licensed", "released")
+# Copies of a long licence often stop after this line, without the advice on how to apply it.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def entire_texts() -> dict[str, str]:
+    """By SPDX id, the licences that come as files in `licence_texts`."""
+    paths = sorted((files(__package__) / "licence_texts").iterdir(), key=lambda path: path.name)
+    return {path.name.removesuffix(".txt"): path.read_text("utf-8") for path in paths if path.name.endswith(".txt")}
 
 
 def entries() -> Iterator[tuple[str, str]]:
@@ -94,6 +103,11 @@ def entries() -> Iterator[tuple[str, str]]:
     for licence, text in TEXTS.items():
         for title in ["", *names.get(licence, [])]:
             yield from ((licence, f"{title}\n{reserved}\n{text}") for reserved in ("", "All rights reserved."))
+    for licence, text in entire_texts().items():
+        yield licence, text
+        terms, end, advice = text.partition(_END_OF_TERMS)
+        if advice.strip():
+            yield licence, terms + end
 
 
 def _family_names() -> Iterator[tuple[str, list[str]]]:
