@@ -64,3 +64,29 @@ def test_entire_long_licences_are_known(spark):
     documents = frame(spark, [(number, text) for number, (_, text) in enumerate(cases)], DOCUMENTS)
     found = {row["doc_id"]: row["licence"] for row in records(scan_licences(documents, built_in_catalog(spark)))}
     assert found == {number: licence for number, (licence, _) in enumerate(cases)}
+
+
+def test_a_licence_of_several_paragraphs_is_found_inside_a_document(spark):
+    spaced = MIT.replace("\nThe above", "\n\nThe above").replace("\nTHE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    commented = textwrap.indent(spaced, "# ", lambda _: True)
+    respelt = BSD.replace("\n", "\n\n").replace("copyright holder", "copyright\n\nowner")
+    header = known_licences.TEXTS["Apache-2.0"].replace("\nUnless", "\n\nUnless")
+    filler = "end\n" * 5000
+    # The surrounding code and the altered licences are made up for the test.
+    expected = {
+        f"{spaced}\n\nimport this": [(1, "passage", "MIT")],
+        f"import os\n{commented}\nimport this": [(2, "passage", "MIT")],
+        f"/*\n{header}\n*/\nint x;\n\n{spaced}": [(2, "passage", "Apache-2.0"), (11, "passage", "MIT")],
+        f"Terms\n\n{respelt}\n\nMore prose": [(3, "passage", "BSD-3-Clause")],
+        f"{filler}{spaced}\n{filler}": [(5001, "passage", "MIT")],
+        f"Terms\n\n{known_licences.entire_texts()['GPL-3.0']}\nMore prose": [(3, "passage", "GPL-3.0")],
+        "Terms\n\nCopy our\n\nprogram\nMerci": [(3, "passage", "Own")],
+        spaced: [(1, "text", "MIT")],
+        f"{spaced.replace('sell', 'use')}\n\nimport this": [],
+        spaced.replace("\n\nThe above", "\n\nNo sale.\n\nThe above"): [],
+    }
+    own = [("Own", "Copy our programme")]
+    catalog = built_in_catalog(spark).union(frame(spark, own, "licence string, text string"))
+    found = records(scan_licences(frame(spark, list(enumerate(expected)), DOCUMENTS), catalog))
+    matches = {row["doc_id"]: [tuple(match.values()) for match in row["matches"]] for row in found}
+    assert matches == dict(enumerate(expected.values()))

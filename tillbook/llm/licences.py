@@ -7,8 +7,9 @@ copyright lines and variant spellings make no difference. Any change of wording
 import hashlib
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,12 +47,21 @@ _EQUIVALENTS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The letters in which those spellings differ.
+_VARIABLE_LETTERS = bytes(
+    {ord(char) for one, other in _EQUIVALENTS.items() for char in one + other if one.count(char) != other.count(char)}
+)
 _COPYRIGHT_LINE = re.compile(r"\W*?(?:copyright\W*?(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\)\s*\d{4})")
 _LIST_NUMBER = re.compile(r"\W*(?:\d{1,2}(?:\.\d{1,2})*|[a-z]|[ivx]{2,4})[.)]\s+(?=\S)")
 _ASCII_MARKS = bytes(code for code in range(128) if not chr(code).isalnum())
 _OTHER_MARKS = re.compile(r"[^\x00-\x7f\w]+")
-_UNITS = "array<struct<scope string, line long, digest binary>>"
-_UNITS_TYPE = pa.list_(pa.struct([("scope", pa.string()), ("line", pa.int64()), ("digest", pa.binary())]))
+_UNITS = "array<struct<scope string, line long, digest binary, last long>>"
+_UNITS_TYPE = pa.list_(
+    pa.struct([("scope", pa.string()), ("line", pa.int64()), ("digest", pa.binary()), ("last", pa.int64())])
+)
+_OUTLINE = "struct<opening binary, length long, margin long>"
+_OUTLINE_TYPE = pa.struct([("opening", pa.binary()), ("length", pa.int64()), ("margin", pa.int64())])
+_OPENING_BYTES = 8
 _TEXTS_AT_ONCE = 1000
 
 
@@ -68,10 +78,36 @@ def canonical_lines(text: str) -> list[str]:
     return lines
 
 
-def digests(text: str | None) -> Iterator[tuple[str, int, bytes | None]]:
-    """The scope, first line and digest of the whole text, and then of its paragraphs and lines, each stretch once.
-
-    The whole text always comes, with no digest if nothing of it is canonical.
+class Outlines:
+    """The openings and lengths of the skeletons of a catalog's texts, which tell the runs of lines worth hashing."""
+
+    def __init__(self, outlines: Iterable[tuple[bytes, int, int]]):
+        self._lengths: dict[bytes, set[int]] = {}
+        self._margin = 0
+        for opening, length, margin in outlines:
+            self._lengths.setdefault(bytes(opening), set()).add(length)
+            self._margin = max(self._margin, margin)
+        self._widths = {len(opening) for opening in self._lengths}
+
+    def runs(self, lines: Sequence[str]) -> Iterator[tuple[int, int]]:
+        """The slice bounds of every run of two or more of the non-empty `lines` that may be a text of the catalog."""
+        parts = [_skeleton(line) for line in lines]
+        whole, offsets = b"".join(parts), [0, *accumulate(map(len, parts))]
+        for first, start in enumerate(offsets[:-2]):
+            for width in self._widths:
+                for length in self._lengths.get(whole[start : start + width], ()):
+                    # Lines without a skeleton share an offset, and only a margin's worth of them can be part of a text.
+                    if length and bisect_right(offsets, start) - first - 1 > self._margin:
+                        continue
+                    ends = range(bisect_left(offsets, start + length, first + 2), bisect_right(offsets, start + length))
+                    yield from ((first, end) for end in ends[: self._margin + 1])
+
+
+def digests(text: str | None, outlines: Outlines | None = None) -> Iterator[tuple[str, int, bytes | None, int]]:
+    """The scope, first line, digest and last line of the whole text, and then of its paragraphs, lines and passages.
+
+    The whole text always comes, with no digest if nothing of it is canonical. A passage is any other run of lines,
+    within a paragraph or across several, that fits the `outlines`.
     """
     lines = canonical_lines(text or "")
     whole = "".join(lines)
@@ -82,14 +118,23 @@ def digests(text: str | None) -> Iterator[tuple[str, int, bytes | None]]:
             canonical = canonical.replace(variant, _EQUIVALENTS[variant])
         return hashlib.sha256(canonical.encode()).digest()
 
-    yield "text", 1, digest(whole) if whole else None
+    yield "text", 1, digest(whole) if whole else None, len(lines)
+    paragraphs = set()
     for is_filled, run in groupby(enumerate(lines, start=1), key=lambda numbered: bool(numbered[1])):
         numbers, parts = zip(*run)
         if not is_filled:
             continue
+        paragraphs.add((numbers[0], numbers[-1]))
         if len(parts) > 1 and len(paragraph := "".join(parts)) < len(whole):
-            yield "paragraph", numbers[0], digest(paragraph)
-        yield from (("line", number, digest(line)) for number, line in zip(numbers, parts) if len(line) < len(whole))
+            yield "paragraph", numbers[0], digest(paragraph), numbers[-1]
+        for number, line in zip(numbers, parts):
+            if len(line) < len(whole):
+                yield "line", number, digest(line), number
+    if outlines and whole:
+        numbers, parts = zip(*((number, line) for number, line in enumerate(lines, start=1) if line))
+        for first, end in outlines.runs(parts):
+            if end - first < len(parts) and (numbers[first], numbers[end - 1]) not in paragraphs:
+                yield "passage", numbers[first], digest("".join(parts[first:end])), numbers[end - 1]
 
 
 def built_in_catalog(spark: SparkSession) -> DataFrame:
@@ -103,33 +148,69 @@ def scan_licences(documents: DataFrame, catalog: DataFrame) -> DataFrame:
 
     - `doc_id`, and `digest`: the SHA-256 of its whole canonical text in hex, or null if that is empty or the text null.
     - `licence`: the licence that the entire text is, if any; the least id if the catalog has several for it.
-    - `matches`: the `line`, `scope` and `licence` of the text, and of each paragraph and line, that is in the catalog.
+    - `matches`: the `line`, `scope` and `licence` of the text, and of each paragraph, line and passage, in the catalog.
+      A passage inside a longer match is left out, like the sample header that the GPL quotes.
     - `licences`: the distinct ids among those, in order.
 
     Other columns are ignored. Only digests are joined, and only matches and one row per document are shuffled.
     """
-    known = catalog.select("licence", _units()[0].digest.alias("digest")).where(F.col("digest").isNotNull())
-    known = store(known.groupBy("digest").agg(F.min("licence").alias("licence")))
-    units = documents.select("doc_id", document_key().alias("doc_key"), _units().alias("units"))
-    found = join_lookup(units.select("doc_id", "doc_key", F.inline("units")), known, ["digest"], "left")
+    known = catalog.select("licence", _units()[0].digest.alias("digest"), _outline().alias("outline"))
+    known = known.where(F.col("digest").isNotNull()).groupBy("digest")
+    known = store(known.agg(F.min("licence").alias("licence"), F.max("outline").alias("outline")))
+    outlines = Outlines(known.select("outline.*").distinct().collect())
+    units = documents.select("doc_id", document_key().alias("doc_key"), _units(outlines).alias("units"))
+    found = join_lookup(units.select("doc_id", "doc_key", F.inline("units")), known.drop("outline"), ["digest"], "left")
     is_whole, is_known = F.col("scope") == "text", F.col("licence").isNotNull()
     by_document = found.where(is_whole | is_known).groupBy("doc_id", "doc_key")
     scanned = by_document.agg(
         F.count_if(is_whole).alias("rows"),
         F.lower(F.hex(F.max(F.when(is_whole, F.col("digest"))))).alias("digest"),
         F.max(F.when(is_whole, F.col("licence"))).alias("licence"),
-        F.sort_array(F.collect_set(F.when(is_known, F.struct("line", "scope", "licence")))).alias("matches"),
-        F.sort_array(F.collect_set("licence")).alias("licences"),
+        F.collect_set(F.when(is_known, F.struct("line", "scope", "licence", "last"))).alias("found"),
     )
+    scanned = scanned.withColumn("matches", _without_inner_passages(F.col("found")))
+    scanned = scanned.withColumn("licences", F.sort_array(F.array_distinct("matches.licence")))
     repeated = scanned.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return repeated.select("doc_id", "digest", "licence", "matches", "licences")
 
 
-def _units() -> Column:
+def _without_inner_passages(found: Column) -> Column:
+    def stands_alone(match: Column) -> Column:
+        def surrounds(other: Column) -> Column:
+            return (other["line"] <= match["line"]) & (other["last"] >= match["last"]) & (other != match)
+
+        return (match["scope"] != "passage") | ~F.exists(found, surrounds)
+
+    matches = F.transform(F.filter(found, stands_alone), lambda match: match.dropFields("last"))
+    return F.sort_array(F.array_distinct(matches))
+
+
+def _skeleton(canonical: str) -> bytes:
+    """What is the same in every spelling of a canonical text, even where a line break falls inside a variant."""
+    return canonical.encode().translate(None, _VARIABLE_LETTERS)
+
+
+def _outline() -> Column:
+    """The opening and length of a text's skeleton, and a bound on the letters before or after it in any spelling."""
+
+    def describe(text: str | None) -> tuple[bytes, int, int]:
+        canonical = "".join(canonical_lines(text or ""))
+        skeleton, outside = _skeleton(canonical), len(canonical) - len(canonical.strip(_VARIABLE_LETTERS.decode()))
+        return skeleton[:_OPENING_BYTES], len(skeleton), 2 * outside + max(map(len, _EQUIVALENTS))
+
+    @F.arrow_udf(_OUTLINE)
+    def outline(batch: pa.Array) -> pa.Array:
+        return pa.array([describe(text.as_py()) for text in batch], _OUTLINE_TYPE)
+
+    return outline("text")
+
+
+def _units(outlines: Outlines | None = None) -> Column:
     @F.arrow_udf(_UNITS)
     def units(batch: pa.Array) -> pa.Array:
         parts = (batch[start : start + _TEXTS_AT_ONCE].to_pylist() for start in range(0, len(batch), _TEXTS_AT_ONCE))
-        return pa.concat_arrays([pa.array([list(digests(text)) for text in part], _UNITS_TYPE) for part in parts])
+        found = ([list(digests(text, outlines)) for text in part] for part in parts)
+        return pa.concat_arrays([pa.array(part, _UNITS_TYPE) for part in found])
 
     # Marked so that filters on its result do not compute it a second time.
     return units.asNondeterministic()("text")

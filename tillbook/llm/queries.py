@@ -98,5 +98,5 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The known licences that each document is, or has as a paragraph or line."""
+    """The known licences that each document is, or has as a line or a run of lines."""
     return scan_licences(read(spark, data_dir, "documents"), built_in_catalog(spark))
