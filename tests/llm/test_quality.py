@@ -4,7 +4,8 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, prose, records
 from tests.support import frame, tuples
 from tillbook.llm import queries
-from tillbook.llm.quality import fit_quality_model, non_negative_risk
+from tillbook.llm.frames import document_key
+from tillbook.llm.quality import QualityModel, _corpus_sums, fit_quality_model, non_negative_risk
 
 
 def made_up_text(number: int) -> str:
@@ -30,6 +31,32 @@ def test_bad_texts_are_found_without_a_bad_example(spark):
     assert all(0 <= row["score"] <= 1 for row in scored)
 
 
+def test_rare_junk_is_learnt_however_few_trusted_rows_are_sampled(spark):
+    # The junk, a text of nothing but numbers, is made up for the test.
+    junk = " ".join(str(number**3) for number in range(100, 180))
+    candidates = frame(spark, [(number, junk) for number in range(1000, 1100)], DOCUMENTS)
+    last_by_hash = tuples(candidates.orderBy(document_key().desc()).limit(5))
+    documents = frame(spark, [*((number, made_up_text(number)) for number in range(600)), *last_by_hash], DOCUMENTS)
+    trusted = [(number,) for number in range(200) if number % 10 > 2]
+    trusted_ids = frame(spark, trusted, "doc_id long")
+    bounded, unbounded = (fit_quality_model(documents, trusted_ids, bound) for bound in (len(trusted), 10_000))
+    assert bounded.score(candidates).first()["score"] < 0.7
+    assert bounded.weights == pytest.approx(unbounded.weights)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_every_text_is_summed_wherever_the_rows_are_held(spark, configure, tmp_path, broadcast_bytes):
+    configure({"spark.tillbook.broadcastBytes": broadcast_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    dice = np.random.default_rng(0)
+    features = dice.normal(scale=2, size=(500, 9))
+    model = QualityModel(np.zeros(9), np.ones(9), dice.random(19), 1.0)
+    corpus = frame(spark, [(row,) for row in features.tolist()], "features array<double>")
+    scores = 1 / (1 + np.exp(-model.logits(features)))
+    with _corpus_sums(model, corpus, str(tmp_path)) as sums:
+        found = sums(model.weights, lambda score: score)
+    assert found == pytest.approx([500, scores.sum(), *(scores @ model._inputs(features))])
+
+
 def test_the_risk_on_bad_texts_is_not_pushed_below_zero():
     gradient = non_negative_risk(prior=0.5)
     _, while_positive = gradient(np.full(4, 3.0), np.full(4, 1.0))

@@ -5,17 +5,20 @@ best bin estimation (Garg et al., 2021). The classifier then minimises the non-n
 (2017). Its only inputs are statistics of the whole text, which do not depend on the language.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import words
 from tillbook.llm.frames import WORD, document_key, store
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.operators.skew import join_lookup
 from tillbook.sources.storage import scratch_folder
 
@@ -29,6 +32,7 @@ _CHARACTER_KINDS = (
     b"#$%&*+/<=>@[\\]^_`{|}~",
 )
 _FEATURES = len(_CHARACTER_KINDS) + 3
+_INPUTS = 2 * _FEATURES + 1
 # Added to every length, so that a few odd characters or words do not make a short text look extreme.
 _SLACK_BYTES, _SLACK_WORDS = 20, 4
 _LEAST_SPREAD, _USUAL_SPREADS = 0.01, 3
@@ -36,6 +40,10 @@ _PRIOR_BINS_PER_LOGIT = 50
 _STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.05, 1e-4
 
 Loss = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# How a loss's gradient on an unlabelled text depends on its score, up to a factor that all texts share.
+Slope = Callable[[np.ndarray], np.ndarray]
+# Given weights and a slope, `_sums` over the whole corpus.
+CorpusSums = Callable[[np.ndarray, Slope], np.ndarray]
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -98,13 +106,14 @@ class QualityModel:
         strays = np.log1p(np.maximum(np.hstack([deviation, -deviation]) - _USUAL_SPREADS, 0))
         return np.hstack([-strays, np.ones((len(features), 1))])
 
-    def trained(self, trusted: np.ndarray, unlabelled: np.ndarray, loss: Loss) -> "QualityModel":
+    def trained(self, trusted: np.ndarray, unlabelled: CorpusSums, loss: Loss, slope: Slope) -> "QualityModel":
         """Projected gradient descent with Adam, from the present weights."""
-        trusted, unlabelled, weights = self._inputs(trusted), self._inputs(unlabelled), self.weights.copy()
+        trusted, weights = self._inputs(trusted), self.weights.copy()
         momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, _STEPS + 1):
-            on_trusted, on_unlabelled = loss(trusted @ weights, unlabelled @ weights)
-            gradient = on_trusted @ trusted + on_unlabelled @ unlabelled + _WEIGHT_DECAY * weights
+            logit, pooled = _pooled(unlabelled(weights, slope), slope)
+            on_trusted, on_pooled = loss(trusted @ weights, logit)
+            gradient = on_trusted @ trusted + on_pooled * pooled + _WEIGHT_DECAY * weights
             momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
             weights -= _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-9)
             weights[:-1] = np.maximum(weights[:-1], 0)
@@ -114,23 +123,72 @@ class QualityModel:
 def fit_quality_model(documents: DataFrame, trusted_ids: DataFrame, sample_rows: int = 50_000) -> QualityModel:
     """Learn from the `documents` whose `doc_id` is in `trusted_ids`, against all of them as unlabelled text.
 
-    The weights are fitted on at most `sample_rows` trusted and as many unlabelled rows, picked by hash. The prior
+    The weights are fitted on every unlabelled row, and at most `sample_rows` trusted ones, picked by hash. The prior
     is estimated from every row. Without a trusted text nothing is known to be bad, and every text passes.
     """
     with scratch_folder(documents.sparkSession) as folder:
         marks = store(trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True)), folder)
         rows = documents.where(_has_words()).select("doc_id", document_key().alias("key"), _features("text"))
-        rows = store(rows.toDF("doc_id", "key", "features"), folder)
-        rows = join_lookup(rows, marks, ["doc_id"], "left")
-        trusted, unlabelled = _sample(rows.where("trusted"), sample_rows), _sample(rows, sample_rows)
+        corpus = store(rows.toDF("doc_id", "key", "features"), folder)
+        rows = join_lookup(corpus, marks, ["doc_id"], "left")
+        trusted = _sample(rows.where("trusted"), sample_rows)
         if not len(trusted):
             passing = np.append(np.zeros(2 * _FEATURES), np.inf)
             return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), passing, prior=1.0)
         spread = np.maximum(trusted.std(axis=0), _LEAST_SPREAD)
-        ranker = QualityModel(np.median(trusted, axis=0), spread, np.zeros(2 * _FEATURES + 1), 1.0)
-        ranker = ranker.trained(trusted, unlabelled, _trusted_against_all)
-        prior = _best_bin_prior(ranker, rows)
-    return replace(ranker.trained(trusted, unlabelled, non_negative_risk(prior)), prior=prior)
+        ranker = QualityModel(np.median(trusted, axis=0), spread, np.zeros(_INPUTS), 1.0)
+        with _corpus_sums(ranker, corpus, folder) as unlabelled:
+            ranker = ranker.trained(trusted, unlabelled, _trusted_against_all, lambda score: score)
+            prior = _best_bin_prior(ranker, rows)
+            model = ranker.trained(trusted, unlabelled, non_negative_risk(prior), lambda score: score * (1 - score))
+    return replace(model, prior=prior)
+
+
+@contextmanager
+def _corpus_sums(model: QualityModel, corpus: DataFrame, folder: str) -> Iterator[CorpusSums]:
+    """Exact sums over a table of `features`, for the length of a `with` block.
+
+    Texts with equal inputs, like all those within the usual range, become one row with a count. If these rows are
+    few enough to broadcast they are fetched once. Otherwise they stay on the executors, and every sum is a job.
+    """
+
+    @F.arrow_udf("array<double>")
+    def inputs(features: pa.Array) -> pa.Array:
+        values = model._inputs(features.flatten().to_numpy().reshape(-1, _FEATURES))
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1) * _INPUTS, values.ravel())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [batch["row"].flatten().to_numpy().tobytes()]}) for batch in batches)
+
+    counted = corpus.select(inputs("features").alias("inputs")).groupBy("inputs").count()
+    counted = store(counted.select(F.array_append("inputs", F.col("count").cast("double")).alias("row")), folder)
+    if fits_broadcast(counted):
+        rows = counted.toArrow()["row"].combine_chunks().flatten().to_numpy().reshape(-1, _INPUTS + 1)
+        rows = rows[np.lexsort(rows.T)]
+        yield lambda weights, slope: _sums(rows, weights, slope)
+        return
+    packed = counted.coalesce(corpus.sparkSession.sparkContext.defaultParallelism).mapInArrow(pack, "block binary")
+    blocks = packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(-1, _INPUTS + 1))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda weights, slope: blocks.map(lambda block: _sums(block, weights, slope)).sum()
+    finally:
+        blocks.unpersist()
+
+
+def _sums(rows: np.ndarray, weights: np.ndarray, slope: Slope) -> np.ndarray:
+    """For `rows` of inputs and a count: the number of texts, the sum of scores, and that of inputs times slope."""
+    inputs, counts = rows[:, :-1], rows[:, -1]
+    scores = _sigmoid(np.einsum("ij,j", inputs, weights))
+    return np.append([counts.sum(), (counts * scores).sum()], np.einsum("i,ij", counts * slope(scores), inputs))
+
+
+def _pooled(sums: np.ndarray, slope: Slope) -> tuple[np.ndarray, np.ndarray]:
+    """The logit and inputs of one text that has the corpus's mean score, and gives a loss the corpus's gradient."""
+    means = sums[1:] / sums[0]
+    score = np.clip(means[:1], 1e-12, 1 - 1e-12)
+    logit = np.log(score / (1 - score))
+    return logit, means[1:] / slope(_sigmoid(logit))
 
 
 def _best_bin_prior(ranker: QualityModel, rows: DataFrame) -> float:
