@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -35,6 +36,20 @@ def unordered(rows: DataFrame | Sequence[tuple]) -> list[tuple]:
     return sorted(tuples(rows) if isinstance(rows, DataFrame) else rows, key=repr)
 
 
+def with_shuffled_records(spark: SparkSession, query: Callable[[], DataFrame]) -> tuple[list[tuple], int]:
+    """The rows of a query, and the number of records that Spark shuffles to get them."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        rows = tuples(query())
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return rows, sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -1,13 +1,13 @@
 """The models against dense linear algebra, or against what happened in a held-out period."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import defined_frame, frame, tuples, unordered
+from tests.support import defined_frame, frame, tuples, unordered, with_shuffled_records
 from tillbook.models import assortment, predictions, queries, unusual
 from tillbook.models.spend_index import spend_index
 from tillbook.operators.neighbours import nearest_peers
@@ -25,6 +25,11 @@ def known_stores(sales: pd.DataFrame) -> pd.DataFrame:
     return sales[sales["store_id"] != ""]
 
 
+def feed_of(spark, sales: list[tuple[str, str]]):
+    records = [(number, datetime(2026, 1, 5), f"T{number}", *sale, "1", "PEN") for number, sale in enumerate(sales)]
+    return frame(spark, records, SALES_FEED)
+
+
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[labels].mean() - (labels.sum() + 1) / 2) / (~labels).sum()
 
@@ -79,6 +84,24 @@ def test_suggestions_equal_a_dense_count_of_all_votes(spark, data_root):
         assert list(scores[found]) == pytest.approx(list(scores[counts.loc[store] == 0].nlargest(10)), rel=1e-4)
 
 
+def test_votes_are_added_up_before_they_are_shuffled(spark):
+    # All stores are equally alike, so each is advised the first products of which another store has sold two.
+    stores = [f"S{store:02}" for store in range(60)]
+    sales = [(store, f"{store}-{product}") for store in stores for product in (0, *range(100))]
+    feed = feed_of(spark, sales + [(store, "shared") for store in stores])
+    found, shuffled = with_shuffled_records(spark, lambda: assortment.recommend(feed, queries.ASSORTMENT_KNOWN_UNTIL))
+    advised = {store: [f"{other}-0" for other in stores if other != store][:10] for store in stores}
+    assert sorted(found) == [(store, *ranked) for store in stores for ranked in enumerate(advised[store], 1)]
+    assert 0 < shuffled < 10 * len(sales)
+
+
+def test_a_store_without_peers_is_advised_the_best_sellers(spark):
+    feed = feed_of(spark, [("A", "x"), ("B", "y"), ("B", "z"), ("B", "z")])
+    found = assortment.recommend(feed, queries.ASSORTMENT_KNOWN_UNTIL)
+    assert unordered(found) == [("A", 1, "z"), ("A", 2, "y"), ("B", 1, "x")]
+    assert assortment.recommend(feed, datetime(2026, 1, 1)).isEmpty()
+
+
 def test_recommendations_are_new_to_the_store_and_beat_the_best_sellers(spark, either_dir, large_dir):
     sales = known_stores(defined_frame("feed_sales", either_dir))
     is_past = sales["received_at"] < queries.ASSORTMENT_KNOWN_UNTIL

@@ -2,22 +2,23 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.operators.neighbours import nearest_peers
-from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.skew import join_lookup, join_spread
+from tillbook.operators.tiles import Vectors, best_in_tiles, pack_blocks
 from tillbook.operators.validation import feed_sales
-from tillbook.session import concurrently
 from tillbook.sources.storage import materialize
 
 # The chain's product mix counts as much as this many sales of an identical store. It decides where peers tell little.
 _CHAIN_SALES = 80
 # Votes are whole millionths, which add up to the same score in any order, so ties fall the same way in every run.
 _VOTE = 1_000_000
+# The weight of a store's own sales. No number of votes makes up for it, which strikes out the products that it has.
+_VETO = -1e100
 
 
 def _profiles(sales: DataFrame) -> DataFrame:
@@ -34,34 +35,20 @@ def recommend(sales_feed: DataFrame, known_until: datetime, count: int = 10, pee
     """Products that a store had not sold before `known_until`, ranked by how well its peers sold them.
 
     Every sale of a peer is a vote for its product, weighted by the peer's squared similarity, and every product
-    also gets its share of the chain's sales. Of the products that no peer sold, only the chain's best sellers can
-    win, as many as the store has products plus `count`. So scoring those gives the same result as scoring all.
+    also gets its share of the chain's sales. The votes are a matrix product of those weights and the products' sales,
+    so they are added up in tiles, which only each store's best products leave.
     """
     sales = feed_sales(sales_feed, "store_id", "sku", "received_at")
     profiles = _profiles(sales.where(F.col("received_at") < times.literal(known_until)))
-    chain = materialize(profiles.groupBy("sku").agg((-F.sum("sales")).alias("descending")))
-    share = _VOTE * _CHAIN_SALES * F.col("descending").cast("double") / chain.agg(F.sum("descending")).scalar()
-    nearest, chain = concurrently(
-        profiles.sparkSession,
-        lambda: materialize(nearest_peers(profiles, peers)),
-        lambda: materialize(
-            OrderedGroups.of(chain, [], ["descending", "sku"]).row_number("place").rows().withColumn("share", share)
-        ),
-    )
-
-    vote = (_VOTE * F.col("similarity") * F.col("similarity")).cast("bigint") * F.col("sales")
-    votes = join_spread(nearest, profiles.withColumnRenamed("store_id", "peer_store_id"), ["peer_store_id"])
-    places = profiles.groupBy("store_id").agg(F.sequence(F.lit(1), F.count("*") + count).alias("places"))
-    best_sellers = join_lookup(places.withColumn("place", F.explode("places")), chain.select("place", "sku"), ["place"])
-    # A store's own products ride along without a vote, which saves a join to strike them out.
-    candidates = (
-        votes.select("store_id", "sku", vote.alias("votes"))
-        .union(best_sellers.select("store_id", "sku", F.lit(0)))
-        .unionByName(profiles, allowMissingColumns=True)
-        .groupBy("store_id", "sku")
-        .agg(F.sum("votes").alias("votes"), F.max("sales").alias("own_sales"))
-        .where(F.col("own_sales").isNull())
-    )
-    scored = join_lookup(candidates, chain.select("sku", "share"), ["sku"])
-    best_first = [F.desc(F.col("votes") + F.col("share")), "sku"]
-    return top_per_group(scored, ["store_id"], best_first, count).select("store_id", "rank", "sku")
+    all_sales = profiles.agg(F.sum("sales")).first()[0]
+
+    def with_share(votes: np.ndarray, _: Vectors, products: Vectors) -> np.ndarray:
+        return votes + _VOTE * _CHAIN_SALES * products.totals / all_sales
+
+    weight = (_VOTE * F.col("similarity") * F.col("similarity")).cast("bigint")
+    advice = nearest_peers(profiles, peers).select("store_id", "peer_store_id", weight.alias("weight"))
+    vetoes = profiles.select("store_id").distinct().select("store_id", "store_id", F.lit(_VETO))
+    stores = pack_blocks(materialize(advice.union(vetoes)), "store_id", "peer_store_id", "weight")
+    products = pack_blocks(profiles, "sku", "store_id", "sales")
+    scored = best_in_tiles(stores, products, with_share, count).toDF("store_id", "sku", "score")
+    return top_per_group(scored, ["store_id"], [F.desc("score"), "sku"], count).select("store_id", "rank", "sku")

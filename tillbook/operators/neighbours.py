@@ -1,25 +1,15 @@
-"""The stores with the most similar product mix, found exactly by the threshold algorithm (Fagin, Lotem and Naor, 2003).
+"""The stores with the most similar product mix, found exactly.
 
-Each product lists its stores by its weight in their profiles. A store reads only the heads of its products' lists. What
-it has read of another store bounds their cosine from below; with the weights at which the heads end, it also bounds it
-from above, even for a store that it has not met. Once its best lower bounds beat all unmet stores, only those that may
-still be among the best get their true cosine. Otherwise the store reads deeper. Nothing is estimated or cut off, so
-stores that resemble none more than the others do end up reading whole lists.
+The stores of a chain share their best sellers, so a join on the product would pair nearly all of them many times over.
+Their profiles are multiplied in tiles instead, and only each store's closest peers leave a tile.
 """
 
-from functools import reduce
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.ranking import top_per_group
-from tillbook.operators.skew import join_by_fingerprint, join_lookup, join_spread
-from tillbook.sources.storage import materialize
-
-_DEEPENING = 8
-_ROUNDING = 1e-9
-_PAIR = ["store_id", "peer_store_id"]
+from tillbook.operators.tiles import Vectors, best_in_tiles, pack_blocks
 
 
 def nearest_peers(profiles: DataFrame, count: int) -> DataFrame:
@@ -28,42 +18,13 @@ def nearest_peers(profiles: DataFrame, count: int) -> DataFrame:
     `profiles` is a materialized table of positive `sales` per `store_id` and `sku`. A store has fewer
     peers only if fewer stores share a product with it.
     """
-    norms = materialize(profiles.groupBy("store_id").agg(F.sqrt(F.sum(F.pow("sales", 2))).alias("norm")))
-    weighted = join_lookup(profiles, norms, ["store_id"]).withColumn("descending", -F.col("sales") / F.col("norm"))
-    lists = materialize(OrderedGroups.of(weighted, ["sku"], ["descending", "store_id"]).row_number("place").rows())
-    searching, depth, found = lists.select("store_id", "norm", "sku", "sales"), _DEEPENING * count, []
-    while not found or not searching.isEmpty():
-        contenders, settled = _read_heads(searching, lists, depth, count)
-        found.append(contenders)
-        searching = materialize(join_lookup(searching, settled, ["store_id"], "left_anti"))
-        depth *= _DEEPENING
-    similarity = F.least(F.col("dot") / F.col("norms"), F.lit(1.0))
-    scored = reduce(DataFrame.unionByName, found).withColumn("similarity", similarity)
-    ranked = top_per_group(scored, ["store_id"], [F.desc("similarity"), "peer_store_id"], count)
-    return ranked.select("store_id", "rank", "peer_store_id", "similarity")
-
 
-def _read_heads(searching: DataFrame, lists: DataFrame, depth: int, count: int) -> tuple[DataFrame, DataFrame]:
-    """The true `dot` and `norms` of every contender of the stores that this depth settles, and those stores."""
-    sales = F.col("sales").cast("double")
-    peers = lists.select(*(F.col(name).alias(f"peer_{name}") for name in ("store_id", "sales", "norm")), "sku", "place")
-    ends = lists.where(F.col("place") == depth + 1).select("sku", (-F.col("descending")).alias("end"))
-    own = join_lookup(searching, ends, ["sku"], "left")
-    own = materialize(own.withColumn("unread", sales / F.col("norm") * F.coalesce("end", F.lit(0.0))))
+    def cosines(dots: np.ndarray, stores: Vectors, peers: Vectors) -> np.ndarray:
+        return np.minimum(dots / np.outer(stores.norms, peers.norms), 1.0)
 
-    read = join_spread(own, peers.where(F.col("place") <= depth), ["sku"]).where("store_id != peer_store_id")
-    met = read.groupBy(*_PAIR, (F.col("norm") * F.col("peer_norm")).alias("norms"))
-    met = met.agg(F.sum(sales * F.col("peer_sales")).alias("dot"), F.sum("unread").alias("covered"))
-    met = materialize(met.withColumn("at_least", F.col("dot") / F.col("norms")))
-
-    last = top_per_group(met, ["store_id"], [F.desc("at_least")], count).where(F.col("rank") == count)
-    bars = own.groupBy("store_id").agg(F.sum("unread").alias("unmet"))
-    bars = bars.join(last.select("store_id", (F.col("at_least") - _ROUNDING).alias("bar")), "store_id", "left")
-    bars = materialize(bars.where("unmet = 0 OR unmet < bar").fillna(0, "bar"))
-    contenders = materialize(join_lookup(met, bars, ["store_id"]).where("at_least + unmet - covered >= bar"))
-
-    in_tails = join_spread(contenders.select(*_PAIR, "norms"), own.where("unread > 0"), ["store_id"])
-    in_tails = join_by_fingerprint(in_tails, peers.where(F.col("place") > depth), ["peer_store_id", "sku"])
-    rests = in_tails.select(*_PAIR, "norms", sales * F.col("peer_sales"))
-    parts = contenders.select(*_PAIR, "norms", "dot").union(rests)
-    return parts.groupBy(*_PAIR, "norms").agg(F.sum("dot").alias("dot")), bars.select("store_id")
+    stores = pack_blocks(profiles, "store_id", "sku", "sales")
+    # A store also finds itself.
+    found = best_in_tiles(stores, stores, cosines, count + 1).toDF("store_id", "peer_store_id", "similarity")
+    others = found.where("store_id != peer_store_id")
+    ranked = top_per_group(others, ["store_id"], [F.desc("similarity"), "peer_store_id"], count)
+    return ranked.select("store_id", "rank", "peer_store_id", "similarity")

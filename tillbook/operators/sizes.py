@@ -20,12 +20,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    return _bytes_of(F.struct("*"), rows.schema)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether `rows` are small enough to send to every executor. They should be cheap to read.
 
     Spark's own estimate is no use here: it goes by compressed files, which can hold any number of equal rows.
     """
-    size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
+    size = rows.agg(F.sum(row_bytes(rows))).first()[0]
     return (size or 0) <= broadcast_limit(rows)
 
 

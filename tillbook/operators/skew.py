@@ -97,13 +97,6 @@ def lookup_joiner(
     return join_salted
 
 
-def join_by_fingerprint(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on keys that have few values each. Led by their fingerprint, both sides sort much faster."""
-    others = [f"other_{name}" for name in keys]
-    same = [fingerprint(keys) == fingerprint(others), *(F.col(own) == F.col(other) for own, other in zip(keys, others))]
-    return left.join(right.withColumnsRenamed(dict(zip(keys, others))), same).drop(*others)
-
-
 def join_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of cheaply read sides, in which a key may have many rows on either, or on both.
 
