@@ -70,6 +70,15 @@ def test_peers_are_exact_among_thousands_of_stores(spark):
     assert np.allclose(peers["similarity"], best[own, peers["rank"] - 1])
 
 
+def test_stores_that_all_share_products_are_not_shuffled_pair_by_pair(spark):
+    dice = np.random.default_rng(0)
+    sales = [(f"S{store}", f"P{product}") for store in range(400) for product in dice.integers(30, size=15)]
+    found, shuffled = with_shuffled_records(spark, lambda: assortment.peer_stores(feed_of(spark, sales)))
+    peers = pd.DataFrame(found, columns=["store_id", "rank", "peer_store_id", "similarity"])
+    assert share_of_good_peers(peers, pd.DataFrame(sales, columns=["store_id", "sku"])) == 1
+    assert 0 < shuffled < 10 * len(sales)
+
+
 def test_suggestions_equal_a_dense_count_of_all_votes(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     past = known_stores(defined_frame("feed_sales", data_dir)).query("received_at < @queries.ASSORTMENT_KNOWN_UNTIL")
