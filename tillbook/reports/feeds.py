amount_drift_check: shuffle a store's amounts once

Symptom: amount_drift_check wrote and read 66.9 MB of shuffle for 36 MB of input.
Evidence: Counting equal amounts moved 1.6 million rows (27.7 MB) and still left 1.0 million, which moved again to be sorted (14.6 MB).
Fix: Ordinary stores get running counts, totals and distance from one shuffle. Whole currencies, hot stores and data whose amounts repeat are still counted first; telling which costs one more narrow scan of silver.
Effect: at 1 GB of input CPU 404 -> 370 s, shuffle 0.60 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 303 -> 168 MB; at 6 GB of input CPU 1019 -> 926 s, shuffle 3.44 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.22 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 537 -> 504 MB; with hot keys, at 1 GB of input CPU 333 -> 346 s, shuffle 0.58 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 370 -> 143 MB.

@@ -3,19 +3,21 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import times
 from tillbook.functions.text import trim
 from tillbook.operators.ordered import OrderedGroups
 from tillbook.operators.percentiles import exact_percentiles
-from tillbook.operators.skew import join_lookup
+from tillbook.operators.skew import fingerprint, hot_keys, join_lookup
 from tillbook.operators.validation import feed_sales, feed_statuses
 from tillbook.sources.storage import materialize
 
 # The Kolmogorov-Smirnov critical value for a false alarm in one of a hundred tests.
 _CRITICAL_VALUE = 1.63
+# What amounts are compared within. The store comes first because it tells more rows apart in a sort.
+_SCOPE = ("store_id", "currency")
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,21 +83,73 @@ def noisy_transactions(status_feed: DataFrame, one_in: int = 1000) -> DataFrame:
 def amount_drift(silver: DataFrame, sales_feed: DataFrame) -> DataFrame:
     """Whether the amounts of new sales are distributed like the stored ones, by the two-sample Kolmogorov-Smirnov test.
 
-    There is a row per currency and store, and one with a null store for all stores together. Equal amounts are
-    counted first, and a group with very many distinct ones is sorted in slices, so no task holds a whole currency.
+    There is a row per currency and store, and one with a null store for all stores together. The equal amounts of a
+    whole currency or a very large store are always counted before they are sorted; those of other stores only if the
+    stored amounts repeat often enough for that to pay. The result is the same either way.
     """
     new = feed_sales(sales_feed, "store_id", "amount", "currency").withColumnRenamed("transaction_id", "id")
     new = new.join(silver, "id", "left_anti").select("currency", "store_id", "amount", F.lit(True).alias("is_new"))
     sales = new.union(silver.select("financials.currency", "store", "financials.raw_amount", F.lit(False)))
-    sales = sales.withColumn("store_id", F.explode(F.array("store_id", F.lit(None))))
-    amounts = sales.groupBy(F.struct("currency", "store_id").alias("scope"), "amount")
-    amounts = materialize(amounts.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")))
-    totals = materialize(amounts.groupBy("scope").agg(F.sum("old").alias("old_sales"), F.sum("new").alias("new_sales")))
+    if _counting_pays(sales.where(~F.col("is_new"))):
+        tested = _distances_by_counts(_with_all_stores(sales))
+    else:
+        sales = materialize(sales)
+        is_large = F.col("store_id").isNull() | fingerprint(_SCOPE).isin(list(hot_keys(sales, _SCOPE)))
+        large, small = _with_all_stores(sales).where(is_large), sales.where(~is_large)
+        tested = _distances_by_counts(large).unionByName(_distances_by_sales(small))
+    threshold = _CRITICAL_VALUE * F.sqrt(F.try_divide(F.lit(1), "old_sales") + F.try_divide(F.lit(1), "new_sales"))
+    drifted = F.coalesce(F.col("distance") > threshold, F.lit(False)).alias("drifted")
+    return tested.select(
+        "currency", "store_id", "old_sales", "new_sales", "distance", threshold.alias("threshold"), drifted
+    )
 
-    ordered = OrderedGroups.of(amounts, ["scope"], ["amount"])
+
+def _counting_pays(rows: DataFrame) -> bool:
+    """Estimate whether counting equal rows at least halves them. They should be cheap to read.
+
+    A count is shuffled twice, to be added up and to be sorted, and a row that is not counted only once.
+    """
+    distinct = F.approx_count_distinct(F.xxhash64(*rows.columns))
+    return rows.agg(2 * distinct <= F.count("*")).first()[0]
+
+
+def _with_all_stores(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("store_id", F.explode(F.array("store_id", F.lit(None))))
+
+
+def _distances_by_counts(sales: DataFrame) -> DataFrame:
+    """For scopes of any size: one with very many distinct amounts is sorted in slices, so no task holds it whole."""
+    amounts = sales.groupBy(*_SCOPE, "amount")
+    amounts = amounts.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    ordered = OrderedGroups.of(amounts, _SCOPE, ["amount"])
+    totals = ordered.rows().groupBy(*_SCOPE).agg(F.sum("old").alias("old_sales"), F.sum("new").alias("new_sales"))
     running = ordered.running_sum("old_so_far", F.col("old")).running_sum("new_so_far", F.col("new")).rows()
+
+    # Inside a struct, a null store or currency joins like any other.
+    scope = F.struct(*_SCOPE).alias("scope")
+    totals = materialize(totals.select(scope, "old_sales", "new_sales"))
+    running = join_lookup(running.select(scope, "old_so_far", "new_so_far"), totals, ["scope"])
+    return running.groupBy(*totals.columns).agg(_distance()).select("scope.*", "old_sales", "new_sales", "distance")
+
+
+def _distances_by_sales(sales: DataFrame) -> DataFrame:
+    """For scopes that one task can sort: a single shuffle serves the running counts, the totals and the gaps.
+
+    Equal amounts need no merging here, since a window's running sum takes in all rows that tie with the current one.
+    """
+    ordered = OrderedGroups(_SCOPE, ["amount"], whole=sales.withColumn("new", F.col("is_new").cast("int")), sliced=None)
+    running = ordered.running_sum("so_far", F.lit(1)).running_sum("new_so_far", F.col("new")).rows()
+    scope = Window.partitionBy(*_SCOPE).orderBy("amount")
+    scope = scope.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        running.withColumns({"sales": F.count("*").over(scope), "new_sales": F.sum("new").over(scope)})
+        .withColumn("old_sales", F.col("sales") - F.col("new_sales"))
+        .withColumn("old_so_far", F.col("so_far") - F.col("new_so_far"))
+        .groupBy(*_SCOPE, "old_sales", "new_sales")
+        .agg(_distance())
+    )
+
+
+def _distance() -> Column:
     gap = F.abs(F.try_divide("old_so_far", "old_sales") - F.try_divide("new_so_far", "new_sales"))
-    tested = join_lookup(running, totals, ["scope"]).groupBy(*totals.columns).agg(F.max(gap).alias("distance"))
-    threshold = _CRITICAL_VALUE * F.sqrt(F.try_divide(F.lit(1), "old_sales") + F.try_divide(F.lit(1), "new_sales"))
-    drifted = F.coalesce(F.col("distance") > threshold, F.lit(False)).alias("drifted")
-    return tested.select("scope.*", "old_sales", "new_sales", "distance", threshold.alias("threshold"), drifted)
+    return F.max(gap).alias("distance")
